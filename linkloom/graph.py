@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.plans.frames import summary_table
 from linkloom.validation import require_columns
 
 ENDS = ("src", "dst")
@@ -42,6 +43,11 @@ class Graph:
         linked = endpoints(edges).withColumn("linked", F.lit(True))
         return cls(listed.join(linked, "id", "full").fillna(False, ["listed", "linked"]), edges)
 
+    @classmethod
+    def without_edges(cls, vertices: DataFrame) -> Graph:
+        """A graph of isolated vertices."""
+        return cls(vertices, summary_table(vertices.sparkSession, [], "src bigint, dst bigint"))
+
 
 def has_both_ends() -> Column:
     """Whether a row is an edge, that is, has both a source and a destination."""

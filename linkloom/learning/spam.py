@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,13 +58,9 @@ def classify_spam(
         test=spread.format("test"),
     )
 
-    if has_both_classes["train"]:
-        rows = rows.withColumn("features", array_to_vector("features"))
-        learner = LogisticRegression(regParam=regularization, tol=1e-4)
-        predicted = learner.fit(rows.where("label_use = 'train'")).transform(rows)
-        scored = predicted.withColumn("spam_probability", vector_to_array("probability")[1])
-    else:
-        scored = rows.withColumn("spam_probability", F.lit(0.5))
+    training = rows.where("label_use = 'train'")
+    probability = _fit(training, regularization) if has_both_classes["train"] else F.lit(0.5)
+    scored = rows.withColumn("spam_probability", probability)
 
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="spam_probability", numBins=0)
     auc = evaluator.evaluate(scored.where("label_use = 'test'")) if has_both_classes["test"] else None
@@ -101,6 +97,14 @@ def link_features(edges: DataFrame, verdicts: DataFrame) -> DataFrame:
         return checkpoint(side_by_side(["id"], own.drop("label"), of_sources, of_targets))
 
 
+def _fit(training: DataFrame, regularization: float) -> Column:
+    """The fitted model as a plain expression over ``features``, which scores in generated code."""
+    examples = training.select("label", array_to_vector("features").alias("features"))
+    model = LogisticRegression(regParam=regularization, tol=1e-4).fit(examples)
+    terms = (f"{sql_double(weight)} * features[{n}]" for n, weight in enumerate(model.coefficients))
+    return F.expr(f"1 / (1 + exp(-({sql_double(model.intercept)} + {' + '.join(terms)})))")
+
+
 def _link_counts(product: Product, way: str) -> DataFrame:
     return product.cells.groupBy("id").agg(
         F.expr(f"log1p(count(*)) AS {way}_links"),
