@@ -77,12 +77,12 @@ def _solve(
     require_count("max_iterations", max_iterations, minimum=1)
     width = count + _SPARE_COLUMNS
     noise = ((hashed_uniform(n, "id") - 0.5) * F.sqrt("in_degree") for n in range(width))
-    fresh = matrix.degrees.where("in_degree > 0").select("id", F.array(*noise).alias("block"))
+    known = matrix.degrees.where("in_degree > 0").select("id", F.array(*noise).alias("block"))
     if not matrix.cell_count:
-        return [], fresh
-    known, size, added, previous = fresh, width, width, None
+        return [], known
+    size, added, previous = width, width, None
     for _ in range(max_iterations):
-        basis = matrix.workspace.store(_with_image(matrix, known, fresh, added))
+        basis = _with_image(matrix, known, range(size - added, size))
         products = dense.inner_products(basis, 2 * size, size)
         # The columns added last are the residuals of the previous estimates.
         residuals = np.sqrt(np.diag(products)[size - added :][:count])
@@ -96,7 +96,7 @@ def _solve(
         size, nothing = len(values) + added, np.zeros_like(mix)
         to_residuals = np.vstack([-mix * values, mix])[:, :added]
         to_known = np.hstack([np.vstack([mix, nothing]), to_residuals, np.vstack([nothing, mix])])
-        known, fresh = dense.times(basis, to_known), dense.times(basis, to_residuals)
+        known = dense.times(basis, to_known)
     else:
         message = f"singular values not within {tolerance} after {max_iterations} iterations"
         warnings.warn(message, AccuracyWarning, stacklevel=3)
@@ -105,15 +105,20 @@ def _solve(
     return np.sqrt(values[:found]).tolist(), vectors
 
 
-def _with_image(matrix: SparseMatrix, known: DataFrame, fresh: DataFrame, width: int) -> DataFrame:
-    """Append to the ``known`` columns the image of the ``width`` ``fresh`` ones."""
-    names = [f"x{n}" for n in range(width)]
+def _with_image(matrix: SparseMatrix, known: DataFrame, fresh: range) -> DataFrame:
+    """Store the ``known`` columns followed by the images of those at the positions ``fresh``."""
+    names = [f"x{n}" for n in range(len(fresh))]
     messages = {name: f"weight * {name}" for name in names}
-    columns = fresh.selectExpr("id", *(f"block[{n}] AS {name}" for n, name in enumerate(names)))
+    # A converged residual is mere noise, and its image must come from the very same noise.
+    known = matrix.workspace.cache(known)
+    columns = known.selectExpr("id", *(f"block[{n}] AS {name}" for n, name in zip(fresh, names)))
     image = matrix.to_dst(matrix.to_src(columns, **messages), **messages)
-    return known.join(image.hint("shuffle_hash"), "id").selectExpr(
+    extended = known.join(image.hint("shuffle_hash"), "id").selectExpr(
         "id", f"concat(block, array({', '.join(names)})) AS block"
     )
+    stored = matrix.workspace.store(extended)
+    known.unpersist()
+    return stored
 
 
 def _projected_eigenpairs(products: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:

@@ -111,7 +111,8 @@ class SparseMatrix:
         return counted(checkpoint, degrees)
 
     def _product(self, sender: str, receiver: str) -> Product:
-        cells = self.cells.withColumnsRenamed({sender: "id", receiver: "receiver"})
+        values = [name for name in self.cells.columns if name not in (sender, receiver)]
+        cells = self.cells.selectExpr(f"{sender} AS id", f"{receiver} AS receiver", *values)
         return Product(cells, self.key, self._hot[sender], self.workspace)
 
 
