@@ -42,6 +42,8 @@ def hits_weighted(edges: DataFrame, weight: Column, iterations: int = 10) -> Dat
     _check(iterations)
     cells = resolved(edges).groupBy(*ENDS).agg(F.sum(weight.cast("double")).alias("weight"))
     with open_matrix(cells, rescale=True) as matrix:
+        if matrix.signed:
+            raise ValueError("edge weights must not be negative")
         return power.zero_filled(power.iterate(matrix, power.degree_start(matrix), iterations).scores)
 
 
@@ -68,8 +70,8 @@ def hits_spectral(
     _check(iterations, threshold)
     with open_matrix(edge_counts(edges)) as matrix:
         start = power.degree_start(matrix, crossed_start)
+        sigma = _sigma(matrix, threshold)
         result = power.iterate(matrix, start, iterations)
-        sigma = _sigma(matrix, threshold, None if crossed_start else result)
     if not crossed_start or not sigma:
         return SpectralRanking(power.zero_filled(result.scores), sigma)
 
@@ -167,7 +169,7 @@ def _from_ones(matrix: SparseMatrix, iterations: int) -> power.Directions:
     return power.iterate(matrix, ones, iterations, power.AUTHORITY_FIRST)
 
 
-def _sigma(matrix: SparseMatrix, threshold: int, ranked: power.Directions | None) -> float:
+def _sigma(matrix: SparseMatrix, threshold: int, ranked: power.Directions | None = None) -> float:
     """The divisor, 0 only for an empty graph. A finished ranking gives the solver a head start."""
     if not matrix.cell_count:
         return 0.0

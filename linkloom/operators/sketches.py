@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.dates import month_label, utc_month
@@ -35,8 +35,8 @@ def approx_graph_counts(edges: DataFrame, precision: int = 16) -> DataFrame:
         .groupBy("period")
         .agg(
             F.expr("sum(edges) AS edge_count"),
-            F.expr("hll_sketch_estimate(hll_union_agg(ends)) AS vertex_estimate"),
-            F.expr("hll_sketch_estimate(hll_union_agg(pairs)) AS pair_estimate"),
+            _merged_estimate("ends").alias("vertex_estimate"),
+            _merged_estimate("pairs").alias("pair_estimate"),
         )
     )
 
@@ -72,7 +72,13 @@ def approx_supporter_counts(edges: DataFrame, precision: int = 11) -> DataFrame:
         .groupBy(F.expr("dst AS id"))
         .agg(
             F.expr("count(*) - 1 AS direct_count"),
-            F.expr("hll_sketch_estimate(hll_union_agg(sketch)) - 1 AS estimate"),
+            (_merged_estimate("sketch") - 1).alias("estimate"),
         )
         .selectExpr("id", "direct_count", "greatest(direct_count, estimate) AS supporter_estimate")
     )
+
+
+def _merged_estimate(sketches: str) -> Column:
+    merged = F.hll_union_agg(sketches)
+    # Once merged with itself, a sketch estimates from its registers and not from the order of its input.
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))

@@ -34,7 +34,7 @@ class Product:
         self._groups = key[:-1]
         self._on = [*key, SHARD] if hot else list(key)
         cells = self._hot.spread(cells, ["receiver"]) if hot else cells
-        self.cells = workspace.cache(cells.repartition(*self._on).sortWithinPartitions(*key))
+        self.cells = workspace.cache(cells.repartition(*self._on).sortWithinPartitions(*self._on))
 
     def __call__(
         self,
@@ -50,7 +50,8 @@ class Product:
         sender's row in ``vector``. ``per`` names vector columns whose values are summed apart.
         """
         vector = self._hot.replicate(vector) if self._hot else vector
-        sent = self.cells.join(vector.hint("shuffle_hash"), self._on)
+        # One row per vertex fits a task's hash table; any number of rows needs a join that can spill.
+        sent = self.cells.join(vector.hint("merge" if per else "shuffle_hash"), self._on)
         sent = sent.where(where) if where else sent
         sums = [F.expr(f"sum({message}) AS {name}") for name, message in messages.items()]
         return sent.groupBy(*self._groups, *per, F.expr("receiver AS id")).agg(*sums)
@@ -131,6 +132,8 @@ def open_matrix(
         cells, facts = measure(
             workspace.store, cells, rows="count(*)", low="min(weight)", peak="max(abs(weight))"
         )
+        if not math.isfinite(facts["peak"]):
+            raise ValueError("the weights of a matrix must be finite")
         rows = int(facts["rows"])
         unit = math.ldexp(0.5, math.frexp(facts["peak"])[1]) if rescale else 1.0
         with _fixed_partitioning(spark, _partition_count(spark, rows)):

@@ -21,6 +21,17 @@ def test_graph_counts_are_close_in_every_period(spark, medium_crawl):
     np.testing.assert_allclose([row[2:] for row in found], [row[2:] for row in exact], rtol=0.02)
 
 
+def test_repeating_and_reordering_rows_leaves_the_estimates_alone(spark):
+    edges = spark.range(0, 50_000, numPartitions=1).selectExpr(
+        "id AS src", "id % 9000 AS dst", "timestamp_seconds(0) AS seen_at"
+    )
+    once, twice = (
+        sorted(sketches.approx_graph_counts(rows).drop("edge_count").collect())
+        for rows in (edges, edges.union(edges).repartition(3))
+    )
+    assert once == twice
+
+
 def test_quantiles_are_degrees_of_nearly_the_right_rank(spark, medium_crawl):
     degrees = connect(medium_crawl).sql(f"WITH {EDGES}, {DEGREES} FROM degrees").fetchnumpy()
     by_kind = {"in": degrees["in_degree"], "out": degrees["out_degree"], "total": degrees["degree"]}

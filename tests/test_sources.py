@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from linkloom.sources import edge_files, score_files
-from linkloom.sources.line_files import read_numbered_lines
+from linkloom.sources.line_files import read_numbered_lines, write_line_files
 from linkloom.sources.quarantine import BadInputError
 from linkloom.sources.versioned import VersionedTable
 from tests.comparison import assert_same_rows
@@ -24,7 +24,8 @@ EDGE_LINES = {
 }
 SKIPPED_LINES = ["", "#", "# 1 2"]
 # Corrupted on purpose for this test.
-BAD_LINES = ["7", "a b", " 1 2", "  ", "1,2", "1 2x", "1.0 2", "1 2", "١ ٢", "1 2 ", f"1 {HIGHEST + 1}"]
+BAD_LINES = ["7", "a b", " 1 2", "  ", "1,2", "1 2x", "1.0 2", f"1 {HIGHEST + 1}"]
+BAD_LINES += ["1\N{NO-BREAK SPACE}2", "1 \N{ARABIC-INDIC DIGIT TWO}", "1 2\N{LINE SEPARATOR}"]
 
 
 def write_lines(folder, lines, ending="\n"):
@@ -42,6 +43,15 @@ def test_every_line_is_an_edge_skipped_or_quarantined(spark, tmp_path, ending):
     assert sorted(row.line_text for row in quarantined) == sorted(BAD_LINES)
 
 
+def test_laying_lines_out_as_files_changes_no_verdict(spark, tmp_path):
+    names = ["", "_hidden", "a/b:*.gz", "é" * 300]
+    # The byte order mark makes the last line a bad one on purpose.
+    rows = [(name, 1, "1 2") for name in names] + [("marked", 1, "\ufeff3 4")]
+    write_line_files(table(spark, rows, LINES), f"{tmp_path}/files")
+    edges = edge_files.read_edge_list(spark, f"{tmp_path}/files", f"{tmp_path}/bad")
+    assert edges.collect() == [(1, 2, 1)] * len(names)
+
+
 def test_a_strict_read_names_the_file_and_the_line(spark, tmp_path):
     with pytest.raises(BadInputError, match=r"lines\.txt.*a b"):
         edge_files.read_edge_list(spark, write_lines(tmp_path, ["1 2", "a b"]))
