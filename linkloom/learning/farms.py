@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linkloom.graph import Graph, links
 from linkloom.operators.components import weak_components
-from linkloom.operators.similarity import count_shared
+from linkloom.operators.similarity import count_shared_sources
 from linkloom.plans.skew import find_hot_keys, lookup, salted_join
 from linkloom.plans.workspace import Workspace, counted, store
 from linkloom.validation import require_count, require_share
@@ -91,5 +91,5 @@ def _alike_destinations(
         .select("src", "dst", "src_size", "dst_size")
         .distinct()
     )
-    overlaps = count_shared(candidates, pairs.select("dst", "src"), "size")
+    overlaps = count_shared_sources(candidates, pairs)
     return overlaps.where(F.col("shared") >= needed).select("src", "dst")

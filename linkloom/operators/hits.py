@@ -165,8 +165,7 @@ def _check(iterations: int, threshold: int = 0) -> None:
 
 
 def _from_ones(matrix: SparseMatrix, iterations: int) -> power.Directions:
-    ones = matrix.degrees.selectExpr("id", "1D AS hub", "1D AS authority")
-    return power.iterate(matrix, ones, iterations, power.AUTHORITY_FIRST)
+    return power.iterate(matrix, power.even_start(matrix), iterations, power.AUTHORITY_FIRST)
 
 
 def _sigma(matrix: SparseMatrix, threshold: int, ranked: power.Directions | None = None) -> float:

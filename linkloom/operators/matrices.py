@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import finite
 from linkloom.graph import Graph, edge_counts, endpoints
-from linkloom.operators.neighbors import PIECE_SIZE, assign_pieces
 from linkloom.operators.structure import triplets
-from linkloom.plans.ordering import number_rows
+from linkloom.plans.ordering import PIECE_SIZE, assign_pieces, number_rows
 from linkloom.plans.skew import tiled_join
 from linkloom.plans.workspace import counted, store
 from linkloom.validation import require_columns
@@ -73,7 +72,7 @@ def gramian(entries: DataFrame) -> DataFrame:
 
 def _assemble(entries: DataFrame, line: str, across: str, piece_size: int | None) -> DataFrame:
     return (
-        assign_pieces(nonzero_cells(entries), line, across, piece_size)
+        assign_pieces(nonzero_cells(entries), line, across, piece_size, sized_like=entries)
         .groupBy(line, "piece_no")
         .agg(F.sort_array(F.collect_list(F.struct(across, "val"))).alias("cells"))
         .selectExpr(line, "piece_no", f"cells.{across} AS {across}s", "cells.val AS vals")

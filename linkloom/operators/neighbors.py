@@ -6,10 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.graph import Graph
-from linkloom.plans.ordering import number_within
-from linkloom.validation import require_count
-
-PIECE_SIZE = 1_000
+from linkloom.plans.ordering import PIECE_SIZE, assign_pieces
 
 
 def in_neighbors(graph: Graph, piece_size: int | None = PIECE_SIZE) -> DataFrame:
@@ -17,28 +14,21 @@ def in_neighbors(graph: Graph, piece_size: int | None = PIECE_SIZE) -> DataFrame
 
     With ``piece_size=None`` each list is one row, which suits only lists that fit in memory.
     """
-    return _lists(graph, graph.edges.selectExpr("dst AS id", "src AS neighbor"), piece_size)
+    return _lists(graph, "dst", "src", piece_size)
 
 
 def out_neighbors(graph: Graph, piece_size: int | None = PIECE_SIZE) -> DataFrame:
     """Like :func:`in_neighbors`, for each vertex's successors."""
-    return _lists(graph, graph.edges.selectExpr("src AS id", "dst AS neighbor"), piece_size)
-
-
-def assign_pieces(entries: DataFrame, group: str, order: str, piece_size: int | None) -> DataFrame:
-    """Add ``piece_no``, cutting each group's ordered entries into runs of ``piece_size``."""
-    if piece_size is None:
-        return entries.withColumn("piece_no", F.lit(0).cast("bigint"))
-    require_count("piece_size", piece_size, minimum=1)
-    numbered = number_within(entries, group, [order], "piece_no")
-    return numbered.withColumn("piece_no", F.expr(f"piece_no DIV {piece_size}"))
+    return _lists(graph, "src", "dst", piece_size)
 
 
-def _lists(graph: Graph, entries: DataFrame, piece_size: int | None) -> DataFrame:
-    pieces = (
-        assign_pieces(entries, "id", "neighbor", piece_size)
+def _lists(graph: Graph, owner: str, neighbor: str, piece_size: int | None) -> DataFrame:
+    linked = graph.edges.selectExpr(f"{owner} AS id", f"{neighbor} AS neighbor")
+    # A null after each list adds nothing to it, but gives a vertex without edges its row.
+    entries = linked.union(graph.vertices.selectExpr("id", "NULL"))
+    return (
+        assign_pieces(entries, "id", F.asc_nulls_last("neighbor"), piece_size, sized_like=linked)
         .groupBy("id", "piece_no")
         .agg(F.sort_array(F.collect_list("neighbor")).alias("neighbors"))
+        .where("piece_no = 0 OR size(neighbors) > 0")
     )
-    unlinked = graph.vertices.join(entries.select("id").distinct(), "id", "left_anti")
-    return pieces.union(unlinked.selectExpr("id", "0L", "cast(array() AS array<bigint>)"))

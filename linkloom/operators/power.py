@@ -50,11 +50,20 @@ def degree_start(matrix: SparseMatrix, crossed: bool = False) -> DataFrame:
     return matrix.degrees.selectExpr(*matrix.key, f"{hub} AS hub", f"{authority} AS authority")
 
 
+def even_start(matrix: SparseMatrix) -> DataFrame:
+    """Starting scores: 1 for every endpoint."""
+    return matrix.degrees.selectExpr(*matrix.key, "1D AS hub", "1D AS authority")
+
+
 def update(matrix: SparseMatrix, scores: DataFrame, kind: str) -> DataFrame:
-    """New scores of one ``kind`` from those of the other."""
+    """New scores of one ``kind`` from those of the other.
+
+    A cell counts its ``<kind>_weight`` if the matrix has such a column, and otherwise its ``weight``.
+    """
+    weight = f"{kind}_weight" if f"{kind}_weight" in matrix.cells.columns else "weight"
     if kind == "hub":
-        return matrix.to_src(scores, hub="weight * authority")
-    return matrix.to_dst(scores, authority="weight * hub")
+        return matrix.to_src(scores, hub=f"{weight} * authority")
+    return matrix.to_dst(scores, authority=f"{weight} * hub")
 
 
 def zero_filled(scores: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Co-citation and coupling: which vertices share sources or destinations.
+"""Co-citation: which destinations are linked from the same sources.
 
 All functions work on distinct links and are exact. Each avoids pairing up everything that a
 very wide source links to, in the way that suits its question.
@@ -10,10 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import sql_double
-from linkloom.graph import ENDS, Graph, both_ways, links
-from linkloom.operators.degrees import degrees
-from linkloom.operators.structure import triplets
-from linkloom.plans.frames import side_by_side
+from linkloom.graph import ENDS, both_ways, links
 from linkloom.plans.ordering import number_within, top_per_group
 from linkloom.plans.skew import HotKeys, find_hot_keys, salted_join, tiled_join
 from linkloom.plans.workspace import counted, store
@@ -50,20 +47,6 @@ def most_cocited(edges: DataFrame, count: int = 5, wide: int = WIDE_SOURCE_LINKS
     )
 
 
-def link_coupling(edges: DataFrame) -> DataFrame:
-    """``src, dst, shared_destinations, shared_sources`` for every link between two vertices."""
-    pairs, rows = counted(store, links(edges))
-    sizes = store(degrees(pairs).drop("degree"))
-    sized = store(triplets(Graph(sizes, pairs.where("src != dst")), rows=rows))
-    outgoing, incoming = pairs.select("src", "dst"), pairs.select("dst", "src")
-    counts = {
-        "shared_destinations": count_shared(sized, outgoing, "out_degree"),
-        "shared_sources": count_shared(sized, incoming, "in_degree"),
-    }
-    named = (frame.select(*ENDS, F.col("shared").alias(name)) for name, frame in counts.items())
-    return side_by_side(ENDS, sized.select(*ENDS), *named).fillna(0, list(counts))
-
-
 def similar_destinations(edges: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``id_a, id_b, cosine`` for all pairs whose sets of sources have at least that cosine.
 
@@ -100,27 +83,26 @@ def similar_destinations(edges: DataFrame, threshold: float = 0.5) -> DataFrame:
         .distinct()
     )
     return (
-        count_shared(store(candidates), pairs.select("dst", "src"), "size")
+        count_shared_sources(store(candidates), pairs)
         .selectExpr("least(src, dst) AS id_a", "greatest(src, dst) AS id_b", f"shared / {scale} AS cosine")
         .where(F.col("cosine") >= threshold)
     )
 
 
-def count_shared(pairs: DataFrame, memberships: DataFrame, size: str) -> DataFrame:
-    """Add ``shared``, the overlap of the sets of ``src`` and ``dst``; pairs without one drop out.
+def count_shared_sources(candidates: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add ``shared``, the number of sources that link to both destinations of a candidate.
 
-    ``memberships`` has two columns, a set's owner and a member. ``pairs`` carries the sizes of both
-    sets as ``src_<size>`` and ``dst_<size>``. Only the smaller set is walked, and each member is
-    looked up in the larger, so a huge set costs nothing to the many small ones beside it.
+    ``candidates`` holds two destinations with their numbers of sources, as ``src, dst, src_size,
+    dst_size``; those that share none drop out. ``pairs`` are the distinct links. Only the smaller set
+    of sources is walked, so a huge one costs nothing to the many small ones beside it.
     """
-    src_is_smaller = f"src_{size} <= dst_{size}"
-    oriented = pairs.selectExpr(
-        "*", f"if({src_is_smaller}, src, dst) AS small", f"if({src_is_smaller}, dst, src) AS large"
+    oriented = candidates.selectExpr(
+        "*", "if(src_size <= dst_size, src, dst) AS small", "if(src_size <= dst_size, dst, src) AS large"
     )
-    walked = tiled_join(oriented, memberships.toDF("small", "member"), ["small"])
+    walked = tiled_join(oriented, pairs.selectExpr("src AS via", "dst AS small"), ["small"])
     # Both sides come straight from a shuffle, so adaptive execution splits a hot lookup.
-    found = walked.join(memberships.toDF("large", "member"), ["large", "member"], "left_semi")
-    return found.groupBy(*pairs.columns).agg(F.expr("count(*) AS shared"))
+    found = walked.join(pairs.selectExpr("src AS via", "dst AS large"), ["via", "large"], "left_semi")
+    return found.groupBy(*candidates.columns).agg(F.expr("count(*) AS shared"))
 
 
 def _cocitations(pairs: DataFrame, *attributes: str) -> DataFrame:

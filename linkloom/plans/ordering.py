@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from linkloom.plans.skew import HotKeys, find_hot_keys
 from linkloom.plans.workspace import store
+from linkloom.validation import require_count
+
+PIECE_SIZE = 1_000
 
 _SLICE = "_slice"
 _POSITION = "_position"
@@ -62,6 +65,21 @@ def number_within(
     return frame.where(~is_hot).withColumn(name, position).unionByName(hot_rows.drop("_start"))
 
 
+def assign_pieces(
+    frame: DataFrame, group: str, order: Column | str, piece_size: int | None, sized_like: DataFrame
+) -> DataFrame:
+    """Add ``piece_no``, cutting each group's ordered rows into runs of ``piece_size``; None for one run.
+
+    Hot groups are looked for in ``sized_like``, a cheaper frame with groups of about the same sizes.
+    """
+    if piece_size is None:
+        return frame.withColumn("piece_no", F.lit(0).cast("bigint"))
+    require_count("piece_size", piece_size, minimum=1)
+    [hot] = find_hot_keys(sized_like, [group])
+    numbered = number_within(frame, group, [order], "piece_no", hot)
+    return numbered.withColumn("piece_no", F.expr(f"piece_no DIV {piece_size}"))
+
+
 def top_per_group(
     frame: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

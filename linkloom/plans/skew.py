@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.plans.workspace import checkpoint, measure
+from linkloom.plans.workspace import measure, store
 
 HOT_ROWS_SETTING = "spark.linkloom.hotKeyRows"
 BROADCAST_BYTES_SETTING = "spark.linkloom.broadcastBytes"
@@ -118,9 +118,20 @@ def salted_join(
     return hot.spread(facts).join(hot.replicate(table), [*on, SHARD], how).drop(SHARD)
 
 
+def with_group_total(
+    frame: DataFrame, group: Sequence[str], column: str, name: str, rows: int | None = None
+) -> DataFrame:
+    """Add ``name``, the sum of ``column`` over each row's ``group``, without a window over a hot one.
+
+    The frame is read more than once, so it should be stored. ``rows`` is as in :func:`find_hot_keys`.
+    """
+    [hot] = find_hot_keys(frame, group, rows=rows)
+    return salted_join(frame, frame.groupBy(*group).agg(F.sum(column).alias(name)), group, hot=hot)
+
+
 def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join to a table that is usually small: broadcast it if it measures so, or else salt."""
-    table, size = measure(checkpoint, table, bytes="sum(octet_length(to_json(struct(*))))")
+    table, size = measure(store, table, bytes="sum(octet_length(to_json(struct(*))))")
     limit = facts.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
     if size["bytes"] <= int(limit):
         return facts.join(F.broadcast(table), list(on), how)

@@ -67,14 +67,18 @@ def pruned_ctes(name: str, threshold: int) -> str:
     return f"{name} AS MATERIALIZED (SELECT * FROM edges WHERE src IN {kept} AND dst IN {kept})"
 
 
-def update_ctes(name: str, edges: str, start: str, updates: int, weight: str = "1", by: str = "0") -> str:
+def update_ctes(
+    name: str, edges: str, start: str, updates: int, weight: str | tuple[str, str] = "1", by: str = "0"
+) -> str:
     """``name(step, part, id, score)``: undivided sums, with a separate ``part`` per value of ``by``.
 
-    ``start`` selects ``part, id, score`` of the first authorities. Odd steps are hubs.
+    ``start`` selects ``part, id, score`` of the first authorities, and odd steps are hubs. ``weight``
+    is one expression, or one for the hub updates and one for the authority updates.
     """
+    for_hubs, for_authorities = (weight, weight) if isinstance(weight, str) else weight
     return f"""{name}_cells AS MATERIALIZED (
-    SELECT {by} AS part, 0 AS side, dst AS id, src AS receiver, {weight} AS weight FROM {edges}
-    UNION ALL SELECT {by}, 1, src, dst, {weight} FROM {edges}),
+    SELECT {by} AS part, 0 AS side, dst AS id, src AS receiver, {for_hubs} AS weight FROM {edges}
+    UNION ALL SELECT {by}, 1, src, dst, {for_authorities} FROM {edges}),
 {name}(step, part, id, score) AS (
     SELECT 0, part, id, score::DOUBLE FROM ({start}) AS start(part, id, score)
     UNION ALL

@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from linkloom.operators import similarity
+from linkloom.operators import coupling, similarity
 from tests.comparison import assert_same_rows
 from tests.graphs import awkward_graph, complete, edge_frame
 
@@ -38,7 +38,7 @@ def test_link_coupling(spark, as_if_large):
         for src, dst in set(complete(ROWS))
         if src != dst
     ]
-    assert_same_rows(similarity.link_coupling(edge_frame(spark, ROWS)).collect(), expected)
+    assert_same_rows(coupling.link_coupling(edge_frame(spark, ROWS)).collect(), expected)
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
