@@ -75,8 +75,8 @@ def edge_counts(edges: DataFrame, *by: str) -> DataFrame:
     return resolved(edges).groupBy(*by, *ENDS).agg(F.expr("double(count(*)) AS weight"))
 
 
-def both_ways(edges: DataFrame) -> DataFrame:
-    """Every edge and its reverse; further columns are copied to both."""
+def both_ways(edges: DataFrame, mark: str | None = None) -> DataFrame:
+    """Every edge and its reverse, with the same further columns; ``mark`` is true for the former."""
     others = [name for name in edges.columns if name not in ENDS]
-    turned = "inline(array(struct(src, dst), struct(dst AS src, src AS dst)))"
-    return edges.select(F.expr(turned), *others)
+    doubled = edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, _along)", *others)
+    return doubled.withColumnRenamed("_along", mark) if mark else doubled.drop("_along")

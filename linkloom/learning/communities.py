@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import sql_double
-from linkloom.graph import ENDS, Graph, edge_counts, resolved
+from linkloom.graph import ENDS, Graph, both_ways, edge_counts, resolved
 from linkloom.operators.structure import triplets
 from linkloom.plans.frames import side_by_side
 from linkloom.plans.matrix import SparseMatrix, open_matrix
@@ -29,17 +29,12 @@ def link_communities(
 ) -> DataFrame:
     """``id, community`` of every endpoint, with at most ``count`` communities numbered from 0.
 
-    The loop ends once an iteration improves the soft modularity by less than the share ``tolerance``.
+    The loop ends once an iteration changes the soft modularity by less than the share ``tolerance``.
     """
     require_count("count", count, minimum=1)
     require_count("max_iterations", max_iterations)
-    cells = edge_counts(edges).selectExpr(
-        "inline(array(struct(src, dst, true AS outgoing),"
-        " struct(dst AS src, src AS dst, false AS outgoing)))",
-        "weight",
-    )
     sizes = {f"{way}{n}": f"sum({way}_degree * m{n})" for way in ("in", "out") for n in range(count)}
-    with open_matrix(cells) as matrix:
+    with open_matrix(both_ways(edge_counts(edges), mark="outgoing")) as matrix:
         degrees = matrix.to_dst.cells.groupBy("id").agg(
             F.expr("sum(if(outgoing, weight, 0)) AS out_degree"),
             F.expr("sum(if(outgoing, 0, weight)) AS in_degree"),
@@ -52,7 +47,7 @@ def link_communities(
         for _ in range(max_iterations if edge_count else 0):
             shares = {name: totals[name] / edge_count for name in sizes}
             state, totals = measure(checkpoint, _move(matrix, state, count, shares), fit="sum(fit)", **sizes)
-            if totals["fit"] - fit <= tolerance * abs(totals["fit"]):
+            if math.isclose(totals["fit"], fit, rel_tol=tolerance):
                 break
             fit = totals["fit"]
     memberships = F.array(*(f"m{n}" for n in range(count)))

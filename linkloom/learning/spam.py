@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import sql_double
-from linkloom.graph import ENDS, resolved
+from linkloom.graph import ENDS, both_ways, resolved
 from linkloom.operators import power
 from linkloom.plans.frames import side_by_side
 from linkloom.plans.matrix import Product, open_matrix
@@ -75,10 +75,9 @@ def link_features(edges: DataFrame, verdicts: DataFrame) -> DataFrame:
     carry no messages, so a vertex never sees its own verdict.
     """
     cells = (
-        resolved(edges)
-        .selectExpr("inline(array(struct(src, dst, 1D AS along), struct(dst AS src, src AS dst, 0D AS along)))")
+        both_ways(resolved(edges).select(*ENDS), mark="along")
         .groupBy(*ENDS)
-        .agg(F.expr("sum(along) AS weight"), F.expr("min(along) = 0 AND src != dst AS mutual"))
+        .agg(F.expr("double(count_if(along)) AS weight"), F.expr("any(NOT along) AND src != dst AS mutual"))
         .where("weight > 0")
     )
     with open_matrix(cells) as matrix:

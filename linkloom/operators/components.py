@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.graph import ENDS, Graph, both_ways, resolved
+from linkloom.plans.frames import summary_table
 from linkloom.plans.skew import find_hot_keys, salted_join
 from linkloom.plans.workspace import Workspace, counted, store
 
@@ -19,8 +20,9 @@ _COMPONENT = ["level", "root"]
 
 def weak_components(graph: Graph) -> DataFrame:
     """``id, component_id, component_size`` of every vertex; a component's id is its smallest."""
-    with Workspace(graph.edges.sparkSession) as workspace:
-        roots = graph.vertices.selectExpr("id", "0 AS level", "id AS root").limit(0)
+    spark = graph.edges.sparkSession
+    with Workspace(spark) as workspace:
+        roots = summary_table(spark, [], "id bigint, level int, root bigint")
         levels = _contract(graph.edges, workspace)
         for level, (labels, rows) in reversed(list(enumerate(levels, start=1))):
             [hot] = find_hot_keys(labels, ["label"], rows=rows)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import finite, shifted_norm
 from linkloom.plans.ordering import number_rows

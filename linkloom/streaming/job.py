@@ -75,7 +75,9 @@ def upsert_batch(table: VersionedTable, batch: DataFrame, version: int) -> None:
         batch.write.format("noop").mode("append").save()
 
 
-def upserting_job(updates: DataFrame, folder: str, key: Sequence[str], *others: DataStreamWriter) -> StreamJob:
+def upserting_job(
+    updates: DataFrame, folder: str, key: Sequence[str], *others: DataStreamWriter
+) -> StreamJob:
     """Keep a table equal to a streaming aggregation, writing only the rows each batch changed."""
     table = VersionedTable(updates.sparkSession, f"{folder}/table", updates.schema.toDDL(), key)
     writer = for_each_version(updates, folder, lambda batch, version: upsert_batch(table, batch, version))

@@ -135,7 +135,8 @@ def test_single_steps_zero_or_keep_unreached_vertices(spark, as_if_large):
     edges, dense = edge_frame(spark, STAR), Dense(STAR)
     rows = [(1, 4.0, 7.0), (2, 5.0, math.inf), (3, None, 6.0), (99, 1.0, 1.0)]
     scores = table(spark, rows, "id bigint, hub double, authority double")
-    dense.assert_columns(steps.authority_step(edges, scores, 2.0), hub=[4, 5, 0, 0, 0], authority=[0, 2, 2, 2, 2])
+    zeroed = steps.authority_step(edges, scores, 2.0)
+    dense.assert_columns(zeroed, hub=[4, 5, 0, 0, 0], authority=[0, 2, 2, 2, 2])
     kept = steps.hub_step(edges, scores, 2.0, keep_unreached=True)
     dense.assert_columns(kept, hub=[3, 5, 0, 0, 0], authority=[7, 0, 6, 0, 0])
 

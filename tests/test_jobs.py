@@ -47,7 +47,7 @@ def test_missing_or_invalid_arguments_end_the_command(options):
 
 
 @pytest.mark.parametrize("job", ["spectral", "spectral-raw", "pagerank-gramian"])
-def test_folders_and_strict_input_are_checked_before_anything_is_written(spark, tmp_path, karate_files, capsys, job):
+def test_folders_and_strict_input_are_checked_before_writing(spark, tmp_path, karate_files, capsys, job):
     failures = {
         "does not exist": [f"{tmp_path}/absent", f"{tmp_path}/out"],
         "already exists": [karate_files, karate_files],
@@ -86,7 +86,8 @@ def test_a_ranking_resumes_past_a_half_written_iteration(spark, tmp_path, caplog
 def test_merging_changes_twice_equals_merging_once(spark, tmp_path, as_if_large):
     early, late = (datetime(2025, 7, day, tzinfo=timezone.utc) for day in (1, 2))
     stored = VersionedTable(spark, f"{tmp_path}/edges", EDGE_SCHEMA)
-    stored.publish(table(spark, [(1, 2, 1, late)] * 9 + [(2, 3, 1, None)] * 2 + [(3, 4, 1, late)] * 2, EDGE_SCHEMA))
+    edges = [(1, 2, 1, late)] * 9 + [(2, 3, 1, None)] * 2 + [(3, 4, 1, late)] * 2
+    stored.publish(table(spark, edges, EDGE_SCHEMA))
     changes = [
         (9, 1, 2, "delete", None, early, late),
         (1, 1, 2, "UPSERT", None, late, late),
@@ -96,8 +97,9 @@ def test_merging_changes_twice_equals_merging_once(spark, tmp_path, as_if_large)
         (5, 3, 4, None, None, late, late),
         (6, 3, 4, "delete", None, None, late),
     ]
+    feed = table(spark, changes, CHANGE_SCHEMA)
     for attempt in ("first", "second"):
-        merged = maintenance.merge_edge_changes(stored, table(spark, changes, CHANGE_SCHEMA), f"{tmp_path}/{attempt}")
+        merged = maintenance.merge_edge_changes(stored, feed, f"{tmp_path}/{attempt}")
         assert_same_rows(merged.drop("seen_at").collect(), [(1, 2, None), (3, 4, 1), (3, 4, 1)])
         assert {row.change_id for row in spark.read.parquet(f"{tmp_path}/{attempt}").collect()} == {4, 5, 6}
 

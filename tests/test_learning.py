@@ -82,4 +82,5 @@ def test_a_planted_farm_is_found_and_a_popular_vertex_is_not(spark, as_if_large)
     members = farms.link_farms(edge_frame(spark, web + boosts * 2)).collect()
     expected = [("hub", hub) for hub in hubs] + [("authority", target) for target in targets]
     assert_same_rows([(row.role, row.id) for row in members], expected)
-    assert_same_rows({(m.farm_id, m.hub_count, m.authority_count, m.density) for m in members}, [(500, 12, 5, len(boosts) / 60)])
+    summaries = {(row.farm_id, row.hub_count, row.authority_count, row.density) for row in members}
+    assert_same_rows(summaries, [(500, 12, 5, len(boosts) / 60)])

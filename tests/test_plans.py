@@ -36,7 +36,8 @@ def test_a_salted_join_equals_the_plain_one(spark, as_if_large, how):
     keys = ["hot"] * 40 + [None] * 30 + ["unmatched"] * 30 + ["cold"]
     facts = table(spark, [(key, 1) for key in keys], "key string, fact int")
     names = table(spark, [("hot", 1), ("hot", 2), ("cold", 3), (None, 4)], "key string, name int")
-    assert_same_rows(skew.salted_join(facts, names, ["key"], how).collect(), facts.join(names, "key", how).collect())
+    salted = skew.salted_join(facts, names, ["key"], how)
+    assert_same_rows(salted.collect(), facts.join(names, "key", how).collect())
 
 
 def test_identical_rows_are_spread_too(spark, as_if_large):

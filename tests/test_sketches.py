@@ -39,7 +39,8 @@ def test_quantiles_are_degrees_of_nearly_the_right_rank(spark, medium_crawl):
     assert len(rows) == 15
     for kind, percentile, degree in rows:
         assert degree in by_kind[kind]
-        assert np.mean(by_kind[kind] < degree) - 0.001 <= percentile / 100 <= np.mean(by_kind[kind] <= degree) + 0.001
+        below, up_to = np.mean(by_kind[kind] < degree), np.mean(by_kind[kind] <= degree)
+        assert below - 0.001 <= percentile / 100 <= up_to + 0.001
 
 
 def test_supporter_estimates_are_close(spark, medium_crawl):

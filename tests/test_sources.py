@@ -92,7 +92,8 @@ def test_neither_vector_is_written_if_one_folder_exists(spark, tmp_path):
 
 
 def test_the_listing_is_ordered_and_spells_scores_below_the_double_range(spark, tmp_path, as_if_large):
-    logs = table(spark, [(10, -400.0, None), (9, 2.0, -math.inf)], "id bigint, log10_hub double, log10_authority double")
+    rows = [(10, -400.0, None), (9, 2.0, -math.inf)]
+    logs = table(spark, rows, "id bigint, log10_hub double, log10_authority double")
     score_files.write_log_score_listing(logs, f"{tmp_path}/out")
     text = "".join(part.read_text() for part in sorted((tmp_path / "out").glob("part-*")))
     assert text.split() == ["(hub,9,1.0E2)", "(hub,10,1.0E-400)", "(authority,9,0.0)", "(authority,10,0.0)"]

@@ -23,7 +23,8 @@ def test_no_edges_have_the_value_zero(spark):
 
 def test_thresholds_of_the_karate_club(spark):
     sweep = spectrum.threshold_sweep(edge_frame(spark, KARATE), [0, 3, 6, 10, 13, 18]).collect()
-    assert [(row.vertex_count, row.edge_count) for row in sweep] == [(34, 78), (22, 55), (7, 11), (4, 3), (2, 0), (0, 0)]
+    sizes = [(row.vertex_count, row.edge_count) for row in sweep]
+    assert sizes == [(34, 78), (22, 55), (7, 11), (4, 3), (2, 0), (0, 0)]
     expected = [5.0775934067, 4.3470175939, 2.4042724115, 1, 0, 0]
     assert [row.sigma for row in sweep] == pytest.approx(expected, abs=1e-9)
 
@@ -58,8 +59,8 @@ def test_embedding_holds_orthonormal_singular_vectors(spark, pairs, rank):
     sigmas = np.linalg.svd(dense.matrix, compute_uv=False)[:4]
     for vectors in (hubs, authorities):
         np.testing.assert_allclose(vectors.T @ vectors, np.diag(np.arange(4) < rank), atol=1e-6)
-    for residuals in (dense.matrix @ authorities - hubs * sigmas, dense.matrix.T @ hubs - authorities * sigmas):
-        assert (np.linalg.norm(residuals, axis=0) <= 0.01 * sigmas).all()
+    for image, vectors in ((dense.matrix @ authorities, hubs), (dense.matrix.T @ hubs, authorities)):
+        assert (np.linalg.norm(image - vectors * sigmas, axis=0) <= 0.01 * sigmas).all()
 
 
 @pytest.mark.parametrize("hot", ["nothing", "src", "dst", "src and dst"])

@@ -55,7 +55,8 @@ def test_degrees_survive_a_repeated_batch(spark, tmp_path):
     feed = Feed(spark, tmp_path, EDGE_SCHEMA, edges.running_degrees)
     feed.deliver((1, 1, 1, at(9)), (1, None, 1, at(12)))
     assert feed.repeat_last_batch().drop("last_seen_at").collect() == [(1, 1, 1)]
-    totals = feed.deliver((1, 2, 1, None)).selectExpr("id", "in_degree", "out_degree", "unix_seconds(last_seen_at)")
+    stored = feed.deliver((1, 2, 1, None))
+    totals = stored.selectExpr("id", "in_degree", "out_degree", "unix_seconds(last_seen_at)")
     assert_same_rows(totals.collect(), [(1, 1, 2, int(at(9).timestamp())), (2, 1, 0, None)])
 
 
