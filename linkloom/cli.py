@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -23,6 +24,8 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 2 for bad arguments and 1 for unusable input or folders."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="linkloom: %(message)s")
+    logging.getLogger("linkloom").setLevel(logging.INFO)
     spark = build_session(f"linkloom {arguments.job}", arguments.master)
     try:
         arguments.run(spark, arguments)

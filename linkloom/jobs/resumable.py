@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from linkloom.filesystem import Location, require_new
 from linkloom.graph import edge_counts
 from linkloom.operators import power
+from linkloom.operators.vectors import l2_normalize
 from linkloom.plans.matrix import SparseMatrix, open_matrix
 from linkloom.sources.score_files import write_score_pairs
 from linkloom.sources.tables import SCORE_SCHEMA
@@ -46,7 +47,7 @@ def resumable_ranking(
         _claim(f"{state}/run", matrix, iterations)
         for number in range((saved.version() or 0) + 1, last + 1):
             start = saved.read() if number > 1 else power.degree_start(matrix)
-            saved.publish(power.zero_filled(power.iterate(matrix, start, 1).scores), number)
+            saved.publish(power.advance(matrix, start), number)
             _log.info("saved iteration %d of %d", number, iterations)
 
     if not saved.has(iterations):
@@ -55,7 +56,7 @@ def resumable_ranking(
     if not target.exists():
         # The folder appears only when complete, so a stop while writing is resumable too.
         draft = f"{target}.{uuid.uuid4().hex}.draft"
-        write_score_pairs(saved.read(), draft)
+        write_score_pairs(l2_normalize(saved.read(), "authority"), draft)
         Location(spark, draft).move_to(target)
     return True
 

@@ -106,6 +106,7 @@ def hits_classic(edges: DataFrame, iterations: int = 10) -> DataFrame:
             return start
         result = power.iterate(matrix, start, iterations, checkpoint_every=1)
         hub, authority = map(math.log10, l2_norm(start, *KINDS).first())
+    # In logarithms: new length = the other vector's length + growth of this update - old length.
     before = authority
     for after_hub, after_authority in zip(*(result.log_lengths[kind] for kind in KINDS)):
         hub = authority + (after_hub - before) - hub
@@ -147,7 +148,8 @@ def hits_gramian(edges: DataFrame, threshold: int = 1, iterations: int = 50) ->
 def hits_graph(graph: Graph, iterations: int, threshold: int = 0) -> Graph:
     """The same graph with the scores of :func:`hits_gramian` on its vertices and ``attr`` as double.
 
-    A vertex that receives no update keeps its starting 1, whose logarithm is 0.
+    The vertices get both logarithms, and ``hub`` and ``authority`` as far as a double holds them. A
+    vertex that receives no update keeps its starting 1.
     """
     _check(iterations, threshold)
     if resolved(graph.edges).isEmpty() and not graph.vertices.isEmpty():
@@ -155,6 +157,7 @@ def hits_graph(graph: Graph, iterations: int, threshold: int = 0) -> Graph:
     names = [f"log10_{kind}" for kind in KINDS]
     scores = hits_gramian(graph.edges, threshold, iterations)
     vertices = graph.vertices.drop(*names).join(scores, "id", "left").fillna(0.0, names)
+    vertices = vertices.withColumns({kind: F.pow(10.0, name) for kind, name in zip(KINDS, names)})
     attr = F.col("attr") if "attr" in graph.edges.columns else F.lit(1)
     return Graph(vertices, graph.edges.withColumn("attr", attr.cast("double")))
 

@@ -71,11 +71,10 @@ def zero_filled(scores: DataFrame) -> DataFrame:
     return scores.fillna(0.0, list(HUB_FIRST))
 
 
-def to_unit_length(scores: DataFrame, kind: str) -> tuple[DataFrame, float]:
-    """Checkpoint ``scores``; return them with ``kind`` at unit length, and its former length."""
-    scores, measured = measure(checkpoint, scores, length=f"sqrt(sum({kind} * {kind}))")
-    scaled = F.expr(f"{kind} / {sql_double(measured['length'] or 1.0)}")
-    return scores.withColumn(kind, scaled), measured["length"]
+def advance(matrix: SparseMatrix, scores: DataFrame, *beside: DataFrame) -> DataFrame:
+    """One iteration: unit hubs and the unscaled authorities they give, with any frames ``beside``."""
+    hubs, _ = _to_unit_length(update(matrix, scores, "hub"), "hub")
+    return zero_filled(side_by_side(["id"], hubs, update(matrix, hubs, "authority"), *beside))
 
 
 def iterate(
@@ -91,7 +90,7 @@ def iterate(
 
     def rescale(scores: DataFrame, kind: str) -> DataFrame:
         nonlocal removed
-        scores, length = to_unit_length(scores, kind)
+        scores, length = _to_unit_length(scores, kind)
         log_lengths[kind].append(removed + (math.log10(length) if length else -math.inf))
         removed = log_lengths[kind][-1] if iterations else 0.0
         return scores
@@ -113,6 +112,13 @@ def iterate_groups(matrix: SparseMatrix, start: DataFrame, iterations: int) -> D
     return zero_filled(scores)
 
 
+def _to_unit_length(scores: DataFrame, kind: str) -> tuple[DataFrame, float]:
+    """Checkpoint ``scores``; return them with ``kind`` at unit length, and its former length."""
+    scores, measured = measure(checkpoint, scores, length=f"sqrt(sum({kind} * {kind}))")
+    scaled = F.expr(f"{kind} / {sql_double(measured['length'] or 1.0)}")
+    return scores.withColumn(kind, scaled), measured["length"]
+
+
 def _alternate(
     matrix: SparseMatrix,
     scores: DataFrame,

@@ -11,30 +11,35 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.plans.frames import side_by_side
-from linkloom.plans.skew import SHARD, HotKeys, find_hot_keys
+from linkloom.plans.skew import SHARD, HotKeys, find_hot_keys, shuffle_partitions
 from linkloom.plans.workspace import Workspace, checkpoint, counted, measure
 
 PRODUCTS_PER_CHECKPOINT = 10
 
 _FEWEST_CELLS_PER_TASK = 10_000
-_MOST_CELLS_PER_TASK = 8_000_000
+_USUAL_CELLS_PER_TASK = 8_000_000
+_MOST_TASKS_PER_CORE = 4
 
 
 class Product:
     """Multiplication in one direction: from the senders' vector to sums at the receivers."""
 
-    def __init__(self, cells: DataFrame, key: Sequence[str], hot: HotKeys, workspace: Workspace):
-        self._hot = hot.on(*key)
-        self._groups = key[:-1]
-        self._on = [*key, SHARD] if hot else list(key)
+    def __init__(self, matrix: SparseMatrix, sender: str, receiver: str, hot: HotKeys) -> None:
+        self._hot = hot.on(*matrix.key)
+        self._groups = matrix.by
+        self._on = [*matrix.key, SHARD] if hot else matrix.key
+        self._vector_fits_task = matrix.cell_count <= matrix.partitions * _USUAL_CELLS_PER_TASK
+        values = [name for name in matrix.cells.columns if name not in (sender, receiver)]
+        cells = matrix.cells.selectExpr(f"{sender} AS id", f"{receiver} AS receiver", *values)
         cells = self._hot.spread(cells, ["receiver"]) if hot else cells
-        self.cells = workspace.cache(cells.repartition(*self._on).sortWithinPartitions(*self._on))
+        self.cells = matrix.workspace.cache(cells.repartition(*self._on).sortWithinPartitions(*self._on))
 
     def __call__(
         self,
@@ -50,48 +55,46 @@ class Product:
         sender's row in ``vector``. ``per`` names vector columns whose values are summed apart.
         """
         vector = self._hot.replicate(vector) if self._hot else vector
-        # One row per vertex fits a task's hash table; any number of rows needs a join that can spill.
-        sent = self.cells.join(vector.hint("merge" if per else "shuffle_hash"), self._on)
+        # A hash join cannot spill, so a vector that may be large is merged with the sorted cells.
+        method = "shuffle_hash" if self._vector_fits_task and not per else "merge"
+        sent = self.cells.join(vector.hint(method), self._on)
         sent = sent.where(where) if where else sent
         sums = [F.expr(f"sum({message}) AS {name}") for name, message in messages.items()]
         return sent.groupBy(*self._groups, *per, F.expr("receiver AS id")).agg(*sums)
 
 
+@dataclass(eq=False)
 class SparseMatrix:
     """The matrix whose cell (``src``, ``dst``) holds ``weight``; see :func:`open_matrix`.
 
     Vectors are frames with the columns of ``key`` and any number of value columns.
     """
 
-    def __init__(
-        self,
-        cells: DataFrame,
-        by: Sequence[str],
-        workspace: Workspace,
-        cell_count: int,
-        unit: float,
-        signed: bool,
-    ) -> None:
-        self.spark = cells.sparkSession
-        self.by = list(by)
-        self.key = [*by, "id"]
-        self.workspace = workspace
-        self.cell_count = cell_count
-        self.unit = unit
-        self.signed = signed
-        self.cells = cells if unit == 1 else cells.withColumn("weight", F.col("weight") / unit)
-        hot = find_hot_keys(cells, [*by, "src"], [*by, "dst"], rows=cell_count)
-        self._hot = dict(zip(("src", "dst"), hot))
+    cells: DataFrame
+    by: list[str]
+    workspace: Workspace
+    cell_count: int
+    partitions: int
+    unit: float
+    signed: bool
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.cells.sparkSession
+
+    @property
+    def key(self) -> list[str]:
+        return [*self.by, "id"]
 
     @cached_property
     def to_dst(self) -> Product:
         """Send values along the edges: the transposed matrix times a vector."""
-        return self._product("src", "dst")
+        return Product(self, "src", "dst", self._hot_ends[0])
 
     @cached_property
     def to_src(self) -> Product:
         """Send values against the edges: the matrix times a vector."""
-        return self._product("dst", "src")
+        return Product(self, "dst", "src", self._hot_ends[1])
 
     @property
     def degrees(self) -> DataFrame:
@@ -111,10 +114,9 @@ class SparseMatrix:
         degrees = side_by_side(self.key, *totals).fillna(0.0, ["in_degree", "out_degree"])
         return counted(checkpoint, degrees)
 
-    def _product(self, sender: str, receiver: str) -> Product:
-        values = [name for name in self.cells.columns if name not in (sender, receiver)]
-        cells = self.cells.selectExpr(f"{sender} AS id", f"{receiver} AS receiver", *values)
-        return Product(cells, self.key, self._hot[sender], self.workspace)
+    @cached_property
+    def _hot_ends(self) -> list[HotKeys]:
+        return find_hot_keys(self.cells, [*self.by, "src"], [*self.by, "dst"], rows=self.cell_count)
 
 
 @contextmanager
@@ -135,15 +137,24 @@ def open_matrix(
         if not math.isfinite(facts["peak"]):
             raise ValueError("the weights of a matrix must be finite")
         rows = int(facts["rows"])
-        unit = math.ldexp(0.5, math.frexp(facts["peak"])[1]) if rescale else 1.0
-        with _fixed_partitioning(spark, _partition_count(spark, rows)):
-            yield SparseMatrix(cells, by, workspace, rows, unit, signed=facts["low"] < 0)
+        partitions, unit = partition_count(spark, rows), 1.0
+        if rescale:
+            unit = math.ldexp(0.5, math.frexp(facts["peak"])[1])
+            cells = cells.withColumn("weight", F.col("weight") / unit)
+        with _fixed_partitioning(spark, partitions):
+            yield SparseMatrix(cells, list(by), workspace, rows, partitions, unit, signed=facts["low"] < 0)
 
 
-def _partition_count(spark: SparkSession, cell_count: int) -> int:
-    """One task per core where that pays, and more once a task's share would strain its memory."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, cell_count // _FEWEST_CELLS_PER_TASK)
-    return max(2, busy_cores, math.ceil(cell_count / _MOST_CELLS_PER_TASK))
+def partition_count(spark: SparkSession, cell_count: int) -> int:
+    """One task per core where that pays, and more for a large matrix.
+
+    The number of shuffle blocks grows with the square of this count, so it stops at a few tasks per
+    core, or at the session's own partition count if that is higher.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    most = max(_MOST_TASKS_PER_CORE * cores, shuffle_partitions(spark))
+    busy_cores = min(cores, cell_count // _FEWEST_CELLS_PER_TASK)
+    return max(2, busy_cores, min(most, math.ceil(cell_count / _USUAL_CELLS_PER_TASK)))
 
 
 @contextmanager

@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.plans.workspace import measure, store
@@ -66,8 +66,9 @@ class HotKeys:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that the session shuffles into, before any are coalesced."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def find_hot_keys(frame: DataFrame, *keys: Sequence[str], rows: int | None = None) -> list[HotKeys]:
@@ -79,23 +80,20 @@ def find_hot_keys(frame: DataFrame, *keys: Sequence[str], rows: int | None = Non
     floor = _hot_rows(frame.sparkSession)
     if rows is not None and rows <= floor:
         return [HotKeys(tuple(key), {}) for key in keys]
-    slots = 2 * shuffle_partitions(frame.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / floor)
     hashes = F.array(*(F.xxhash64(*key) for key in keys))
-    largest = (
+    sizes = (
         frame.select(*sorted({name for key in keys for name in key}))
         .sample(fraction=fraction, seed=0)
         .select(F.posexplode(hashes).alias("key_no", "key_hash"))
-        .groupingSets([["key_no", "key_hash"], ["key_no"]], "key_no", "key_hash")
+        .groupBy("key_no", "key_hash")
         .agg((F.count("*") / fraction).alias("size"))
-        .orderBy(F.desc("size"))
-        .take(len(keys) * (slots + 1))
     )
-    found = []
-    for key_no, key in enumerate(keys):
-        sizes = {row.key_hash: row.size for row in largest if row.key_no == key_no}
-        found.append(HotKeys(tuple(key), _shard_counts(sizes, floor, slots)))
-    return found
+    hot = _oversized(sizes, len(keys))
+    return [
+        HotKeys(tuple(key), {row.key_hash: row.shards for row in hot if row.key_no == key_no})
+        for key_no, key in enumerate(keys)
+    ]
 
 
 def salted_join(
@@ -144,26 +142,20 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     A key with more matches than a task should produce is cut into a grid of tiles, each holding a
     part of either side. Both frames are read twice, so they should be stored or cheap.
     """
-    spark = left.sparkSession
-    partitions = shuffle_partitions(spark)
     key_hash = F.xxhash64(*on).alias("key_hash")
-    largest = (
+    matches = (
         left.select(key_hash, F.lit(1.0).alias("is_left"))
         .union(right.select(key_hash, F.lit(0.0)))
         .groupBy("key_hash")
         .agg(F.expr("sum(is_left) * sum(1 - is_left) AS size"))
-        .orderBy(F.desc("size"))
-        .take(2 * partitions)
     )
-    sizes = {row.key_hash: row.size for row in largest}
-    tiles = _shard_counts({None: sum(sizes.values()), **sizes}, _hot_rows(spark), 2 * partitions)
-    hot = HotKeys(tuple(on), {key: math.ceil(math.sqrt(count)) for key, count in tiles.items()})
+    hot = HotKeys(tuple(on), {row.key_hash: math.ceil(math.sqrt(row.shards)) for row in _oversized(matches)})
     grid = ["_left_tile", "_right_tile"] if hot else []
     if hot:
         left = hot.replicate(hot.spread(left, left.columns, grid[0]), grid[1])
         right = hot.replicate(hot.spread(right, right.columns, grid[1]), grid[0])
     # A fixed partition count keeps small inputs with a large output from being coalesced.
-    key = [*on, *grid]
+    partitions, key = shuffle_partitions(left.sparkSession), [*on, *grid]
     left, right = left.repartition(partitions, *key), right.repartition(partitions, *key)
     return left.join(right.hint("merge"), key).drop(*grid)
 
@@ -172,11 +164,17 @@ def _hot_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
 
 
-def _shard_counts(sizes: Mapping[int | None, float], floor: int, slots: int) -> dict[int, int]:
-    """Power-of-two shard counts for sizes above a slot's share of the total, ``sizes[None]``."""
-    limit = max(floor, sizes.get(None, 0) / slots)
-    return {
-        key_hash: 2 ** math.ceil(math.log2(_SHARDS_PER_LIMIT * size / limit))
-        for key_hash, size in sizes.items()
-        if key_hash is not None and size > limit
-    }
+def _oversized(sizes: DataFrame, key_sets: int = 1) -> list[Row]:
+    """The rows whose ``size`` is over half a partition's share, with a power of two as ``shards``.
+
+    The executors apply the limit, so fewer than two rows per partition and key set are collected.
+    """
+    floor = _hot_rows(sizes.sparkSession)
+    large, measured = measure(
+        lambda rows: store(rows.where(f"size > {floor}")), sizes, total="sum(size)", peak="max(size)"
+    )
+    limit = max(floor, measured["total"] / (2 * key_sets * shuffle_partitions(sizes.sparkSession)))
+    if measured["peak"] <= limit:
+        return []
+    shards = F.expr(f"int(pow(2, ceil(log2({_SHARDS_PER_LIMIT} * size / {limit}))))")
+    return large.where(f"size > {limit}").withColumn("shards", shards).collect()

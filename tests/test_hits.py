@@ -82,7 +82,7 @@ def test_scored_graph_keeps_attributes_and_unreached_starting_values(spark):
     Dense(STAR, isolated=[9]).assert_columns(
         scored.vertices, log10_hub=[quarter, 0, 0, 0, 0, 0], log10_authority=[0, *[quarter] * 4, 0]
     )
-    assert scored.vertices.where("id = 9").first().name == "alone"
+    assert scored.vertices.where("id = 9").select("name", "hub", "authority").first() == ("alone", 1, 1)
     assert dict(scored.edges.dtypes)["attr"] == "double"
     assert scored.edges.count() == len(STAR)
 

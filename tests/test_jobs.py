@@ -76,6 +76,7 @@ def test_a_ranking_resumes_past_a_half_written_iteration(spark, tmp_path, caplog
     with pytest.raises(ForeignStateError):
         resumable_ranking(edge_frame(spark, [*KARATE, KARATE[0]]), state, output, iterations=3)
 
+    caplog.clear()
     with caplog.at_level(logging.INFO, "linkloom.jobs.resumable"):
         assert resumable_ranking(edge_frame(spark, KARATE[::-1]), state, output, iterations=3)
         assert resumable_ranking(edges, state, output, iterations=3)

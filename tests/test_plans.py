@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkloom.filesystem import OwnedFolder
 from linkloom.graph import edge_counts
 from linkloom.plans import ordering, skew
-from linkloom.plans.matrix import open_matrix
+from linkloom.plans.matrix import open_matrix, partition_count
 from linkloom.plans.workspace import checkpoint, shared_folder
 from tests.comparison import assert_same_rows
 from tests.graphs import KARATE, Dense, edge_frame, table
@@ -90,6 +90,17 @@ def test_a_product_shuffles_once_and_reuses_the_cached_cells(spark, capsys):
     assert "Python" not in plan
 
 
+def test_a_huge_matrix_keeps_its_task_count_bounded_and_joins_by_merging(spark, monkeypatch, capsys):
+    assert partition_count(spark, 10**13) == 4 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("linkloom.plans.matrix._USUAL_CELLS_PER_TASK", 1)
+    with open_matrix(edge_counts(edge_frame(spark, KARATE))) as matrix:
+        received = matrix.to_src(matrix.degrees, x="weight")
+        plan = plan_of(received, capsys)
+        assert received.agg(F.sum("x")).first()[0] == len(KARATE)
+    assert "SortMergeJoin" in plan
+    assert (plan.count("ENSURE_REQUIREMENTS"), plan.count("Sort [")) == (1, 2)
+
+
 def test_the_cells_of_a_hot_sender_are_spread(spark, as_if_large):
     with open_matrix(spark.range(1000).selectExpr("-1L AS src", "id AS dst", "1D AS weight")) as matrix:
         assert largest_share(matrix.to_dst.cells) < 0.8
