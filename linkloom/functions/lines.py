@@ -9,6 +9,7 @@ from linkloom.functions.numeric import finite
 
 # In Java patterns \d and \s match ASCII only, and \z matches at the very end of the text.
 _EDGE_LINE = r"^([+-]?\d++)\s++([+-]?\d++)(?:\s|\z)"
+_SHORT_EDGE_LINE = r"^[+-]?\d{1,18}+\s++[+-]?\d{1,18}+(?:\s|\z)"
 _ID = r"(-?\d++)"
 _UNSIGNED_SCORE = r"(\d++\.\d++(?:E-?\d++)?)"
 _SIGNED_SCORE = r"(-?\d++\.\d++(?:E-?\d++)?)"
@@ -19,6 +20,11 @@ def is_skipped(line: str) -> Column:
     return (F.col(line) == "") | F.col(line).startswith("#")
 
 
+def is_surely_edge(line: str) -> Column:
+    """A quick test that passes most edge lines: ids of up to 18 digits always fit 64 bits."""
+    return F.col(line).rlike(_SHORT_EDGE_LINE)
+
+
 def parse_edge(line: str) -> Column:
     """Struct ``src, dst`` of a line that starts with two 64-bit integers."""
     return _fields(line, _EDGE_LINE, src="bigint", dst="bigint")

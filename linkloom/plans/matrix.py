@@ -3,7 +3,8 @@
 The cells are stored once in the shared folder and cached hash-partitioned by the end that sends.
 A product joins the vector to them and sums per receiver, which leaves the result partitioned just
 as the next product needs it. Each product thus shuffles only partial sums, and never the cells.
-The cells of a hot sender are spread over shards, and its one vector row is copied to each.
+The cells of a hot sender are spread over shards and its one vector row is copied to each, which
+costs a further shuffle of the vector.
 """
 
 from __future__ import annotations

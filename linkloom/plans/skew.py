@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.plans.workspace import measure, store
+from linkloom.plans.workspace import Workspace, measure, store
 
 HOT_ROWS_SETTING = "spark.linkloom.hotKeyRows"
 BROADCAST_BYTES_SETTING = "spark.linkloom.broadcastBytes"
@@ -169,12 +169,16 @@ def _oversized(sizes: DataFrame, key_sets: int = 1) -> list[Row]:
 
     The executors apply the limit, so fewer than two rows per partition and key set are collected.
     """
-    floor = _hot_rows(sizes.sparkSession)
-    large, measured = measure(
-        lambda rows: store(rows.where(f"size > {floor}")), sizes, total="sum(size)", peak="max(size)"
-    )
-    limit = max(floor, measured["total"] / (2 * key_sets * shuffle_partitions(sizes.sparkSession)))
-    if measured["peak"] <= limit:
-        return []
-    shards = F.expr(f"int(pow(2, ceil(log2({_SHARDS_PER_LIMIT} * size / {limit}))))")
-    return large.where(f"size > {limit}").withColumn("shards", shards).collect()
+    spark = sizes.sparkSession
+    floor = _hot_rows(spark)
+    with Workspace(spark) as workspace:
+
+        def store_large(rows: DataFrame) -> DataFrame:
+            return workspace.store(rows.where(f"size > {floor}"))
+
+        large, measured = measure(store_large, sizes, total="sum(size)", peak="max(size)")
+        limit = max(floor, measured["total"] / (2 * key_sets * shuffle_partitions(spark)))
+        if measured["peak"] <= limit:
+            return []
+        shards = F.expr(f"int(pow(2, ceil(log2({_SHARDS_PER_LIMIT} * size / {limit}))))")
+        return large.where(f"size > {limit}").withColumn("shards", shards).collect()

@@ -1,6 +1,7 @@
 """Small graphs, and the dense NumPy arithmetic that results are checked against."""
 
 import random
+from datetime import datetime, timezone
 
 import numpy as np
 
@@ -39,6 +40,18 @@ def edge_frame(spark, pairs):
     return table(spark, pairs, "src bigint, dst bigint")
 
 
+def crawl(spark, folder, edges):
+    """Write ``src, dst`` rows, each with an optional ``seen_at``, as the edge table of a crawl folder."""
+    table(spark, edges, "src bigint, dst bigint, seen_at timestamp").write.parquet(
+        f"{folder}/graph_edges.parquet"
+    )
+    return str(folder)
+
+
+def utc(*parts):
+    return datetime(*parts, tzinfo=timezone.utc)
+
+
 def complete(pairs):
     return [(src, dst) for src, dst in pairs if src is not None and dst is not None]
 

@@ -1,3 +1,4 @@
+import logging
 import random
 from collections import Counter
 from itertools import permutations, product
@@ -5,12 +6,12 @@ from itertools import permutations, product
 import pytest
 from pyspark.sql import functions as F
 
-from linkloom.learning import communities, farms, prediction, spam
+from linkloom.learning import communities, prediction, spam
 from linkloom.queries import models
 from linkloom.queries.common import read_edges
 from linkloom.sources.tables import read_table
 from tests.comparison import assert_same_rows
-from tests.graphs import awkward_graph, complete, edge_frame, table
+from tests.graphs import awkward_graph, complete, crawl, edge_frame, table, utc
 
 LABELS = "id bigint, is_spam boolean"
 CLIQUES = [*permutations(range(6), 2), *permutations(range(10, 16), 2)]
@@ -22,8 +23,8 @@ def test_the_crawl_has_clear_communities(spark, medium_crawl):
     assert communities.modularity(read_edges(spark, medium_crawl), found) > 0.55
 
 
-def test_two_cliques_are_told_apart(spark):
-    found = communities.link_communities(edge_frame(spark, [*CLIQUES, (5, 10), (99, 99), (None, 1)]))
+def test_two_cliques_are_told_apart(spark, tmp_path):
+    found = models.link_communities(spark, crawl(spark, tmp_path, [*CLIQUES, (5, 10), (99, 99), (None, 1)]))
     member = dict(found.collect())
     assert len({member[n] for n in range(6)}) == len({member[n] for n in range(10, 16)}) == 1
     assert member[99] in range(8)
@@ -42,6 +43,18 @@ def test_suggestions_are_the_exact_best_of_the_remaining_destinations(spark, as_
     assert_same_rows(found.drop("score").collect(), expected)
 
 
+def test_a_missing_link_is_predicted_without_a_look_at_later_rows(spark, tmp_path, caplog):
+    early = [(*pair, utc(2025, 5, 31, 23, 59)) for pair in CLIQUES if pair != (10, 11)]
+    early += [(10, 11, None), (10, 10, utc(2025, 1, 1)), (None, 11, utc(2025, 1, 1))]
+    later = [(10, 11, models.PREDICTION_CUTOFF), (0, 1, utc(2025, 7, 1)), (77, 78, utc(2025, 7, 1))]
+    with caplog.at_level(logging.INFO, "linkloom.queries.models"):
+        blind = models.link_prediction(spark, crawl(spark, tmp_path / "early", early)).collect()
+        found = models.link_prediction(spark, crawl(spark, tmp_path / "all", early + later)).collect()
+    assert_same_rows(found, blind)
+    assert (10, 1, 11) in [row[:3] for row in found]
+    assert "'later_links': 2, 'model_hits': 1" in caplog.messages[-1]
+
+
 def test_the_model_finds_more_later_links_than_popularity(spark, medium_crawl):
     result = prediction.backtest(read_edges(spark, medium_crawl), models.PREDICTION_CUTOFF)
     assert result.later_links > result.model_hits > 1.3 * result.baseline_hits > 0
@@ -58,12 +71,16 @@ def test_held_out_spam_is_recognised(spark, medium_crawl):
     assert result.test_auc > 0.9
 
 
-def test_held_out_verdicts_do_not_affect_the_scores(spark):
+def test_held_out_verdicts_do_not_affect_the_scores(spark, tmp_path):
     def scores(verdict):
-        labels = table(spark, [(1, True), (2, True), (11, False), (12, False), (3, verdict)], LABELS)
-        return spam.classify_spam(edge_frame(spark, CLIQUES), labels, F.col("id") == 3).scores.collect()
+        folder = crawl(spark, tmp_path / str(verdict), [*CLIQUES, (5, 5), (5, None)])
+        labels = [(1, True), (2, True), (11, False), (12, False), (5, verdict), (-10, False)]
+        table(spark, labels, LABELS).write.parquet(f"{folder}/vertex_labels.parquet")
+        return models.link_spam_classifier(spark, folder).collect()
 
-    assert_same_rows(scores(True), scores(False))
+    found = scores(False)
+    assert_same_rows(found, scores(True))
+    assert {row.id for row in found if row.id >= 0 and row.spam_probability > 0.5} == set(range(6))
 
 
 def test_a_single_class_teaches_nothing(spark):
@@ -73,13 +90,13 @@ def test_a_single_class_teaches_nothing(spark):
     assert_same_rows(result.scores.collect(), [(1, "train", 0.5), (2, "unjudged", 0.5), (7, "test", 0.5)])
 
 
-def test_a_planted_farm_is_found_and_a_popular_vertex_is_not(spark, as_if_large):
+def test_a_planted_farm_is_found_and_a_popular_vertex_is_not(spark, tmp_path, as_if_large):
     draw = random.Random(0)
     web = [(src, draw.randrange(300)) for src in range(300) for _ in range(4)]
     web += [(src, 0) for src in range(300)] + [(None, 500), (500, 500)]
     hubs, targets = range(100, 112), range(500, 505)
     boosts = [(hub, target) for hub in hubs for target in targets if (hub + target) % 10]
-    members = farms.link_farms(edge_frame(spark, web + boosts * 2)).collect()
+    members = models.link_farm_detection(spark, crawl(spark, tmp_path, web + boosts * 2)).collect()
     expected = [("hub", hub) for hub in hubs] + [("authority", target) for target in targets]
     assert_same_rows([(row.role, row.id) for row in members], expected)
     summaries = {(row.farm_id, row.hub_count, row.authority_count, row.density) for row in members}

@@ -1,18 +1,12 @@
-from datetime import datetime, timezone
-
 import pandas as pd
 
-from linkloom.operators import reports, segments
+from linkloom.operators import balanced, reports, segments
 from tests.comparison import assert_same_rows
-from tests.graphs import edge_frame, table
+from tests.graphs import Dense, awkward_graph, edge_frame, table, unit, utc
 
 HALF = 0.5**0.5
 
 
-def utc(*parts):
-    return datetime(*parts, tzinfo=timezone.utc)
-
-
 def test_months_are_utc_and_a_gap_has_no_previous_authority(spark, as_if_large):
     times = [utc(2024, 12, 31, 23, 59), utc(2025, 1, 1), utc(2025, 3, 31, 23), None]
     edges = table(spark, [(1, 2, time) for time in times], "src bigint, dst bigint, seen_at timestamp")
@@ -34,6 +28,21 @@ def test_equal_ids_on_two_sides_are_different_vertices(spark):
     assert_same_rows(scores.collect(), [("buyer", 1, 1.0), ("seller", 1, HALF), ("seller", 2, HALF)])
 
 
+def test_salsa_splits_each_score_over_its_edges(spark, as_if_large):
+    dense = Dense(awkward_graph())
+    hub = dense.matrix @ (1 / dense.in_degree.clip(1))
+    authority = dense.matrix.T @ (hub / dense.out_degree.clip(1))
+    scores = balanced.salsa(edge_frame(spark, awkward_graph()), iterations=1)
+    dense.assert_columns(scores, hub=unit(hub), authority=unit(authority))
+
+
+def test_a_site_wide_link_counts_like_a_single_one(spark):
+    crossing = [(1, 8), (2, 8), (3, 8), (7, 9)]
+    sites = table(spark, [(1, 7), (2, 7), (3, 7), (8, None)], "id bigint, site_id bigint")
+    scores = balanced.site_balanced_hits(edge_frame(spark, [*crossing, (1, 8), (1, 2), (9, 9)]), sites, 2)
+    Dense(crossing).assert_columns(scores, authority=[0, 0, 0, 0, HALF, HALF])
+
+
 def test_near_ties_go_to_the_smaller_id_and_unlisted_leaders_stay(spark):
     scores = table(spark, [(1, 0.5, 0.1), (2, 0.5 + 1e-15, 0.9)], "id bigint, hub double, authority double")
     leaders = reports.top_vertices(scores, table(spark, [(2, "two")], "id bigint, title string"), count=1)

@@ -1,3 +1,6 @@
+from collections import defaultdict
+from itertools import cycle
+
 import numpy as np
 import pytest
 
@@ -5,7 +8,7 @@ from linkloom.operators import sketches
 from linkloom.queries import insights
 from linkloom.queries.common import DEGREES, EDGES, LINKS
 from tests.comparison import assert_same_rows, connect
-from tests.graphs import Dense, awkward_graph, edge_frame
+from tests.graphs import Dense, awkward_graph, crawl, edge_frame, utc
 
 
 def test_graph_counts_are_close_in_every_period(spark, medium_crawl):
@@ -21,6 +24,34 @@ def test_graph_counts_are_close_in_every_period(spark, medium_crawl):
     np.testing.assert_allclose([row[2:] for row in found], [row[2:] for row in exact], rtol=0.02)
 
 
+def test_small_periods_are_counted_exactly_by_utc_month(spark, tmp_path):
+    times = cycle([utc(1969, 12, 31, 23, 59, 59), utc(1970, 1, 1), None])
+    rows = [(*pair, time) for pair, time in zip(awkward_graph(), times)]
+    periods = defaultdict(list)
+    for src, dst, time in rows:
+        if None not in (src, dst):
+            for period in ("all", f"{time:%Y-%m}" if time else "unknown"):
+                periods[period].append((src, dst))
+    expected = [
+        (period, len(pairs), len({end for pair in pairs for end in pair}), len(set(pairs)))
+        for period, pairs in periods.items()
+    ]
+    assert_same_rows(insights.approx_graph_counts(spark, crawl(spark, tmp_path, rows)).collect(), expected)
+
+
+def test_quantiles_of_a_small_graph_are_exact(spark, tmp_path):
+    dense = Dense(awkward_graph())
+    by_kind = {"in": dense.in_degree, "out": dense.out_degree, "total": dense.in_degree + dense.out_degree}
+    expected = [
+        (kind, percentile, int(np.percentile(degrees, percentile, method="inverted_cdf")))
+        for kind, degrees in by_kind.items()
+        for percentile in (25, 50, 75, 90, 99)
+    ]
+    found = insights.approx_degree_quantiles(spark, crawl(spark, tmp_path, awkward_graph()))
+    assert_same_rows(found.collect(), expected)
+    assert sketches.approx_degree_quantiles(edge_frame(spark, [(1, None)])).collect() == []
+
+
 def test_repeating_and_reordering_rows_leaves_the_estimates_alone(spark):
     edges = spark.range(0, 50_000, numPartitions=1).selectExpr(
         "id AS src", "id % 9000 AS dst", "timestamp_seconds(0) AS seen_at"

@@ -2,8 +2,8 @@ import numpy as np
 import pytest
 
 from linkloom.operators import decomposition, spectrum
-from linkloom.operators.sampling import sampled_singular_value
-from tests.graphs import KARATE, STAR, Dense, awkward_graph, edge_frame, table
+from linkloom.queries import algebra
+from tests.graphs import KARATE, STAR, Dense, awkward_graph, crawl, edge_frame, table
 
 ENTRIES = "row_id bigint, col_id bigint, val double"
 
@@ -44,17 +44,17 @@ def test_repeated_singular_values_are_all_listed(spark):
     assert [row.sigma for row in rows] == pytest.approx([2, 2, 2, 1])
 
 
-def test_small_singular_values_beside_a_huge_one(spark):
+def test_small_singular_values_beside_a_huge_one(spark, tmp_path):
     pairs = awkward_graph(size=60) + [(2, 3)] * 3000
     expected = np.linalg.svd(Dense(pairs).matrix, compute_uv=False)[:5]
-    rows = decomposition.leading_singular_values(edge_frame(spark, pairs)).collect()
+    rows = algebra.leading_singular_values(spark, crawl(spark, tmp_path, pairs)).collect()
     assert [row.sigma for row in rows] == pytest.approx(expected, rel=1e-7)
 
 
 @pytest.mark.parametrize(("pairs", "rank"), [(awkward_graph(), 4), (STAR + [(7, 8)], 2)])
-def test_embedding_holds_orthonormal_singular_vectors(spark, pairs, rank):
+def test_embedding_holds_orthonormal_singular_vectors(spark, tmp_path, pairs, rank):
     dense = Dense(pairs)
-    embedding = decomposition.spectral_embedding(edge_frame(spark, pairs))
+    embedding = algebra.spectral_embedding(spark, crawl(spark, tmp_path, pairs))
     hubs, authorities = dense.columns(embedding, "hub_vector", "authority_vector")
     sigmas = np.linalg.svd(dense.matrix, compute_uv=False)[:4]
     for vectors in (hubs, authorities):
@@ -64,14 +64,14 @@ def test_embedding_holds_orthonormal_singular_vectors(spark, pairs, rank):
 
 
 @pytest.mark.parametrize("hot", ["nothing", "src", "dst", "src and dst"])
-def test_a_sample_estimates_sigma_whatever_is_hot(spark, hot):
+def test_a_sample_estimates_sigma_whatever_is_hot(spark, tmp_path, hot):
     draw = np.random.default_rng(0)
     src, dst = draw.integers(1, 1500, (2, 30_000))
     for name, ends in (("src", src), ("dst", dst)):
         if name in hot:
             ends[:10_000] = 0
     pairs = list(zip(src.tolist(), dst.tolist()))
-    result = sampled_singular_value(edge_frame(spark, pairs)).first()
+    result = algebra.sampled_singular_value(spark, crawl(spark, tmp_path, [*pairs, (None, 0)])).first()
     assert result.edge_count == 30_000
     assert 0.2 < result.sampled_count / 30_000 < 0.3
     assert result.sigma_estimate == pytest.approx(Dense(pairs).sigma(), rel=0.15)
