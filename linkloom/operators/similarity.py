@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.numeric import sql_double
 from linkloom.graph import ENDS, both_ways, links
 from linkloom.plans.ordering import number_within, top_per_group
-from linkloom.plans.skew import HotKeys, find_hot_keys, salted_join, tiled_join
+from linkloom.plans.skew import HotKeys, find_hot_keys, lookup, salted_join, tiled_join
 from linkloom.plans.workspace import counted, store
 from linkloom.validation import require_count, require_share
 
@@ -123,24 +123,19 @@ def _candidates_with_wide_sources(
     narrow: DataFrame, broad: DataFrame, hot_dst: HotKeys, count: int
 ) -> DataFrame:
     """``src, dst, shared`` rows that include every destination's best ``count`` partners."""
-    # A class is named by a 128-bit fingerprint of its set of wide sources.
-    fingerprint = "struct(bit_xor(xxhash64(1, src)) AS high, bit_xor(xxhash64(2, src)) AS low)"
-    members = store(broad.groupBy("dst").agg(F.expr(f"{fingerprint} AS class")))
-    leaders = store(top_per_group(members, ["class"], ["dst"], count + 1))
-    class_links = store(salted_join(broad, leaders.where("place = 1"), ["dst"], hot=hot_dst))
+    members = _classes(broad)
+    class_links = store(salted_join(broad, members.where("dst = class"), ["dst"], hot=hot_dst))
     left, right = (class_links.selectExpr("src AS via", f"class AS {end}_class") for end in ENDS)
     classes = ["src_class", "dst_class"]
-    overlaps = store(
-        tiled_join(left, right, ["via"]).groupBy(*classes).agg(F.expr("count(*) AS shared"))
-    )
+    overlaps = store(tiled_join(left, right, ["via"]).groupBy(*classes).agg(F.expr("count(*) AS shared")))
 
-    offers = overlaps.join(leaders.selectExpr("class AS dst_class", "dst"), "dst_class")
-    best_offers = _best_partners(offers, "src_class", count + 1)
-    through_wide = salted_join(members.toDF("src", "src_class"), best_offers, ["src_class"])
+    # One more than ``count`` is kept, since a destination may be among the best of its own class.
+    leaders = top_per_group(members.toDF("dst", "dst_class"), ["dst_class"], ["dst"], count + 1)
+    offers = _best_partners(overlaps.join(leaders, "dst_class"), "src_class", count + 1)
+    through_wide = salted_join(members.toDF("src", "src_class"), offers, ["src_class"])
 
-    classified = store(salted_join(narrow, members, ["dst"], "left", hot_dst))
-    bonus = overlaps.withColumnRenamed("shared", "bonus")
-    through_narrow = salted_join(store(_cocitations(classified, "class")), bonus, classes, "left")
+    met = _cocitations(store(salted_join(narrow, members, ["dst"], "left", hot_dst)), "class")
+    through_narrow = lookup(met, overlaps.withColumnRenamed("shared", "bonus"), classes, "left")
     totals = both_ways(through_narrow.selectExpr(*ENDS, "shared + coalesce(bonus, 0) AS shared"))
     return (
         _best_partners(totals, "src", count)
@@ -149,3 +144,13 @@ def _candidates_with_wide_sources(
         .groupBy(*ENDS)
         .agg(F.expr("max(shared) AS shared"))
     )
+
+
+def _classes(pairs: DataFrame) -> DataFrame:
+    """``dst, class``: the smallest destination whose sources have the same 128-bit fingerprint."""
+    halves = ["high", "low"]
+    sums = (F.expr(f"bit_xor(xxhash64('{half}', src)) AS {half}") for half in halves)
+    fingerprints, rows = counted(store, pairs.groupBy("dst").agg(*sums))
+    smallest = fingerprints.groupBy(*halves).agg(F.expr("min(dst) AS class"))
+    [hot] = find_hot_keys(fingerprints, halves, rows=rows)
+    return store(salted_join(fingerprints, smallest, halves, hot=hot).select("dst", "class"))

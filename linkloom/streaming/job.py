@@ -7,6 +7,7 @@ Building the same job on the same folder resumes it, without losing or repeating
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,13 @@ class StreamJob:
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
         """Look for input at an ``interval`` such as "1 minute"; without one, end when caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return [writer.trigger(**trigger).start() for writer in self.writers]
+        queries = []
+        with ExitStack() as on_failure:
+            for writer in self.writers:
+                queries.append(writer.trigger(**trigger).start())
+                on_failure.callback(queries[-1].stop)
+            on_failure.pop_all()
+        return queries
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""

@@ -51,6 +51,19 @@ def test_files_are_ingested_once_across_batches_and_restarts(spark, tmp_path):
     assert [row.line_text for row in spark.read.parquet(f"{tmp_path}/quarantine").collect()] == ["broken"] * 3
 
 
+def test_a_running_job_picks_up_new_files(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    job = edges.running_degrees(parquet_stream(spark, f"{tmp_path}/inbox", EDGE_SCHEMA), str(tmp_path))
+    [query] = job.start("100 milliseconds")
+    try:
+        table(spark, [(1, 1, 1, None)], EDGE_SCHEMA).write.parquet(f"{tmp_path}/new")
+        (tmp_path / "new").rename(tmp_path / "inbox" / "new")
+        query.processAllAvailable()
+        assert job.read().collect() == [(1, 1, 1, None)]
+    finally:
+        query.stop()
+
+
 def test_degrees_survive_a_repeated_batch(spark, tmp_path):
     feed = Feed(spark, tmp_path, EDGE_SCHEMA, edges.running_degrees)
     feed.deliver((1, 1, 1, at(9)), (1, None, 1, at(12)))
