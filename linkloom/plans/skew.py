@@ -71,6 +71,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The measured size up to which a table may be broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 def find_hot_keys(frame: DataFrame, *keys: Sequence[str], rows: int | None = None) -> list[HotKeys]:
     """For each set of key columns, find the values that would fill over half a shuffle partition.
 
@@ -130,8 +135,7 @@ def with_group_total(
 def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join to a table that is usually small: broadcast it if it measures so, or else salt."""
     table, size = measure(store, table, bytes="sum(octet_length(to_json(struct(*))))")
-    limit = facts.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
-    if size["bytes"] <= int(limit):
+    if size["bytes"] <= broadcast_bytes(facts.sparkSession):
         return facts.join(F.broadcast(table), list(on), how)
     return salted_join(facts, table, on, how)
 
