@@ -81,6 +81,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession) -> None:
         self._folder = OwnedFolder(spark, scratch_path(spark, "workspace"))
+        self._tables: dict[DataFrame, OwnedFolder] = {}
         self._cached: list[DataFrame] = []
 
     def __enter__(self) -> Workspace:
@@ -92,7 +93,22 @@ class Workspace:
         self._folder.remove()
 
     def store(self, frame: DataFrame) -> DataFrame:
-        return store(frame, f"{self._folder}/{uuid.uuid4().hex}")
+        folder = OwnedFolder(frame.sparkSession, f"{self._folder}/{uuid.uuid4().hex}")
+        stored = store(frame, f"{folder}/rows")
+        self._tables[stored] = folder
+        return stored
+
+    def release(self, *frames: DataFrame) -> None:
+        """Remove tables of :meth:`store` before the block ends; any other frame is left alone."""
+        for frame in frames:
+            if frame in self._tables:
+                self._tables.pop(frame).remove()
+
+    def replace(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """Store ``new``, which may read ``old``, and then release ``old``."""
+        stored = self.store(new)
+        self.release(old)
+        return stored
 
     def cache(self, frame: DataFrame) -> DataFrame:
         self._cached.append(frame.persist())
