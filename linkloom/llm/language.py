@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import bounds_of, portions, ranges, value_portions
 from linkloom.llm.rows import annotate, boxed, map_batches, whole_text
-from linkloom.llm.words import Words, padded_code_points
+from linkloom.llm.words import Words, extend_hash, padded_code_points
 from linkloom.plans.workspace import Workspace
 from linkloom.validation import require_count
 
@@ -110,7 +110,7 @@ def _gram_buckets(points: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray
     room = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(points))
     state = np.zeros(len(points), np.uint32)
     for skip in range(_ORDERS):
-        state = (state ^ (state >> 15) ^ np.roll(points, -skip)) * np.uint32(0x9E3779B1)
+        state = extend_hash(state, np.roll(points, -skip))
         yield np.where(room > skip, state >> (32 - _BUCKET_BITS), _BUCKETS).astype(np.intp)
 
 

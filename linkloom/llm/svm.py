@@ -68,7 +68,7 @@ def _minimise(
 ) -> np.ndarray:
     """Newton's method for a convex loss, halving each step until it helps."""
     for _ in range(_NEWTON_STEPS):
-        step, to_beat = newton_point(point) - point, loss(point) * (1 - 1e-5)
+        step, to_beat = newton_point(point) - point, loss(point) * (1 - 1e-12)
         trials = (point + step / 2**halving for halving in range(_HALVINGS))
         if (better := next((trial for trial in trials if loss(trial) < to_beat), None)) is None:
             break

@@ -10,9 +10,7 @@ separating those from all words of clean texts. It works in the Nyström space o
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 from itertools import accumulate, chain, zip_longest
-from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -20,25 +18,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import bounds_of, owners, ranges, scramble
+from linkloom.llm.arrays import bounds_of, owners, ranges
 from linkloom.llm.rows import annotate, whole_text
 from linkloom.llm.string_kernel import SubsequenceKernel
 from linkloom.llm.svm import fit_linear_svm, fit_sigmoid, inverse_root, logistic
-from linkloom.llm.words import Words, padded_code_points
+from linkloom.llm.words import Words, extend_hash, padded_code_points
 from linkloom.plans.frames import summary_table
 from linkloom.plans.workspace import Workspace
 from linkloom.validation import require_count, require_share
 
 _WINDOW_LETTERS = 20
 _LEAST_SPACED_LETTERS = 4
-_STEM_CHARACTERS = 6
+_STEM_CHARACTERS = 5
 _ROUNDS = 4
 _NEGATIVES_PER_ROUND = 1_500
-_MISSPELLINGS = 4
+_WITNESSES_PER_TEXT = 4
 _MARGIN_COST = 10.0
 _CALIBRATION_EVERY = 4
 _LEAST_CALIBRATION_TEXTS = 5
-_TRUST = 1.0
 _PORTION_BYTES = 2**23
 
 
@@ -68,7 +65,7 @@ def fit_toxicity_model(
     max_rows: int = 12_000,
     max_bytes: int = 2**25,
     landmarks: int = 1_024,
-    decay: float = 0.6,
+    decay: float = 0.7,
     seed: int = 0,
 ) -> ToxicityModel:
     """Train on the sentences or documents (``doc_id, text``) that ``labels`` (``doc_id, toxic``) cover.
@@ -98,7 +95,7 @@ def fit_toxicity_model(
     sample = sample.sort_by("hash")
     share = (totals.get(True, 0) + 0.1) / (sum(totals.values()) + 1)
     toxic = sample["toxic"].to_numpy()
-    return _fit(sample["text"].combine_chunks(), toxic, share, SubsequenceKernel(decay), landmarks, seed)
+    return _fit(sample["text"].combine_chunks(), toxic, share, SubsequenceKernel(decay), landmarks)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -149,9 +146,7 @@ class _Bags:
         pairs = pairs[np.diff(pairs, prepend=-1) > 0]
         return _Bags(distinct.dictionary, pairs & 0xFFFFFFFF, pairs >> 32, self.count)
 
-    def only(self, texts: np.ndarray) -> _Bags:
-        """Empty all bags but those of the mask ``texts``."""
-        kept = texts[self.text]
+    def where(self, kept: np.ndarray) -> _Bags:
         return _Bags(self.words, self.word[kept], self.text[kept], self.count)
 
     def text_counts(self) -> np.ndarray:
@@ -163,10 +158,10 @@ class _Bags:
         np.maximum.at(highest, self.text, values[self.word])
         return highest
 
-    def worst_words(self, values: np.ndarray) -> np.ndarray:
-        """One word with the highest value from each text that has words."""
+    def worst_entries(self, values: np.ndarray) -> np.ndarray:
+        """For each text that has words, one entry whose word has the highest value."""
         top = np.flatnonzero(values[self.word] == self.worst(values)[self.text])
-        return self.word[top[np.unique(self.text[top], return_index=True)[1]]]
+        return top[np.unique(self.text[top], return_index=True)[1]]
 
 
 def _windows(word: str) -> list[str]:
@@ -174,21 +169,18 @@ def _windows(word: str) -> list[str]:
     return [word[start : start + _WINDOW_LETTERS] for start in range(0, max(len(word) - step, 1), step)]
 
 
-def _fit(
-    texts: pa.Array, toxic: np.ndarray, share: float, kernel: SubsequenceKernel, landmarks: int, seed: int
-) -> ToxicityModel:
+def _fit(texts: pa.Array, toxic: np.ndarray, share: float, kernel: SubsequenceKernel, landmarks: int) -> ToxicityModel:
     """Train on a sample, and calibrate for a corpus in which ``share`` of the texts are toxic."""
     bags = _Bags.of(texts).without_repeats()
     worded = np.bincount(bags.text, minlength=bags.count) > 0
     log_odds = np.log(share / (1 - share))
     if len(set(toxic[worded])) < 2:
         return ToxicityModel(kernel, None, 0.0, log_odds)
-    train = partial(_train, toxic=toxic, kernel=kernel, landmark_count=landmarks, random=np.random.default_rng(seed))
-    weights = judge = train(bags)
-    # Margins of training texts are too good, so the curve is fitted to texts that a second machine missed.
+    weights = judge = _train(bags, toxic, kernel, landmarks)
+    # Margins of training texts are too good, so the curve is fitted to texts kept from a second machine.
     tested = worded & (np.arange(bags.count) % _CALIBRATION_EVERY == 0)
     if min(np.bincount(2 * toxic[worded] + tested[worded], minlength=4)) >= _LEAST_CALIBRATION_TEXTS:
-        judge = train(bags.only(~tested))
+        judge = _train(bags.where(~tested[bags.text]), toxic, kernel, landmarks)
     else:
         tested = worded
     slope, intercept = fit_sigmoid(bags.worst(kernel.evaluate(bags.words, judge))[tested], toxic[tested])
@@ -196,50 +188,58 @@ def _fit(
     return ToxicityModel(kernel, weights, slope, intercept + log_odds - sampled_log_odds)
 
 
-def _train(
-    bags: _Bags, toxic: np.ndarray, kernel: SubsequenceKernel, landmark_count: int, random: np.random.Generator
-) -> np.ndarray:
+def _train(bags: _Bags, toxic: np.ndarray, kernel: SubsequenceKernel, landmark_count: int) -> np.ndarray:
     """The machine's weights, after rounds of choosing witnesses and mining the hardest clean words."""
-    guilty, clean = bags.only(toxic), bags.only(~toxic)
-    in_toxic, in_clean = guilty.text_counts(), clean.text_counts()
-    suspicion = _suspicion(bags.words, in_toxic, in_clean)
+    guilty = bags.where(toxic[bags.text])
+    in_toxic, in_clean = guilty.text_counts(), bags.where(~toxic[bags.text]).text_counts()
+    suspicion, is_telling = _suspicion(bags.words, in_toxic, in_clean), _beyond_chance(in_toxic, in_clean)
     margins, mined = np.zeros(len(bags.words)), np.zeros(len(bags.words), bool)
     for _ in range(_ROUNDS):
-        witnesses, support = np.unique(guilty.worst_words(suspicion + _TRUST * margins), return_counts=True)
+        witnesses = _witnesses(guilty, suspicion + margins, is_telling)
         innocent = in_clean > 0
         innocent[witnesses] = False
-        if not innocent.any():
-            return np.zeros_like(kernel.combine(bags.words, np.zeros(len(bags.words))))
         fresh = np.flatnonzero(innocent & ~mined)
         mined[fresh[np.lexsort((-in_clean[fresh], -margins[fresh]))[:_NEGATIVES_PER_ROUND]]] = True
         negatives = np.flatnonzero(mined & innocent)
-        negatives = bags.words.take(negatives[np.argsort(-margins[negatives], kind="stable")])
-        positives = bags.words.take(witnesses[np.argsort(-support, kind="stable")[: landmark_count // 2]])
-        landmarks = pa.concat_arrays([positives, negatives])[:landmark_count]
-        positives = pa.concat_arrays([positives, _misspelt(positives, random)])
+        negatives = negatives[np.argsort(-margins[negatives], kind="stable")]
+        landmarks = bags.words.take(np.concatenate([witnesses[: landmark_count // 2], negatives])[:landmark_count])
         to_nystrom = inverse_root(kernel.matrix(landmarks, landmarks))
-        features = kernel.matrix(pa.concat_arrays([positives, negatives]), landmarks) @ to_nystrom
-        normal = fit_linear_svm(features, np.arange(len(features)) < len(positives), _MARGIN_COST)
+        features = kernel.matrix(bags.words.take(np.concatenate([witnesses, negatives])), landmarks) @ to_nystrom
+        normal = fit_linear_svm(features, np.arange(len(features)) < len(witnesses), _MARGIN_COST)
         weights = kernel.combine(landmarks, to_nystrom @ normal)
         margins = kernel.evaluate(bags.words, weights)
     return weights
 
 
+def _witnesses(guilty: _Bags, guilt: np.ndarray, is_telling: np.ndarray) -> np.ndarray:
+    """Each toxic text's guiltiest word and, if they are telling, its next few; the most often chosen first."""
+    chosen = []
+    for _ in range(_WITNESSES_PER_TEXT):
+        top = guilty.worst_entries(guilt)
+        chosen.append(guilty.word[top])
+        remaining = is_telling[guilty.word]
+        remaining[top] = False
+        guilty = guilty.where(remaining)
+    words, votes = np.unique(np.concatenate(chosen), return_counts=True)
+    return words[np.argsort(-votes, kind="stable")]
+
+
 def _suspicion(words: pa.Array, in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
     """How strongly each word leans to toxic texts, by itself and with the words that share a stem."""
     points, bounds = padded_code_points(words)
-    word, stems = owners(bounds), np.zeros(len(points), np.uint64)
+    room = (np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(points))).astype(np.int8)
+    stems = np.zeros(len(points), np.uint32)
     for skip in range(_STEM_CHARACTERS):
-        stems = scramble(stems + np.roll(points, -skip) * (np.roll(word, -skip) == word))
+        stems = extend_hash(stems, np.roll(points, -skip) * (room > skip))
     stem = pa.array(stems).dictionary_encode().indices.to_numpy()
-    leaning = np.bincount(stem, in_toxic[word]) / (np.bincount(stem, in_clean[word]) + 1)
-    return np.log1p(np.maximum.reduceat(leaning[stem], bounds[:-1])) + np.log1p(in_toxic / (in_clean + 1))
+    toxic_uses, clean_uses = (np.bincount(stem, np.repeat(uses, np.diff(bounds))) for uses in (in_toxic, in_clean))
+    by_stem = np.maximum.reduceat((toxic_uses / (clean_uses + 1))[stem], bounds[:-1])
+    return np.log1p(by_stem) + np.log1p(in_toxic / (in_clean + 1))
 
 
-def _misspelt(words: pa.Array, random: np.random.Generator) -> pa.Array:
-    """A few forms of each word with one letter inserted, which widen the margin around it."""
-    forms = []
-    for word in words.to_pylist():
-        for place in random.integers(1, max(len(word), 2), _MISSPELLINGS):
-            forms.append(word[:place] + random.choice(list(ascii_lowercase)) + word[place:])
-    return pa.array(forms, pa.string())
+def _beyond_chance(in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
+    """Whether each word favours toxic texts with a likelihood ratio above the number of words."""
+    expected = in_toxic.sum() / (in_toxic.sum() + in_clean.sum())
+    found = (in_toxic + expected) / (in_toxic + in_clean + 1)
+    log_ratio = in_toxic * np.log(found / expected) + in_clean * np.log((1 - found) / (1 - expected))
+    return (found > expected) & (log_ratio > np.log(len(found)))

@@ -37,3 +37,8 @@ def padded_code_points(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     padded = pc.binary_join_element_wise("", spellings, "", " ")
     text = unpack_bytes(padded)[0].tobytes().decode()
     return np.frombuffer(text.encode("utf-32-le"), "<u4"), bounds_of(pc.utf8_length(padded).to_numpy())
+
+
+def extend_hash(hashes: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """The 32-bit hashes of strings that have each grown by one character; the high bits are the best mixed."""
+    return (hashes ^ (hashes >> 15) ^ points) * np.uint32(0x9E3779B1)
