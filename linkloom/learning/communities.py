@@ -8,12 +8,14 @@ its strongest membership at the end.
 from __future__ import annotations
 
 import math
+import warnings
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import sql_double
 from linkloom.graph import ENDS, Graph, both_ways, edge_counts, resolved
+from linkloom.operators.spectrum import AccuracyWarning
 from linkloom.operators.structure import triplets
 from linkloom.plans.frames import side_by_side
 from linkloom.plans.matrix import SparseMatrix, open_matrix
@@ -25,11 +27,12 @@ _INERTIA = 0.2
 
 
 def link_communities(
-    edges: DataFrame, count: int = 8, tolerance: float = 0.01, max_iterations: int = 30, seed: int = 0
+    edges: DataFrame, count: int = 8, tolerance: float = 0.01, max_iterations: int = 100, seed: int = 0
 ) -> DataFrame:
     """``id, community`` of every endpoint, with at most ``count`` communities numbered from 0.
 
     The loop ends once an iteration changes the soft modularity by less than the share ``tolerance``.
+    If ``max_iterations`` come first, it warns.
     """
     require_count("count", count, minimum=1)
     require_count("max_iterations", max_iterations)
@@ -44,15 +47,19 @@ def link_communities(
             checkpoint, degrees.selectExpr("*", *drawn), edges="sum(in_degree)", **sizes
         )
         edge_count, fit = totals["edges"], -math.inf
-        for _ in range(max_iterations if edge_count else 0):
+        settled = not edge_count
+        for _ in range(0 if settled else max_iterations):
             shares = {name: totals[name] / edge_count for name in sizes}
             state, totals = measure(checkpoint, _move(matrix, state, count, shares), fit="sum(fit)", **sizes)
-            if math.isclose(totals["fit"], fit, rel_tol=tolerance):
+            if settled := math.isclose(totals["fit"], fit, rel_tol=tolerance):
                 break
             fit = totals["fit"]
+    if not settled:
+        message = f"communities not within {tolerance} after {max_iterations} iterations"
+        warnings.warn(message, AccuracyWarning, stacklevel=2)
     memberships = F.array(*(f"m{n}" for n in range(count)))
     strongest = F.array_position(memberships, F.array_max(memberships)) - 1
-    return state.select("id", strongest.cast("int").alias("community"))
+    return matrix.result(state).select("id", strongest.cast("int").alias("community"))
 
 
 def modularity(edges: DataFrame, communities: DataFrame) -> float:

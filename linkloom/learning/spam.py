@@ -18,7 +18,8 @@ from linkloom.plans.matrix import Product, open_matrix
 from linkloom.plans.workspace import checkpoint, measure, store
 from linkloom.validation import require_columns
 
-_RANKING_ITERATIONS = 2
+RANKING_ITERATIONS = 2
+
 # A vertex without judged neighbours counts as having one with this chance of being spam.
 _PRIOR_SPAM_SHARE = 0.1
 
@@ -35,7 +36,11 @@ class SpamScores:
 
 
 def classify_spam(
-    edges: DataFrame, labels: DataFrame, held_out: Column, regularization: float = 0.01
+    edges: DataFrame,
+    labels: DataFrame,
+    held_out: Column,
+    regularization: float = 0.01,
+    ranking_iterations: int = RANKING_ITERATIONS,
 ) -> SpamScores:
     """Score every endpoint and every judged vertex by logistic regression.
 
@@ -48,7 +53,7 @@ def classify_spam(
         F.col("is_spam").cast("double").alias("label"),
         F.when(held_out, "test").otherwise("train").alias("label_use"),
     )
-    features = link_features(edges, judged.where("label_use = 'train'"))
+    features = link_features(edges, judged.where("label_use = 'train'"), ranking_iterations)
     values = (F.expr(f"coalesce({name}, 0D)") for name in features.columns if name != "id")
     everyone = features.join(judged, "id", "full").fillna("unjudged", ["label_use"])
     spread = "max(if(label_use = '{0}', label, NULL)) - min(if(label_use = '{0}', label, NULL))"
@@ -68,11 +73,12 @@ def classify_spam(
     return SpamScores(scored.select("id", "label_use", "spam_probability"), auc)
 
 
-def link_features(edges: DataFrame, verdicts: DataFrame) -> DataFrame:
+def link_features(edges: DataFrame, verdicts: DataFrame, ranking_iterations: int = RANKING_ITERATIONS) -> DataFrame:
     """Per endpoint: degrees, reciprocity, ranking scores, and the same averaged over its neighbours.
 
     The share of spam among judged neighbours comes from ``verdicts`` (``id, label``). Self-loops
-    carry no messages, so a vertex never sees its own verdict.
+    carry no messages, so a vertex never sees its own verdict. Few ``ranking_iterations`` keep the
+    scores local: with many, they fade everywhere outside the dominant group.
     """
     cells = (
         both_ways(resolved(edges).select(*ENDS), mark="along")
@@ -81,7 +87,7 @@ def link_features(edges: DataFrame, verdicts: DataFrame) -> DataFrame:
         .where("weight > 0")
     )
     with open_matrix(cells) as matrix:
-        scores = power.iterate(matrix, power.degree_start(matrix), _RANKING_ITERATIONS).scores
+        scores = matrix.adopt(power.iterate(matrix, power.degree_start(matrix), ranking_iterations).scores)
         structure = side_by_side(
             ["id"],
             scores.selectExpr(
@@ -94,7 +100,7 @@ def link_features(edges: DataFrame, verdicts: DataFrame) -> DataFrame:
         own = checkpoint(structure.fillna(0.0, names).join(verdicts.select("id", "label"), "id", "left"))
         of_sources = _neighbor_means(matrix.to_dst, own, names, "source")
         of_targets = _neighbor_means(matrix.to_src, own, names, "target")
-        return checkpoint(side_by_side(["id"], own.drop("label"), of_sources, of_targets))
+        return matrix.result(checkpoint(side_by_side(["id"], own.drop("label"), of_sources, of_targets)))
 
 
 def _fit(training: DataFrame, regularization: float) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linkloom.graph import Graph, resolved
 from linkloom.operators.structure import triplets
 from linkloom.plans.skew import find_hot_keys, salted_join, shuffle_partitions
-from linkloom.plans.workspace import counted, store
+from linkloom.plans.workspace import Workspace, counted, store
 
 # The ``ways`` of a pair of vertices are two bits: its first links to its second, and the reverse.
 _ONWARD, _BACK = 1, 2
@@ -24,7 +24,11 @@ def link_coupling(edges: DataFrame) -> DataFrame:
 
     An end with a self-loop can itself be such a shared vertex.
     """
-    pairs, rows = _rising_pairs(edges)
+    with Workspace(edges.sparkSession) as workspace:
+        return store(_coupling(*_rising_pairs(edges, workspace)))
+
+
+def _coupling(pairs: DataFrame, rows: int) -> DataFrame:
     # A loop makes an end the third corner of its own pair.
     looped = f"if(low_loop, {_reversed('ways')}, 0)", "if(high_loop, ways, 0)"
     own = pairs.selectExpr("low", "high", "ways", *_tallies(*looped))
@@ -42,17 +46,17 @@ def link_coupling(edges: DataFrame) -> DataFrame:
     )
 
 
-def _rising_pairs(edges: DataFrame) -> tuple[DataFrame, int]:
+def _rising_pairs(edges: DataFrame, workspace: Workspace) -> tuple[DataFrame, int]:
     """``low, high, ways, low_loop, high_loop`` for each two linked vertices, and their number."""
     undirected, rows = counted(
-        store,
+        workspace.store,
         resolved(edges)
         .selectExpr("least(src, dst)", "greatest(src, dst)", f"if(src < dst, {_ONWARD}, {_BACK})")
         .toDF("src", "dst", "ways")
         .groupBy("src", "dst")
         .agg(F.expr("bit_or(ways) AS ways")),
     )
-    vertices = store(
+    vertices = workspace.store(
         undirected.selectExpr("explode(array(src, dst)) AS id", "src = dst AS loop")
         .groupBy("id")
         .agg(F.expr("count(*) AS degree"), F.expr("bool_or(loop) AS loop"))
@@ -65,7 +69,7 @@ def _rising_pairs(edges: DataFrame) -> tuple[DataFrame, int]:
         f"if({rises}, src_loop, dst_loop) AS low_loop",
         f"if({rises}, dst_loop, src_loop) AS high_loop",
     )
-    return store(oriented), rows
+    return workspace.replace(undirected, oriented), rows
 
 
 def _triangle_sides(pairs: DataFrame, rows: int) -> DataFrame:

@@ -61,7 +61,7 @@ def spectral_embedding(
         if sigmas:
             messages = {f"hub{n}": f"weight * authority{n} / {sql_double(s)}" for n, s in enumerate(sigmas)}
             coordinates = side_by_side(["id"], coordinates, matrix.to_src(coordinates, **messages))
-        coordinates = checkpoint(coordinates)
+        coordinates = matrix.result(checkpoint(coordinates))
 
     def vector(kind: str) -> str:
         found = [f"coalesce({kind}{n}, 0D)" for n in range(len(sigmas))]
@@ -80,9 +80,10 @@ def _solve(
     known = matrix.degrees.where("in_degree > 0").select("id", F.array(*noise).alias("block"))
     if not matrix.cell_count:
         return [], known
-    size, added, previous = width, width, None
+    size, added, previous, basis = width, width, None, known
     for _ in range(max_iterations):
-        basis = _with_image(matrix, known, range(size - added, size))
+        outdated, basis = basis, _with_image(matrix, known, range(size - added, size))
+        matrix.workspace.release(outdated)
         products = dense.inner_products(basis, 2 * size, size)
         # The columns added last are the residuals of the previous estimates.
         residuals = np.sqrt(np.diag(products)[size - added :][:count])
@@ -113,7 +114,7 @@ def _with_image(matrix: SparseMatrix, known: DataFrame, fresh: range) -> DataFra
     known = matrix.workspace.cache(known)
     columns = known.selectExpr("id", *(f"block[{n}] AS {name}" for n, name in zip(fresh, names)))
     image = matrix.to_dst(matrix.to_src(columns, **messages), **messages)
-    extended = known.join(image.hint("shuffle_hash"), "id").selectExpr(
+    extended = known.join(matrix.as_join_side(image), "id").selectExpr(
         "id", f"concat(block, array({', '.join(names)})) AS block"
     )
     stored = matrix.workspace.store(extended)

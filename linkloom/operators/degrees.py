@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.graph import ENDS, Graph, both_ways, edge_counts, has_both_ends, resolved
 from linkloom.operators.structure import outer_join_vertices, subgraph, triplets
 from linkloom.plans.frames import side_by_side
-from linkloom.plans.matrix import open_matrix
+from linkloom.plans.matrix import SparseMatrix, open_matrix
 from linkloom.plans.ordering import running_totals
 from linkloom.plans.workspace import checkpoint, measure, store
 from linkloom.validation import require_count
@@ -104,21 +106,30 @@ def degree_core(edges: DataFrame, threshold: int) -> DataFrame:
     """``id, degree, core_degree`` of what is left when pruning is repeated until it is stable."""
     require_count("threshold", threshold)
     survives = f"core_degree >= {threshold}"
-    with open_matrix(both_ways(edge_counts(edges))) as matrix:
-        totals = checkpoint(matrix.to_dst.cells.groupBy("id").agg(F.expr("sum(weight) AS degree")))
+    with ExitStack() as matrices:
+        whole = matrix = matrices.enter_context(open_matrix(both_ways(edge_counts(edges))))
+        original = totals = _row_totals(matrix)
         standing = totals.withColumn("core_degree", F.col("degree"))
         while True:
             # Degrees only fall, so a pruned vertex cannot return and needs no bookkeeping.
             for _ in range(_PRUNINGS_PER_CHECKPOINT):
                 standing = matrix.to_dst(standing.where(survives), core_degree="weight")
-            # The two totals agree only if every vertex that sent in the last pass also survived it.
+            # The first two totals agree only if every vertex that sent in the last pass also survived it.
             standing, total = measure(
                 checkpoint,
-                standing.join(totals.hint("shuffle_hash"), "id"),
+                standing.join(matrix.as_join_side(totals), "id"),
                 sent="sum(core_degree)",
                 surviving=f"sum(if({survives}, degree, 0))",
+                cells_left=f"sum(if({survives}, least(cells, core_degree), 0))",
             )
             if total["sent"] == total["surviving"]:
-                return standing.where(survives).selectExpr(
-                    "id", "bigint(degree) AS degree", "bigint(core_degree) AS core_degree"
-                )
+                core = whole.result(standing).where(survives).select("id", "core_degree").join(original, "id")
+                return core.selectExpr("id", "bigint(degree) AS degree", "bigint(core_degree) AS core_degree")
+            if total["cells_left"] <= matrix.cell_count / 2:
+                matrix = matrices.enter_context(open_matrix(matrix.cells_among(standing.where(survives))))
+                totals = _row_totals(matrix)
+
+
+def _row_totals(matrix: SparseMatrix) -> DataFrame:
+    rows = matrix.to_dst.cells.groupBy("id")
+    return checkpoint(rows.agg(F.expr("sum(weight) AS degree"), F.expr("count(*) AS cells")))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.numeric import finite
 from linkloom.graph import ENDS, Graph, edge_counts, resolved
 from linkloom.operators import power
-from linkloom.operators.spectrum import matrix_sigma, pruned_sigmas
+from linkloom.operators.spectrum import matrix_sigma, pruned_sigma
 from linkloom.operators.vectors import KINDS, l2_norm, l2_normalize
 from linkloom.plans.matrix import SparseMatrix, open_matrix
 from linkloom.validation import require_columns, require_count
@@ -103,7 +103,7 @@ def hits_classic(edges: DataFrame, iterations: int = 10) -> DataFrame:
     with open_matrix(edge_counts(edges)) as matrix:
         start = power.degree_start(matrix)
         if not matrix.cell_count or not iterations:
-            return start
+            return matrix.result(start)
         result = power.iterate(matrix, start, iterations, checkpoint_every=1)
         hub, authority = map(math.log10, l2_norm(start, *KINDS).first())
     # In logarithms: new length = the other vector's length + growth of this update - old length.
@@ -178,7 +178,7 @@ def _sigma(matrix: SparseMatrix, threshold: int, ranked: power.Directions | None
     if threshold <= 1:
         guess = ranked.scores.select("id", "authority").dropna() if ranked else None
         return matrix_sigma(matrix, guess=guess)
-    [sigma] = pruned_sigmas(matrix, [threshold])
+    sigma = pruned_sigma(matrix, threshold)
     if not sigma:
         raise ValueError(f"no edge is left at degree threshold {threshold}; choose a lower one")
     return sigma

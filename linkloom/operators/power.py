@@ -96,7 +96,7 @@ def iterate(
         return scores
 
     scores = _alternate(matrix, start, iterations, order, rescale, checkpoint_every)
-    return Directions(scores, log_lengths, order * iterations)
+    return Directions(matrix.result(scores), log_lengths, order * iterations)
 
 
 def iterate_groups(matrix: SparseMatrix, start: DataFrame, iterations: int) -> DataFrame:
@@ -109,7 +109,7 @@ def iterate_groups(matrix: SparseMatrix, start: DataFrame, iterations: int) -> D
         return lookup(scores, lengths, matrix.by).withColumn(kind, scaled).drop("_length")
 
     scores = _alternate(matrix, start, iterations, HUB_FIRST, rescale, PRODUCTS_PER_CHECKPOINT)
-    return zero_filled(scores)
+    return matrix.result(zero_filled(scores))
 
 
 def _to_unit_length(scores: DataFrame, kind: str) -> tuple[DataFrame, float]:
@@ -128,6 +128,7 @@ def _alternate(
     checkpoint_every: int,
 ) -> DataFrame:
     require_count("iterations", iterations)
+    scores = matrix.adopt(scores)
     if iterations == 0:
         return rescale(rescale(scores, order[0]), order[1])
     *earlier, last = order * iterations

@@ -78,7 +78,7 @@ def site_hits(edges: DataFrame, vertices: DataFrame, iterations: int = 10) -> Da
     between = triplets(pages).selectExpr("src_site_id AS src", "dst_site_id AS dst")
     with open_matrix(_once_each(between.where("src != dst"))) as matrix:
         scores = power.iterate(matrix, power.degree_start(matrix), iterations).scores
-        sites = matrix.degrees.selectExpr(
+        sites = matrix.result(matrix.degrees).selectExpr(
             "id", "bigint(in_degree) AS in_sites", "bigint(out_degree) AS out_sites"
         )
     return sites.join(power.zero_filled(scores), "id").withColumnRenamed("id", "site_id")

@@ -38,7 +38,7 @@ def top_singular_value(
     """One row ``cell_count, sigma`` for the matrix given as ``row_id, col_id, val``."""
     with open_matrix(nonzero_cells(entries).toDF("src", "dst", "weight"), rescale=True) as matrix:
         sigma = matrix_sigma(matrix, tolerance, max_iterations)
-    return summary_table(matrix.spark, [(matrix.cell_count, sigma)], "cell_count long, sigma double")
+    return summary_table(entries.sparkSession, [(matrix.cell_count, sigma)], "cell_count long, sigma double")
 
 
 def graph_sigma(
@@ -79,8 +79,8 @@ def threshold_sweep(edges: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     ``sigma_share`` compares with the lowest threshold. All thresholds share each pass over the edges.
     """
     with open_matrix(edge_counts(edges)) as matrix:
-        sigmas = pruned_sigmas(matrix, thresholds)
         pruning = _Pruning(matrix, thresholds)
+        sigmas = _lanczos(matrix, pruning.in_degrees(), pruning.restrict, TOLERANCE, MAX_ITERATIONS)
         vertex_counts = pruning.totals(pruning.members)
         kept_edges = pruning.totals(pruning.in_degrees())
     widest = sigmas[thresholds.index(min(thresholds))]
@@ -107,15 +107,20 @@ def matrix_sigma(
         # Entries of both signs could cancel against an even start, so such a start is made uneven.
         spread = hashed_uniform(0, "id") + 0.5 if matrix.signed else F.lit(1.0)
         guess = matrix.to_src.cells.groupBy("id").agg(F.sum(F.abs("weight")) * spread)
-    start = guess.toDF("id", "v0")
+    start = matrix.adopt(guess).toDF("id", "v0")
     [sigma] = _lanczos(matrix, start, lambda vector, _: vector, tolerance, max_iterations)
     return sigma * matrix.unit
 
 
-def pruned_sigmas(matrix: SparseMatrix, thresholds: Sequence[int]) -> list[float]:
-    """The largest singular value among the vertices whose degree reaches each threshold."""
-    pruning = _Pruning(matrix, thresholds)
-    return _lanczos(matrix, pruning.in_degrees(), pruning.restrict, TOLERANCE, MAX_ITERATIONS)
+def pruned_sigma(matrix: SparseMatrix, threshold: int) -> float:
+    """The largest singular value among the vertices whose degree reaches ``threshold``.
+
+    The solver reads only the cells among those, so a higher threshold makes it cheaper.
+    """
+    require_count("threshold", threshold)
+    kept = matrix.degrees.where(F.col("in_degree") + F.col("out_degree") >= threshold)
+    with open_matrix(matrix.cells_among(kept)) as pruned:
+        return matrix_sigma(pruned)
 
 
 class _Pruning:
@@ -136,7 +141,7 @@ class _Pruning:
     def restrict(self, vector: DataFrame, names: Sequence[str]) -> DataFrame:
         """Set each named column to 0 outside its pruned graph."""
         kept = (f"if(degree >= {t}, {name}, 0) AS {name}" for t, name in zip(self._thresholds, names))
-        return vector.join(self._degrees.hint("shuffle_hash"), "id").selectExpr("id", *kept)
+        return vector.join(self._matrix.as_join_side(self._degrees), "id").selectExpr("id", *kept)
 
     def in_degrees(self) -> DataFrame:
         messages = {name: f"weight * {name}" for name in self._names}

@@ -12,7 +12,7 @@ from linkloom.functions.numeric import finite
 from linkloom.graph import ENDS, Graph, edge_counts, endpoints, resolved
 from linkloom.operators.degrees import degrees
 from linkloom.operators.power import degree_start
-from linkloom.operators.spectrum import pruned_sigmas
+from linkloom.operators.spectrum import pruned_sigma
 from linkloom.operators.structure import aggregate_to_dst, aggregate_to_src
 from linkloom.operators.vectors import KINDS
 from linkloom.plans.matrix import open_matrix
@@ -35,9 +35,9 @@ def scaled_degree_seed(edges: DataFrame, threshold: int, crossed: bool = False)
     pruned graph has no edge. ``crossed`` exchanges the two degrees.
     """
     with open_matrix(edge_counts(edges)) as matrix:
-        [sigma] = pruned_sigmas(matrix, [threshold])
+        sigma = pruned_sigma(matrix, threshold)
         divisor = F.lit(math.sqrt(matrix.vertex_count) * sigma)
-        seeds = degree_start(matrix, crossed)
+        seeds = matrix.result(degree_start(matrix, crossed))
     return seeds.withColumns({f"scaled_{kind}": F.try_divide(kind, divisor) for kind in KINDS})
 
 

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.plans.frames import side_by_side
-from linkloom.plans.skew import SHARD, HotKeys, find_hot_keys, shuffle_partitions
+from linkloom.plans.sessions import in_session, private_session
+from linkloom.plans.skew import SHARD, HotKeys, find_hot_keys, salted_join, shuffle_partitions
 from linkloom.plans.workspace import Workspace, checkpoint, counted, measure
 
 PRODUCTS_PER_CHECKPOINT = 10
@@ -33,42 +34,49 @@ class Product:
     """Multiplication in one direction: from the senders' vector to sums at the receivers."""
 
     def __init__(self, matrix: SparseMatrix, sender: str, receiver: str, hot: HotKeys) -> None:
+        self._matrix = matrix
         self._hot = hot.on(*matrix.key)
-        self._groups = matrix.by
         self._on = [*matrix.key, SHARD] if hot else matrix.key
-        self._vector_fits_task = matrix.cell_count <= matrix.partitions * _USUAL_CELLS_PER_TASK
+        self._ends = {"id": sender, "receiver": receiver}
         values = [name for name in matrix.cells.columns if name not in (sender, receiver)]
         cells = matrix.cells.selectExpr(f"{sender} AS id", f"{receiver} AS receiver", *values)
         cells = self._hot.spread(cells, ["receiver"]) if hot else cells
         self.cells = matrix.workspace.cache(cells.repartition(*self._on).sortWithinPartitions(*self._on))
 
     def __call__(
-        self,
-        vector: DataFrame,
-        *,
-        where: str | None = None,
-        per: Sequence[str] = (),
-        **messages: str,
+        self, vector: DataFrame, *, where: str | None = None, per: Sequence[str] = (), **messages: str
     ) -> DataFrame:
         """Sum each ``name=SQL`` message per receiver; vertices that receive nothing are absent.
 
         A message and the optional ``where`` condition may use the columns of the cell and of the
         sender's row in ``vector``. ``per`` names vector columns whose values are summed apart.
         """
-        vector = self._hot.replicate(vector) if self._hot else vector
-        # A hash join cannot spill, so a vector that may be large is merged with the sorted cells.
-        method = "shuffle_hash" if self._vector_fits_task and not per else "merge"
-        sent = self.cells.join(vector.hint(method), self._on)
+        return self.gather(vector, where=where, per=per, **{name: f"sum({sql})" for name, sql in messages.items()})
+
+    def gather(
+        self, vector: DataFrame, *, where: str | None = None, per: Sequence[str] = (), **aggregates: str
+    ) -> DataFrame:
+        """Like a call, with any ``name=SQL`` aggregates in the place of sums."""
+        sent = self._join(vector.hint("merge") if per else self._matrix.as_join_side(vector), "inner")
         sent = sent.where(where) if where else sent
-        sums = [F.expr(f"sum({message}) AS {name}") for name, message in messages.items()]
-        return sent.groupBy(*self._groups, *per, F.expr("receiver AS id")).agg(*sums)
+        merged = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
+        return sent.groupBy(*self._matrix.by, *per, F.expr("receiver AS id")).agg(*merged)
+
+    def cells_of(self, senders: DataFrame) -> DataFrame:
+        """The cells of just these senders, with the columns of the matrix's own."""
+        found = self._join(self._matrix.as_join_side(senders.select(*self._matrix.key)), "left_semi")
+        return found.withColumnsRenamed(self._ends).select(*self._matrix.cells.columns)
+
+    def _join(self, vector: DataFrame, how: str) -> DataFrame:
+        return self.cells.join(self._hot.replicate(vector) if self._hot else vector, self._on, how)
 
 
 @dataclass(eq=False)
 class SparseMatrix:
     """The matrix whose cell (``src``, ``dst``) holds ``weight``; see :func:`open_matrix`.
 
-    Vectors are frames with the columns of ``key`` and any number of value columns.
+    Vectors are frames with the columns of ``key`` and any number of value columns. They belong to
+    the matrix's own session, ``spark``; :meth:`result` returns one to the session of the ``caller``.
     """
 
     cells: DataFrame
@@ -78,6 +86,7 @@ class SparseMatrix:
     partitions: int
     unit: float
     signed: bool
+    caller: SparkSession
 
     @property
     def spark(self) -> SparkSession:
@@ -106,6 +115,24 @@ class SparseMatrix:
     def vertex_count(self) -> int:
         return self._counted_degrees[1]
 
+    def adopt(self, frame: DataFrame) -> DataFrame:
+        """A frame of the caller's, for use in the loop."""
+        return in_session(frame, self.spark)
+
+    def result(self, frame: DataFrame) -> DataFrame:
+        """A frame of the loop's, for use by the caller."""
+        return in_session(frame, self.caller)
+
+    def as_join_side(self, vector: DataFrame) -> DataFrame:
+        """Have a vector hashed if a task's share is known to be small. A hash join cannot spill."""
+        fits_task = self.cell_count <= self.partitions * _USUAL_CELLS_PER_TASK
+        return vector.hint("shuffle_hash" if fits_task else "merge")
+
+    def cells_among(self, vertices: DataFrame) -> DataFrame:
+        """The cells with both ends among ``vertices``, for opening a smaller matrix."""
+        targets = self.as_join_side(vertices.selectExpr(*self.by, "id AS dst"))
+        return salted_join(self.to_dst.cells_of(vertices), targets, targets.columns, "left_semi", self._hot_ends[1])
+
     @cached_property
     def _counted_degrees(self) -> tuple[DataFrame, int]:
         totals = [
@@ -142,8 +169,8 @@ def open_matrix(
         if rescale:
             unit = math.ldexp(0.5, math.frexp(facts["peak"])[1])
             cells = cells.withColumn("weight", F.col("weight") / unit)
-        with _fixed_partitioning(spark, partitions):
-            yield SparseMatrix(cells, list(by), workspace, rows, partitions, unit, signed=facts["low"] < 0)
+        cells = in_session(cells, _loop_session(spark, partitions))
+        yield SparseMatrix(cells, list(by), workspace, rows, partitions, unit, facts["low"] < 0, spark)
 
 
 def partition_count(spark: SparkSession, cell_count: int) -> int:
@@ -158,9 +185,8 @@ def partition_count(spark: SparkSession, cell_count: int) -> int:
     return max(2, busy_cores, min(most, math.ceil(cell_count / _USUAL_CELLS_PER_TASK)))
 
 
-@contextmanager
-def _fixed_partitioning(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """Keep vectors partitioned like the cells, and let all iterations share generated code."""
+def _loop_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session that keeps vectors partitioned like the cells, and lets iterations share generated code."""
     settings = {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.enabled": "false",
@@ -168,11 +194,4 @@ def _fixed_partitioning(spark: SparkSession, partitions: int) -> Iterator[None]:
         "spark.sql.codegen.useIdInClassName": "false",
         "spark.sql.constraintPropagation.enabled": "false",
     }
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+    return private_session(spark, settings)

@@ -226,8 +226,9 @@ FROM edges JOIN scores ON dst = id WHERE attr > 0 AND authority IS NOT NULL GROU
 def aggregate_to_src(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplied authorities, weighted by positive link strengths, merged at each source."""
     graph = _graph_on(spark, data_dir, "start_scores")
-    message = F.when(F.col("attr") > 0, F.col("attr") * finite("dst_authority"))
-    return structure.aggregate_to_src(graph, message, reads=["dst"], **_MESSAGE_SUMMARY)
+    strong = Graph(graph.vertices, graph.edges.where("attr > 0"))
+    message = F.col("attr") * finite("dst_authority")
+    return structure.aggregate_to_src(strong, message, reads=["dst"], **_MESSAGE_SUMMARY)
 
 
 DEGREE_DISTRIBUTION_SQL = f"""

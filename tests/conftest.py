@@ -1,4 +1,5 @@
 import os
+import threading
 
 import pytest
 from pyspark.sql import SparkSession
@@ -25,14 +26,33 @@ def spark():
     session.stop()
 
 
+def _tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_crawl():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_crawl():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_crawl():
+    return _tables("sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_crawl():
+    """Tables with nulls, repeated rows and repeated keys."""
+    if not os.path.isdir(folder := _tables("odd")):
+        pytest.skip("TEST_DATA_DIR has no folder odd")
+    return folder
 
 
 @pytest.fixture
@@ -59,3 +79,21 @@ def as_if_large(configure):
     configure(BROADCAST_BYTES_SETTING, "0")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def settings_stay(spark):
+    """Fail if the session's planning settings differ at any time during the test, or after it."""
+    names = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")
+    seen, over = {tuple(map(spark.conf.get, names))}, threading.Event()
+
+    def watch():
+        while not over.wait(0.02):
+            seen.add(tuple(map(spark.conf.get, names)))
+
+    watcher = threading.Thread(target=watch)
+    watcher.start()
+    yield
+    over.set()
+    watcher.join()
+    assert seen == {tuple(map(spark.conf.get, names))}

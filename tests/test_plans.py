@@ -1,3 +1,5 @@
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from itertools import accumulate, product
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,11 +9,15 @@ from pyspark.sql import functions as F
 
 from linkloom.filesystem import OwnedFolder
 from linkloom.graph import edge_counts
+from linkloom.operators import spectrum
+from linkloom.operators.decomposition import leading_singular_values
+from linkloom.operators.degrees import degree_core
+from linkloom.operators.hits import hits, hits_spectral
 from linkloom.plans import ordering, skew
 from linkloom.plans.matrix import open_matrix, partition_count
-from linkloom.plans.workspace import checkpoint, shared_folder
+from linkloom.plans.workspace import Workspace, checkpoint, shared_folder, store
 from tests.comparison import assert_same_rows
-from tests.graphs import KARATE, Dense, edge_frame, table
+from tests.graphs import CYCLE, KARATE, Dense, edge_frame, table
 
 
 def plan_of(frame, capsys):
@@ -143,3 +149,46 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_an_existing_folder_is_never_taken_over(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnedFolder(spark, str(tmp_path))
+
+
+def test_overlapping_rankings_leave_the_session_alone(spark, settings_stay):
+    edges = edge_frame(spark, KARATE)
+    with ThreadPoolExecutor() as pool:
+        rankings = list(pool.map(partial(hits, edges), [3, 12]))
+    assert all(scores.sparkSession is spark and scores.count() == 34 for scores in rankings)
+
+
+def test_the_pruned_solver_reads_only_pruned_cells(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(spectrum, "matrix_sigma", lambda matrix: sizes.append(matrix.cell_count) or 1.0)
+    hits_spectral(edge_frame(spark, KARATE), threshold=6, iterations=1)
+    assert sizes == [11]
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        partial(spectrum.threshold_sweep, thresholds=[0, 2]),
+        partial(hits_spectral, threshold=2, iterations=1),
+        partial(degree_core, threshold=2),
+        partial(leading_singular_values, count=1),
+    ],
+    ids=lambda operator: operator.func.__name__,
+)
+def test_no_loop_hashes_a_vector_that_may_be_large(spark, monkeypatch, operator):
+    monkeypatch.setattr("linkloom.plans.matrix._USUAL_CELLS_PER_TASK", 1e-3)
+    edges, hints = edge_frame(spark, CYCLE), set()
+    original = type(edges).hint
+    monkeypatch.setattr(type(edges), "hint", lambda frame, name: hints.add(name) or original(frame, name))
+    operator(edges)
+    assert hints == {"merge"}
+
+
+def test_a_workspace_releases_only_its_own_tables(spark):
+    kept = store(spark.range(3))
+    with Workspace(spark) as workspace:
+        first = workspace.replace(kept, kept.where("id > 0"))
+        files = [Path(name.removeprefix("file:")) for name in first.inputFiles()]
+        second = workspace.replace(first, first.where("id > 1"))
+        assert (kept.count(), second.count()) == (3, 1)
+        assert not any(file.exists() for file in files)

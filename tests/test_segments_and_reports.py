@@ -1,8 +1,11 @@
+from itertools import pairwise
+
+import numpy as np
 import pandas as pd
 
-from linkloom.operators import balanced, reports, segments
+from linkloom.operators import balanced, convergence, reports, segments
 from tests.comparison import assert_same_rows
-from tests.graphs import Dense, awkward_graph, edge_frame, table, unit, utc
+from tests.graphs import Dense, awkward_graph, complete, edge_frame, table, unit, utc
 
 HALF = 0.5**0.5
 
@@ -54,3 +57,64 @@ def test_spearman_shares_ranks_among_ties_and_is_null_for_a_constant(spark, as_i
     expected = float(pd.DataFrame(rows).rank().corr()[1][2])
     found = reports.spearman(table(spark, rows, "id bigint, b double, a double, c double"), ["b", "a", "c"])
     assert_same_rows(found.collect(), [("a", "b", expected), ("a", "c", None), ("b", "c", None)])
+
+
+def test_a_cycle_has_no_rank_correlations(spark, as_if_large):
+    found = reports.ranking_correlations(edge_frame(spark, [(n, (n + 1) % 75) for n in range(75)]), 1, 2)
+    assert [row.spearman for row in found.collect()] == [None] * 3
+
+
+def iterate(matrix, iterations):
+    """Unit hubs, unit authorities and the authorities' growth, at the start and after each iteration."""
+    states = [(unit(matrix.sum(axis=1)), unit(matrix.sum(axis=0)), None)]
+    for _ in range(iterations):
+        hub = unit(matrix @ states[-1][1])
+        states.append((hub, unit(matrix.T @ hub), np.linalg.norm(matrix.T @ hub)))
+    return states
+
+
+def test_sites_are_ranked_by_their_distinct_links(spark):
+    pages = table(spark, [(n, n % 7 if n != 3 else None) for n in range(28)], "id bigint, site_id bigint")
+    placed = [(src % 7, dst % 7) for src, dst in complete(awkward_graph()) if {src, dst} <= set(range(28)) - {3}]
+    dense = Dense({(src, dst) for src, dst in placed if src != dst})
+    hub, authority, _ = iterate(dense.matrix, 2)[-1]
+    found = segments.site_hits(edge_frame(spark, awkward_graph()), pages, 2).withColumnRenamed("site_id", "id")
+    dense.assert_columns(found, hub=hub, authority=authority, in_sites=dense.in_degree, out_sites=dense.out_degree)
+
+
+def test_contributors_get_their_share_of_an_authority(spark):
+    edges = edge_frame(spark, [(1, 9), (1, 9), (2, 9), (3, 9), (3, 8)])
+    hubs = table(spark, [(1, 0.1), (2, 0.6), (3, 0.2)], "id bigint, hub double")
+    found = reports.authority_contributors(edges, hubs, count=2)
+    assert_same_rows(found.collect(), [(9, 1, 2, 0.6), (9, 2, 1, 0.2), (8, 1, 3, 1.0)])
+
+
+def test_the_trace_follows_both_vectors(spark):
+    states = iterate(Dense(awkward_graph()).matrix, 3)
+    expected = [
+        (number, float(new[2]), *(float(np.linalg.norm(new[kind] - old[kind])) for kind in (0, 1)))
+        for number, (old, new) in enumerate(pairwise(states), start=1)
+    ]
+    assert_same_rows(convergence.convergence_trace(edge_frame(spark, awkward_graph()), 3).collect(), expected)
+
+
+def test_variants_are_compared_with_the_full_ranking(spark):
+    dense = Dense(awkward_graph())
+    kept = dense.in_degree + dense.out_degree >= 8
+    full = iterate(dense.matrix, 4)[-1]
+    variants = {
+        "short": iterate(dense.matrix, 1)[-1],
+        "pruned": iterate(dense.matrix * np.outer(kept, kept), 4)[-1],
+        "simple": iterate((dense.matrix > 0) * (1 - np.eye(len(kept))), 4)[-1],
+    }
+
+    def leaders(scores):
+        return set(np.argsort(-scores.round(12), kind="stable")[:5])
+
+    expected = [
+        (name, kind, float(scores[n] @ full[n]), len(leaders(scores[n]) & leaders(full[n])))
+        for name, scores in variants.items()
+        for n, kind in enumerate(("hub", "authority"))
+    ]
+    found = reports.variant_agreement(edge_frame(spark, awkward_graph()), 8, 4, short_iterations=1, top=5)
+    assert_same_rows(found.collect(), expected)
