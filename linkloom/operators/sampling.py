@@ -4,6 +4,9 @@ Sampling edges one by one and scaling them up would overstate a star-shaped grap
 of the scale. Sampling whole rows and whole columns of the matrix, each scaled by the root of its odds
 (Frieze, Kannan and Vempala, 2004), keeps the lengths of rows and columns unbiased instead. The few
 longest ones decide the answer and are always taken.
+
+Where rows are short, the scaling still inflates the value, by about a constant over the sampling rate.
+A nested sample at half the rate shows that constant, and the inflation is taken off.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from linkloom.graph import ENDS, edge_counts
 from linkloom.operators.spectrum import matrix_sigma
 from linkloom.plans.frames import summary_table
 from linkloom.plans.matrix import open_matrix
-from linkloom.plans.workspace import Workspace
+from linkloom.plans.workspace import Workspace, measure
 from linkloom.validation import require_share
 
 _CERTAIN_VERTICES_PER_END = 32
@@ -26,12 +29,19 @@ _SOLVER_TOLERANCE = 1e-2
 
 
 def sampled_singular_value(edges: DataFrame, fraction: float = 0.25, seed: int = 0) -> DataFrame:
-    """One row ``edge_count, sampled_count, sigma_estimate`` from about ``fraction`` of the edges."""
+    """One row ``edge_count, sampled_count, sigma_estimate`` from about ``fraction`` of the edges.
+
+    The estimate is least sure where the answer rests on small dense blocks in a sparse graph.
+    """
     require_share("fraction", fraction)
     with Workspace(edges.sparkSession) as workspace:
         cells = workspace.store(edge_counts(edges))
+        # The value lies between the longest row or column and the geometric mean of the top degrees.
+        floor, ceiling = 0.0, 1.0
         for end in ENDS:
-            cells = cells.withColumn(f"{end}_certain", F.col(end).isin(_longest(cells, end)))
+            longest, top = _longest(cells, end, workspace)
+            cells = cells.withColumn(f"{end}_certain", F.col(end).isin(longest))
+            floor, ceiling = max(floor, math.sqrt(top["square"])), ceiling * math.sqrt(top["degree"])
         # A cell with many parallel edges needs no draw: a share of its edges tells its weight.
         uncertain_ends = F.expr("int(NOT src_certain) + int(NOT dst_certain)")
         cells = cells.withColumn(
@@ -42,16 +52,21 @@ def sampled_singular_value(edges: DataFrame, fraction: float = 0.25, seed: int =
         with open_matrix(_draw(cells, fraction, rate, seed)) as matrix:
             sigma = matrix_sigma(matrix, _SOLVER_TOLERANCE)
             sampled = matrix.cells.agg(F.sum("taken")).first()[0] or 0
+        with open_matrix(_draw(cells, fraction, rate / 2, seed)) as matrix:
+            inflation = max(matrix_sigma(matrix, _SOLVER_TOLERANCE) - sigma, 0.0) * (1 - rate)
+    estimate = min(max(sigma - inflation, floor), ceiling) if sampled else 0.0
     return summary_table(
         edges.sparkSession,
-        [(int(sum(edges_by_draws.values())), int(sampled), sigma)],
+        [(int(sum(edges_by_draws.values())), int(sampled), estimate)],
         "edge_count long, sampled_count long, sigma_estimate double",
     )
 
 
-def _longest(cells: DataFrame, end: str) -> list[int]:
-    lengths = cells.groupBy(end).agg(F.expr("sum(weight * weight) AS length"))
-    return [row[end] for row in lengths.orderBy(F.desc("length"), end).take(_CERTAIN_VERTICES_PER_END)]
+def _longest(cells: DataFrame, end: str, workspace: Workspace) -> tuple[list[int], dict[str, float]]:
+    """The vertices at one end with the longest rows or columns, and the top ``square`` length and ``degree``."""
+    sizes = cells.groupBy(end).agg(F.expr("sum(weight * weight) AS square"), F.expr("sum(weight) AS degree"))
+    sizes, top = measure(workspace.store, sizes, square="max(square)", degree="max(degree)")
+    return [row[end] for row in sizes.orderBy(F.desc("square"), end).take(_CERTAIN_VERTICES_PER_END)], top
 
 
 def _vertex_rate(one_draw: float, two_draws: float, fraction: float) -> float:

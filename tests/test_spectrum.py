@@ -1,9 +1,9 @@
 import numpy as np
 import pytest
 
-from linkloom.operators import decomposition, spectrum
+from linkloom.operators import decomposition, sampling, spectrum
 from linkloom.queries import algebra
-from tests.graphs import KARATE, STAR, Dense, awkward_graph, crawl, edge_frame, table
+from tests.graphs import KARATE, STAR, Dense, awkward_graph, crawl, edge_frame, table, unit
 
 ENTRIES = "row_id bigint, col_id bigint, val double"
 
@@ -75,3 +75,14 @@ def test_a_sample_estimates_sigma_whatever_is_hot(spark, tmp_path, hot):
     assert result.edge_count == 30_000
     assert 0.2 < result.sampled_count / 30_000 < 0.3
     assert result.sigma_estimate == pytest.approx(Dense(pairs).sigma(), rel=0.15)
+
+
+def test_a_sample_estimates_sigma_of_a_sparse_graph(spark):
+    src, dst = np.random.default_rng(0).integers(0, 12_000, (2, 36_000))
+    authorities = np.ones(12_000)
+    for _ in range(200):
+        hubs = np.bincount(src, unit(authorities)[dst])
+        authorities = np.bincount(dst, hubs[src])
+    result = sampling.sampled_singular_value(edge_frame(spark, zip(src.tolist(), dst.tolist()))).first()
+    assert 0.2 < result.sampled_count / 36_000 < 0.3
+    assert result.sigma_estimate == pytest.approx(np.linalg.norm(hubs), rel=0.15)
