@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 from linkloom.validation import require_path
@@ -26,6 +28,11 @@ class Location:
         found = self._system.globStatus(self._path) or []
         return sorted(status.getPath().toString() for status in found)
 
+    def read_text(self) -> str:
+        """The contents of a small UTF-8 file."""
+        with closing(self._system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

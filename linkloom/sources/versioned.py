@@ -1,8 +1,9 @@
 """A Parquet table that changes only by adding complete, numbered folders.
 
 A folder counts once its marker file exists. A writer that stops halfway therefore leaves the
-previous state readable, and a repeated write of a version changes nothing. Nothing is overwritten or
-removed. One writer at a time is assumed.
+previous state readable. A folder's name also tells which batch of which stream it holds, if any, so a
+batch is skipped exactly when it is stored already. Nothing is overwritten or removed. One writer at a
+time is assumed.
 """
 
 from __future__ import annotations
@@ -23,10 +24,22 @@ _MARKER = "_COMPLETE"
 _MOST_PENDING_UPSERTS = 10
 
 
+class VersionClashError(RuntimeError):
+    """A write is neither new nor a repeat of one that the table holds."""
+
+
+class StreamBatch(NamedTuple):
+    """A batch by its stream's id, in hexadecimal, and its number there."""
+
+    stream: str
+    number: int
+
+
 class _Version(NamedTuple):
     number: int
     is_snapshot: bool
     path: str
+    batch: StreamBatch | None
 
 
 class VersionedTable:
@@ -48,15 +61,29 @@ class VersionedTable:
         """Whether the table has reached that version."""
         return any(version.number >= number for version in self._current())
 
+    def holds(self, batch: StreamBatch) -> bool:
+        """Whether that batch is stored. One from another stream, or from before the last, is an error.
+
+        Either means that the stream's checkpoint was lost or set back, and would count input twice.
+        """
+        last = next((version.batch for version in reversed(self._versions()) if version.batch), None)
+        if last and (last.stream != batch.stream or last.number > batch.number):
+            raise VersionClashError(f"{self.folder} holds {last} and cannot take {batch}")
+        return last == batch
+
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The rows of the last complete version, or just those with one of the given ``keys``."""
         return self._resolve(self._current(), keys)
 
-    def publish(self, rows: DataFrame, number: int | None = None) -> bool:
-        """Replace the contents as version ``number``, by default the next; False if it exists."""
-        return self._add(rows, number, replace=True)
+    def publish(self, rows: DataFrame, once: int | StreamBatch | None = None) -> bool:
+        """Replace the contents by a new version.
 
-    def upsert(self, rows: DataFrame, number: int | None = None) -> bool:
+        ``once`` is that version's number or the batch that it holds; if it is stored already, nothing
+        is written and the answer is False.
+        """
+        return self._add(rows, once, replace=True)
+
+    def upsert(self, rows: DataFrame, once: int | StreamBatch | None = None) -> bool:
         """Like :meth:`publish`, but keep the stored rows whose key is not among ``rows``.
 
         Usually just ``rows`` are written. Once several upserts have piled up, they are folded into a
@@ -64,33 +91,44 @@ class VersionedTable:
         """
         if not self.key:
             raise ValueError("a table needs a key to take upserts")
-        return self._add(rows, number, replace=False)
+        return self._add(rows, once, replace=False)
 
-    def _add(self, rows: DataFrame, number: int | None, replace: bool) -> bool:
+    def _add(self, rows: DataFrame, once: int | StreamBatch | None, replace: bool) -> bool:
         current = self._current()
         following = current[-1].number + 1 if current else 0
-        number = following if number is None else number
+        number, batch = (once, None) if isinstance(once, int) else (following, once)
+        if batch and self.holds(batch):
+            return False
         if number < following:
+            if not any(version.number == number and not version.batch for version in self._versions()):
+                raise VersionClashError(f"{self.folder} has passed version {number} without this write")
             return False
-        added = self._write(rows, number, is_snapshot=replace or not current)
+        added = self._write(rows, number, replace or not current, batch)
         if not added.is_snapshot and len(current) > _MOST_PENDING_UPSERTS:
-            added = self._write(self._resolve([*current, added]), number, is_snapshot=True)
+            added = self._write(self._resolve([*current, added]), number, True, batch)
         Location(self.spark, f"{added.path}/{_MARKER}").touch()
         return True
 
-    def _write(self, rows: DataFrame, number: int, is_snapshot: bool) -> _Version:
+    def _write(self, rows: DataFrame, number: int, is_snapshot: bool, batch: StreamBatch | None) -> _Version:
         kind = "snapshot" if is_snapshot else "upsert"
-        path = f"{self.folder}/{number:010d}-{kind}-{uuid.uuid4().hex}"
+        origin = f"-{batch.stream}-{batch.number}" if batch else ""
+        path = f"{self.folder}/{number:010d}-{kind}-{uuid.uuid4().hex}{origin}"
         rows.select(*self._columns).write.parquet(path)
-        return _Version(number, is_snapshot, path)
+        return _Version(number, is_snapshot, path, batch)
+
+    def _versions(self) -> list[_Version]:
+        versions = []
+        for marker in Location(self.spark, f"{self.folder}/*/{_MARKER}").matches():
+            path = marker.rpartition("/")[0]
+            number, kind, _, *origin = path.rpartition("/")[2].split("-")
+            batch = StreamBatch(origin[0], int(origin[1])) if origin else None
+            versions.append(_Version(int(number), kind == "snapshot", path, batch))
+        return versions
 
     def _current(self) -> list[_Version]:
         """The last snapshot and the upserts after it."""
         current: list[_Version] = []
-        for marker in Location(self.spark, f"{self.folder}/*/{_MARKER}").matches():
-            path = marker.rpartition("/")[0]
-            number, kind, _ = path.rpartition("/")[2].split("-")
-            version = _Version(int(number), kind == "snapshot", path)
+        for version in self._versions():
             current = [version] if version.is_snapshot else [*current, version]
         return current
 

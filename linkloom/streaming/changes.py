@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,27 +14,29 @@ from linkloom.graph import ENDS
 from linkloom.operators.changes import apply_changes, invalid_changes, latest_changes, valid_changes
 from linkloom.operators.hits import hits
 from linkloom.sources.tables import SCORE_SCHEMA
-from linkloom.sources.versioned import VersionedTable
-from linkloom.streaming.job import StreamJob, append_to, for_each_version, upsert_batch, upserting_job
+from linkloom.sources.versioned import StreamBatch, VersionedTable
+from linkloom.streaming.job import StreamJob, append_to, for_each_batch, upsert_batch, upserting_job
 from linkloom.validation import require_count
 
 
-def daily_link_changes(changes: DataFrame, folder: str, horizon: str | None = None) -> StreamJob:
+def daily_link_changes(changes: DataFrame, folder: str) -> StreamJob:
     """Maintain ``change_day, dst, upsert_count, delete_count, late_count``, each change once.
 
-    A change is late if it was logged over an hour after it happened. By default every change id is
-    remembered, so any redelivery is recognised. A ``horizon`` such as "7 days" bounds that memory
-    for a feed that never delivers a row later than that after its ``logged_at``.
+    A change is late if it was logged over an hour after it happened. Every change id is remembered, so
+    a redelivery is recognised and a first delivery is counted, however late either comes.
     """
-    valid = valid_changes(changes)
-    if horizon is None:
-        unique = valid.dropDuplicates(["change_id"])
-    else:
-        unique = valid.withWatermark("logged_at", horizon).dropDuplicates(["change_id", "logged_at"])
-    counts = unique.groupBy(utc_date("changed_at").alias("change_day"), "dst").agg(
+    facts = valid_changes(changes).select(
+        "change_id",
+        utc_date("changed_at").alias("change_day"),
+        "dst",
+        "is_live",
+        F.expr("logged_at > changed_at + INTERVAL 1 HOUR AS is_late"),
+    )
+    unique = _fewer_copies(facts).dropDuplicates(["change_id"])
+    counts = unique.groupBy("change_day", "dst").agg(
         F.expr("count_if(is_live) AS upsert_count"),
         F.expr("count_if(NOT is_live) AS delete_count"),
-        F.expr("count_if(logged_at > changed_at + INTERVAL 1 HOUR) AS late_count"),
+        F.expr("count_if(is_late) AS late_count"),
     )
     return upserting_job(counts, folder, ["change_day", "dst"], _quarantine(changes, folder))
 
@@ -52,16 +57,26 @@ def ranking_refresh(changes: DataFrame, folder: str, edges: DataFrame, iteration
     links = VersionedTable(spark, f"{folder}/links", latest.schema.toDDL(), ENDS)
     scores = VersionedTable(spark, f"{folder}/table", SCORE_SCHEMA)
 
-    def refresh(batch: DataFrame, version: int) -> None:
-        upsert_batch(links, batch, version)
-        if not scores.has(version):
-            scores.publish(hits(apply_changes(edges, links.read()), iterations), version)
+    def refresh(changed: DataFrame, batch: StreamBatch) -> None:
+        upsert_batch(links, changed, batch)
+        if not scores.holds(batch):
+            scores.publish(hits(apply_changes(edges, links.read()), iterations), batch)
 
     return StreamJob(
-        [_quarantine(changes, folder), for_each_version(latest, folder, refresh)],
-        lambda: scores.read() if scores.has(1) else hits(edges, iterations),
+        [_quarantine(changes, folder), for_each_batch(latest, folder, refresh)],
+        lambda: hits(edges, iterations) if scores.version() is None else scores.read(),
     )
 
 
+def _fewer_copies(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each task's batches, since a stream's own de-duplication shuffles them all."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def _quarantine(changes: DataFrame, folder: str) -> DataStreamWriter:
     return append_to(invalid_changes(changes), folder, "quarantine")

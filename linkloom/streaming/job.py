@@ -6,15 +6,19 @@ Building the same job on the same folder resumes it, without losing or repeating
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from linkloom.filesystem import Location
 from linkloom.sources.line_files import read_lines
-from linkloom.sources.versioned import VersionedTable
+from linkloom.sources.versioned import StreamBatch, VersionedTable
 
 
 @dataclass(frozen=True)
@@ -64,22 +68,24 @@ def append_to(rows: DataFrame, folder: str, name: str) -> DataStreamWriter:
     return writer.option("checkpointLocation", f"{folder}/checkpoints/{name}")
 
 
-def for_each_version(
-    rows: DataFrame, folder: str, write: Callable[[DataFrame, int], None]
+def for_each_batch(
+    rows: DataFrame, folder: str, write: Callable[[DataFrame, StreamBatch], None]
 ) -> DataStreamWriter:
-    """Call ``write`` with each batch's new or changed rows and its table version, counted from 1."""
-    return (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: write(batch, batch_id + 1))
-        .option("checkpointLocation", f"{folder}/checkpoints/table")
-    )
+    """Call ``write`` with each batch's new or changed rows, and with which batch of which stream it is."""
+    checkpoint = f"{folder}/checkpoints/table"
 
+    def identified(changed: DataFrame, number: int) -> None:
+        stream = json.loads(Location(rows.sparkSession, f"{checkpoint}/metadata").read_text())["id"]
+        write(changed, StreamBatch(uuid.UUID(stream).hex, number))
 
-def upsert_batch(table: VersionedTable, batch: DataFrame, version: int) -> None:
+    return rows.writeStream.outputMode("update").foreachBatch(identified).option("checkpointLocation", checkpoint)
+
+
+def upsert_batch(table: VersionedTable, rows: DataFrame, batch: StreamBatch) -> None:
     """Upsert a batch of a stateful stream, unless it was stored just before a stop."""
-    if not table.upsert(batch, version):
+    if not table.upsert(rows, batch):
         # Spark saves the state of a batch only when all of its rows have been read.
-        batch.write.format("noop").mode("append").save()
+        rows.write.format("noop").mode("append").save()
 
 
 def upserting_job(
@@ -87,7 +93,7 @@ def upserting_job(
 ) -> StreamJob:
     """Keep a table equal to a streaming aggregation, writing only the rows each batch changed."""
     table = VersionedTable(updates.sparkSession, f"{folder}/table", updates.schema.toDDL(), key)
-    writer = for_each_version(updates, folder, lambda batch, version: upsert_batch(table, batch, version))
+    writer = for_each_batch(updates, folder, partial(upsert_batch, table))
     return StreamJob([writer, *others], table.read)
 
 
@@ -104,17 +110,17 @@ def folding_writer(
     of the same keys.
     """
 
-    def fold(batch: DataFrame, version: int) -> None:
-        if table.has(version):
+    def fold(arrived: DataFrame, batch: StreamBatch) -> None:
+        if table.holds(batch):
             return
-        news = summarize(batch).persist()
+        news = summarize(arrived).persist()
         try:
             stored = table.read(keys=news).select(*news.columns)
-            table.upsert(combine(news.union(stored)), version)
+            table.upsert(combine(news.union(stored)), batch)
         finally:
             news.unpersist()
 
-    return for_each_version(rows, folder, fold)
+    return for_each_batch(rows, folder, fold)
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

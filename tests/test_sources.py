@@ -2,13 +2,14 @@ import math
 import random
 import struct
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from linkloom.sources import edge_files, score_files
 from linkloom.sources.line_files import read_numbered_lines, write_line_files
 from linkloom.sources.quarantine import BadInputError
-from linkloom.sources.versioned import VersionedTable
+from linkloom.sources.versioned import StreamBatch, VersionClashError, VersionedTable
 from tests.comparison import assert_same_rows
 from tests.graphs import HIGHEST, LOWEST, table
 
@@ -131,3 +132,21 @@ def test_upserts_overlay_fold_and_ignore_repeats(spark, tmp_path):
     assert not stored.upsert(table(spark, [(0, 99)], schema), 13)
     assert_same_rows(stored.read().collect(), expected.items())
     assert len(list(tmp_path.glob("*-snapshot-*"))) == 2
+
+
+def test_a_write_is_skipped_only_if_that_very_one_is_stored(spark, tmp_path):
+    stored = VersionedTable(spark, str(tmp_path), "id bigint")
+    assert stored.publish(spark.range(1), StreamBatch("aa", 5))
+    assert stored.publish(spark.range(2), 7)
+    assert not stored.publish(spark.range(3), StreamBatch("aa", 5))
+    for clash in (StreamBatch("bb", 6), StreamBatch("aa", 4), 0, 3):
+        with pytest.raises(VersionClashError):
+            stored.publish(spark.range(4), clash)
+    assert stored.read().count() == 2
+
+
+def test_a_hashed_file_name_can_be_looked_up(spark, tmp_path):
+    write_line_files(table(spark, [("ü" * 300, 1, "1 2"), ("plain", 1, "3 4")], LINES), f"{tmp_path}/files")
+    [name] = pq.read_table(tmp_path / "files" / "_names").to_pylist()
+    assert name["file_name"] == "ü" * 300
+    assert (tmp_path / "files" / f"file={name['file']}").is_dir()

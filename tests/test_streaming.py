@@ -4,6 +4,7 @@ from functools import partial
 import pytest
 
 from linkloom.sources.tables import CHANGE_SCHEMA, EDGE_SCHEMA
+from linkloom.sources.versioned import VersionedTable
 from linkloom.streaming import changes, edges
 from linkloom.streaming.job import line_stream, parquet_stream
 from tests.comparison import assert_same_rows
@@ -89,9 +90,28 @@ def test_provisional_authorities_survive_a_repeated_batch(spark, tmp_path):
     assert feed.deliver((1, 9, 1, None), (3, 9, 1, None)).collect() == [(9, 4, 2, 0.5)]
 
 
-@pytest.mark.parametrize("horizon", [None, "2 days"])
-def test_a_redelivered_change_counts_once(spark, tmp_path, horizon):
-    feed = Feed(spark, tmp_path, CHANGE_SCHEMA, partial(changes.daily_link_changes, horizon=horizon))
+def test_a_table_republished_between_deliveries_loses_no_batch(spark, tmp_path):
+    feed = Feed(spark, tmp_path, EDGE_SCHEMA, edges.running_degrees)
+    first = feed.deliver((1, 2, 1, None))
+    VersionedTable(spark, f"{tmp_path}/table", first.schema.toDDL(), ["id"]).publish(first)
+    feed.repeat_last_batch()
+    stored = feed.deliver((2, 3, 1, None)).drop("last_seen_at")
+    assert_same_rows(stored.collect(), [(1, 0, 1), (2, 1, 1), (3, 1, 0)])
+
+
+def test_copies_of_a_change_are_thinned_before_the_shuffle(spark):
+    copies = spark.range(0, 30_000, numPartitions=3).selectExpr("id % 2 AS change_id")
+    assert changes._fewer_copies(copies).count() == 6
+
+
+def test_a_very_late_first_delivery_is_counted(spark, tmp_path):
+    feed = Feed(spark, tmp_path, CHANGE_SCHEMA, changes.daily_link_changes)
+    feed.deliver((1, 1, 2, "upsert", 1, at(1), at(1).replace(year=2030)))
+    assert feed.deliver((2, 1, 2, "delete", None, at(2), at(2))).collect() == [(date(2025, 7, 1), 2, 1, 1, 1)]
+
+
+def test_a_redelivered_change_counts_once(spark, tmp_path):
+    feed = Feed(spark, tmp_path, CHANGE_SCHEMA, changes.daily_link_changes)
     punctual = (1, 1, 2, "upsert", 1, at(22), at(23))
     feed.deliver(punctual, punctual, (2, 1, 2, "touch", 1, at(1), at(1)))
     counts = feed.deliver(punctual, (3, 5, 2, "DELETE", None, at(1), at(3)))
@@ -106,7 +126,7 @@ def test_an_older_upsert_does_not_undo_a_delete(spark, tmp_path):
     assert states.drop("changed_at").collect() == [(1, 2, False, None, 1)]
 
 
-def test_every_batch_publishes_a_whole_ranking(spark, tmp_path):
+def test_every_batch_publishes_a_whole_ranking(spark, tmp_path, settings_stay):
     base = table(spark, [(1, 2, 1, None)], EDGE_SCHEMA)
     feed = Feed(spark, tmp_path, CHANGE_SCHEMA, partial(changes.ranking_refresh, edges=base, iterations=1))
     first = feed.deliver((1, 3, 4, "upsert", 1, at(1), at(1)))
