@@ -1,7 +1,7 @@
-"""Co-citation: which destinations are linked from the same sources.
+"""Which destinations are linked from largely the same sources.
 
-All functions work on distinct links and are exact. Each avoids pairing up everything that a
-very wide source links to, in the way that suits its question.
+All functions work on distinct links and are exact. Destinations with the very same sources form a
+class, which is compared only once.
 """
 
 from __future__ import annotations
@@ -10,53 +10,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import sql_double
-from linkloom.graph import ENDS, both_ways, links
-from linkloom.plans.ordering import number_within, top_per_group
-from linkloom.plans.skew import HotKeys, find_hot_keys, lookup, salted_join, tiled_join
-from linkloom.plans.workspace import counted, store
-from linkloom.validation import require_count, require_share
-
-WIDE_SOURCE_LINKS = 1_000
+from linkloom.graph import ENDS, links
+from linkloom.plans.ordering import number_within
+from linkloom.plans.skew import find_hot_keys, salted_join, tiled_join
+from linkloom.plans.workspace import Workspace, counted, store
+from linkloom.validation import require_share
 
 # Loosens the candidate filters just enough that floating-point error cannot lose a pair.
 _SLACK = 1 - 1e-9
 
 
-def most_cocited(edges: DataFrame, count: int = 5, wide: int = WIDE_SOURCE_LINKS) -> DataFrame:
-    """``id, place, other_id, shared_sources``: each destination's most often co-cited partners.
+def similar_destinations(edges: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """``id_a, id_b, cosine`` for all pairs whose sets of sources have at least that cosine.
 
-    A source with up to ``wide`` links contributes its pairs directly. Wider ones are counted between
-    classes of destinations that have the same wide sources, since within a class only the smallest
-    ids can win a place through those sources alone.
+    Classes turn into pairs of their members only in the last stage, which stores and shuffles none.
     """
-    require_count("count", count, minimum=1)
-    pairs, rows = counted(store, links(edges))
-    hot_src, hot_dst = find_hot_keys(pairs, ["src"], ["dst"], rows=rows)
-    widths = pairs.groupBy("src").count()
-    wide_sources, wide_count = counted(store, widths.where(F.col("count") > wide).select("src"))
-    if wide_count:
-        narrow, broad = (
-            salted_join(pairs, wide_sources, ["src"], how, hot_src)
-            for how in ("left_anti", "left_semi")
-        )
-        candidates = _candidates_with_wide_sources(narrow, store(broad), hot_dst, count)
-    else:
-        candidates = both_ways(_cocitations(pairs))
-    return _best_partners(candidates, "src", count).selectExpr(
-        "src AS id", "place", "dst AS other_id", "shared AS shared_sources"
+    require_share("threshold", threshold)
+    with Workspace(edges.sparkSession) as workspace:
+        pairs, rows = counted(workspace.store, links(edges))
+        members = store(source_classes(pairs, workspace))
+        alike = store(similar_classes(pairs, rows, members, threshold, workspace))
+    within = members.where("dst != class").select("class").distinct().selectExpr("class", "class", "1D")
+    expanded = alike.union(within).toDF("src_class", "dst_class", "cosine")
+    for end in ENDS:
+        expanded = tiled_join(expanded, members.toDF(end, f"{end}_class"), [f"{end}_class"])
+    return expanded.where("src_class != dst_class OR src < dst").selectExpr(
+        "least(src, dst) AS id_a", "greatest(src, dst) AS id_b", "cosine"
     )
 
 
-def similar_destinations(edges: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """``id_a, id_b, cosine`` for all pairs whose sets of sources have at least that cosine.
+def source_classes(pairs: DataFrame, workspace: Workspace) -> DataFrame:
+    """``dst, class``: the smallest destination whose sources have the same 128-bit fingerprint."""
+    halves = ["high", "low"]
+    sums = (F.expr(f"bit_xor(xxhash64('{half}', src)) AS {half}") for half in halves)
+    fingerprints, rows = counted(workspace.store, pairs.groupBy("dst").agg(*sums))
+    smallest = fingerprints.groupBy(*halves).agg(F.expr("min(dst) AS class"))
+    [hot] = find_hot_keys(fingerprints, halves, rows=rows)
+    return salted_join(fingerprints, smallest, halves, hot=hot).select("dst", "class")
+
 
-    This is a prefix-filtered similarity join (Xiao et al., 2008). Each destination lists its sources
-    from narrow to wide, and two destinations meet at a source only if enough sources remain on both
-    lists. Wide sources come last, so they pair up little beyond true results.
+def similar_classes(
+    pairs: DataFrame, rows: int, members: DataFrame, threshold: float, workspace: Workspace, min_shared: int = 1
+) -> DataFrame:
+    """``src, dst, cosine`` for each two classes that reach ``threshold`` and share ``min_shared`` sources.
+
+    ``pairs`` are ``rows`` stored distinct links, and ``members`` their :func:`source_classes`. This is a
+    prefix-filtered similarity join (Xiao et al., 2008). Each class lists its sources from narrow to wide,
+    and two meet at a source only if enough sources remain on both lists. Wide sources come last, so they
+    pair up little beyond true results.
     """
-    require_share("threshold", threshold)
-    pairs, rows = counted(store, links(edges))
     hot_src, hot_dst = find_hot_keys(pairs, ["src"], ["dst"], rows=rows)
+    pairs = workspace.store(salted_join(pairs, members.where("dst = class"), ["dst"], "left_semi", hot_dst))
     widths = pairs.groupBy("src").agg(F.expr("count(*) AS width"))
     # Every source flips one of 64 bits, so the bits that differ never outnumber unshared sources.
     profiles = pairs.groupBy("dst").agg(
@@ -65,14 +69,12 @@ def similar_destinations(edges: DataFrame, threshold: float = 0.5) -> DataFrame:
     widened = salted_join(pairs, widths, ["src"], hot=hot_src)
     listed = number_within(widened, "dst", ["width", "src"], "position", hot_dst)
     bound = sql_double(threshold * _SLACK)
-    prefixes = store(
+    prefixes = workspace.store(
         salted_join(listed, profiles, ["dst"], hot=hot_dst)
         .selectExpr("src AS via", "dst", "size", "bits", "size - position AS rest")
-        .where(f"rest >= {bound} * {bound} * size")
-    )
-    smaller, larger = (
-        prefixes.toDF("via", end, f"{end}_size", f"{end}_bits", f"{end}_rest") for end in ENDS
+        .where(f"rest >= greatest({bound} * {bound} * size, {min_shared})")
     )
+    smaller, larger = (prefixes.toDF("via", end, f"{end}_size", f"{end}_bits", f"{end}_rest") for end in ENDS)
     scale = "sqrt(double(src_size) * dst_size)"
     candidates = (
         tiled_join(smaller.where(f"src_rest >= {bound} * src_size"), larger, ["via"])
@@ -83,8 +85,9 @@ def similar_destinations(edges: DataFrame, threshold: float = 0.5) -> DataFrame:
         .distinct()
     )
     return (
-        count_shared_sources(store(candidates), pairs)
-        .selectExpr("least(src, dst) AS id_a", "greatest(src, dst) AS id_b", f"shared / {scale} AS cosine")
+        count_shared_sources(workspace.replace(prefixes, candidates), pairs)
+        .where(F.col("shared") >= min_shared)
+        .selectExpr(*ENDS, f"shared / {scale} AS cosine")
         .where(F.col("cosine") >= threshold)
     )
 
@@ -103,54 +106,3 @@ def count_shared_sources(candidates: DataFrame, pairs: DataFrame) -> DataFrame:
     # Both sides come straight from a shuffle, so adaptive execution splits a hot lookup.
     found = walked.join(pairs.selectExpr("src AS via", "dst AS large"), ["via", "large"], "left_semi")
     return found.groupBy(*candidates.columns).agg(F.expr("count(*) AS shared"))
-
-
-def _cocitations(pairs: DataFrame, *attributes: str) -> DataFrame:
-    """``src < dst``, two destinations with their attributes, and their ``shared`` source count."""
-    left, right = (
-        pairs.selectExpr("src AS via", f"dst AS {end}", *(f"{a} AS {end}_{a}" for a in attributes))
-        for end in ENDS
-    )
-    met = tiled_join(left, right, ["via"]).where("src < dst").drop("via")
-    return met.groupBy(*met.columns).agg(F.expr("count(*) AS shared"))
-
-
-def _best_partners(candidates: DataFrame, owner: str, count: int) -> DataFrame:
-    return top_per_group(candidates, [owner], [F.desc("shared"), "dst"], count)
-
-
-def _candidates_with_wide_sources(
-    narrow: DataFrame, broad: DataFrame, hot_dst: HotKeys, count: int
-) -> DataFrame:
-    """``src, dst, shared`` rows that include every destination's best ``count`` partners."""
-    members = _classes(broad)
-    class_links = store(salted_join(broad, members.where("dst = class"), ["dst"], hot=hot_dst))
-    left, right = (class_links.selectExpr("src AS via", f"class AS {end}_class") for end in ENDS)
-    classes = ["src_class", "dst_class"]
-    overlaps = store(tiled_join(left, right, ["via"]).groupBy(*classes).agg(F.expr("count(*) AS shared")))
-
-    # One more than ``count`` is kept, since a destination may be among the best of its own class.
-    leaders = top_per_group(members.toDF("dst", "dst_class"), ["dst_class"], ["dst"], count + 1)
-    offers = _best_partners(overlaps.join(leaders, "dst_class"), "src_class", count + 1)
-    through_wide = salted_join(members.toDF("src", "src_class"), offers, ["src_class"])
-
-    met = _cocitations(store(salted_join(narrow, members, ["dst"], "left", hot_dst)), "class")
-    through_narrow = lookup(met, overlaps.withColumnRenamed("shared", "bonus"), classes, "left")
-    totals = both_ways(through_narrow.selectExpr(*ENDS, "shared + coalesce(bonus, 0) AS shared"))
-    return (
-        _best_partners(totals, "src", count)
-        .select(*ENDS, "shared")
-        .union(through_wide.where("src != dst").select(*ENDS, "shared"))
-        .groupBy(*ENDS)
-        .agg(F.expr("max(shared) AS shared"))
-    )
-
-
-def _classes(pairs: DataFrame) -> DataFrame:
-    """``dst, class``: the smallest destination whose sources have the same 128-bit fingerprint."""
-    halves = ["high", "low"]
-    sums = (F.expr(f"bit_xor(xxhash64('{half}', src)) AS {half}") for half in halves)
-    fingerprints, rows = counted(store, pairs.groupBy("dst").agg(*sums))
-    smallest = fingerprints.groupBy(*halves).agg(F.expr("min(dst) AS class"))
-    [hot] = find_hot_keys(fingerprints, halves, rows=rows)
-    return store(salted_join(fingerprints, smallest, halves, hot=hot).select("dst", "class"))

@@ -78,7 +78,10 @@ def approx_supporter_counts(edges: DataFrame, precision: int = 11) -> DataFrame:
     )
 
 
+def order_free_estimate(sketch: Column) -> Column:
+    """A sketch's count. Merged with itself, it estimates from its registers and not from the order of its input."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def _merged_estimate(sketches: str) -> Column:
-    merged = F.hll_union_agg(sketches)
-    # Once merged with itself, a sketch estimates from its registers and not from the order of its input.
-    return F.hll_sketch_estimate(F.hll_union(merged, merged))
+    return order_free_estimate(F.hll_union_agg(sketches))

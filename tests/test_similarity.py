@@ -2,9 +2,11 @@ import math
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 
-from linkloom.operators import coupling, similarity
+from linkloom.operators import cocitation, coupling, similarity
+from linkloom.plans.workspace import Workspace
 from tests.comparison import assert_same_rows
 from tests.graphs import awkward_graph, complete, edge_frame
 
@@ -16,6 +18,29 @@ for source, target in complete(ROWS):
 DESTINATIONS = sorted(SOURCES)
 
 
+def best_partners(linked, count):
+    """The expected rows for a matrix of sources by destinations."""
+    shared = linked.T.astype(np.float32) @ linked.astype(np.float32)
+    np.fill_diagonal(shared, 0)
+    best = np.argsort(-shared, axis=1, kind="stable")[:, :count].tolist()
+    rows = ((n, place, other) for n, others in enumerate(best) for place, other in enumerate(others, 1))
+    return [(n, place, other, int(shared[n, other])) for n, place, other in rows if shared[n, other]]
+
+
+@pytest.fixture
+def stored_sizes(monkeypatch):
+    """The row counts of all scratch tables."""
+    sizes, original = [], Workspace.store
+
+    def store(workspace, frame):
+        stored = original(workspace, frame)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Workspace, "store", store)
+    return sizes
+
+
 @pytest.mark.parametrize("wide", [0, 10, 1000])
 def test_cocited_partners_are_exact_whichever_sources_count_as_wide(spark, as_if_large, wide):
     expected = []
@@ -23,15 +48,36 @@ def test_cocited_partners_are_exact_whichever_sources_count_as_wide(spark, as_if
         shared = {other: len(SOURCES[vertex] & SOURCES[other]) for other in DESTINATIONS if other != vertex}
         best = sorted((other for other in shared if shared[other]), key=lambda o: (-shared[o], o))[:3]
         expected += [(vertex, place, other, shared[other]) for place, other in enumerate(best, 1)]
-    assert_same_rows(similarity.most_cocited(edge_frame(spark, ROWS), 3, wide).collect(), expected)
+    assert_same_rows(cocitation.most_cocited(edge_frame(spark, ROWS), 3, wide).collect(), expected)
 
 
 def test_a_source_of_everything_does_not_pair_up_its_links(spark):
     directory = spark.range(100_000).selectExpr("-1L AS src", "id AS dst")
-    partners = similarity.most_cocited(directory, count=2)
+    partners = cocitation.most_cocited(directory, count=2)
     assert_same_rows(partners.groupBy("other_id").count().collect(), [(0, 99_999), (1, 99_999), (2, 2)])
 
 
+@pytest.mark.parametrize("destinations", [2_100, 4_200])
+def test_overlapping_wide_sources_store_nothing_quadratic(spark, stored_sizes, destinations):
+    linked = np.random.default_rng(0).random((16, destinations)) < 0.5
+    partners = cocitation.most_cocited(edge_frame(spark, np.argwhere(linked).tolist()))
+    assert_same_rows(partners.collect(), best_partners(linked, 5))
+    assert max(stored_sizes) <= linked.sum()
+
+
+def test_more_wide_sources_than_the_sketch_has_bits(spark, monkeypatch):
+    monkeypatch.setattr(cocitation, "_MOST_SKETCH_WORDS", 1)
+    linked = np.random.default_rng(0).random((200, 120)) < np.linspace(0.01, 0.3, 200)[:, None]
+    partners = cocitation.most_cocited(edge_frame(spark, np.argwhere(linked).tolist()), wide=8)
+    assert_same_rows(partners.collect(), best_partners(linked, 5))
+
+
+def test_destinations_with_the_same_sources_are_compared_as_one(spark, stored_sizes):
+    directory = spark.range(2_000).selectExpr("-1L AS src", "id AS dst")
+    assert similarity.similar_destinations(directory).where("cosine = 1").count() == 1_999_000
+    assert max(stored_sizes) <= 2_000
+
+
 def test_link_coupling(spark, as_if_large):
     expected = [
         (src, dst, len(TARGETS[src] & TARGETS[dst]), len(SOURCES[src] & SOURCES[dst]))
