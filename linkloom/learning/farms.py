@@ -1,9 +1,9 @@
 """Link farms: groups of hubs that all boost the same authorities.
 
 A farm's authorities owe their links to nearly the same sources, unlike vertices that are merely
-popular. They are found by shingling (Gibson, Kumar and Tomkins, 2005): destinations that agree on a
-few minimum hashes of their sources are each checked against one member of their bucket, so the work
-stays linear however large a farm is.
+popular, so an exact similarity join gathers them into families. A page that several farms boost ties
+those into one family. Each family is therefore also split at stricter and stricter similarities, and a
+farm is taken at the loosest level at which it holds together.
 """
 
 from __future__ import annotations
@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.graph import Graph, links
+from linkloom.graph import ENDS, Graph, links
 from linkloom.operators.components import weak_components
-from linkloom.operators.similarity import count_shared_sources
-from linkloom.plans.skew import find_hot_keys, lookup, salted_join
+from linkloom.operators.similarity import similar_classes, source_classes
+from linkloom.plans.skew import find_hot_keys, lookup, salted_join, tiled_join
 from linkloom.plans.workspace import Workspace, counted, store
 from linkloom.validation import require_count, require_share
 
-_SHINGLES = 16
+_LEVELS = 5
 
 
 def link_farms(
@@ -28,11 +28,12 @@ def link_farms(
     similarity: float = 0.5,
     coverage: float = 0.5,
 ) -> DataFrame:
-    """One row per member: ``farm_id, role, id, farm_links, hub_count, authority_count, density``.
+    """One row per farm and member: ``farm_id, role, id, farm_links, hub_count, authority_count, density``.
 
-    Authorities belong together when their sets of sources have a cosine of at least ``similarity``.
-    A hub links to at least two of a farm's authorities, and to the share ``coverage`` of them.
-    ``density`` is the share of all possible hub-to-authority links that exist.
+    Targets belong together when their sets of sources have a cosine of at least ``similarity``. A hub
+    links to at least two of a farm's targets, and to the share ``coverage`` of them. The authorities are
+    all in the targets' family that the same share of the hubs links to, so a vertex may serve several
+    farms in either role. ``density`` is the share of all possible hub-to-authority links that exist.
     """
     require_count("min_hubs", min_hubs, minimum=2)
     require_count("min_authorities", min_authorities, minimum=2)
@@ -40,56 +41,75 @@ def link_farms(
     require_share("coverage", coverage)
     with Workspace(edges.sparkSession) as workspace:
         pairs, rows = counted(workspace.store, links(edges).where("src != dst"))
-        hot_src, hot_dst = find_hot_keys(pairs, ["src"], ["dst"], rows=rows)
-        alike = workspace.store(_alike_destinations(pairs, min_hubs, similarity, workspace))
-        targets = weak_components(Graph.from_edges(alike)).toDF("dst", "farm_id", "targets")
-        targets = targets.where(F.col("targets") >= min_authorities)
-        boosts = workspace.store(salted_join(pairs, targets, ["dst"], hot=hot_dst))
-        hubs = boosts.groupBy("farm_id", "src", "targets").count()
-        hubs = hubs.where(F.col("count") >= F.greatest(F.lit(2), F.col("targets") * coverage))
+        [hot] = find_hot_keys(pairs, ["dst"], rows=rows)
+        cited = pairs.groupBy("dst").count().where(F.col("count") >= min_hubs)
+        pairs = workspace.replace(pairs, salted_join(pairs, cited, ["dst"], "left_semi", hot))
+        targets = _target_groups(pairs, rows, min_hubs, similarity, workspace)
+        targets = workspace.store(targets.where(F.col("targets") >= min_authorities))
+        boosts = workspace.replace(pairs, salted_join(pairs, targets, ["dst"], hot=hot))
+        backing = _backing(boosts, min_hubs, coverage, workspace)
         members = store(
-            salted_join(boosts, hubs.select("farm_id", "src"), ["farm_id", "src"], "left_semi", hot_src)
+            lookup(backing, _farm_ids(backing, min_authorities), ["group"])
             .selectExpr("farm_id", "stack(2, 'hub', src, 'authority', dst) AS (role, id)")
             .groupBy("farm_id", "role", "id")
             .agg(F.expr("count(*) AS farm_links"))
         )
-    farms = (
-        members.groupBy("farm_id")
-        .agg(
-            F.expr("count_if(role = 'hub') AS hub_count"),
-            F.expr("count_if(role = 'authority') AS authority_count"),
-            F.expr("avg(if(role = 'hub', farm_links, NULL)) / count_if(role = 'authority') AS density"),
-        )
-        .where((F.col("hub_count") >= min_hubs) & (F.col("authority_count") >= min_authorities))
+    farms = members.groupBy("farm_id").agg(
+        F.expr("count_if(role = 'hub') AS hub_count"),
+        F.expr("count_if(role = 'authority') AS authority_count"),
+        F.expr("avg(if(role = 'hub', farm_links, NULL)) / count_if(role = 'authority') AS density"),
     )
-    return lookup(members, farms, ["farm_id"])
+    return lookup(members, farms.where(F.col("hub_count") >= min_hubs), ["farm_id"])
 
 
-def _alike_destinations(
-    pairs: DataFrame, min_shared: int, similarity: float, workspace: Workspace
-) -> DataFrame:
-    """``src, dst``: verified pairs of destinations with largely the same sources."""
-    shingles = ", ".join(
-        f"xxhash64(min(xxhash64({2 * n}, src)), min(xxhash64({2 * n + 1}, src)))"
-        for n in range(_SHINGLES)
-    )
-    buckets, rows = counted(
-        workspace.store,
-        pairs.groupBy("dst")
-        .agg(F.expr("count(*) AS dst_size"), F.expr(f"array({shingles}) AS shingles"))
-        .where(F.col("dst_size") >= min_shared)
-        .selectExpr("dst", "dst_size", "explode(shingles) AS shingle"),
-    )
-    anchors = buckets.groupBy("shingle").agg(
-        F.expr("min(dst) AS src"), F.expr("min_by(dst_size, dst) AS src_size"), F.expr("count(*) AS size")
+def _target_groups(pairs: DataFrame, rows: int, min_shared: int, similarity: float, workspace: Workspace) -> DataFrame:
+    """``dst, level, group, targets, family``: a destination's group and its size at each level.
+
+    The family is the group at level 0. The last level holds only destinations with the same sources.
+    """
+    classes = workspace.store(source_classes(pairs, workspace))
+    same = classes.where("dst != class").selectExpr("class AS src", "dst", "1D AS cosine")
+    alike = workspace.store(similar_classes(pairs, rows, classes, similarity, workspace, min_shared).union(same))
+    # All levels are one graph, in which a destination has a vertex per level.
+    numbered = Graph.from_edges(alike).vertices.withColumn("first", F.monotonically_increasing_id() * _LEVELS)
+    numbered = workspace.store(numbered)
+    for end in ENDS:
+        alike = salted_join(alike, numbered.toDF(end, f"{end}_first"), [end])
+    bars = F.lit([1.0 - (1 - similarity) * step / (_LEVELS - 1) for step in reversed(range(_LEVELS))])
+    layered = alike.select("*", F.posexplode(bars).alias("level", "bar")).where("level = 0 OR cosine >= bar")
+    layered = workspace.store(layered.selectExpr(*(f"{end}_first + level AS {end}" for end in ENDS)))
+    placed = weak_components(Graph.from_edges(layered)).selectExpr(
+        f"id - id % {_LEVELS} AS first",
+        f"struct(id % {_LEVELS} AS level, component_id AS group, component_size AS targets) AS place",
     )
-    [hot] = find_hot_keys(buckets, ["shingle"], rows=rows)
-    needed = F.greatest(F.lit(min_shared), F.expr("sqrt(double(src_size) * dst_size)") * similarity)
-    candidates = workspace.store(
-        salted_join(buckets, anchors.where("size > 1"), ["shingle"], hot=hot)
-        .where((F.col("src") != F.col("dst")) & (F.least("src_size", "dst_size") >= needed))
-        .select("src", "dst", "src_size", "dst_size")
-        .distinct()
+    return (
+        placed.groupBy("first")
+        .agg(F.expr("collect_list(place) AS places"), F.expr("min(place).group AS family"))
+        .join(numbered, "first")
+        .selectExpr("id AS dst", "inline(places)", "family")
     )
-    overlaps = count_shared_sources(candidates, pairs)
-    return overlaps.where(F.col("shared") >= needed).select("src", "dst")
+
+
+def _backing(boosts: DataFrame, min_hubs: int, coverage: float, workspace: Workspace) -> DataFrame:
+    """``group, level, src, dst, own``: the links from each group's hubs to its authorities.
+
+    ``own`` tells whether the authority is one of the group's targets, and not just in their family.
+    """
+    hubs = boosts.groupBy("family", "group", "level", "targets", "src").count()
+    hubs = workspace.store(hubs.where(F.col("count") >= F.greatest(F.lit(2), F.col("targets") * coverage)))
+    needs = hubs.groupBy("group").count().where(F.col("count") >= min_hubs)
+    needs = needs.select("group", (F.col("count") * coverage).alias("needed"))
+    in_family = boosts.groupBy("family", *ENDS).agg(F.collect_list("group").alias("groups"))
+    reached = tiled_join(hubs.drop("targets", "count"), workspace.store(in_family), ["family", "src"])
+    reached = workspace.store(reached.selectExpr("group", "level", *ENDS, "array_contains(groups, group) AS own"))
+    authorities = lookup(reached.groupBy("group", "dst").count(), needs, ["group"]).where("count >= needed")
+    return workspace.replace(reached, salted_join(reached, authorities, ["group", "dst"], "left_semi"))
+
+
+def _farm_ids(backing: DataFrame, min_authorities: int) -> DataFrame:
+    """``group, farm_id`` of the groups that are the loosest to hold enough of their own authorities."""
+    held = backing.where("own").select("group", "level", "dst").distinct()
+    sound = held.groupBy("group").count().where(F.col("count") >= min_authorities)
+    claims = lookup(held, sound, ["group"], "left_semi").groupBy("dst").agg(F.expr("min_by(group, level) AS group"))
+    farms = claims.groupBy("group").agg(F.expr("min(dst) AS farm_id"), F.expr("count(*) AS claimed"))
+    return farms.where(F.col("claimed") >= min_authorities).drop("claimed")

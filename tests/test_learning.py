@@ -1,12 +1,13 @@
 import logging
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import permutations, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from linkloom.learning import communities, prediction, spam
+from linkloom.learning import communities, farms, prediction, spam
+from linkloom.operators.spectrum import AccuracyWarning
 from linkloom.queries import models
 from linkloom.queries.common import read_edges
 from linkloom.sources.tables import read_table
@@ -101,3 +102,40 @@ def test_a_planted_farm_is_found_and_a_popular_vertex_is_not(spark, tmp_path, as
     assert_same_rows([(row.role, row.id) for row in members], expected)
     summaries = {(row.farm_id, row.hub_count, row.authority_count, row.density) for row in members}
     assert_same_rows(summaries, [(500, 12, 5, len(boosts) / 60)])
+
+
+def farms_in(spark, pairs):
+    """The hubs and the authorities of every farm that is found, by smallest hub."""
+    members = defaultdict(lambda: {"hub": set(), "authority": set()})
+    for row in farms.link_farms(edge_frame(spark, pairs)).collect():
+        members[row.farm_id][row.role].add(row.id)
+    return sorted(((roles["hub"], roles["authority"]) for roles in members.values()), key=lambda farm: min(farm[0]))
+
+
+def test_farms_that_boost_one_page_are_all_reported(spark):
+    def farm(start, authorities, page):
+        return set(range(start, start + 12)), {*range(start + 50, start + 50 + authorities), page}
+
+    planted = [farm(100, 5, 1), farm(200, 5, 1), farm(300, 5, 1), farm(400, 20, 2), farm(500, 4, 2)]
+    assert farms_in(spark, [link for members in planted for link in product(*members)]) == planted
+
+
+def test_planted_farms_with_missing_links_are_recalled(spark):
+    draw = random.Random(0)
+    pairs, planted = [(src, draw.randrange(2_000)) for src in range(2_000) for _ in range(5)], []
+    for number in range(40):
+        hubs = draw.sample(range(2_000), draw.randint(8, 30))
+        authorities = range(10_000 + 100 * number, 10_000 + 100 * number + draw.randint(4, 15))
+        planted.append(set(authorities))
+        pairs += [link for link in product(hubs, authorities) if draw.random() < 0.8]
+        # Every two farms boost one page, and a popular vertex with a smaller id shares all their hubs.
+        pairs += [*product(hubs, [5_000 + number // 2]), *product([*hubs, *range(number, 2_000, 7)], [-number - 1])]
+    found = [authorities for _, authorities in farms_in(spark, pairs)]
+    recalled = sum(max(len(authorities & other) for other in found) for authorities in planted)
+    assert all(any(len(authorities & other) >= 3 for other in found) for authorities in planted)
+    assert recalled >= 0.97 * sum(map(len, planted))
+
+
+def test_unsettled_communities_come_with_a_warning(spark):
+    with pytest.warns(AccuracyWarning):
+        communities.link_communities(edge_frame(spark, CLIQUES), max_iterations=1)
