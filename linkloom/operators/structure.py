@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.graph import ENDS, Graph
-from linkloom.plans.skew import find_hot_keys, salted_join
+from linkloom.plans.skew import HotKeys, find_hot_keys, is_broadcast_anyway, salted_join
 
 Merge = Callable[[str], Column]
 
@@ -27,7 +27,7 @@ def subgraph(graph: Graph, keep: Column) -> Graph:
     """The vertices that satisfy ``keep``, even those left isolated, and the edges among them."""
     kept = graph.vertices.where(keep)
     edges = graph.edges
-    for end, hot in zip(ENDS, find_hot_keys(edges, ["src"], ["dst"])):
+    for end, hot in zip(ENDS, _hot_ends(Graph(kept.select("id"), edges), ENDS)):
         edges = salted_join(edges, kept.select(F.col("id").alias(end)), [end], "left_semi", hot)
     return Graph(kept, edges.select(*graph.edges.columns))
 
@@ -60,7 +60,7 @@ def triplets(graph: Graph, ends: Sequence[str] = ENDS, rows: int | None = None)
         return graph.edges
     attributes = [name for name in graph.vertices.columns if name != "id"]
     joined, added = graph.edges, []
-    for end, hot in zip(ends, find_hot_keys(graph.edges, *([end] for end in ends), rows=rows)):
+    for end, hot in zip(ends, _hot_ends(graph, ends, rows)):
         names = [f"{end}_{name}" for name in attributes]
         side = graph.vertices.select("id", *attributes).toDF(end, *names)
         joined = salted_join(joined, side, [end], "left", hot)
@@ -87,6 +87,12 @@ def aggregate_to_src(
     return _aggregate(graph, "src", message, reads, merges)
 
 
+def _hot_ends(graph: Graph, ends: Sequence[str], rows: int | None = None) -> list[HotKeys]:
+    if is_broadcast_anyway(graph.vertices):
+        return [HotKeys((end,), {}) for end in ends]
+    return find_hot_keys(graph.edges, *([end] for end in ends), rows=rows)
+
+
 def _aggregate(
     graph: Graph, receiver: str, message: Column, reads: Sequence[str], merges: dict[str, Merge]
 ) -> DataFrame:

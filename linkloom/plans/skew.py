@@ -76,6 +76,12 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
+def is_broadcast_anyway(table: DataFrame) -> bool:
+    """Whether Spark's own size estimate has it broadcast ``table``, so that no key needs splitting."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def find_hot_keys(frame: DataFrame, *keys: Sequence[str], rows: int | None = None) -> list[HotKeys]:
     """For each set of key columns, find the values that would fill over half a shuffle partition.
 

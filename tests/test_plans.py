@@ -5,14 +5,16 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from linkloom.filesystem import OwnedFolder
-from linkloom.graph import edge_counts
+from linkloom.graph import Graph, edge_counts
 from linkloom.operators import spectrum
 from linkloom.operators.decomposition import leading_singular_values
 from linkloom.operators.degrees import degree_core
 from linkloom.operators.hits import hits, hits_spectral
+from linkloom.operators.structure import triplets
 from linkloom.plans import ordering, skew
 from linkloom.plans.matrix import open_matrix, partition_count
 from linkloom.plans.workspace import Workspace, checkpoint, shared_folder, store
@@ -192,3 +194,11 @@ def test_a_workspace_releases_only_its_own_tables(spark):
         second = workspace.replace(first, first.where("id > 1"))
         assert (kept.count(), second.count()) == (3, 1)
         assert not any(file.exists() for file in files)
+
+
+def test_edges_are_not_searched_for_hot_ends_when_the_vertices_are_broadcast(spark, configure):
+    unreadable = spark.range(10**6).selectExpr("bigint(raise_error('read')) AS src", "id AS dst")
+    triplets(Graph(spark.range(5), unreadable))
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with pytest.raises(PySparkException, match="read"):
+        triplets(Graph(spark.range(5), unreadable))
