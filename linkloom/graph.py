@@ -70,6 +70,12 @@ def links(edges: DataFrame) -> DataFrame:
     return resolved(edges).select(*ENDS).distinct()
 
 
+def links_with_loops(edges: DataFrame) -> DataFrame:
+    """The distinct ``src, dst`` pairs once every endpoint has a self-loop."""
+    looped = "inline(array(struct(src, dst), struct(src, src AS dst), struct(dst AS src, dst)))"
+    return resolved(edges).selectExpr(looped).distinct()
+
+
 def edge_counts(edges: DataFrame, *by: str) -> DataFrame:
     """The cells of the adjacency matrix: each pair with its number of edges as ``weight``."""
     return resolved(edges).groupBy(*by, *ENDS).agg(F.expr("double(count(*)) AS weight"))

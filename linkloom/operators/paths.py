@@ -13,7 +13,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.graph import ENDS, Graph, endpoints, links, resolved
+from linkloom.graph import ENDS, Graph, endpoints, links, links_with_loops, resolved
 from linkloom.operators.sketches import order_free_estimate
 from linkloom.operators.structure import triplets
 from linkloom.plans.frames import side_by_side, stack
@@ -121,8 +121,7 @@ def harmonic_centrality(edges: DataFrame, precision: int = 11) -> DataFrame:
 
 def _open_links(edges: DataFrame) -> AbstractContextManager[SparseMatrix]:
     """The distinct links with weight 1, and a weightless loop at every endpoint."""
-    with_loops = "inline(array(struct(src, dst), struct(src, src AS dst), struct(dst AS src, dst)))"
-    return open_matrix(resolved(edges).selectExpr(with_loops).distinct().selectExpr("*", "double(src != dst) AS weight"))
+    return open_matrix(links_with_loops(edges).selectExpr("*", "double(src != dst) AS weight"))
 
 
 def _least_labels(product: Product, start: DataFrame, onward: str = "label", per: Sequence[str] = ()) -> DataFrame:

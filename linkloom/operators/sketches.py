@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.dates import month_label, utc_month
-from linkloom.graph import resolved
+from linkloom.graph import links_with_loops, resolved
 from linkloom.operators.degrees import degrees
 from linkloom.plans.skew import find_hot_keys, salted_join
 from linkloom.plans.workspace import counted, store
@@ -63,8 +63,7 @@ def approx_supporter_counts(edges: DataFrame, precision: int = 11) -> DataFrame:
     paths of length two are never listed.
     """
     # With a loop at every vertex, two steps cover the paths of length 0, 1 and 2.
-    with_loops = "inline(array(struct(src, dst), struct(src, src AS dst), struct(dst AS src, dst)))"
-    closed, rows = counted(store, resolved(edges).selectExpr(with_loops).distinct())
+    closed, rows = counted(store, links_with_loops(edges))
     near = closed.groupBy("dst").agg(F.hll_sketch_agg("src", precision)).toDF("src", "sketch")
     [hot] = find_hot_keys(closed, ["src"], rows=rows)
     return (

@@ -47,7 +47,8 @@ def expected_bow_tie(pairs):
 
 @pytest.mark.parametrize("pairs", [BOW_TIE, sparse_graph(150, 220) + [(n, n ^ 1) for n in range(40)], []])
 def test_the_bow_tie_matches_brute_force(spark, tmp_path, pairs):
-    assert_same_rows(insights.bow_tie_structure(spark, crawl(spark, tmp_path, pairs)).collect(), expected_bow_tie(pairs))
+    found = insights.bow_tie_structure(spark, crawl(spark, tmp_path, pairs))
+    assert_same_rows(found.collect(), expected_bow_tie(pairs))
 
 
 def test_strong_components_around_hot_vertices(spark, as_if_large):

@@ -1,8 +1,6 @@
 from datetime import date, datetime, timezone
 from functools import partial
 
-import pytest
-
 from linkloom.sources.tables import CHANGE_SCHEMA, EDGE_SCHEMA
 from linkloom.sources.versioned import VersionedTable
 from linkloom.streaming import changes, edges
