@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from linkloom.llm.arrays import bounds_of, portions, ranges, value_portions
 from linkloom.llm.rows import annotate, boxed, map_batches, whole_text
 from linkloom.llm.words import Words, extend_hash, padded_code_points
-from linkloom.plans.workspace import Workspace
 from linkloom.validation import require_count
 
 UNDETERMINED = "und"
@@ -62,13 +61,12 @@ def fit_language_model(docs: DataFrame, max_languages: int = 200) -> LanguageMod
     """
     require_count("max_languages", max_languages, minimum=1)
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).where("lang IS NOT NULL")
+    if labelled.select("lang").distinct().count() > max_languages:
+        raise ValueError(f"there are more than max_languages={max_languages} languages")
     partial_counts = map_batches(labelled, _count_grams, "lang string, bucket int, uses double")
-    with Workspace(docs.sparkSession) as workspace:
-        totals = workspace.store(partial_counts.groupBy("lang", "bucket").agg(F.sum("uses").alias("uses")))
-        languages = sorted(row.lang for row in totals.select("lang").distinct().take(max_languages + 1))
-        if len(languages) > max_languages:
-            raise ValueError(f"there are more than max_languages={max_languages} languages")
-        table = totals.toArrow()
+    # At most one row per language and bucket.
+    table = partial_counts.groupBy("lang", "bucket").agg(F.sum("uses").alias("uses")).toArrow()
+    languages = sorted(table["lang"].unique().to_pylist())
     counts = np.zeros((len(languages), _BUCKETS), np.float32)
     rows = pc.index_in(table["lang"], pa.array(languages, table["lang"].type))
     counts[rows.to_numpy(), table["bucket"].to_numpy()] = table["uses"].to_numpy()

@@ -74,7 +74,7 @@ def test_samples_are_distinct_and_decode_to_the_text(spark, model):
 
 def test_enough_samples_list_every_segmentation_with_its_probability(spark, model):
     chances = all_segmentations(model, "the cat sat.", 0.5)
-    [samples] = sample_segmentations(documents(spark, ["the cat sat."]), len(chances) + 5).select("segmentations").first()
+    samples = sample_segmentations(documents(spark, ["the cat sat."]), len(chances) + 5).first().segmentations
     assert len(samples) == len(chances) > 100
     assert {tuple(sample.ids): math.exp(sample.log_prob) for sample in samples} == pytest.approx(chances)
     assert {sample.log_inclusion for sample in samples} == {0.0}
