@@ -23,7 +23,9 @@ WORDS_PER_HIT = 20
 
 # Every ASCII character but letters and digits.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_BYTES_PER_HASH = 8
+_BYTES_PER_SLOT = 16
+# Where in a hash the numbers of the bits that it sets in its slot begin.
+_BIT_CHOICES = (40, 46, 52, 58)
 
 
 def contamination_report(
@@ -92,13 +94,7 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame
         store, _benchmark_windows(benchmark, window_words), count="count(*)", lengths="collect_set(length)"
     )
     runs = _document_runs(docs, sorted(facts["lengths"] or [window_words]))
-    if facts["count"] * _BYTES_PER_HASH <= broadcast_bytes(docs.sparkSession):
-        known = F.broadcast(windows.selectExpr("hash", "true AS known"))
-        # Each document's first run goes on too, so that this one scan also reports the clean documents.
-        runs = runs.join(known, "hash", "left").where("known OR start = 0")
-        suspects = store(_spelled_out(runs))
-    else:
-        suspects = _spelled_out(runs)
+    suspects = store(_suspects(runs, windows, int(facts["count"])))
     verified = lookup(suspects, windows.select("phrase", "length", "item_ids"), ["phrase"], "left")
     covered = "sequence(start, start + length - 1)"
     return verified.groupBy("key", "n_words").agg(
@@ -134,6 +130,21 @@ def _document_runs(docs: DataFrame, lengths: list[int]) -> DataFrame:
     )
 
 
-def _spelled_out(runs: DataFrame) -> DataFrame:
+def _suspects(runs: DataFrame, windows: DataFrame, count: int) -> DataFrame:
+    """``key, n_words, start, phrase`` of the runs whose hash may be among those of the ``count`` windows.
+
+    The broadcast set has a slot per hash for as long as that fits the size limit. Beyond it, hashes
+    share slots as in a Bloom filter, which lets more runs through to be verified but loses none.
+    """
+    most_slots = max(broadcast_bytes(runs.sparkSession) // _BYTES_PER_SLOT, 1)
+    slot = F.col("hash") if count <= most_slots else F.pmod("hash", F.lit(most_slots))
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in _BIT_CHOICES)
+    known = F.broadcast(windows.groupBy(slot.alias("slot")).agg(F.expr(f"bit_or({bits}) AS known")))
     phrase = "array_join(slice(words, start + 1, length), ' ') AS phrase"
-    return runs.selectExpr("key", "size(words) AS n_words", "start", phrase)
+    return (
+        runs.withColumn("slot", slot)
+        .join(known, "slot", "left")
+        # Each document's first run goes on too, so that this one scan also reports the clean documents.
+        .where(f"(known | {bits}) = known OR start = 0")
+        .selectExpr("key", "size(words) AS n_words", "start", phrase)
+    )
