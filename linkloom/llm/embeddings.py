@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.cross_polytope import CrossPolytopeHash, unit_rows
-from linkloom.llm.rows import annotate
+from linkloom.llm.rows import annotate, lowest_hashes
 from linkloom.llm.tiles import Tiles, compare_in_tiles, smallest_linked, with_leaders
 from linkloom.plans.skew import find_hot_keys, lookup, salted_join
 from linkloom.plans.workspace import Workspace, counted, store
@@ -74,7 +74,7 @@ def near_duplicate_vectors(
         distinct = keyed.where("content IS NOT NULL").groupBy("content")
         distinct = distinct.agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies"))
         distinct, count = counted(workspace.store, distinct.withColumn("id", F.monotonically_increasing_id()))
-        centres = _clique_centres(distinct, min_cosine)
+        centres = _clique_centres(distinct, count, min_cosine)
         hashing = CrossPolytopeHash.tuned(count, centres.shape[1], min_cosine, recall, probes, seed)
         index = partial(_index, hashing=hashing, centres=centres, min_cosine=min_cosine)
         fields = "buckets array<bigint>, clique int"
@@ -114,9 +114,9 @@ def _clique_cosine(min_cosine: float) -> float:
     return math.sqrt((1 + min_cosine) / 2) + _ROUNDING_SLACK
 
 
-def _clique_centres(distinct: DataFrame, min_cosine: float) -> np.ndarray:
+def _clique_centres(distinct: DataFrame, count: int, min_cosine: float) -> np.ndarray:
     """Directions around which a sample of the vectors is dense, among those of the commonest length."""
-    sample = distinct.orderBy("content").limit(_CENTRE_SAMPLE_ROWS).select("embedding").toArrow()
+    sample = lowest_hashes(distinct, "content.a", count, _CENTRE_SAMPLE_ROWS).select("embedding").toArrow()
     groups = (directions for _, directions in _by_length(sample["embedding"].combine_chunks()))
     directions = max(groups, key=len, default=np.empty((0, 1)))
     near = directions @ directions.T >= min_cosine

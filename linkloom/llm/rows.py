@@ -36,6 +36,15 @@ def boxed(frame: DataFrame, **working: Column) -> DataFrame:
     return frame.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in working.items()))
 
 
+def lowest_hashes(frame: DataFrame, hashed: str, rows: int, count: int) -> DataFrame:
+    """The ``count`` rows, of about ``rows``, in which the 64-bit hash ``hashed`` is lowest.
+
+    A generous cut comes first, so that not every partition sends its own ``count`` rows to one task.
+    """
+    cut = (2 * count + 100) * 2**64 // max(rows, 1) - 2**63
+    return frame.where(F.col(hashed) <= min(cut, 2**63 - 1)).orderBy(hashed).limit(count)
+
+
 def annotate(
     frame: DataFrame, source: Column, compute: Callable[..., Sequence], fields: str, portion: int, *more: Column
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import bounds_of, owners, ranges
-from linkloom.llm.rows import annotate, whole_text
+from linkloom.llm.rows import annotate, lowest_hashes, whole_text
 from linkloom.llm.string_kernel import SubsequenceKernel
 from linkloom.llm.svm import fit_linear_svm, fit_sigmoid, inverse_root, logistic
 from linkloom.llm.words import Words, extend_hash, padded_code_points
@@ -86,8 +86,11 @@ def fit_toxicity_model(
     with Workspace(docs.sparkSession) as workspace:
         distinct = workspace.store(distinct)
         totals = dict(distinct.groupBy("toxic").count().collect())
-        fitting = distinct.where(F.col("size") <= max_bytes // 2).orderBy("hash")
-        classes = [fitting.where(F.col("toxic") == toxic).take(max_rows) for toxic in (True, False)]
+        fitting = distinct.where(F.col("size") <= max_bytes // 2)
+        classes = [
+            lowest_hashes(fitting.where(F.col("toxic") == toxic), "hash", totals.get(toxic, 0), max_rows).collect()
+            for toxic in (True, False)
+        ]
     drawn = [row for row in chain(*zip_longest(*classes)) if row][:max_rows]
     drawn = [row for row, spent in zip(drawn, accumulate(row.size for row in drawn)) if spent <= max_bytes]
     wanted = F.broadcast(summary_table(docs.sparkSession, drawn, distinct.schema.toDDL()))
