@@ -5,9 +5,14 @@ from __future__ import annotations
 import re
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 # Cyrillic, then Greek, letters that look like Latin ones, and dashes and stops that Unicode does not fold.
 _LOOKALIKES = {
     "аеорсухіјѕԁАВЕКМНОРСТХІЈЅ": "aeopcyxijsdABEKMHOPCTXIJS",
@@ -15,7 +20,7 @@ _LOOKALIKES = {
     "‐‑‒–—−。": "------.",
 }
 # The soft hyphen, zero-width and direction marks, joiners, the keycap, and variation selectors.
-_INVISIBLE = r"\xad\u200b-\u200f\u2060-\u2064\u20e3\ufe00-\ufe0f\ufeff"
+_INVISIBLE = "\xad\u200b-\u200f\u2060-\u2064\u20e3\ufe00-\ufe0f\ufeff"
 # The digits from 0 to 9 in English, Spanish, French and German.
 _DIGIT_NAMES = (
     "zero one two three four five six seven eight nine",
@@ -27,20 +32,15 @@ _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumera
 
 _DIGIT = f"(?:{'|'.join(_DIGITS)})"
 _AT = "(?:at|arroba|arobase)"
-_DOT = "(?:dot|punto|point|punkt)"
+_DOT = "(?:dot|punto|punkt)"
 _OPEN, _CLOSE = r"[\[({<]", r"[\])}>]"
-_BRACKETED_DOT = rf" ?{_OPEN} ?(?:{_DOT}|\.) ?{_CLOSE} ?"
-# "point" is too common a word to count without brackets, except between digits.
-_HIDDEN_DOT = rf"(?:{_BRACKETED_DOT}| (?:dot|punto|punkt|\.) |_dot_|-dot-|(?<=[0-9]) point (?=[0-9]))"
-_LABEL = "[a-z0-9-]{1,63}"
+_HIDDEN_AT = f"(?: ?{_OPEN} ?(?:{_AT}|@) ?{_CLOSE} ?| @ |_at_|-at-)"
+_HIDDEN_DOT = rf"(?: ?{_OPEN} ?(?:{_DOT}|point|\.) ?{_CLOSE} ?| (?:{_DOT}|\.) |_dot_|-dot-)"
+_LABEL = "[a-z0-9-]+"
+_PLAIN_DOMAIN = rf"{_LABEL}\.[a-z]{{2}}"
+_HIDDEN_DOMAIN = rf"(?:{_LABEL}\.)*{_LABEL}{_HIDDEN_DOT}[a-z]"
 _BEYOND_LATIN = r"[^\x00-\x7F\xC0-\xFF]"
 
-# Every text that holds an identifier once it is normalised matches this; the syntax also suits RE2.
-MAY_HOLD_IDENTIFIER = (
-    rf"[0-9@]|{_BEYOND_LATIN}|(?i:(?:{_OPEN} ?|[_-]){_AT}|{_AT} [a-z0-9-]+(?:\.[a-z]| ?[\[({{<.])"
-    rf"|[ _-]{_DOT}[ _-]|{_DIGIT}[^a-z]+{_DIGIT})"
-)
-
 
 @dataclass
 class OffsetMap:
@@ -59,9 +59,13 @@ class OffsetMap:
 
 @dataclass(frozen=True)
 class Transducer:
-    """Replaces each match of ``pattern`` by what ``rewrite`` makes of it, and copies all else."""
+    """Replaces each match of ``pattern`` by what ``rewrite`` makes of it, and copies all else.
 
-    pattern: re.Pattern[str]
+    ``hint`` is a simpler pattern, for :func:`hinted`, that occurs in every text which this would change.
+    """
+
+    hint: str
+    pattern: str
     rewrite: Callable[[str], str]
 
     def __call__(self, text: str) -> tuple[str, OffsetMap]:
@@ -75,52 +79,52 @@ class Transducer:
                 offsets.rewrites.append((offsets.starts[-1] + len(written), *match.span()))
             return written
 
-        return self.pattern.sub(replace, text), offsets
+        return re.sub(self.pattern, replace, text), offsets
 
 
 @dataclass(frozen=True)
 class Normalised:
-    """A text without its disguises, and the offset maps of the transducers that it went through."""
+    """Texts without their disguises, and by row, the offset maps of the transducers that changed it."""
 
-    text: str
-    maps: list[OffsetMap]
+    texts: pa.Array
+    maps: dict[int, list[OffsetMap]]
 
-    def source_span(self, start: int, end: int) -> tuple[int, int]:
-        """The characters of the original text behind a non-empty span of this one."""
-        for offsets in reversed(self.maps):
+    def source_span(self, row: int, start: int, end: int) -> tuple[int, int]:
+        """The characters of an original text behind a non-empty span of its normalised form."""
+        for offsets in reversed(self.maps.get(row, ())):
             start, end = offsets.source(start)[0], offsets.source(end - 1)[1]
         return start, end
 
 
 class Deobfuscator:
-    """Folds homoglyphs, drops invisible characters, and writes spelled digits, "at" and "dot" as signs."""
+    """Folds homoglyphs, one character for one so that no offset moves, and then applies ``TRANSDUCERS``."""
 
     def __init__(self) -> None:
         self._glyphs = _ascii_twins()
-        self._beyond_latin = re.compile(_BEYOND_LATIN)
-        rules = [
-            (f"[{_INVISIBLE}]+", lambda _: ""),
-            (rf"(?i)\b{_DIGIT}\b(?:(?:, |[ -]){_DIGIT}\b)*+", _as_digits),
-            (r"[OolI](?<![A-Za-z].)(?:(?<=[0-9].)[OolI]{0,2}|[OolI]{0,2}(?=[0-9]))(?![A-Za-z])", _as_figures),
-            (r"(?i)\bplus ?(?=[0-9])", lambda _: "+"),
-            (rf"(?i) ?{_OPEN} ?(?:{_AT}|@) ?{_CLOSE} ?|(?<=\w)(?:_at_|-at-| @ )(?=\w)", lambda _: "@"),
-            # A bare "at" is ordinary prose, unless a disguised domain follows or a mailbox name precedes.
-            (rf"(?i) {_AT} (?!(?:the|an?|this|that) )(?=(?:{_LABEL}\.){{0,4}}{_LABEL}{_HIDDEN_DOT}[a-z])", lambda _: "@"),
-            (rf"(?i)[0-9._][a-z]{{0,32}}(?<![.]) {_AT} (?={_LABEL}\.[a-z]{{2}})", lambda found: found.split()[0] + "@"),
-            (rf"(?<=[a-z]) AT (?={_LABEL}\.[a-z]{{2}})", lambda _: "@"),
-            (rf"(?i)(?<=[a-z0-9]){_HIDDEN_DOT}(?=[a-z0-9])", lambda _: "."),
-        ]
-        self._transducers = [Transducer(re.compile(pattern), rewrite) for pattern, rewrite in rules]
-
-    def __call__(self, text: str) -> Normalised:
-        if self._beyond_latin.search(text):
-            # One character for one, so no offset moves.
-            text = text.translate(self._glyphs)
-        maps = []
-        for transducer in self._transducers:
-            text, offsets = transducer(text)
-            maps.append(offsets)
-        return Normalised(text, maps)
+
+    def __call__(self, texts: pa.Array) -> Normalised:
+        texts = _replaced(texts, {row: text.translate(self._glyphs) for row, text in hinted(texts, _BEYOND_LATIN)})
+        maps = defaultdict(list)
+        for transducer in TRANSDUCERS:
+            written = {}
+            for row, text in hinted(texts, transducer.hint):
+                written[row], offsets = transducer(text)
+                maps[row].append(offsets)
+            texts = _replaced(texts, written)
+        return Normalised(texts, maps)
+
+
+def hinted(texts: pa.Array, hint: str) -> Iterator[tuple[int, str]]:
+    """The rows and texts in which an RE2 pattern occurs. Its automaton is far quicker than backtracking."""
+    rows = np.flatnonzero(pc.match_substring_regex(texts, hint).to_numpy(zero_copy_only=False))
+    return zip(rows.tolist(), texts.take(rows).to_pylist())
+
+
+def _replaced(texts: pa.Array, by_row: dict[int, str]) -> pa.Array:
+    if not by_row:
+        return texts
+    is_replaced = np.isin(np.arange(len(texts)), list(by_row))
+    return pc.replace_with_mask(texts, is_replaced, pa.array(by_row.values(), texts.type))
 
 
 def _ascii_twins() -> dict[int, str]:
@@ -145,3 +149,34 @@ def _as_digits(found: str) -> str:
 
 def _as_figures(found: str) -> str:
     return found.translate(str.maketrans("OolI", "0011"))
+
+
+TRANSDUCERS = (
+    Transducer(f"[{_INVISIBLE}]", f"[{_INVISIBLE}]+", lambda _: ""),
+    Transducer(
+        rf"(?i)\b(?:{_DIGIT_NAMES[0].replace(' ', '|')}|{_DIGIT}[, -]+{_DIGIT})\b",
+        rf"(?i)\b{_DIGIT}\b(?:(?:, |[ -]){_DIGIT}\b)*+",
+        _as_digits,
+    ),
+    # Letters that stand in for 0 and 1, beside a digit and not within a word.
+    Transducer(
+        "[0-9][OolI]|[OolI][0-9]",
+        "[OolI](?<![A-Za-z].)(?:(?<=[0-9].)[OolI]{0,2}|[OolI]{0,2}(?=[0-9]))(?![A-Za-z])",
+        _as_figures,
+    ),
+    Transducer("(?i)plus ?[0-9]", r"(?i)\bplus ?(?=[0-9])", lambda _: "+"),
+    Transducer(f"(?i){_HIDDEN_AT}", rf"(?i)(?<=\w){_HIDDEN_AT}(?=\w)", lambda _: "@"),
+    # A bare "at" is prose, unless a disguised domain follows, a mailbox name precedes, or it is shouted.
+    Transducer(
+        f"(?i) {_AT} {_HIDDEN_DOMAIN}", f"(?i) {_AT} (?!(?:the|an?|this|that) )(?={_HIDDEN_DOMAIN})", lambda _: "@"
+    ),
+    Transducer(
+        f"(?i) {_AT} {_PLAIN_DOMAIN}",
+        f"(?i)[0-9._][a-z]{{0,32}}(?<![.]) {_AT} (?={_PLAIN_DOMAIN})",
+        lambda found: found.split()[0] + "@",
+    ),
+    Transducer(f" AT {_PLAIN_DOMAIN}", f"(?<=[a-z]) AT (?={_PLAIN_DOMAIN})", lambda _: "@"),
+    Transducer(f"(?i){_HIDDEN_DOT}", f"(?i)(?<=[a-z0-9]){_HIDDEN_DOT}(?=[a-z0-9])", lambda _: "."),
+    # "point" is too common a word to count without brackets, except between digits.
+    Transducer("(?i)[0-9] point [0-9]", "(?i)(?<=[0-9]) point (?=[0-9])", lambda _: "."),
+)

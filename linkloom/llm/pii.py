@@ -8,20 +8,19 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.deobfuscation import MAY_HOLD_IDENTIFIER, Deobfuscator
+from linkloom.llm.deobfuscation import Deobfuscator, hinted
 from linkloom.llm.rows import annotate, boxed, whole_text
 
-KINDS = ("email", "ip", "card", "phone")
-
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++")
 # Starting only where a number starts changes no match, and keeps a long number from taking quadratic time.
@@ -48,15 +47,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     plus and 8 to 15 digits. A null or empty text has none. Every row is kept, repeats too.
     """
     normalise = Deobfuscator()
-
-    def find(texts: pa.Array) -> list[list]:
-        spans = [[]] * len(texts)
-        for row, text in _suspects(texts):
-            spans[row] = find_spans(text, normalise)
-        return [spans]
-
     fields = "pii_spans array<struct<kind: string, start: int, end: int, disguised: boolean>>"
-    return annotate(docs, whole_text(), find, fields, _PORTION_BYTES)
+    return annotate(docs, whole_text(), lambda texts: [find_spans(texts, normalise)], fields, _PORTION_BYTES)
 
 
 def redact_personal_data(docs: DataFrame, length_column: str | None = None) -> DataFrame:
@@ -68,11 +60,8 @@ def redact_personal_data(docs: DataFrame, length_column: str | None = None) -> D
     normalise = Deobfuscator()
 
     def redact(texts: pa.Array) -> list[list]:
-        masked = [None] * len(texts)
-        for row, text in _suspects(texts):
-            if spans := find_spans(text, normalise):
-                masked[row] = _mask(text, spans)
-        return [masked]
+        found = find_spans(texts, normalise)
+        return [[_mask(text.as_py(), spans) if spans else None for text, spans in zip(texts, found)]]
 
     marked = annotate(boxed(docs), whole_text("row.text"), redact, "masked string", _PORTION_BYTES)
     row = F.col("row").withField("text", F.coalesce("masked", "row.text"))
@@ -81,42 +70,37 @@ def redact_personal_data(docs: DataFrame, length_column: str | None = None) -> D
     return marked.select(row.alias("row")).select("row.*")
 
 
-def find_spans(text: str, normalise: Deobfuscator) -> list[Span]:
-    """The plain identifiers of a text, and the disguised ones that no plain one of their kind covers."""
-    spans = list(_detect(text))
-    normalised = normalise(text)
-    if normalised.text != text:
-        covered = {kind: bytearray(len(text)) for kind in KINDS}
-        for kind, start, end, _ in spans:
-            covered[kind][start:end] = b"\x01" * (end - start)
-        for kind, *found, _ in _detect(normalised.text):
-            start, end = normalised.source_span(*found)
-            if not all(covered[kind][start:end]):
-                spans.append(Span(kind, start, end, disguised=True))
-    return sorted(spans, key=lambda span: (KINDS.index(span.kind), span.start, span.end))
-
-
-def _suspects(texts: pa.Array) -> Iterator[tuple[int, str]]:
-    """The rows and texts that one quick automaton cannot rule out."""
-    rows = np.flatnonzero(pc.match_substring_regex(texts, MAY_HOLD_IDENTIFIER).to_numpy(zero_copy_only=False))
-    return zip(rows, texts.take(rows).to_pylist())
-
-
-def _detect(text: str) -> Iterator[Span]:
-    """The leftmost non-overlapping matches of each kind that pass its test."""
-    yield from _emails(text)
-    for kind, pattern, is_sound in (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
-        yield from (Span(kind, *match.span()) for match in pattern.finditer(text) if is_sound(match[0]))
-
-
-def _emails(text: str) -> Iterator[Span]:
+def find_spans(texts: pa.Array, normalise: Deobfuscator) -> list[list[Span]]:
+    """Each text's plain identifiers, and the disguised ones that no plain one of their kind covers."""
+    spans: list[list[Span]] = [[] for _ in range(len(texts))]
+    normalised = normalise(texts)
+    changed = pc.if_else(pc.equal(normalised.texts, texts), "", normalised.texts)
+    for kind, (hint, detect) in _DETECTORS.items():
+        plain = {row: list(detect(text)) for row, text in hinted(texts, hint)}
+        found = {row: [Span(kind, *place) for place in places] for row, places in plain.items()}
+        for row, text in hinted(changed, hint):
+            places = plain.get(row, [])
+            for start, end in (normalised.source_span(row, *place) for place in detect(text)):
+                before = bisect_left(places, (start + 1,))
+                if not before or places[before - 1][1] < end:
+                    found.setdefault(row, []).append(Span(kind, start, end, disguised=True))
+        for row, of_kind in found.items():
+            spans[row] += sorted(of_kind)
+    return spans
+
+
+def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Find each domain first and then reach back for the mailbox, which takes linear time."""
     free = 0
     for domain in _DOMAIN.finditer(text):
-        start = free + len(text[free : domain.start()].rstrip(_MAILBOX_CHARACTERS))
-        if start < domain.start():
-            yield Span("email", start, domain.end())
-        free = domain.end() if start < domain.start() else start
+        free += len(text[free : domain.start()].rstrip(_MAILBOX_CHARACTERS))
+        if free < domain.start():
+            yield free, domain.end()
+            free = domain.end()
+
+
+def _sound_matches(pattern: re.Pattern[str], is_sound: Callable[[str], bool], text: str) -> Iterator[tuple[int, int]]:
+    return (match.span() for match in pattern.finditer(text) if is_sound(match[0]))
 
 
 def _digits(found: str) -> str:
@@ -144,3 +128,13 @@ def _mask(text: str, spans: list[Span]) -> str:
             parts += text[done : span.start], f"<{span.kind.upper()}>"
         done = max(done, span.end)
     return "".join([*parts, text[done:]])
+
+
+# For each kind, a pattern that occurs in all its identifiers, and its leftmost non-overlapping matches.
+_DETECTORS = {
+    "email": ("@", _emails),
+    "ip": (r"\.[0-9]+\.[0-9]+\.[0-9]", partial(_sound_matches, _IP, _is_ip)),
+    "card": ("[0-9](?:[ -]?[0-9]){15}", partial(_sound_matches, _CARD, _is_card)),
+    "phone": (r"\+[0-9]", partial(_sound_matches, _PHONE, _is_phone)),
+}
+KINDS = tuple(_DETECTORS)

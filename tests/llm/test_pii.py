@@ -2,12 +2,12 @@
 
 import re
 
-import pyarrow.compute as pc
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from linkloom.llm.deobfuscation import MAY_HOLD_IDENTIFIER, Deobfuscator
+from linkloom.llm.deobfuscation import TRANSDUCERS, Deobfuscator, hinted
 from linkloom.llm.pii import find_personal_data, find_spans, redact_personal_data
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import AWKWARD_TEXTS, assert_clashes_survive, by_id, documents, table, with_clashes
@@ -20,6 +20,10 @@ DISGUISED_PARTS += ["one", " two ", "uno", "plus ", "l", "O", " point ", "-", "f
 examples = settings(max_examples=3_000, deadline=None, derandomize=True, database=None)
 
 
+def spans_of(text):
+    return find_spans(pa.array(["x", text]), NORMALISE)[1]
+
+
 def luhn(digits):
     doubled = "".join(str(int(digit) * (1 + place % 2)) for place, digit in enumerate(reversed(digits)))
     return sum(map(int, doubled)) % 10 == 0
@@ -43,13 +47,16 @@ def plain_spans(text):
 @examples
 @given(st.lists(st.sampled_from([*PLAIN_PARTS, "x@y.z"]), min_size=4, max_size=25).map("".join))
 def test_plain_spans_are_those_of_the_simple_patterns(text):
-    assert [span for span in find_spans(text, NORMALISE) if not span.disguised] == plain_spans(text)
+    assert [span for span in spans_of(text) if not span.disguised] == plain_spans(text)
 
 
 @examples
 @given(st.lists(st.sampled_from(DISGUISED_PARTS), min_size=3, max_size=10).map("".join))
-def test_the_quick_test_rules_out_no_identifier(text):
-    assert pc.match_substring_regex(text, MAY_HOLD_IDENTIFIER).as_py() or not find_spans(text, NORMALISE)
+def test_no_hint_rules_out_a_text_that_its_transducer_would_change(text):
+    for transducer in TRANSDUCERS:
+        written, _ = transducer(text)
+        assert written == text or list(hinted(pa.array([text]), transducer.hint))
+        text = written
 
 
 @pytest.mark.parametrize(
@@ -77,7 +84,7 @@ def test_the_quick_test_rules_out_no_identifier(text):
 )
 def test_disguises_map_back_to_their_source_characters(kind, disguise):
     lead = "🙂 seven, eight (dot) things\N{ZERO WIDTH JOINER}: "
-    spans = find_spans(f"{lead}{disguise}; bye", NORMALISE)
+    spans = spans_of(f"{lead}{disguise}; bye")
     assert [span for span in spans if span.disguised] == [(kind, len(lead), len(lead + disguise), True)]
 
 
@@ -91,7 +98,7 @@ def test_disguises_map_back_to_their_source_characters(kind, disguise):
     ],
 )
 def test_ordinary_prose_has_no_spans(text):
-    assert find_spans(text, NORMALISE) == []
+    assert spans_of(text) == []
 
 
 def test_awkward_and_very_long_texts(spark):
