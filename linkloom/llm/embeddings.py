@@ -96,7 +96,7 @@ def near_duplicate_vectors(
         [hot] = find_hot_keys(usable, ["content"], rows=rows)
         members = workspace.store(salted_join(usable, linked, ["content"], hot=hot).drop("content"))
         links = found.where("id != root").selectExpr("id AS src", "root AS dst")
-        led = with_leaders(members, links, "vec_id", rows).selectExpr("vec_id", "n_links", "leader AS component_id")
+        led = with_leaders(members, links, "vec_id").selectExpr("vec_id", "n_links", "leader AS component_id")
     alone = named.where("content IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     return led.unionByName(alone).withColumn("kept", F.expr("vec_id <=> component_id"))
 

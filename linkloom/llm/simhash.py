@@ -17,7 +17,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -129,10 +129,10 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     _guaranteed_matches(max_distance)
     keyed = with_fingerprints(docs.select(document_key().alias("key"), "text"), shingle_words)
     with Workspace(docs.sparkSession) as workspace:
-        members, rows = counted(workspace.store, keyed.selectExpr("key", "fingerprint AS id"))
+        members = workspace.store(keyed.selectExpr("key", "fingerprint AS id"))
         prints, count = counted(workspace.store, members.select("id").distinct())
         links = workspace.store(fingerprint_links(prints, count, max_distance))
-        return with_leaders(members, links, "key", rows)
+        return with_leaders(members, links, "key")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:

@@ -19,8 +19,8 @@ from linkloom.graph import Graph
 from linkloom.llm.arrays import follow_to_roots, portions, run_bounds
 from linkloom.llm.rows import map_batches
 from linkloom.operators.components import weak_components
-from linkloom.plans.skew import find_hot_keys, lookup, salted_join, shuffle_partitions
-from linkloom.plans.workspace import counted, store
+from linkloom.plans.skew import lookup, shuffle_partitions
+from linkloom.plans.workspace import store
 
 _TILE = ["bucket", "low", "high"]
 _PAIRS_AT_A_TIME = 2**20
@@ -103,19 +103,17 @@ def smallest_linked(ids: np.ndarray, first: np.ndarray, second: np.ndarray) -> t
     return distinct, distinct[roots]
 
 
-def with_leaders(members: DataFrame, links: DataFrame, rank: str, rows: int) -> DataFrame:
+def with_leaders(members: DataFrame, links: DataFrame, rank: str) -> DataFrame:
     """Add ``leader``, the least value of the column ``rank`` among all members connected to each one.
 
-    ``members`` is a stored table of ``rows`` rows. Members are connected if they have the same ``id``,
-    or if ``links`` (``src, dst``, stored too) lead from one's id to the other's.
+    Members are connected if they have the same ``id``, or if ``links`` (``src, dst``) lead from one's id
+    to the other's. Both frames are read more than once, and the result reads neither.
     """
     components = weak_components(Graph.from_edges(links)).selectExpr("id", "component_id AS component")
-    [hot] = find_hot_keys(members, ["id"], rows=rows)
-    placed = salted_join(members, components, ["id"], "left", hot)
-    placed, rows = counted(store, placed.withColumn("component", F.coalesce("component", "id")))
-    [hot] = find_hot_keys(placed, ["component"], rows=rows)
-    leaders = placed.groupBy("component").agg(F.min(rank).alias("leader"))
-    return salted_join(placed, leaders, ["component"], hot=hot).drop("component")
+    placed = store(lookup(members, components, ["id"], "left").withColumn("component", F.coalesce("component", "id")))
+    groups = placed.groupBy("component").agg(F.min(rank).alias("leader"), F.count("*").alias("size"))
+    led = lookup(placed, groups.where("size > 1").drop("size"), ["component"], "left")
+    return led.withColumn("leader", F.coalesce("leader", rank)).drop("component")
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Tiles]:
