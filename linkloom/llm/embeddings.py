@@ -78,7 +78,8 @@ def near_duplicate_vectors(
         hashing = CrossPolytopeHash.tuned(count, centres.shape[1], min_cosine, recall, probes, seed)
         index = partial(_index, hashing=hashing, centres=centres, min_cosine=min_cosine)
         fields = "buckets array<bigint>, clique int"
-        indexed = workspace.store(annotate(distinct, F.col("embedding"), index, fields, _PORTION_COORDINATES))
+        indexed = annotate(distinct, F.col("embedding"), index, fields, _PORTION_COORDINATES)
+        indexed = workspace.replace(distinct, indexed)
         verify = partial(_verify, hashing=hashing, min_cosine=min_cosine)
         compared = compare_in_tiles(
             workspace.store(_entries_with_company(indexed)),
@@ -89,7 +90,7 @@ def near_duplicate_vectors(
         )
         found = workspace.store(compared.unionByName(_clique_links(indexed)))
         partners = found.groupBy("id").agg(F.sum("partners").alias("partners"))
-        linked = distinct.join(partners, "id", "left").selectExpr(
+        linked = indexed.join(partners, "id", "left").selectExpr(
             "content", "id", "copies - 1 + coalesce(partners, 0) AS n_links"
         )
         usable = named.where("content IS NOT NULL")
