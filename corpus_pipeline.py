@@ -1,16 +1,24 @@
 """From raw documents to training tokens: keep known languages, deduplicate, decontaminate, mask, encode.
 
 Every stage takes the session, the documents that the stage before it kept, and the corpus folder. All
-but the last return the columns that they were given. No documents in give no documents out.
+but the last return the columns that they were given, whatever their names and nulls. Texts of any length
+are read whole, only the second stage removes repeated rows, and no documents in give no documents out.
+
+    spark-submit --py-files linkloom.zip corpus_pipeline.py CORPUS OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.filesystem import require_new
 from linkloom.llm import decontamination, language, pii, segmentation, simhash
 from linkloom.plans.workspace import Workspace, store
+from linkloom.session import build_session
 from linkloom.sources.tables import read_table
 
 
@@ -64,3 +72,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = workspace.replace(docs, stage(spark, docs, sf_dir))
         docs = store(penultimate(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    given = parser.parse_args(arguments)
+    spark = build_session("corpus-pipeline")
+    require_new(spark, output=given.output)
+    run(spark, given.corpus).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()

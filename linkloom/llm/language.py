@@ -85,7 +85,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = P
     ``penalty * ln(1 + words)`` to the log-likelihood.
 
     A null text, one without letters, and any text under a model of no languages is ``und``, with score
-    0 and no languages. Every row is kept, repeats too.
+    0 and no languages. Every row is kept, repeats too, so no rows give none. Columns of the four names
+    are replaced and the others stay.
     """
     if not penalty >= 0:
         raise ValueError(f"penalty must not be negative, not {penalty!r}")
@@ -97,6 +98,7 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float =
     """The rows, unchanged, that have letters and whose language reaches ``min_score``.
 
     A model of no languages can tell nothing about a text, so it rejects only those without letters.
+    Null and empty texts have none. Repeated rows stay or go together, whatever their other columns.
     """
     judged = identify_languages(boxed(docs, text=F.col("text")), model)
     least = min_score if model.languages else 0.0

@@ -44,7 +44,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     They are ordered by kind as in ``KINDS``, then by start and end, and may overlap. The parts of an IP
     address are at most 255, a card has 16 to 19 digits that pass the Luhn test, and a phone number has a
-    plus and 8 to 15 digits. A null or empty text has none. Every row is kept, repeats too.
+    plus and 8 to 15 digits. A null or empty text has none, and a long one takes linear time. Every row
+    is kept, repeats too, so no rows give none. A column ``pii_spans`` is replaced and the others stay.
     """
     normalise = Deobfuscator()
     fields = "pii_spans array<struct<kind: string, start: int, end: int, disguised: boolean>>"
@@ -54,7 +55,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def redact_personal_data(docs: DataFrame, length_column: str | None = None) -> DataFrame:
     """Every row, with each identifier in ``text`` replaced by a mark such as ``<EMAIL>``.
 
-    Overlapping identifiers share the mark of the first. Other texts, null ones too, stay as they are.
+    Overlapping identifiers share the mark of the first, or of the longest if they begin together. Other
+    texts, null and empty ones too, stay as they are, and so do repeated rows and all other columns.
     ``length_column`` names a count of characters to bring up to date where a text changes.
     """
     normalise = Deobfuscator()

@@ -115,10 +115,11 @@ def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's main language and mixture, from a model that has not seen the held-out quarter."""
+    """Every document's main language and, as JSON, its mixture; the model has not seen the held-out quarter."""
     docs = _documents(spark, data_dir)
     identified = language.identify_languages(docs, language.fit_language_model(docs.where(~_held_out())))
-    return identified.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "languages")
+    mixture = F.to_json("languages").alias("mixture")
+    return identified.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", mixture)
 
 
 def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

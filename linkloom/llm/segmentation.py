@@ -53,7 +53,8 @@ def sample_segmentations(
 
     The draws depend only on ``seed``, the column ``key`` and the text, so repeated rows and retried
     tasks get the same ones, and a null key is a key like any other. A null or empty text has one
-    encoding, without ids. Every row is kept.
+    encoding, without ids, and no text is too long. Every row is kept, so no rows give none. A column
+    ``segmentations`` is replaced and the others stay.
     """
     require_count("samples", samples, minimum=1)
     require_share("alpha", alpha)

@@ -52,7 +52,8 @@ def count_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """Add ``n_tokens``: how many ids SentencePiece gives for each whole ``text``, without begin or end.
 
     ``model_path`` is as in :class:`PieceModel`. Null and empty texts have 0 tokens, and strings such as
-    ``<s>`` are ordinary text. Every row is kept, repeats too.
+    ``<s>`` are ordinary text. No text is too long. Every row is kept, repeats too, so no rows give none.
+    A column ``n_tokens`` is replaced and the others stay.
     """
     counter = TokenCounter(PieceModel(model_path))
     return annotate(docs, whole_text(), lambda texts: [counter.count(texts)], "n_tokens bigint", _PORTION_BYTES)

@@ -105,7 +105,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, judged from each row's whole ``text`` alone; every row is kept.
 
     Case and symbols within a word are ignored, and letters spaced out one by one are read together. A
-    null or empty text, or one without letters, scores 0.
+    null or empty text, or one without letters, scores 0. Repeated rows score alike and no rows give none.
+    A column ``score`` is replaced and the others stay.
     """
     return annotate(docs, whole_text(), lambda texts: [model.scores(texts)], "score double", _PORTION_BYTES)
 

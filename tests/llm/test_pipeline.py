@@ -42,5 +42,9 @@ def test_each_stage_takes_awkward_rows(spark, tmp_path, name, stage):
     assert_clashes_survive(result)
 
 
-def test_no_documents_give_none(spark, tmp_path):
-    assert corpus_pipeline.run(spark, corpus(spark, tmp_path, [])).count() == 0
+def test_no_documents_give_none_and_no_output_is_overwritten(spark, tmp_path):
+    arguments = [corpus(spark, tmp_path, []), f"{tmp_path}/tokens"]
+    corpus_pipeline.main(arguments)
+    assert spark.read.parquet(arguments[1]).count() == 0
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.main(arguments)
