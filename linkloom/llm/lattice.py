@@ -98,10 +98,11 @@ class Lattice:
         self._chance = np.exp(self.log_chance)
         self._chance[self.first[1:] - 1] = np.inf
 
-    def alternatives(self, edge: int) -> list[int]:
-        """The other edges from the node of ``edge``."""
+    def alternatives(self, edge: int) -> list[tuple[int, float]]:
+        """The other edges from the node of ``edge``, each with its log-chance."""
         after = self.first.searchsorted(edge, "right")
-        return [other for other in range(self.first[after - 1], self.first[after]) if other != edge]
+        start, stop = self.first[after - 1 : after + 1].tolist()
+        return [other for other in enumerate(self.log_chance[start:stop].tolist(), start) if other[0] != edge]
 
     def walk(self, nodes: np.ndarray, places: np.ndarray, streams: np.ndarray, size: int) -> np.ndarray:
         """Draw a path from each node to ``END``: per byte of the batch, the edge begun there, or -1.

@@ -31,7 +31,9 @@ from linkloom.validation import require_count, require_share
 SAMPLES = 2
 ALPHA = 0.5
 
-_PORTION_BYTES = 2**21
+_PORTION_BYTES = 2**20
+# Beyond this lead in either direction, an inclusion probability has its limiting form to double precision.
+_SURE_LEAD = 40
 _SAMPLE_FIELDS = {"ids": "array<int>", "log_prob": "double", "log_inclusion": "double", "round_trip": "boolean"}
 
 
@@ -76,18 +78,24 @@ def decode_ids(frame: DataFrame, ids: str = "ids", model_path: str | None = None
 
 
 class _Paths(NamedTuple):
-    """The paths that begin like ``path`` for ``depth`` edges, which have log-probability ``log_prefix``.
+    """A set of paths, of log-probability ``log_mass``, that begin like ``path`` for ``depth`` edges.
 
-    With ``turn`` they go on with the edges in it. With None they are all such paths but ``path`` itself.
-    ``log_rests[n]`` is the log-probability of ``path`` from edge ``n`` on.
+    With ``turn`` they are all that go on with the edges in it. With None they are all but ``path``
+    itself. ``log_rests[n]`` is the log-probability of ``path`` from edge ``n`` on.
     """
 
+    log_mass: float
     path: np.ndarray
     log_rests: np.ndarray
     depth: int
-    log_prefix: float
     turn: tuple[int, ...] | None
 
+    @classmethod
+    def all_but(cls, path: np.ndarray, log_rests: np.ndarray, depth: int) -> _Paths:
+        others = -math.expm1(log_rests.item(depth))
+        log_prefix = log_rests.item(0) - log_rests.item(depth)
+        return cls(log_prefix + math.log(others) if others > 0 else -math.inf, path, log_rests, depth, None)
+
 
 class _Search:
     """One text's segmentations in falling order of perturbed log-probability."""
@@ -97,7 +105,7 @@ class _Search:
         self.random = Random(seed % 2**64)
         self._lattice = lattice
         self._order = count()
-        everything = _Paths(np.empty(0, np.int32), np.zeros(1), 0, 0.0, ())
+        everything = _Paths(0.0, np.empty(0, np.int32), np.zeros(1), 0, ())
         self._queue = [(-self._gumbel(0.0), next(self._order), everything)]
 
     def next_prefix(self) -> np.ndarray | None:
@@ -112,23 +120,24 @@ class _Search:
     def accept(self, path: np.ndarray) -> None:
         """Take ``path``, a sampled completion of :meth:`next_prefix`, and queue the rest of its set."""
         negated, _, best = heapq.heappop(self._queue)
-        log_rests = np.append(self._lattice.log_chance.take(path[::-1]).cumsum()[::-1], 0.0)
-        self.found.append((path, float(log_rests[0])))
-        rest = _Paths(path, log_rests, best.depth + len(best.turn), self._log_mass(best), None)
-        self._queue_below(-negated, rest)
+        log_rests = np.zeros(len(path) + 1)
+        self._lattice.log_chance.take(path)[::-1].cumsum(out=log_rests[:-1][::-1])
+        self.found.append((path, log_rests.item(0)))
+        self._queue_below(-negated, _Paths.all_but(path, log_rests, best.depth + len(best.turn)))
 
     def log_inclusion(self, log_prob: float) -> float:
         """The log-probability that noise lifts a segmentation above the best one left out."""
         lead = log_prob + self._queue[0][0] if self._queue else math.inf
-        return lead if lead < -40 else math.log(-math.expm1(-math.exp(min(lead, 40))))
+        return lead if lead < -_SURE_LEAD else math.log(-math.expm1(-math.exp(min(lead, _SURE_LEAD))))
 
     def _split_best(self) -> None:
         """Part the best set by its next edge. One part, drawn by mass, inherits the set's value."""
-        negated, _, best = heapq.heappop(self._queue)
-        edge = int(best.path[best.depth])
-        parts = [best._replace(turn=(other,)) for other in self._lattice.alternatives(edge)]
-        parts.append(best._replace(depth=best.depth + 1, log_prefix=best.log_prefix + self._lattice.log_chance[edge]))
-        heir = max(parts, key=lambda part: self._gumbel(self._log_mass(part)))
+        negated, _, (_, path, log_rests, depth, _) = heapq.heappop(self._queue)
+        log_prefix = log_rests.item(0) - log_rests.item(depth)
+        turns = self._lattice.alternatives(path.item(depth))
+        parts = [_Paths(log_prefix + log_chance, path, log_rests, depth, (edge,)) for edge, log_chance in turns]
+        parts.append(_Paths.all_but(path, log_rests, depth + 1))
+        heir = max(parts, key=lambda part: self._gumbel(part.log_mass))
         heapq.heappush(self._queue, (negated, next(self._order), heir))
         for part in parts:
             if part is not heir:
@@ -136,19 +145,13 @@ class _Search:
 
     def _queue_below(self, ceiling: float, paths: _Paths) -> None:
         """Queue a set, unless it is empty, with a Gumbel value conditioned to stay under ``ceiling``."""
-        if (log_mass := self._log_mass(paths)) > -math.inf:
-            free = self._gumbel(log_mass)
+        if paths.log_mass > -math.inf:
+            free = self._gumbel(paths.log_mass)
             value = min(ceiling, free) - math.log1p(math.exp(-abs(ceiling - free)))
             heapq.heappush(self._queue, (-value, next(self._order), paths))
 
-    def _log_mass(self, paths: _Paths) -> float:
-        if paths.turn is not None:
-            return paths.log_prefix + sum(self._lattice.log_chance[edge] for edge in paths.turn)
-        others = -math.expm1(paths.log_rests[paths.depth])
-        return paths.log_prefix + math.log(others) if others > 0 else -math.inf
-
     def _gumbel(self, location: float) -> float:
-        return location - math.log(self.random.expovariate() or math.ulp(0))
+        return location - math.log(-math.log(self.random.random() or math.ulp(0)))
 
 
 def _advance(searches: list[_Search], lattice: Lattice, cut: PreTokens) -> None:
