@@ -32,8 +32,8 @@ def link_farms(
 
     Targets belong together when their sets of sources have a cosine of at least ``similarity``. A hub
     links to at least two of a farm's targets, and to the share ``coverage`` of them. The authorities are
-    all in the targets' family that the same share of the hubs links to, so a vertex may serve several
-    farms in either role. ``density`` is the share of all possible hub-to-authority links that exist.
+    those in the targets' family that all hubs link to, or more than that share. A vertex may thus serve
+    several farms in either role. ``density`` is the share of all possible hub-to-authority links that exist.
     """
     require_count("min_hubs", min_hubs, minimum=2)
     require_count("min_authorities", min_authorities, minimum=2)
@@ -96,14 +96,19 @@ def _backing(boosts: DataFrame, min_hubs: int, coverage: float, workspace: Works
     ``own`` tells whether the authority is one of the group's targets, and not just in their family.
     """
     hubs = boosts.groupBy("family", "group", "level", "targets", "src").count()
-    hubs = workspace.store(hubs.where(F.col("count") >= F.greatest(F.lit(2), F.col("targets") * coverage)))
+    is_hub = F.col("count") >= F.greatest(F.lit(2), F.col("targets") * coverage)
+    hubs = workspace.store(hubs.where(is_hub))
     needs = hubs.groupBy("group").count().where(F.col("count") >= min_hubs)
-    needs = needs.select("group", (F.col("count") * coverage).alias("needed"))
+    needs = needs.select("group", F.least("count", F.floor(F.col("count") * coverage) + 1).alias("needed"))
     in_family = boosts.groupBy("family", *ENDS).agg(F.collect_list("group").alias("groups"))
     reached = tiled_join(hubs.drop("targets", "count"), workspace.store(in_family), ["family", "src"])
     reached = workspace.store(reached.selectExpr("group", "level", *ENDS, "array_contains(groups, group) AS own"))
     authorities = lookup(reached.groupBy("group", "dst").count(), needs, ["group"]).where("count >= needed")
-    return workspace.replace(reached, salted_join(reached, authorities, ["group", "dst"], "left_semi"))
+    backing = workspace.replace(reached, salted_join(reached, authorities, ["group", "dst"], "left_semi"))
+    # A hub of a neighbouring farm may have passed on targets that did not become authorities here.
+    sizes = backing.groupBy("group").agg(F.count_distinct("dst").alias("targets"))
+    confirmed = lookup(backing.groupBy("group", "src").count(), sizes, ["group"]).where(is_hub)
+    return workspace.replace(backing, salted_join(backing, confirmed, ["group", "src"], "left_semi"))
 
 
 def _farm_ids(backing: DataFrame, min_authorities: int) -> DataFrame:

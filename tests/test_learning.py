@@ -113,10 +113,11 @@ def farms_in(spark, pairs):
 
 
 def test_farms_that_boost_one_page_are_all_reported(spark):
-    def farm(start, authorities, page):
-        return set(range(start, start + 12)), {*range(start + 50, start + 50 + authorities), page}
+    def farm(start, authorities, page, hubs=12):
+        return set(range(start, start + hubs)), {*range(start + 50, start + 50 + authorities), page}
 
     planted = [farm(100, 5, 1), farm(200, 5, 1), farm(300, 5, 1), farm(400, 20, 2), farm(500, 4, 2)]
+    planted += [farm(600, 5, 3), farm(700, 5, 3), farm(800, 5, 4), farm(900, 5, 4, hubs=13)]
     assert farms_in(spark, [link for members in planted for link in product(*members)]) == planted
 
 
