@@ -82,7 +82,7 @@ def near_duplicate_vectors(
         indexed = workspace.replace(distinct, indexed)
         verify = partial(_verify, hashing=hashing, min_cosine=min_cosine)
         compared = compare_in_tiles(
-            workspace.store(_entries_with_company(indexed)),
+            _entries_to_compare(indexed, probes, workspace),
             verify,
             "id bigint, root bigint, partners bigint",
             block_rows,
@@ -141,10 +141,22 @@ def _index(embeddings: pa.Array, hashing: CrossPolytopeHash, centres: np.ndarray
     return [pa.ListArray.from_arrays(bounds, buckets.ravel()), cliques]
 
 
-def _entries_with_company(indexed: DataFrame) -> DataFrame:
-    entries = indexed.select(F.explode("buckets").alias("bucket"), "id", "clique")
+def _entries_to_compare(indexed: DataFrame, probes: int, workspace: Workspace) -> DataFrame:
+    """``bucket, id, clique`` for the buckets that have several members and no earlier twin.
+
+    Near duplicates share most of their buckets. Of those with the very same members only the first can
+    be the first that a pair shares, so the others need no vectors.
+    """
+    entries = indexed.select(F.posexplode("buckets").alias("place", "bucket"), "id", "clique")
     shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
-    return lookup(entries, shared, ["bucket"], "left_semi")
+    entries = workspace.store(lookup(entries, shared, ["bucket"], "left_semi"))
+    firsts = (
+        entries.groupBy("bucket")
+        .agg(F.expr(f"min(place) DIV {probes} AS table"), F.expr("bit_xor(xxhash64(id)) AS members"))
+        .groupBy("members")
+        .agg(F.expr("min(struct(table, bucket)).bucket AS bucket"))
+    )
+    return workspace.replace(entries, lookup(entries.drop("place"), firsts.select("bucket"), ["bucket"], "left_semi"))
 
 
 def _clique_links(indexed: DataFrame) -> DataFrame:
