@@ -14,7 +14,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from linkloom.llm.arrays import portions
+from linkloom.llm.arrays import portions, value_portions
 from linkloom.llm.words import padded_code_points
 
 # The end mark and a to z have a symbol each. Other letters share the rest, by code point, which keeps
@@ -23,6 +23,7 @@ _SYMBOLS = 64
 _OWN_SYMBOLS = 27
 _SUBSEQUENCES = _SYMBOLS**3
 _CELLS_AT_A_TIME = 2**17
+_BYTES_AT_A_TIME = 2**19
 
 
 @dataclass(frozen=True)
@@ -53,8 +54,9 @@ class SubsequenceKernel:
     def evaluate(self, words: pa.Array, combined: np.ndarray) -> np.ndarray:
         """``matrix(words, landmarks) @ coefficients``, at a cost that does not depend on the landmarks."""
         result = np.empty(len(words))
-        for rows, subsequences, weights, norms in self._blocks(words):
-            result[rows] = weights @ combined.take(subsequences) / norms
+        for part in value_portions(words, _BYTES_AT_A_TIME):
+            for rows, subsequences, weights, norms in self._blocks(words[part]):
+                result[part.start + rows] = weights @ combined.take(subsequences) / norms
         return result
 
     def _features(self, words: pa.Array) -> list[np.ndarray]:

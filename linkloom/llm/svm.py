@@ -31,8 +31,8 @@ def fit_linear_svm(features: np.ndarray, positive: np.ndarray, cost: float) -> n
 
     def newton_point(normal: np.ndarray) -> np.ndarray:
         inside = shortfall(normal) > 0
-        active = features[inside].astype(np.float64)
-        return np.linalg.solve(active.T @ active + np.eye(len(normal)) / cost, (signs[inside] + 1) @ active)
+        active, pull = features[inside], 2.0 * features[inside & positive].sum(axis=0)
+        return np.linalg.solve(active.T @ active + np.eye(len(normal)) / cost, pull)
 
     def loss(normal: np.ndarray) -> float:
         return normal @ normal + cost * np.square(shortfall(normal)).sum()

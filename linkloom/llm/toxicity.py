@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import bounds_of, owners, ranges
+from linkloom.llm.arrays import bounds_of, owners, ranges, value_portions
 from linkloom.llm.rows import annotate, lowest_hashes, whole_text
 from linkloom.llm.string_kernel import SubsequenceKernel
 from linkloom.llm.svm import fit_linear_svm, fit_sigmoid, inverse_root, logistic
@@ -30,6 +30,7 @@ from linkloom.validation import require_count, require_share
 _WINDOW_LETTERS = 20
 _LEAST_SPACED_LETTERS = 4
 _STEM_CHARACTERS = 5
+_STEM_BITS = 22
 _ROUNDS = 4
 _NEGATIVES_PER_ROUND = 1_500
 _WITNESSES_PER_TEXT = 4
@@ -37,6 +38,7 @@ _MARGIN_COST = 10.0
 _CALIBRATION_EVERY = 4
 _LEAST_CALIBRATION_TEXTS = 5
 _PORTION_BYTES = 2**23
+_TRAINING_PORTION_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -94,11 +96,10 @@ def fit_toxicity_model(
     drawn = [row for row in chain(*zip_longest(*classes)) if row][:max_rows]
     drawn = [row for row, spent in zip(drawn, accumulate(row.size for row in drawn)) if spent <= max_bytes]
     wanted = F.broadcast(summary_table(docs.sparkSession, drawn, distinct.schema.toDDL()))
-    sample = texts.join(wanted, ["doc_id", "hash"]).select("hash", "text", "toxic").distinct().toArrow()
-    sample = sample.sort_by("hash")
+    sample = texts.join(wanted, ["doc_id", "hash"]).select("hash", "text", "toxic").distinct()
+    _, sampled, toxic = (column.combine_chunks() for column in sample.toArrow().sort_by("hash").columns)
     share = (totals.get(True, 0) + 0.1) / (sum(totals.values()) + 1)
-    toxic = sample["toxic"].to_numpy()
-    return _fit(sample["text"].combine_chunks(), toxic, share, SubsequenceKernel(decay), landmarks)
+    return _fit(sampled, toxic.to_numpy(zero_copy_only=False), share, SubsequenceKernel(decay), landmarks)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -143,12 +144,21 @@ class _Bags:
             len(texts),
         )
 
-    def without_repeats(self) -> _Bags:
-        """The same bags with each word listed once, and once per text, in order of text."""
-        distinct = self.words.dictionary_encode()
-        pairs = np.sort((self.text << 32) | distinct.indices.to_numpy()[self.word])
-        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        return _Bags(distinct.dictionary, pairs & 0xFFFFFFFF, pairs >> 32, self.count)
+    @classmethod
+    def without_repeats(cls, texts: pa.Array) -> _Bags:
+        """Like :meth:`of`, with each word listed once, and once per text. Few texts are split at a time."""
+        spellings, words, holders = [pa.array([], pa.string())], [], []
+        for part in value_portions(texts, _TRAINING_PORTION_BYTES):
+            bags = cls.of(texts[part])
+            distinct = bags.words.dictionary_encode()
+            pairs = np.sort((bags.text << 32) | distinct.indices.to_numpy()[bags.word])
+            text, word = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 2**32)
+            words.append(np.int32(word + sum(map(len, spellings))))
+            holders.append(np.int32(text + part.start))
+            spellings.append(distinct.dictionary)
+        merged = pa.concat_arrays(spellings).dictionary_encode()
+        word, text = (np.concatenate([np.int32([]), *parts]) for parts in (words, holders))
+        return cls(merged.dictionary, merged.indices.to_numpy()[word], text, len(texts))
 
     def where(self, kept: np.ndarray) -> _Bags:
         return _Bags(self.words, self.word[kept], self.text[kept], self.count)
@@ -175,7 +185,7 @@ def _windows(word: str) -> list[str]:
 
 def _fit(texts: pa.Array, toxic: np.ndarray, share: float, kernel: SubsequenceKernel, landmarks: int) -> ToxicityModel:
     """Train on a sample, and calibrate for a corpus in which ``share`` of the texts are toxic."""
-    bags = _Bags.of(texts).without_repeats()
+    bags = _Bags.without_repeats(texts)
     worded = np.bincount(bags.text, minlength=bags.count) > 0
     log_odds = np.log(share / (1 - share))
     if len(set(toxic[worded])) < 2:
@@ -207,14 +217,19 @@ def _train(bags: _Bags, toxic: np.ndarray, kernel: SubsequenceKernel, landmark_c
         negatives = np.flatnonzero(mined & innocent)
         negatives = negatives[np.argsort(-margins[negatives], kind="stable")]
         landmarks = bags.words.take(np.concatenate([witnesses[: landmark_count // 2], negatives])[:landmark_count])
-        to_nystrom = inverse_root(kernel.matrix(landmarks, landmarks))
-        features = kernel.matrix(bags.words.take(np.concatenate([witnesses, negatives])), landmarks) @ to_nystrom
-        normal = fit_linear_svm(features, np.arange(len(features)) < len(witnesses), _MARGIN_COST)
-        weights = kernel.combine(landmarks, to_nystrom @ normal)
+        weights = _separate(bags.words.take(witnesses), bags.words.take(negatives), landmarks, kernel)
         margins = kernel.evaluate(bags.words, weights)
     return weights
 
 
+def _separate(positives: pa.Array, negatives: pa.Array, landmarks: pa.Array, kernel: SubsequenceKernel) -> np.ndarray:
+    """The weights of the support vector machine between two sets of words, in the landmarks' Nyström space."""
+    to_nystrom = inverse_root(kernel.matrix(landmarks, landmarks))
+    features = kernel.matrix(pa.concat_arrays([positives, negatives]), landmarks) @ to_nystrom
+    normal = fit_linear_svm(features, np.arange(len(features)) < len(positives), _MARGIN_COST)
+    return kernel.combine(landmarks, to_nystrom @ normal)
+
+
 def _witnesses(guilty: _Bags, guilt: np.ndarray, is_telling: np.ndarray) -> np.ndarray:
     """Each toxic text's guiltiest word and, if they are telling, its next few; the most often chosen first."""
     chosen = []
@@ -230,15 +245,24 @@ def _witnesses(guilty: _Bags, guilt: np.ndarray, is_telling: np.ndarray) -> np.n
 
 def _suspicion(words: pa.Array, in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
     """How strongly each word leans to toxic texts, by itself and with the words that share a stem."""
+    parts = [(part, *_stems(words[part])) for part in value_portions(words, _TRAINING_PORTION_BYTES)]
+    toxic_uses, clean_uses = np.zeros((2, 2**_STEM_BITS), np.float32)
+    for part, stems, bounds in parts:
+        np.add.at(toxic_uses, stems, np.repeat(np.float32(in_toxic[part]), np.diff(bounds)))
+        np.add.at(clean_uses, stems, np.repeat(np.float32(in_clean[part]), np.diff(bounds)))
+    toxic_uses /= clean_uses + 1
+    by_stem = np.concatenate([np.maximum.reduceat(toxic_uses[stems], bounds[:-1]) for _, stems, bounds in parts])
+    return np.log1p(by_stem) + np.log1p(in_toxic / (in_clean + 1))
+
+
+def _stems(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of the few characters from each place in each word on, and the words' bounds."""
     points, bounds = padded_code_points(words)
-    room = (np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(points))).astype(np.int8)
+    room = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(points))
     stems = np.zeros(len(points), np.uint32)
     for skip in range(_STEM_CHARACTERS):
         stems = extend_hash(stems, np.roll(points, -skip) * (room > skip))
-    stem = pa.array(stems).dictionary_encode().indices.to_numpy()
-    toxic_uses, clean_uses = (np.bincount(stem, np.repeat(uses, np.diff(bounds))) for uses in (in_toxic, in_clean))
-    by_stem = np.maximum.reduceat((toxic_uses / (clean_uses + 1))[stem], bounds[:-1])
-    return np.log1p(by_stem) + np.log1p(in_toxic / (in_clean + 1))
+    return stems >> (32 - _STEM_BITS), bounds
 
 
 def _beyond_chance(in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
