@@ -34,6 +34,7 @@ _STEM_BITS = 22
 _ROUNDS = 4
 _NEGATIVES_PER_ROUND = 1_500
 _WITNESSES_PER_TEXT = 4
+_LEAST_WITNESS_LEAN = 4
 _MARGIN_COST = 10.0
 _CALIBRATION_EVERY = 4
 _LEAST_CALIBRATION_TEXTS = 5
@@ -75,7 +76,8 @@ def fit_toxicity_model(
     The fit uses a sample, chosen by hashes of the texts, of at most ``max_rows`` whole texts and
     ``max_bytes`` bytes, up to half of them toxic. Equal texts count once, as toxic if any label says so.
     Null labels and ids are skipped, and other columns are ignored. Unless both classes have a text with
-    letters, the model gives every such text the smoothed share of toxic labels.
+    letters, the model gives every such text the smoothed share of toxic labels. A toxic text whose words
+    are all about as common in clean ones is taken for mislabelled, and teaches no insult.
     """
     require_count("max_rows", max_rows, minimum=2)
     require_count("max_bytes", max_bytes, minimum=1)
@@ -203,9 +205,17 @@ def _fit(texts: pa.Array, toxic: np.ndarray, share: float, kernel: SubsequenceKe
 
 
 def _train(bags: _Bags, toxic: np.ndarray, kernel: SubsequenceKernel, landmark_count: int) -> np.ndarray:
-    """The machine's weights, after rounds of choosing witnesses and mining the hardest clean words."""
+    """The machine's weights, after rounds of choosing witnesses and mining the hardest clean words.
+
+    A witness must be several times likelier in toxic texts than in clean ones. Otherwise one mislabelled
+    text of everyday words would make one of those an insult, and with it most of the corpus toxic.
+    """
     guilty = bags.where(toxic[bags.text])
     in_toxic, in_clean = guilty.text_counts(), bags.where(~toxic[bags.text]).text_counts()
+    leans = in_toxic * in_clean.sum() >= _LEAST_WITNESS_LEAN * in_clean * in_toxic.sum()
+    guilty = guilty.where(leans[guilty.word])
+    if not len(guilty.word):
+        return kernel.combine(bags.words[:1], np.zeros(1))
     suspicion, is_telling = _suspicion(bags.words, in_toxic, in_clean), _beyond_chance(in_toxic, in_clean)
     margins, mined = np.zeros(len(bags.words)), np.zeros(len(bags.words), bool)
     for _ in range(_ROUNDS):

@@ -102,6 +102,14 @@ def test_contradictory_labels_do_not_break_the_fit(spark):
     assert 0 < scores(spark, model, ["word"])[0] < 1
 
 
+def test_a_mislabelled_everyday_word_does_not_become_an_insult(spark):
+    texts = [sentence(n, "with", INSULTS[n % 3]) if n < 60 else sentence(n, "with") for n in range(400)]
+    labels = [(n, int(n < 60)) for n in range(400)] + [(400, 1), (401, 1)]
+    model = fit_toxicity_model(documents(spark, [*texts, "with", "With!"]), table(spark, labels, LABELS), landmarks=128)
+    clean, toxic = scores(spark, model, [sentence(900, "with"), sentence(900, "with", "halfwit")])
+    assert clean < 0.1 and toxic > 0.8
+
+
 def test_the_sample_is_bounded_in_rows_and_bytes(spark, monkeypatch):
     samples = []
     monkeypatch.setattr(toxicity, "_fit", lambda texts, toxic, *rest: samples.append((len(texts), toxic.sum())))
