@@ -1,7 +1,8 @@
 """Near-duplicate embeddings by cross-polytope hashing, with multiprobe buckets and verified pairs.
 
 Identical vectors are hashed once. Bucket entries are shuffled without their vectors, which follow only
-where a bucket has company. A pair that shares several buckets counts in just the first of them.
+where a bucket has company. A pair that shares several buckets counts in just the first of them. A
+vector's list of buckets can outweigh the vector, so it is not shuffled but worked out again for close pairs.
 
 A mass of near copies would make verification quadratic. Vectors within half the linking angle of one
 centre are all linked, by the triangle inequality, so such a clique is counted and not compared within
@@ -86,7 +87,7 @@ def near_duplicate_vectors(
             verify,
             "id bigint, root bigint, partners bigint",
             block_rows,
-            indexed.select("id", "embedding", "copies", "buckets"),
+            indexed.select("id", "embedding", "copies"),
         )
         found = workspace.store(compared.unionByName(_clique_links(indexed)))
         partners = found.groupBy("id").agg(F.sum("partners").alias("partners"))
@@ -129,11 +130,16 @@ def _clique_centres(distinct: DataFrame, count: int, min_cosine: float) -> np.nd
     return unit_rows(np.reshape(centres, (-1, directions.shape[1])))
 
 
-def _index(embeddings: pa.Array, hashing: CrossPolytopeHash, centres: np.ndarray, min_cosine: float) -> list:
+def _buckets(embeddings: pa.Array, hashing: CrossPolytopeHash) -> np.ndarray:
     buckets = np.empty((len(embeddings), hashing.tables * hashing.probes), np.int64)
-    cliques = np.zeros(len(embeddings), np.int32)
     for rows, directions in _by_length(embeddings):
         buckets[rows] = hashing.buckets(directions)
+    return buckets
+
+
+def _index(embeddings: pa.Array, hashing: CrossPolytopeHash, centres: np.ndarray, min_cosine: float) -> list:
+    buckets, cliques = _buckets(embeddings, hashing), np.zeros(len(embeddings), np.int32)
+    for rows, directions in _by_length(embeddings):
         if len(centres) and directions.shape[1] == centres.shape[1]:
             inside = directions @ centres.T >= _clique_cosine(min_cosine)
             cliques[rows] = np.where(inside.any(axis=1), inside.argmax(axis=1) + 1, 0)
@@ -172,8 +178,8 @@ def _verify(tiles: Tiles, hashing: CrossPolytopeHash, min_cosine: float) -> list
     cliques, copies, ids = tiles["clique"], tiles["copies"], tiles["id"]
     uncounted = (cliques[first] != cliques[second]) | (cliques[first] == 0)
     first, second = first[uncounted], second[uncounted]
-    buckets = tiles.rows["buckets"].flatten().to_numpy().reshape(-1, hashing.tables, hashing.probes)
-    here = _first_shared(buckets, first, second) == tiles["bucket"][first]
+    buckets, entry = _rehash(tiles, first, second, hashing)
+    here = _first_shared(buckets, entry[first], entry[second]) == tiles["bucket"][first]
     first, second = first[here], second[here]
     distinct, roots = smallest_linked(ids, first, second)
     partners, place = np.zeros(len(distinct), np.int64), np.searchsorted(distinct, ids)
@@ -196,6 +202,17 @@ def _close_pairs(tiles: Tiles, min_cosine: float) -> np.ndarray:
     return found[:, found[0] < found[1]]
 
 
+def _rehash(
+    tiles: Tiles, first: np.ndarray, second: np.ndarray, hashing: CrossPolytopeHash
+) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets, by table, of each distinct vector in the pairs, and each paired row's place among them."""
+    paired, entry = np.zeros(len(tiles.rows), bool), np.zeros(len(tiles.rows), np.intp)
+    paired[first] = paired[second] = True
+    _, once, entry[paired] = np.unique(tiles["id"][paired], return_index=True, return_inverse=True)
+    buckets = _buckets(tiles.rows["embedding"].take(np.flatnonzero(paired)[once]), hashing)
+    return buckets.reshape(-1, hashing.tables, hashing.probes), entry
+
+
 def _first_shared(buckets: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """For each pair, the least bucket that both enter in the first table where they share one."""
     shared, waiting = np.zeros(len(first), np.int64), np.arange(len(first))
