@@ -3,8 +3,9 @@
 Labels belong to sentences or whole documents, while the insult is often one word among thousands. The
 machine is therefore a multiple-instance one (Andrews, Tsochantaridis and Hofmann, 2002): a text is as
 toxic as its worst word. Training alternates between choosing the words that make toxic texts toxic and
-separating those from all words of clean texts. It works in the Nyström space of a few landmark words
-(Williams and Seeger, 2001), so neither training nor scoring needs a full kernel matrix.
+separating those, with misspellings of the surest, from all words of clean texts. It works in the Nyström
+space of a few landmark words (Williams and Seeger, 2001), so neither training nor scoring needs a full
+kernel matrix.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import bounds_of, owners, ranges, value_portions
+from linkloom.llm.disguises import halves, misspellings
 from linkloom.llm.rows import annotate, lowest_hashes, whole_text
 from linkloom.llm.string_kernel import SubsequenceKernel
 from linkloom.llm.svm import fit_linear_svm, fit_sigmoid, inverse_root, logistic
@@ -35,6 +37,7 @@ _ROUNDS = 4
 _NEGATIVES_PER_ROUND = 1_500
 _WITNESSES_PER_TEXT = 4
 _LEAST_WITNESS_LEAN = 4
+_MISSPELT_WITNESSES = 16
 _MARGIN_COST = 10.0
 _CALIBRATION_EVERY = 4
 _LEAST_CALIBRATION_TEXTS = 5
@@ -46,17 +49,19 @@ _TRAINING_PORTION_BYTES = 2**20
 class ToxicityModel:
     """A word's margin is ``kernel.evaluate(word, weights)``; a logistic curve makes the worst a score.
 
-    Without ``weights`` the model knows only how common toxic texts are.
+    Without ``weights`` the model knows only how common toxic texts are. ``cuts`` are the pairs of words
+    that are also read as one, because they are the halves of a learned insult.
     """
 
     kernel: SubsequenceKernel
     weights: np.ndarray | None
     slope: float
     intercept: float
+    cuts: frozenset[tuple[str, str]] = frozenset()
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic; 0 for one without letters."""
-        bags = _Bags.of(texts)
+        bags = _Bags.of(texts, self.cuts)
         known = self.weights is not None
         margins = self.kernel.evaluate(bags.words, self.weights) if known else np.zeros(len(bags.words))
         return logistic(bags.worst(self.slope * margins + self.intercept))
@@ -107,9 +112,9 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, judged from each row's whole ``text`` alone; every row is kept.
 
-    Case and symbols within a word are ignored, and letters spaced out one by one are read together. A
-    null or empty text, or one without letters, scores 0. Repeated rows score alike and no rows give none.
-    A column ``score`` is replaced and the others stay.
+    Case and symbols within a word are ignored. Letters spaced out one by one are read together, as are
+    the halves of a learned insult. A null or empty text, or one without letters, scores 0. Repeated rows
+    score alike and no rows give none. A column ``score`` is replaced and the others stay.
     """
     return annotate(docs, whole_text(), lambda texts: [model.scores(texts)], "score double", _PORTION_BYTES)
 
@@ -124,8 +129,8 @@ class _Bags:
     count: int
 
     @classmethod
-    def of(cls, texts: pa.Array) -> _Bags:
-        """Spaced-out letters also count as one word, and a long word as overlapping windows."""
+    def of(cls, texts: pa.Array, cuts: frozenset[tuple[str, str]] = frozenset()) -> _Bags:
+        """Spaced-out letters and ``cuts`` also count as one word, and a long word as overlapping windows."""
         split = Words.of(texts)
         text = owners(split.bounds)
         lengths = pc.utf8_length(split.spellings).to_numpy()
@@ -134,8 +139,9 @@ class _Bags:
         starts, lasts = np.flatnonzero(np.diff(chained, prepend=False, append=False)).reshape(-1, 2).T
         spaced = lasts - starts + 1 >= _LEAST_SPACED_LETTERS
         long = np.flatnonzero((lengths > _WINDOW_LETTERS)[split.uses])
-        sizes = np.concatenate([(lasts - starts + 1)[spaced], np.ones(len(long), np.int64)])
-        starts = np.concatenate([starts[spaced], long])
+        cut = _cut_words(split, text, cuts)
+        sizes = np.concatenate([(lasts - starts + 1)[spaced], np.full(len(long), 1), np.full(len(cut), 2)])
+        starts = np.concatenate([starts[spaced], long, cut])
         parts = pa.ListArray.from_arrays(bounds_of(sizes), split.spellings.take(split.uses[ranges(starts, sizes)]))
         windows = pa.array(map(_windows, pc.binary_join(parts, "").to_pylist()), pa.list_(pa.string()))
         extra = windows.flatten().dictionary_encode()
@@ -165,8 +171,9 @@ class _Bags:
     def where(self, kept: np.ndarray) -> _Bags:
         return _Bags(self.words, self.word[kept], self.text[kept], self.count)
 
-    def text_counts(self) -> np.ndarray:
-        return np.bincount(self.word, minlength=len(self.words))
+    def class_counts(self, toxic: np.ndarray) -> list[np.ndarray]:
+        """How many entries each word has in toxic texts, and how many in clean ones."""
+        return [np.bincount(self.word[side[self.text]], minlength=len(self.words)) for side in (toxic, ~toxic)]
 
     def worst(self, values: np.ndarray) -> np.ndarray:
         """The highest value among each text's words."""
@@ -180,6 +187,15 @@ class _Bags:
         return top[np.unique(self.text[top], return_index=True)[1]]
 
 
+def _cut_words(split: Words, text: np.ndarray, cuts: frozenset[tuple[str, str]]) -> np.ndarray:
+    """The places at which a word and the next one in its text are one of the ``cuts``."""
+    parts = pa.array([part for cut in cuts for part in cut], pa.string())
+    heads, tails = np.int64(pc.index_in(parts, split.spellings).fill_null(-1).to_numpy()).reshape(-1, 2).T
+    places = np.flatnonzero(np.isin(split.uses[:-1], heads) & (text[:-1] == text[1:]))
+    pairs = (np.int64(split.uses[places]) << 32) | split.uses[places + 1]
+    return places[np.isin(pairs, (heads << 32) | tails)]
+
+
 def _windows(word: str) -> list[str]:
     step = _WINDOW_LETTERS // 2
     return [word[start : start + _WINDOW_LETTERS] for start in range(0, max(len(word) - step, 1), step)]
@@ -201,7 +217,10 @@ def _fit(texts: pa.Array, toxic: np.ndarray, share: float, kernel: SubsequenceKe
         tested = worded
     slope, intercept = fit_sigmoid(bags.worst(kernel.evaluate(bags.words, judge))[tested], toxic[tested])
     sampled_log_odds = np.log(toxic[tested].sum() / (~toxic[tested]).sum())
-    return ToxicityModel(kernel, weights, slope, intercept + log_odds - sampled_log_odds)
+    in_toxic, in_clean = bags.class_counts(toxic)
+    telling = bags.words.filter(_beyond_chance(in_toxic, in_clean))
+    cuts = halves(telling.filter(kernel.evaluate(telling, weights) > 0), bags.words.filter(in_clean > 0))
+    return ToxicityModel(kernel, weights, slope, intercept + log_odds - sampled_log_odds, cuts)
 
 
 def _train(bags: _Bags, toxic: np.ndarray, kernel: SubsequenceKernel, landmark_count: int) -> np.ndarray:
@@ -210,13 +229,13 @@ def _train(bags: _Bags, toxic: np.ndarray, kernel: SubsequenceKernel, landmark_c
     A witness must be several times likelier in toxic texts than in clean ones. Otherwise one mislabelled
     text of everyday words would make one of those an insult, and with it most of the corpus toxic.
     """
-    guilty = bags.where(toxic[bags.text])
-    in_toxic, in_clean = guilty.text_counts(), bags.where(~toxic[bags.text]).text_counts()
+    in_toxic, in_clean = bags.class_counts(toxic)
     leans = in_toxic * in_clean.sum() >= _LEAST_WITNESS_LEAN * in_clean * in_toxic.sum()
-    guilty = guilty.where(leans[guilty.word])
+    guilty = bags.where(toxic[bags.text] & leans[bags.word])
     if not len(guilty.word):
         return kernel.combine(bags.words[:1], np.zeros(1))
     suspicion, is_telling = _suspicion(bags.words, in_toxic, in_clean), _beyond_chance(in_toxic, in_clean)
+    harmless = bags.words.filter(in_clean > 0)
     margins, mined = np.zeros(len(bags.words)), np.zeros(len(bags.words), bool)
     for _ in range(_ROUNDS):
         witnesses = _witnesses(guilty, suspicion + margins, is_telling)
@@ -226,14 +245,16 @@ def _train(bags: _Bags, toxic: np.ndarray, kernel: SubsequenceKernel, landmark_c
         mined[fresh[np.lexsort((-in_clean[fresh], -margins[fresh]))[:_NEGATIVES_PER_ROUND]]] = True
         negatives = np.flatnonzero(mined & innocent)
         negatives = negatives[np.argsort(-margins[negatives], kind="stable")]
-        landmarks = bags.words.take(np.concatenate([witnesses[: landmark_count // 2], negatives])[:landmark_count])
-        weights = _separate(bags.words.take(witnesses), bags.words.take(negatives), landmarks, kernel)
+        surest = bags.words.take(witnesses[is_telling[witnesses]][:_MISSPELT_WITNESSES])
+        positives = pa.concat_arrays([bags.words.take(witnesses), misspellings(surest, harmless)])
+        weights = _separate(positives, bags.words.take(negatives), kernel, landmark_count)
         margins = kernel.evaluate(bags.words, weights)
     return weights
 
 
-def _separate(positives: pa.Array, negatives: pa.Array, landmarks: pa.Array, kernel: SubsequenceKernel) -> np.ndarray:
-    """The weights of the support vector machine between two sets of words, in the landmarks' Nyström space."""
+def _separate(positives: pa.Array, negatives: pa.Array, kernel: SubsequenceKernel, landmark_count: int) -> np.ndarray:
+    """The weights of the support vector machine between two lists of words, whose first are the landmarks."""
+    landmarks = pa.concat_arrays([positives[: landmark_count // 2], negatives])[:landmark_count]
     to_nystrom = inverse_root(kernel.matrix(landmarks, landmarks))
     features = kernel.matrix(pa.concat_arrays([positives, negatives]), landmarks) @ to_nystrom
     normal = fit_linear_svm(features, np.arange(len(features)) < len(positives), _MARGIN_COST)

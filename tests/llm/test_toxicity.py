@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from linkloom.llm import toxicity
+from linkloom.llm.disguises import halves, misspellings
 from linkloom.llm.string_kernel import SubsequenceKernel
 from linkloom.llm.svm import fit_linear_svm, inverse_root
 from linkloom.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -76,6 +77,27 @@ def test_disguised_insults_are_caught_and_clean_sentences_pass(spark, model):
     assert max(scores(spark, model, [sentence(2_000 + n) for n in range(200)])) < 0.1
 
 
+def test_a_gap_or_two_inserted_letters_are_tolerated_at_any_place(spark, model):
+    cuts = [(word[:place], word[place:]) for word in INSULTS for place in range(1, len(word) - 1)]
+    disguised = [word for head, tail in cuts for word in (f"{head}*{tail[1:]}", f"{head}x{tail[0]}q{tail[1:]}")]
+    assert min(scores(spark, model, [sentence(3_000, word) for word in disguised])) > 0.3
+
+
+def test_an_insult_cut_by_a_space_is_rejoined_but_not_across_texts(spark, model):
+    cuts = [(word[:place], word[place:]) for word in INSULTS for place in range(1, len(word))]
+    assert min(scores(spark, model, [sentence(4_000, *cut) for cut in cuts])) > 0.8
+    neighbours = ["ba hal", "fwit ba"]
+    alone = [model.scores(pa.array([text]))[0] for text in neighbours]
+    assert model.scores(pa.array(neighbours)) == pytest.approx(alone, rel=1e-4)
+
+
+def test_disguises_spare_harmless_words():
+    insults, harmless = pa.array(["halfwit", "oaf"]), pa.array(["half", "wit", "hal", "halfit"])
+    assert {head for head, _ in halves(insults, harmless)} == {"h", "ha", "hal", "halfw", "halfwi"}
+    spelled = misspellings(insults, harmless).to_pylist()
+    assert "hlfwit" in spelled and "halfit" not in spelled and not any(word.startswith("o") for word in spelled)
+
+
 def test_one_insult_is_found_anywhere_in_a_very_long_text(spark, model):
     long = prose(0, 600_000)
     clean, toxic, glued = scores(spark, model, [long, f"{long} halfwit", f"{'ne' * 50_000}xqzvwjy{'numbskull' * 2}"])
