@@ -2,7 +2,8 @@
 
 Vertices are ordered by degree and each lists only its higher neighbours (Schank and Wagner, 2005).
 No such list is longer than the root of twice the link count, and a hot vertex has almost none, so
-every triangle is found once by intersecting two short lists.
+every triangle is found once by intersecting two short lists. A link carries only the part of its lower
+end's list that comes after it, since a triangle's third corner is its highest.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ def _coupling(pairs: DataFrame, rows: int) -> DataFrame:
 
 
 def _rising_pairs(edges: DataFrame, workspace: Workspace) -> tuple[DataFrame, int]:
-    """``low, high, ways, low_loop, high_loop`` for each two linked vertices, and their number."""
+    """``low, high, ways, low_loop, high_loop, high_degree`` for each two linked vertices, and their number."""
     undirected, rows = counted(
         workspace.store,
         resolved(edges)
@@ -68,6 +69,7 @@ def _rising_pairs(edges: DataFrame, workspace: Workspace) -> tuple[DataFrame, in
         f"if({rises}, ways, {_reversed('ways')}) AS ways",
         f"if({rises}, src_loop, dst_loop) AS low_loop",
         f"if({rises}, dst_loop, src_loop) AS high_loop",
+        "greatest(src_degree, dst_degree) AS high_degree",
     )
     return workspace.replace(undirected, oriented), rows
 
@@ -77,9 +79,13 @@ def _triangle_sides(pairs: DataFrame, rows: int) -> DataFrame:
     lists = (
         pairs.repartition(shuffle_partitions(pairs.sparkSession), "low")
         .groupBy("low")
-        .agg(F.expr("collect_list(struct(high, ways)) AS above"))
+        .agg(F.expr("sort_array(collect_list(struct(high_degree, high, ways))) AS above"))
+    )
+    lower = (
+        lists.selectExpr("*", "posexplode(slice(above, 1, size(above) - 1)) AS (place, link)")
+        .selectExpr("low", "link.high", "link.ways", "slice(above, place + 2, size(above)) AS later")
+        .selectExpr("low", "high", "ways", "later.high AS low_ids", "later.ways AS low_ways")
     )
-    lower = lists.selectExpr("low", "above.high AS low_ids", "above.ways AS low_ways", "inline(above)")
     higher = lists.selectExpr("low AS high", "above.high AS high_ids", "above.ways AS high_ways")
     [hot] = find_hot_keys(pairs, ["high"], rows=rows)
     from_low, from_high = (f"{end}_ways[int(array_position({end}_ids, top)) - 1]" for end in ("low", "high"))

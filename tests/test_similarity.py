@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from linkloom.operators import cocitation, coupling, similarity
+from linkloom.plans.skew import salted_join
 from linkloom.plans.workspace import Workspace
 from tests.comparison import assert_same_rows
 from tests.graphs import awkward_graph, complete, edge_frame
@@ -87,6 +88,20 @@ def test_link_coupling(spark, as_if_large):
     assert_same_rows(coupling.link_coupling(edge_frame(spark, ROWS)).collect(), expected)
 
 
+def test_link_coupling_sends_each_two_neighbours_of_a_vertex_once(spark, monkeypatch):
+    sent = []
+
+    def count_and_join(lists, *rest, **options):
+        sent.append(lists.selectExpr("sum(size(low_ids))").first()[0])
+        return salted_join(lists, *rest, **options)
+
+    monkeypatch.setattr(coupling, "salted_join", count_and_join)
+    links = list(combinations(range(12), 2))
+    found = coupling.link_coupling(edge_frame(spark, links)).collect()
+    assert_same_rows(found, [(src, dst, 11 - dst, src) for src, dst in links])
+    assert sent == [math.comb(12, 3)]
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_filters_lose_no_similar_pair(spark, as_if_large, threshold):
     cosines = [
