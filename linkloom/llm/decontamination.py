@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.rows import boxed, document_key
 from linkloom.plans.skew import broadcast_bytes, lookup
-from linkloom.plans.workspace import measure, store
+from linkloom.plans.workspace import Workspace, measure, store
 from linkloom.validation import require_count
 
 WINDOW_WORDS = 13
@@ -34,20 +34,22 @@ def contamination_report(
     window_words: int = WINDOW_WORDS,
     words_per_hit: int = WORDS_PER_HIT,
 ) -> DataFrame:
-    """``doc_id, n_words, n_hit, hit_words, item_ids, contaminated`` of each document.
+    """``doc_id, n_words, n_hit, hit_words, item_ids, contaminated`` for every row; none for no rows.
 
     ``docs`` has ``doc_id, text`` and ``benchmark`` has ``item_id, text``; other columns are ignored.
     ``hit_words`` numbers, from 0, the words inside any occurrence of a window, and ``item_ids`` lists
     the items of those windows. A document is contaminated if one in ``words_per_hit`` of its words is hit.
 
-    Null and empty texts have no words and are clean, as is everything under an empty benchmark. Rows
-    equal in id and text are reported once; other rows with the same id, or a null one, are judged apart.
-    An item without an id makes hits but is not listed.
+    Null and empty texts have no words and are clean, as is everything under an empty benchmark, and no
+    text is too long. Repeated rows are repeated in the result; different texts with the same id, or a null
+    one, are judged apart. An item without an id makes hits but is not listed.
     """
-    hits = _hits(docs, benchmark, window_words)
-    n_hit = F.size("hit_words").alias("n_hit")
     verdict = _contaminated(words_per_hit).alias("contaminated")
-    return hits.select("key.doc_id", "n_words", n_hit, "hit_words", "item_ids", verdict)
+    with Workspace(docs.sparkSession) as workspace:
+        rows, hits = _scan(docs, benchmark, window_words, workspace)
+        judged = lookup(store(rows), hits.drop("n_words"), ["key"], "left")
+    judged = judged.withColumns({name: F.coalesce(name, F.array()) for name in ("hit_words", "item_ids")})
+    return judged.select("key.doc_id", "n_words", F.size("hit_words").alias("n_hit"), "hit_words", "item_ids", verdict)
 
 
 def drop_contaminated(
@@ -57,17 +59,21 @@ def drop_contaminated(
     words_per_hit: int = WORDS_PER_HIT,
 ) -> DataFrame:
     """The rows, unchanged and with their repeats, that :func:`contamination_report` finds clean."""
-    tainted = _hits(docs, benchmark, window_words).where(_contaminated(words_per_hit)).select("key")
-    return lookup(boxed(docs, key=document_key()), tainted, ["key"], "left_anti").select("row.*")
+    verdict = _contaminated(words_per_hit)
+    with Workspace(docs.sparkSession) as workspace:
+        _, hits = _scan(docs, benchmark, window_words, workspace)
+        clean = lookup(boxed(docs, key=document_key()), hits.where(verdict).select("key"), ["key"], "left_anti")
+    return clean.select("row.*")
 
 
 def remove_benchmark_spans(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
 ) -> DataFrame:
     """Every row, with each hit word and the separators after it cut from ``text``; null stays null."""
-    hits = _hits(docs, benchmark, window_words).where("size(hit_words) > 0")
-    spared = hits.selectExpr("key", "array_except(sequence(0, n_words - 1), hit_words) AS spared")
-    joined = lookup(boxed(docs, key=document_key()), spared, ["key"], "left")
+    with Workspace(docs.sparkSession) as workspace:
+        _, hits = _scan(docs, benchmark, window_words, workspace)
+        spared = hits.selectExpr("key", "array_except(sequence(0, n_words - 1), hit_words) AS spared")
+        joined = lookup(boxed(docs, key=document_key()), spared, ["key"], "left")
     text, touched = F.col("row.text"), F.col("spared").isNotNull()
     pieces = F.regexp_extract_all(text, F.lit(f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"), 0)
     # Passing the pieces through a lambda has them split once per text, not once per word.
@@ -87,20 +93,23 @@ def _words() -> Column:
     return F.regexp_extract_all(lowered, F.lit(f"[^{_SEPARATORS}]+"), 0)
 
 
-def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
-    """``key, n_words, hit_words, item_ids`` of each distinct document."""
+def _scan(
+    docs: DataFrame, benchmark: DataFrame, window_words: int, workspace: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """``key, n_words`` of every row, and ``key, n_words, hit_words, item_ids`` of each distinct one with hits."""
     require_count("window_words", window_words, minimum=1)
     windows, facts = measure(
-        store, _benchmark_windows(benchmark, window_words), count="count(*)", lengths="collect_set(length)"
+        workspace.store, _benchmark_windows(benchmark, window_words), count="count(*)", lengths="collect_set(length)"
     )
-    runs = _document_runs(docs, sorted(facts["lengths"] or [window_words]))
-    suspects = store(_suspects(runs, windows, int(facts["count"])))
-    verified = lookup(suspects, windows.select("phrase", "length", "item_ids"), ["phrase"], "left")
+    lengths = sorted(facts["lengths"] or [window_words])
+    suspects = workspace.store(_suspects(_document_runs(docs, lengths), windows, int(facts["count"]), lengths[0]))
+    verified = lookup(suspects.where("phrase IS NOT NULL"), windows.drop("hash"), ["phrase"])
     covered = "sequence(start, start + length - 1)"
-    return verified.groupBy("key", "n_words").agg(
+    hits = verified.groupBy("key", "n_words").agg(
         F.expr(f"sort_array(array_distinct(flatten(collect_set({covered})))) AS hit_words"),
         F.expr("sort_array(array_distinct(flatten(collect_set(item_ids)))) AS item_ids"),
     )
+    return suspects.where("is_first").select("key", "n_words"), hits
 
 
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -130,8 +139,11 @@ def _document_runs(docs: DataFrame, lengths: list[int]) -> DataFrame:
     )
 
 
-def _suspects(runs: DataFrame, windows: DataFrame, count: int) -> DataFrame:
-    """``key, n_words, start, phrase`` of the runs whose hash may be among those of the ``count`` windows.
+def _suspects(runs: DataFrame, windows: DataFrame, count: int, shortest: int) -> DataFrame:
+    """``key, n_words, is_first, start, phrase`` of the runs whose hash may be one of the ``count`` windows'.
+
+    Each row's first run of the ``shortest`` length is listed in any case, with a null phrase unless it is
+    suspect, so that this one scan also reports the clean documents.
 
     The broadcast set has a slot per hash for as long as that fits the size limit. Beyond it, hashes
     share slots as in a Bloom filter, which lets more runs through to be verified but loses none.
@@ -140,11 +152,11 @@ def _suspects(runs: DataFrame, windows: DataFrame, count: int) -> DataFrame:
     slot = F.col("hash") if count <= most_slots else F.pmod("hash", F.lit(most_slots))
     bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in _BIT_CHOICES)
     known = F.broadcast(windows.groupBy(slot.alias("slot")).agg(F.expr(f"bit_or({bits}) AS known")))
-    phrase = "array_join(slice(words, start + 1, length), ' ') AS phrase"
+    is_suspect, is_first = f"(known | {bits}) = known", f"start = 0 AND length = {shortest}"
+    phrase = f"if({is_suspect}, array_join(slice(words, start + 1, length), ' '), NULL) AS phrase"
     return (
         runs.withColumn("slot", slot)
         .join(known, "slot", "left")
-        # Each document's first run goes on too, so that this one scan also reports the clean documents.
-        .where(f"(known | {bits}) = known OR start = 0")
-        .selectExpr("key", "size(words) AS n_words", "start", phrase)
+        .where(f"{is_suspect} OR {is_first}")
+        .selectExpr("key", "size(words) AS n_words", f"{is_first} AS is_first", "start", phrase)
     )

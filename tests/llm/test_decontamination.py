@@ -77,4 +77,10 @@ def test_spans_are_cut_and_the_rest_is_untouched(spark):
 def test_empty_tables_and_repeated_rows(spark):
     assert contamination_report(documents(spark, []), table(spark, ITEMS, ITEM_SCHEMA)).count() == 0
     report = contamination_report(table(spark, [(1, PASSAGE)] * 2), table(spark, [], ITEM_SCHEMA))
-    assert_same_rows(report.collect(), [(1, 13, 0, [], [], False)])
+    assert_same_rows(report.collect(), [(1, 13, 0, [], [], False)] * 2)
+
+
+def test_every_row_is_reported_whatever_its_id_and_repeats(spark, as_if_large):
+    rows = [*[(1, PASSAGE)] * 20, (1, "solitary"), *[(2, "clean")] * 2, *[(None, PASSAGE), (None, None)] * 2]
+    report = contamination_report(table(spark, rows), table(spark, ITEMS, ITEM_SCHEMA))
+    assert_same_rows(report.collect(), [expected_row(*row) for row in rows])
