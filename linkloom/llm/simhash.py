@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 
 from linkloom.llm.arrays import owners, ranges, run_bounds
 from linkloom.llm.rows import annotate, boxed, document_key, whole_text
-from linkloom.llm.tiles import Tiles, compare_in_tiles, smallest_linked, with_leaders
+from linkloom.llm.tiles import Tiles, connect_in_tiles, smallest_linked, with_leaders
 from linkloom.plans.skew import lookup
 from linkloom.plans.workspace import Workspace, counted
 from linkloom.validation import require_count
@@ -90,15 +90,16 @@ def fingerprint_links(
     """``src, dst`` links with the same components as all pairs within ``max_distance`` bits.
 
     ``prints`` is a stored table of ``count`` distinct fingerprints, named ``id``. Anchors widen as the
-    count grows, so that shards stay about a block in size; that never changes the components.
+    count grows, so that shards stay about a block in size; that never changes the components. Where a
+    large group of near copies crowds a shard, those already connected are not compared again.
     """
     needed = _guaranteed_matches(max_distance)
     width = next((width for width in range(1, needed) if count <= 256**width * block_rows // 8), needed)
     anchors = covering_anchors(needed, width)
     shards = F.array(*(_shard(number, anchor) for number, anchor in enumerate(anchors)))
-    postings = prints.select(F.explode(shards).alias("bucket"), "id", F.lit(0).alias("clique"))
+    postings = prints.select(F.explode(shards).alias("bucket"), "id")
     search = partial(_search_shards, anchors=anchors, max_distance=max_distance)
-    return compare_in_tiles(postings, search, "src bigint, dst bigint", block_rows)
+    return connect_in_tiles(postings, search, block_rows)
 
 
 def covering_anchors(matches: int, width: int) -> list[tuple[int, ...]]:
@@ -131,8 +132,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     with Workspace(docs.sparkSession) as workspace:
         members = workspace.store(keyed.selectExpr("key", "fingerprint AS id"))
         prints, count = counted(workspace.store, members.select("id").distinct())
-        links = workspace.store(fingerprint_links(prints, count, max_distance))
-        return with_leaders(members, links, "key")
+        return with_leaders(members, fingerprint_links(prints, count, max_distance), "key")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:

@@ -20,10 +20,15 @@ from linkloom.llm.arrays import follow_to_roots, portions, run_bounds
 from linkloom.llm.rows import map_batches
 from linkloom.operators.components import weak_components
 from linkloom.plans.skew import lookup, shuffle_partitions
-from linkloom.plans.workspace import store
+from linkloom.plans.workspace import Workspace, measure, store
 
 _TILE = ["bucket", "low", "high"]
+_LINK = "src bigint, dst bigint"
 _PAIRS_AT_A_TIME = 2**20
+# Up to this many blocks in a bucket, all their tiles cost less than finding out which can be spared.
+_FEW_BLOCKS = 4
+# Parts of a block connect near copies almost as well as whole blocks, with a fraction of the comparisons.
+_PARTS_PER_BLOCK = 4
 
 
 @dataclass(frozen=True)
@@ -83,11 +88,31 @@ def compare_in_tiles(
         .withColumn("other", F.expr("if(other < first, other, other + spared)"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .drop("other", *single_block)
-        # A fixed partition count keeps few rows with much work from being coalesced.
-        .repartition(shuffle_partitions(postings.sparkSession), *_TILE)
-        .sortWithinPartitions(*_TILE, "block")
     )
-    return map_batches(dealt, lambda batches: map(compare, _whole_tiles(batches)), fields)
+    return _compare_dealt(dealt, compare, fields)
+
+
+def connect_in_tiles(postings: DataFrame, link: Callable[[Tiles], Sequence], block_rows: int) -> DataFrame:
+    """Stored ``src, dst`` links with the same components as if ``link`` had seen all pairs of each bucket.
+
+    ``postings`` are distinct rows of ``bucket, id`` and are read more than once. A crowded bucket is first
+    searched in small parts, each by itself, which takes linear time and connects most of a group of near
+    copies. Members of a large component need not meet after that, so only the other pairs go on to tiles.
+    """
+    with Workspace(postings.sparkSession) as workspace:
+        sizes = postings.groupBy("bucket").agg(F.expr(f"int(ceil(count(*) / {block_rows})) AS blocks"))
+        crowded, most = measure(workspace.store, sizes.where("blocks > 1"), blocks="max(blocks)")
+        if most["blocks"] <= _FEW_BLOCKS:
+            return store(compare_in_tiles(postings.withColumn("clique", F.lit(0)), link, _LINK, block_rows))
+        sized = lookup(postings, crowded, ["bucket"], "left")
+        part = F.expr(f"int(pmod(xxhash64(id, bucket), coalesce({_PARTS_PER_BLOCK} * blocks, 1)))")
+        parts = sized.select("bucket", "id", *map(part.alias, ("block", "low", "high")))
+        within_parts = workspace.store(_compare_dealt(parts, link, _LINK))
+        components = workspace.replace(within_parts, _components(within_parts))
+        members = workspace.store(sized.where("blocks > 1").join(components, "id", "left"))
+        cliques = workspace.replace(members, _number_cliques(members, block_rows))
+        across_parts = compare_in_tiles(cliques, link, _LINK, block_rows)
+        return store(components.toDF("src", "dst").where("src != dst").union(across_parts))
 
 
 def smallest_linked(ids: np.ndarray, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,13 +134,32 @@ def with_leaders(members: DataFrame, links: DataFrame, rank: str) -> DataFrame:
     Members are connected if they have the same ``id``, or if ``links`` (``src, dst``) lead from one's id
     to the other's. Both frames are read more than once, and the result reads neither.
     """
-    components = weak_components(Graph.from_edges(links)).selectExpr("id", "component_id AS component")
+    components = _components(links)
     placed = store(lookup(members, components, ["id"], "left").withColumn("component", F.coalesce("component", "id")))
     groups = placed.groupBy("component").agg(F.min(rank).alias("leader"), F.count("*").alias("size"))
     led = lookup(placed, groups.where("size > 1").drop("size"), ["component"], "left")
     return led.withColumn("leader", F.coalesce("leader", rank)).drop("component")
 
 
+def _components(links: DataFrame) -> DataFrame:
+    return weak_components(Graph.from_edges(links)).selectExpr("id", "component_id AS component")
+
+
+def _number_cliques(members: DataFrame, block_rows: int) -> DataFrame:
+    """``bucket, id, clique``, where a clique is a ``component`` that fills at least a block of its bucket."""
+    key = ["bucket", "component"]
+    large = members.where("component IS NOT NULL").groupBy(*key).count().where(F.col("count") >= block_rows)
+    number = F.row_number().over(Window.partitionBy("bucket").orderBy("component"))
+    numbered = lookup(members, large.select(*key, number.alias("clique")), key, "left")
+    return numbered.selectExpr("bucket", "id", "coalesce(clique, 0) AS clique")
+
+
+def _compare_dealt(dealt: DataFrame, compare: Callable[[Tiles], Sequence], fields: str) -> DataFrame:
+    # A fixed partition count keeps few rows with much work from being coalesced.
+    ordered = dealt.repartition(shuffle_partitions(dealt.sparkSession), *_TILE).sortWithinPartitions(*_TILE, "block")
+    return map_batches(ordered, lambda batches: map(compare, _whole_tiles(batches)), fields)
+
+
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Tiles]:
     """Regroup sorted batches so that no tile is cut and each group has a bounded number of pairs."""
     unfinished = []

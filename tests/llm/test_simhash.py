@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64
 
-from linkloom.llm import simhash
+from linkloom.llm import simhash, tiles
+from linkloom.llm.rows import map_batches
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import (
     AWKWARD_TEXTS,
@@ -60,6 +61,34 @@ def test_a_dense_group_yields_a_forest_and_not_its_pairs(spark):
     assert len(links) < 20 * len(prints)
 
 
+def test_the_work_on_a_dense_group_grows_with_its_size_and_not_its_pairs(spark, monkeypatch):
+    searched = []
+
+    def count_and_search(entries, *rest):
+        searched.append(entries.count())
+        return map_batches(entries, *rest)
+
+    monkeypatch.setattr(tiles, "map_batches", count_and_search)
+    prints = range(2**11)
+    links = simhash.fingerprint_links(table(spark, zip(prints), "id bigint"), len(prints), block_rows=32)
+    assert set(components(prints, links.collect()).values()) == {0}
+    assert sum(searched) < 10 * len(prints)
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_a_lone_link_between_dense_groups_or_to_an_outlier_is_found(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    # The groups are five or more bits apart. Only 0b1111 joins the first two, and each outlier has one link.
+    groups = [base | spread << 48 for base in (0, 0b1111_1111, 0b1_1111 << 8) for spread in range(256)]
+    outliers = [0b1111 << shift | shift << 48 for shift in range(16, 48, 4)]
+    prints = [*groups, 0b1111, *outliers, 0b1_1111 << 56]
+    links = simhash.fingerprint_links(table(spark, zip(prints), "id bigint"), len(prints), block_rows=8)
+    expected = components(prints, [pair for pair in combinations(prints, 2) if distance(*pair) <= 4])
+    assert len(set(expected.values())) == 3
+    assert components(prints, links.collect()) == expected
+
+
 def test_groups_match_brute_force(spark, as_if_large):
     texts = [*AWKWARD_TEXTS, *(f"{prose(n % 6, 300)} {prose(n, n % 9)}" for n in range(60)), *["a copy"] * 30]
     prints = [fingerprint(text) for text in texts]
