@@ -8,14 +8,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.llm import decontamination, embeddings, language, pii, segmentation, sharding, simhash, toxicity, warc
+from linkloom.llm import (
+    decontamination,
+    embeddings,
+    importance,
+    language,
+    pii,
+    repeats,
+    segmentation,
+    sharding,
+    simhash,
+    toxicity,
+    warc,
+    whitening,
+)
+from linkloom.llm.rows import whole_text
 from linkloom.llm.token_counts import count_tokens
-from linkloom.plans.workspace import scratch_path
+from linkloom.plans.workspace import Workspace, scratch_path
 from linkloom.sources.tables import read_table
 
 TOXIC_SCORE = 0.3
 CONTEXT_TOKENS = 4_096
 SHARDS = 16
+GRID_STEPS = 256
+COMPONENTS = 4
 
 BENCHMARK_OVERLAP_SQL = r"""
 WITH split AS (
@@ -43,6 +59,25 @@ SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesc
     sha256(coalesce(items, '')) AS items_sha256, coalesce(20 * hits.n_hit >= len(words), false) AS contaminated
 FROM split LEFT JOIN hits USING (id) WHERE NOT is_item"""
 
+REPEATED_WORDS_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
+windows AS (
+    SELECT doc_id, unnest(range(len(words) - 34)) AS start,
+        unnest([array_to_string(words[n + 1 : n + 35], ' ') FOR n IN range(len(words) - 34)]) AS phrase
+    FROM split),
+covered AS (
+    SELECT DISTINCT doc_id, unnest(range(start, start + 35)) AS place
+    FROM (SELECT * FROM windows QUALIFY count(*) OVER (PARTITION BY phrase) > 1)),
+kept AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS rest
+    FROM (SELECT doc_id, unnest(range(len(words))) AS place, unnest(words) AS word FROM split)
+        ANTI JOIN covered USING (doc_id, place)
+    GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+    sha256(coalesce(rest, '')) AS kept_sha256
+FROM split LEFT JOIN kept USING (doc_id)"""
+
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages, storing each payload once, and report each record as it is read back."""
@@ -139,6 +174,54 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and its rank if it is in the twentieth that is drawn."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    model = importance.fit_importance_model(docs, read_table(spark, data_dir, "benchmark"))
+    drawn = importance.draw_documents(importance.weigh_documents(docs, model).drop("text"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in passages that occur twice, and a digest of the other words."""
+    spaced = F.trim(F.regexp_replace(whole_text(), r"[ \t-\r]{2,}|[\t-\r]", " "))
+    cleaned = repeats.remove_repeats(_documents(spark, data_dir).select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row per finite embedding and leading component, once the embeddings are snapped to a grid.
+
+    The fit counts each of the ``n`` occupied grid points once, so copies do not tilt it. ``deviation`` is
+    the exact squared distance from their mean, times ``n`` squared; it is null if it exceeds 64 bits.
+    ``identity_error`` tells how far the covariance of the whitened grid points is from the identity.
+    """
+    snapped = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * GRID_STEPS))
+    vectors = read_table(spark, data_dir, "embeddings").where(whitening.is_finite_vector())
+    vectors = vectors.select("vec_id", snapped.alias("embedding"))
+    with Workspace(spark) as workspace:
+        points = workspace.store(vectors.select("embedding").distinct())
+        model = whitening.fit_whitening(points, COMPONENTS)
+        error = whitening.vector_moments(whitening.whiten(points, model), "whitened").identity_error
+    count = F.lit(model.moments.count).cast("bigint")
+    sums = F.lit(model.moments.sums).try_cast("array<bigint>")
+    offsets = F.zip_with("embedding", sums, lambda entry, total: F.try_subtract(F.try_multiply(count, entry), total))
+    deviation = F.aggregate(offsets, F.lit(0).cast("bigint"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    return (
+        whitening.whiten(vectors.withColumn("deviation", deviation), model)
+        .select("vec_id", "deviation", "whitened", F.posexplode(F.lit(model.explained)).alias("index", "explained"))
+        .select(
+            "vec_id",
+            (F.col("index") + 1).alias("component"),
+            count.alias("n"),
+            "deviation",
+            F.get("whitened", "index").alias("whitened"),
+            "explained",
+            F.lit(error).alias("identity_error"),
+        )
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 

@@ -11,10 +11,13 @@ from linkloom.llm import queries
 from linkloom.llm.pieces import PieceModel
 from linkloom.sources.tables import read_table
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.llm.corpus import by_id
+from tests.llm.corpus import by_id, table
+from tests.llm.test_importance import expected_draw
 from tests.llm.test_pii import plain_spans
 from tests.llm.test_simhash import fingerprint
 
+EMBEDDINGS = "vec_id bigint, embedding array<float>"
+
 
 @pytest.fixture(scope="module")
 def texts(spark, medium_crawl):
@@ -97,3 +100,41 @@ def test_shards_differ_by_few_bytes(spark, medium_crawl, texts):
     loads = [load for _, load in queries.balanced_shards(spark, medium_crawl).groupBy("shard").sum("size").collect()]
     assert (len(loads), sum(loads)) == (16, sum(len(text.encode()) + 1 for text in texts.values()))
     assert max(loads) - min(loads) < min(loads) / 1_000
+
+
+def test_the_importance_sample_matches_brute_force(spark, medium_crawl, texts):
+    target = [row.text for row in read_table(spark, medium_crawl, "benchmark").collect()]
+    found = queries.importance_sample(spark, medium_crawl)
+    assert {kind for _, kind in found.dtypes} == {"bigint"}
+    assert_same_rows(found.collect(), expected_draw(list(texts.items()), target))
+
+
+def test_repeated_passages_match_sql(spark, medium_crawl):
+    report = queries.repeated_passages(spark, medium_crawl)
+    assert_matches_sql(report, queries.REPEATED_WORDS_SQL, medium_crawl)
+    assert not report.where("n_removed BETWEEN 1 AND n_words - 1").isEmpty()
+
+
+def test_whitened_embeddings_match_dense_arithmetic(spark, medium_crawl, tmp_path):
+    vectors = by_id(read_table(spark, medium_crawl, "embeddings"), "embedding", "vec_id")
+    vectors |= {-n: vectors[0] for n in range(1, 200)}
+    unusable = [(-200, None), (-201, [None] * 64), (-202, [float("nan")] * 64)]
+    table(spark, [*vectors.items(), *unusable], EMBEDDINGS).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = queries.whitened_embeddings(spark, str(tmp_path)).orderBy("vec_id", "component")
+    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "bigint", "double", "double", "double"]
+    ids, numbers, count, deviation, whitened, explained, error = (c.to_numpy().reshape(-1, 4) for c in found.toArrow())
+
+    snapped = np.floor(256 * np.array([vectors[n] for n in sorted(vectors)])).astype(np.int64)
+    points = np.unique(snapped, axis=0)
+    values, axes = np.linalg.eigh(np.cov(points.T, bias=True))
+    expected = ((snapped - points.mean(axis=0)) @ axes / np.sqrt(values))[:, :-5:-1]
+    assert (ids.T == sorted(vectors)).all() and (numbers == [1, 2, 3, 4]).all() and (count == len(points)).all()
+    assert (deviation.T == np.square(len(points) * snapped - points.sum(axis=0)).sum(axis=1)).all()
+    np.testing.assert_allclose(whitened * np.sign(whitened[0] * expected[0]), expected, atol=1e-10)
+    assert np.allclose(explained, values[:-5:-1] / values.sum(), rtol=1e-12, atol=0) and error.max() < 1e-12
+
+
+@pytest.mark.parametrize(("vectors", "deviations"), [([], []), ([[0.5]], []), ([[3e38], [-1.0]], [None, None])])
+def test_whitening_copes_with_no_variance_and_with_huge_entries(spark, tmp_path, vectors, deviations):
+    table(spark, enumerate(vectors), EMBEDDINGS).write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert [row.deviation for row in queries.whitened_embeddings(spark, str(tmp_path)).collect()] == deviations
