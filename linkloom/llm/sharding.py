@@ -1,45 +1,44 @@
-"""Shards of nearly equal bytes that keep groups together, by Karmarkar-Karp differencing (1982).
+"""Shards of nearly equal bytes that keep groups together, by Karmarkar-Karp differencing in a tree.
 
-Every group starts as a partial partition with one filled part. The two partial partitions of largest
-spread are combined, the heaviest part of one with the lightest of the other, until one is left.
+Every group starts as a partial partition with one filled part. Groups are dealt into chunks, and a task
+differences each chunk down to a few partial partitions. Those are dealt and differenced in turn until
+they fit the root, which leaves one. Each level's choice of parts is then joined back down to the groups.
 
-To run that on many tasks, groups are dealt into chunks of bounded size, the heaviest groups in a first
-pass and lighter ones in later passes. Each chunk starts with one more partial partition: its share of
-the loads so far. All chunks together thus make up for a group that outweighs any one of them.
+Balanced chunks could neither make up for a giant group nor mend what rounding they leave. So the root
+also takes the heaviest groups, a chunk's worth of others, and if those do not outweigh a giant for
+every shard, as many more as do, tied into bundles of all sizes.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-from bisect import insort
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import follow_to_roots
+from linkloom.llm.differencing import difference
 from linkloom.llm.rows import boxed, whole_text
-from linkloom.plans.frames import stack, summary_table
 from linkloom.plans.ordering import number_rows
-from linkloom.plans.skew import find_hot_keys, salted_join
-from linkloom.plans.workspace import Workspace, counted
+from linkloom.plans.skew import find_hot_keys, salted_join, shuffle_partitions
+from linkloom.plans.workspace import Workspace, counted, measure
 from linkloom.validation import require_count
 
 CHUNK_GROUPS = 20_000
 
-_LEAST_GROUPS_PER_PART = 16
+# Twice the number of partial partitions that a chunk can leave, so that every level shrinks.
+_LEAST_CHUNK = 128
+_GROUPS_IN_SMALLEST_BUNDLE = 16
 
 
 def shard_manifest(docs: DataFrame, shards: int, chunk_groups: int = CHUNK_GROUPS) -> DataFrame:
     """``doc_id, size, text_crc32, shard, slot`` for every row of ``doc_id, text``; none for no rows.
 
     ``size`` is the text's UTF-8 bytes plus one for a separator. Equal texts share a shard, and a null
-    text counts as empty. Slots count from 0 in each shard, by ``doc_id`` with nulls first; repeated rows
-    get a slot each. Other columns are ignored.
+    text counts as empty. No text is cut, so one that outweighs a shard's share has a shard to itself.
+    Groups of equal size are told apart by their hashes, never by the order of rows. Slots count from 0 in
+    each shard, by ``doc_id`` with nulls first; repeated rows get a slot each. Other columns are ignored.
     """
     text = whole_text()
     narrow = docs.select(
@@ -49,7 +48,12 @@ def shard_manifest(docs: DataFrame, shards: int, chunk_groups: int = CHUNK_GROUP
 
 
 def write_shards(docs: DataFrame, path: str, shards: int) -> None:
-    """Write whole rows, with their ``slot``, to the Parquet folders ``shard=N`` of the new folder ``path``."""
+    """Write whole rows, with their ``slot``, to the Parquet folders ``shard=N`` of the new folder ``path``.
+
+    Every row is written unchanged to the place that :func:`shard_manifest` gives it, be its text null,
+    empty, very long or repeated. A shard without rows has no folder, so an empty table gives none at all.
+    Columns ``shard`` and ``slot`` are replaced and the others stay.
+    """
     placed = assign_shards(docs, shards, F.xxhash64(whole_text()), _size(whole_text()), F.col("doc_id"))
     placed.write.partitionBy("shard").parquet(path)
 
@@ -60,15 +64,15 @@ def assign_shards(
     """Add ``shard``, balancing the sums of ``size``, and ``slot``, counting each shard's rows by ``order``.
 
     Rows equal in ``group`` share a shard. A null or negative size counts as 0. One task differences
-    about ``chunk_groups`` groups at a time.
+    about ``chunk_groups`` groups at a time, and the root a few times as many.
     """
     require_count("shards", shards, minimum=1)
     require_count("chunk_groups", chunk_groups, minimum=1)
     items = boxed(frame, group=F.xxhash64(group), size=F.greatest(size.cast("bigint"), F.lit(0)), rank=order)
     with Workspace(frame.sparkSession) as workspace:
         items, rows = counted(workspace.store, items)
-        groups = workspace.store(items.groupBy("group").agg(F.sum("size").alias("size")))
-        places = _place_groups(groups, shards, max(chunk_groups, _LEAST_GROUPS_PER_PART * shards), workspace)
+        groups = items.groupBy("group").agg(F.sum("size").alias("size"))
+        places = _place_groups(groups, shards, max(chunk_groups, _LEAST_CHUNK, shards), workspace)
         [hot] = find_hot_keys(items, ["group"], rows=rows)
         placed = salted_join(items, places, ["group"], hot=hot)
         numbered = number_rows(placed, ["shard", "rank", "group"], "number")
@@ -78,95 +82,61 @@ def assign_shards(
     return numbered.join(starts, "shard").select(row.alias("row")).select("row.*")
 
 
-def difference(sizes: Sequence[int], loads: Sequence[int]) -> np.ndarray:
-    """The part that each size goes to, by largest differencing, where parts already carry ``loads``."""
-    parts = len(loads)
-    # A partial partition is the sorted list of its filled parts, each a load and its smallest member.
-    # Members below ``parts`` stand for the given loads, so in the end they name the parts.
-    partials = [sorted(zip(loads, range(parts))), *([member] for member in zip(sizes, range(parts, 2**62)))]
-    joined_to = list(range(parts + len(sizes)))
-
-    def entry(number: int) -> tuple[int, int]:
-        filled = partials[number]
-        return (filled[0][0] if len(filled) == parts else 0) - filled[-1][0], number
-
-    widest = sorted(map(entry, range(len(partials))))
-    while len(widest) > 1:
-        pair = heapq.heappop(widest)[1], heapq.heappop(widest)[1]
-        fewer, more = sorted(pair, key=lambda number: len(partials[number]))
-        incoming, filled = partials[fewer], partials[more]
-        # The heaviest incoming parts take the empty places; the lightest of both meet in opposite order.
-        meeting = max(0, len(incoming) + len(filled) - parts)
-        for place, (load, member) in enumerate(reversed(filled[:meeting])):
-            other_load, other = incoming[place]
-            joined_to[max(member, other)] = min(member, other)
-            incoming[place] = load + other_load, min(member, other)
-        del filled[:meeting]
-        while incoming:
-            insort(filled, incoming.pop())
-        heapq.heappush(widest, entry(more))
-    return follow_to_roots(np.array(joined_to))[parts:]
-
-
-@dataclass
-class _Pass:
-    """The groups whose sizes run from ``largest`` down to ``smallest``."""
-
-    largest: int
-    smallest: int
-    groups: int
-    size: int
-
-
 def _size(text: Column) -> Column:
     return F.octet_length(text).cast("bigint") + 1
 
 
 def _place_groups(groups: DataFrame, shards: int, chunk_groups: int, workspace: Workspace) -> DataFrame:
-    """``group, shard`` of every group. Only the shards' loads are collected between passes."""
-    loads = [0] * shards
-    placed = [summary_table(groups.sparkSession, [], "group bigint, shard int")]
-    for current in _passes(groups, shards, chunk_groups):
-        done = workspace.store(_run_pass(groups, current, loads, math.ceil(current.groups / chunk_groups)))
-        added = dict(done.groupBy("shard").sum("size").collect())
-        loads = [load + added.get(shard, 0) for shard, load in enumerate(loads)]
-        placed.append(done.drop("size"))
-    return stack(placed)
-
-
-def _passes(groups: DataFrame, shards: int, chunk_groups: int) -> list[_Pass]:
-    """Ranges of sizes that fit one chunk, or whose largest group any chunk can easily make up for.
-
-    They are put together from one row per power of two.
+    """The stored ``group, shard`` of every ``group, size``."""
+    groups, facts = measure(workspace.store, groups, count="count(*)", total="sum(size)", largest="max(size)")
+    groups = groups.withColumn("node", _node_at_root(facts, shards, chunk_groups))
+    held, dealt = groups.where("node IS NOT NULL"), groups.where("node IS NULL")
+    partials = dealt.selectExpr("group AS node", "array(size) AS loads")
+    levels, count, per_chunk = [], facts["count"], chunk_groups
+    while count > per_chunk:
+        level = _difference_chunks(partials, shards, math.ceil(count / per_chunk))
+        level, left = measure(workspace.store, level, count="count(loads)")
+        levels.append(level)
+        partials = level.where("loads IS NOT NULL").select("node", "loads")
+        count, per_chunk = left["count"], max(chunk_groups // shards, _LEAST_CHUNK)
+    at_root = partials.union(held.groupBy("node").agg(F.array(F.sum("size"))))
+    root = places = workspace.store(_difference_chunks(at_root, shards, 1).select("node", "parts"))
+    for level in reversed(levels):
+        parents = level.join(places.toDF("parent", "shards"), "parent")
+        places = parents.selectExpr("node", "transform(parts, part -> shards[part]) AS parts")
+    placed = held.join(root, "node").select("group", "parts")
+    return workspace.store((placed.union(places) if levels else placed).selectExpr("group", "parts[0] AS shard"))
+
+
+def _node_at_root(facts: Mapping[str, float], shards: int, chunk_groups: int) -> Column:
+    """The name under which a group enters the root, alone or in a bundle; null if it goes to a chunk."""
+    draw = F.col("group") / 2.0**64 + 0.5
+    is_alone = (F.col("size") > facts["total"] / chunk_groups) | (draw * facts["count"] <= chunk_groups)
+    is_bundled = draw * facts["total"] < 2.0 * shards * facts["largest"]
+    bundle = F.floor(F.ln(draw) * chunk_groups / _GROUPS_IN_SMALLEST_BUNDLE)
+    return F.when(is_alone, F.col("group")).when(is_bundled, F.xxhash64(F.lit("bundle"), bundle))
+
+
+def _difference_chunks(partials: DataFrame, shards: int, chunks: int) -> DataFrame:
+    """For every ``node, loads``: the ``parent`` that it went into, and the ``parts`` that its loads took.
+
+    A parent is named after one of its nodes, whose row has its ``loads``. A single chunk leaves one parent.
     """
-    octaves = groups.groupBy(F.expr("length(bin(size))")).agg(
-        F.max("size"), F.min("size"), F.count("*"), F.sum("size")
-    )
-    passes: list[_Pass] = []
-    for _, largest, smallest, count, size in sorted(octaves.collect(), reverse=True):
-        if passes:
-            wider = _Pass(passes[-1].largest, smallest, passes[-1].groups + count, passes[-1].size + size)
-            part_size = wider.size / wider.groups * chunk_groups / shards
-            if wider.groups <= chunk_groups or wider.largest * _LEAST_GROUPS_PER_PART / 4 <= part_size:
-                passes[-1] = wider
-                continue
-        passes.append(_Pass(largest, smallest, count, size))
-    return passes
-
-
-def _run_pass(groups: DataFrame, current: _Pass, loads: list[int], chunks: int) -> DataFrame:
-    def place_chunk(key: tuple[pa.Scalar, ...], chunk: pa.Table) -> pa.Table:
-        chunk = chunk.select(["group", "size"]).sort_by("group")
-        sizes = chunk["size"].to_pylist()
-        # Each chunk breaks ties between shards differently, so that remainders do not pile up on one.
-        turn = np.random.default_rng(key[0].as_py()).permutation(len(loads))
-        own, whole = sum(sizes), max(current.size, 1)
-        parts = difference(sizes, [loads[shard] * own // whole for shard in turn])
-        return chunk.append_column("shard", pa.array(turn[parts], pa.int32()))
-
-    return (
-        groups.where(F.col("size").between(current.smallest, current.largest))
-        .withColumn("chunk", F.pmod("group", F.lit(chunks)))
-        .groupBy("chunk")
-        .applyInArrow(place_chunk, "group bigint, size bigint, shard int")
-    )
+
+    def difference_chunk(chunk: pa.Table) -> pa.Table:
+        nodes, loads = (column.combine_chunks() for column in chunk.select(["node", "loads"]).sort_by("node"))
+        result, bounds = difference(loads.to_pylist(), shards, finish=chunks == 1), loads.offsets.to_numpy()
+        return pa.table(
+            {
+                "node": nodes,
+                "parent": nodes.take(result.homes[bounds[:-1]]),
+                "parts": pa.ListArray.from_arrays(bounds, pa.array(result.parts, pa.int32())),
+                "loads": pa.array(map(result.loads.get, range(len(nodes))), pa.list_(pa.int64())),
+            }
+        )
+
+    # A fixed partition count keeps these few bytes with much work from being coalesced.
+    tasks = min(chunks, shuffle_partitions(partials.sparkSession))
+    dealt = partials.withColumn("chunk", F.pmod("node", F.lit(chunks))).repartition(tasks, "chunk")
+    fields = "node bigint, parent bigint, parts array<int>, loads array<bigint>"
+    return dealt.groupBy("chunk").applyInArrow(difference_chunk, fields)

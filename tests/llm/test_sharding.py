@@ -6,46 +6,66 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linkloom.llm.sharding import assign_shards, difference, shard_manifest, write_shards
+from linkloom.llm.differencing import difference
+from linkloom.llm.sharding import assign_shards, shard_manifest, write_shards
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import AWKWARD_TEXTS, assert_clashes_survive, documents, prose, table, with_clashes
 
 
-def textbook_loads(sizes, parts):
-    partials = [[0] * (parts - 1) + [size] for size in sizes]
+def textbook_loads(partials, parts):
+    partials = [sorted([0] * (parts - len(loads)) + loads) for loads in partials]
     while len(partials) > 1:
         partials.sort(key=lambda loads: loads[-1] - loads[0])
         partials.append(sorted(a + b for a, b in zip(partials.pop(), reversed(partials.pop()))))
     return partials[0]
 
 
+def shard_loads(frame, shards, size, **options):
+    placed = assign_shards(frame.withColumn("size", size), shards, F.col("id"), F.col("size"), F.col("id"), **options)
+    return sorted(load for _, load in placed.groupBy("shard").sum("size").collect())
+
+
 @pytest.mark.parametrize("parts", [1, 2, 3, 16])
-def test_differencing_matches_the_textbook_method(parts):
-    sizes = [Random(n).randrange(10**12) for n in range(150)]
-    assert sorted(np.bincount(difference(sizes, [0] * parts), sizes)) == textbook_loads(sizes, parts)
+@pytest.mark.parametrize("most_filled", [1, 16])
+def test_differencing_matches_the_textbook_method(parts, most_filled):
+    partials = [Random(n).sample(range(10**12), 1 + n % min(parts, most_filled)) for n in range(150)]
+    result = difference(partials, parts)
+    assert np.bincount(result.parts, sum(partials, [])).tolist() == textbook_loads(partials, parts)
+    assert list(result.loads.values()) == [textbook_loads(partials, parts)]
 
 
 def test_differencing_beats_filling_the_lightest_part():
-    sizes = [8, 7, 6, 5, 4]
     # Largest first into the lightest part ends at 17 against 13.
-    assert sorted(np.bincount(difference(sizes, [0, 0]), sizes)) == [14, 16]
+    assert list(difference([[8], [7], [6], [5], [4]], 2).loads.values()) == [[14, 16]]
+
+
+def test_what_a_chunk_cannot_make_up_for_is_left_for_the_next_level():
+    result = difference([[100], [7], [7], [3], [3]], 2, finish=False)
+    assert sorted(result.loads.values()) == [[10, 10], [100]]
+    assert [result.loads[home][part] for home, part in zip(result.homes, result.parts)] == [100, 10, 10, 10, 10]
+
+
+def test_groups_that_fit_the_root_are_placed_by_the_textbook_method(spark):
+    sizes = Random(0).sample(range(10**12), 300)
+    frame = table(spark, enumerate(sizes), "id bigint, size bigint")
+    assert shard_loads(frame, 7, F.col("size")) == textbook_loads([[size] for size in sizes], 7)
 
 
 @pytest.mark.parametrize("giant", [0, 150_000, 2_000_000])
-def test_many_chunks_make_up_for_a_giant_group(spark, as_if_large, giant):
-    rows = [(n, Random(n).randint(1, 1_000)) for n in range(3_000)] + [(-1, giant // 1_000)] * 1_000
-    frame = table(spark, rows, "group bigint, size bigint")
-    placed = assign_shards(frame, 8, F.col("group"), F.col("size"), F.col("group"), chunk_groups=300)
-    loads = sorted(load for _, load in placed.groupBy("shard").sum("size").collect())
-    if giant > sum(loads) / 8:
-        assert loads.pop() == giant
-    assert loads[-1] - loads[0] <= loads[0] / 1_000
+def test_many_chunks_come_close_to_the_textbook_method_despite_a_giant(spark, as_if_large, giant):
+    sizes = [Random(n).randint(1, 1_000) for n in range(3_000)]
+    frame = table(spark, [*enumerate(sizes), *[(-1, giant // 1_000)] * 1_000], "id bigint, size bigint")
+    expected = textbook_loads([[size] for size in (*sizes, giant)], 8)
+    assert shard_loads(frame, 8, F.col("size"), chunk_groups=300) == pytest.approx(expected, rel=5e-5)
+
+
+def test_equal_sizes_spread_evenly_through_a_tree_of_several_levels(spark):
+    assert shard_loads(spark.range(40_003), 8, F.lit(1), chunk_groups=128) == [5_000] * 5 + [5_001] * 3
 
 
-def test_equal_sizes_spread_evenly_over_chunks(spark):
-    placed = assign_shards(spark.range(4_000), 8, F.col("id"), F.lit(1), F.col("id"), chunk_groups=128)
-    counts = [count for _, count in placed.groupBy("shard").count().collect()]
-    assert max(counts) - min(counts) <= 12
+def test_the_errors_of_chunks_of_nearly_equal_sizes_do_not_add_up(spark):
+    loads = shard_loads(spark.range(320_000), 16, F.expr("100000 + pmod(hash(id), 1000)"))
+    assert len(loads) == 16 and loads[-1] - loads[0] <= 2
 
 
 def test_the_manifest_keeps_equal_texts_together_in_gapless_slots(spark):
@@ -63,13 +83,22 @@ def test_the_manifest_keeps_equal_texts_together_in_gapless_slots(spark):
     assert all(sorted(used) == list(range(len(used))) for used in slots.values())
 
 
+def test_ties_between_equal_sizes_do_not_depend_on_the_order_of_rows(spark):
+    rows = [(n, f"{n:04d}") for n in range(100)]
+    ours, theirs = (shard_manifest(table(spark, order), 6).collect() for order in (rows, rows[::-1]))
+    assert_same_rows(ours, theirs)
+
+
 def test_shards_are_written_with_whole_rows(spark, tmp_path):
-    write_shards(with_clashes(documents(spark, AWKWARD_TEXTS), "slot"), f"{tmp_path}/out", 3)
+    rows = [*enumerate(AWKWARD_TEXTS), *enumerate(AWKWARD_TEXTS), (None, prose(0, 200_000))]
+    write_shards(with_clashes(table(spark, rows), "slot"), f"{tmp_path}/out", 3)
     written = spark.read.parquet(f"{tmp_path}/out")
-    assert_same_rows(written.select("doc_id", "text").collect(), enumerate(AWKWARD_TEXTS))
+    assert_same_rows(written.select("doc_id", "text").collect(), rows)
     assert written.where("slot = 0").count() == len(list(tmp_path.glob("out/shard=*"))) == 3
     assert_clashes_survive(written)
 
 
-def test_no_documents_give_an_empty_manifest(spark):
+def test_no_documents_give_an_empty_manifest_and_no_shards(spark, tmp_path):
     assert shard_manifest(documents(spark, []), 16).count() == 0
+    write_shards(documents(spark, []), f"{tmp_path}/out", 3)
+    assert not list(tmp_path.glob("out/shard=*"))
