@@ -1,15 +1,12 @@
 """Language identification that allows several languages in one document.
 
-Each language has a smoothed distribution of the character 1- to 4-grams in its words, and a document
-draws every word from a mixture of languages. Expectation-maximisation estimates the proportions.
-Languages then join the document's set, likeliest first, if they raise its log-likelihood by more than a
-penalty (after Lui, Lau and Baldwin, 2014).
+Each language has a smoothed distribution of character 1- to 4-grams, and a document draws every n-gram
+from a mixture of languages, so no spaces are needed to tell them apart. Expectation-maximisation over the
+document's n-gram counts estimates the proportions, and a penalty per language selects the set.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,35 +16,30 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import bounds_of, portions, ranges, value_portions
-from linkloom.llm.rows import annotate, boxed, map_batches, whole_text
+from linkloom.llm.arrays import bounds_of, ranges, value_portions
+from linkloom.llm.mixtures import Fit, GramCounts
+from linkloom.llm.rows import annotate, boxed, whole_text
+from linkloom.llm.totals import summed
 from linkloom.llm.words import Words, extend_hash, padded_code_points
 from linkloom.validation import require_count
 
 UNDETERMINED = "und"
 PENALTY = 2.0
+TOLERANCE = 0.01
 MIN_SCORE = 0.4
 
+# With both ends of a word marked, there are just as many n-grams per letter.
 _ORDERS = 4
 _BUCKET_BITS = 18
 _BUCKETS = 2**_BUCKET_BITS
 _SMOOTHING = 0.002
-_EM_STEPS = 8
-# No word counts against a language by more than this, which also keeps its likelihood above zero.
-_MOST_EVIDENCE = 60.0
-# Working memory grows with the bytes of text times the number of languages.
-_PORTION_CELLS = 2**24
-_TRAINING_PORTION_BYTES = 2**22
+_PORTION_BYTES = 2**22
 _FIELDS = "lang_pred string, score double, languages map<string,double>, n_letters bigint"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``evidence[n, bucket]`` is the log-likelihood of a hashed n-gram in ``languages[n]``.
-
-    It is relative to all languages together, and shared out among the overlapping n-gram orders. A last
-    column of zeros stands for no n-gram.
-    """
+    """``evidence[n, bucket]`` is the log-likelihood of a hashed n-gram in ``languages[n]``, against all together."""
 
     languages: tuple[str, ...]
     evidence: np.ndarray
@@ -61,37 +53,37 @@ def fit_language_model(docs: DataFrame, max_languages: int = 200) -> LanguageMod
     """
     require_count("max_languages", max_languages, minimum=1)
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).where("lang IS NOT NULL")
-    if labelled.select("lang").distinct().count() > max_languages:
+    names = sorted(row.lang for row in labelled.select("lang").distinct().take(max_languages + 1))
+    if len(names) > max_languages:
         raise ValueError(f"there are more than max_languages={max_languages} languages")
-    partial_counts = map_batches(labelled, _count_grams, "lang string, bucket int, uses double")
-    # At most one row per language and bucket.
-    table = partial_counts.groupBy("lang", "bucket").agg(F.sum("uses").alias("uses")).toArrow()
-    languages = sorted(table["lang"].unique().to_pylist())
-    counts = np.zeros((len(languages), _BUCKETS), np.float32)
-    rows = pc.index_in(table["lang"], pa.array(languages, table["lang"].type))
-    counts[rows.to_numpy(), table["bucket"].to_numpy()] = table["uses"].to_numpy()
-    shares = counts / counts.sum(axis=1, keepdims=True)
-    background = (shares.sum(axis=0) + 1 / _BUCKETS) / (len(languages) + 1)
-    evidence = np.log((1 - _SMOOTHING) * shares / background + _SMOOTHING) / _ORDERS
-    return LanguageModel(tuple(languages), np.pad(evidence, [(0, 0), (0, 1)]))
-
-
-def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = PENALTY) -> DataFrame:
+    counts = summed(labelled, partial(_count_grams, names=names), len(names), _BUCKETS)
+    taught = np.flatnonzero(counts.any(axis=1))
+    shares = np.array([_discounted_shares(counts[number]) for number in taught], np.float32).reshape(-1, _BUCKETS)
+    background = (shares.sum(axis=0) + 1 / _BUCKETS) / (len(taught) + 1)
+    evidence = np.log((1 - _SMOOTHING) * shares / background + _SMOOTHING)
+    return LanguageModel(tuple(names[number] for number in taught), evidence)
+
+
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, penalty: float = PENALTY, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Add ``lang_pred, score, languages, n_letters``, judged from each row's whole ``text`` alone.
 
     ``languages`` maps the selected languages to their shares of the letters, and ``lang_pred`` has the
     largest share; ties go to the first name. ``score`` is that share times the probability that the
     language is not mistaken for one that was left out. Each further language must add
-    ``penalty * ln(1 + words)`` to the log-likelihood.
+    ``penalty * ln(1 + letters)`` to the log-likelihood, in which a letter's n-grams count as one draw
+    together. Every mixture is fitted to within ``tolerance`` of its highest log-likelihood.
 
     A null text, one without letters, and any text under a model of no languages is ``und``, with score
-    0 and no languages. Every row is kept, repeats too, so no rows give none. Columns of the four names
-    are replaced and the others stay.
+    0 and no languages. A very long text is counted whole, and its counts are no larger than the model.
+    Every row is kept, repeats too, so no rows give none. Columns of the four names are replaced and the
+    others stay.
     """
-    if not penalty >= 0:
-        raise ValueError(f"penalty must not be negative, not {penalty!r}")
-    identify = partial(_identify, model=model, penalty=penalty)
-    return annotate(docs, whole_text(), identify, _FIELDS, _PORTION_CELLS // max(len(model.languages), 4))
+    if not (penalty >= 0 and tolerance > 0):
+        raise ValueError(f"penalty must not be negative and tolerance must be positive, not {penalty!r}, {tolerance!r}")
+    identify = partial(_identify, model=model, penalty=penalty, tolerance=tolerance)
+    return annotate(docs, whole_text(), identify, _FIELDS, _PORTION_BYTES)
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
@@ -105,112 +97,71 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float =
     return judged.where((F.col("n_letters") > 0) & (F.col("score") >= least)).select("row.*")
 
 
-def _gram_buckets(points: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
-    """For each order, the bucket of the n-gram at every character; one past the last where there is none."""
+def _gram_buckets(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A row per character of the end-marked spellings with the buckets of its n-grams, and their bounds.
+
+    One past the last bucket stands for no n-gram. An end mark alone is none.
+    """
+    points, bounds = padded_code_points(spellings)
     room = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(points))
-    state = np.zeros(len(points), np.uint32)
+    state, buckets = np.zeros(len(points), np.uint32), np.empty((len(points), _ORDERS), np.int32)
     for skip in range(_ORDERS):
         state = extend_hash(state, np.roll(points, -skip))
-        yield np.where(room > skip, state >> (32 - _BUCKET_BITS), _BUCKETS).astype(np.intp)
+        exists = room > skip if skip else points != ord(" ")
+        buckets[:, skip] = np.where(exists, state >> (32 - _BUCKET_BITS), _BUCKETS)
+    return buckets, bounds
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    counts = defaultdict(lambda: np.zeros(_BUCKETS + 1))
-    for batch in batches:
-        for lang in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            for part in value_portions(texts, _TRAINING_PORTION_BYTES):
-                words = Words.of(texts[part])
-                points, bounds = padded_code_points(words.spellings)
-                uses = np.repeat(np.bincount(words.uses).astype(np.float64), np.diff(bounds))
-                for buckets in _gram_buckets(points, bounds):
-                    counts[lang.as_py()] += np.bincount(buckets, uses, _BUCKETS + 1)
-    for lang, uses in counts.items():
-        seen = np.flatnonzero(uses[:_BUCKETS])
-        yield [pa.repeat(lang, len(seen)), seen, uses[seen]]
+def _count_grams(counts: np.ndarray, batch: pa.RecordBatch, names: list[str]) -> None:
+    for lang in batch["lang"].unique():
+        texts = batch["text"].filter(pc.equal(batch["lang"], lang))
+        for part in value_portions(texts, _PORTION_BYTES):
+            words = Words.of(texts[part])
+            buckets, bounds = _gram_buckets(words.spellings)
+            uses = np.repeat(np.bincount(words.uses).astype(np.float64), np.diff(bounds))
+            counts[names.index(lang.as_py())] += sum(np.bincount(own, uses, _BUCKETS + 1) for own in buckets.T)[:-1]
 
 
-@dataclass(frozen=True)
-class _Documents:
-    """Documents of at least one word; ``likelihoods`` has a row per language and a column per word."""
-
-    likelihoods: np.ndarray
-    letters: np.ndarray
-    bounds: np.ndarray
-
-    def take(self, rows: np.ndarray) -> _Documents:
-        sizes = np.diff(self.bounds)[rows]
-        words = ranges(self.bounds[rows], sizes)
-        return _Documents(self.likelihoods.take(words, axis=1), self.letters[words], bounds_of(sizes))
-
-    def total(self, per_word: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(per_word, self.bounds[:-1], axis=-1)
-
-    def fit(self, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Mix each document's ``allowed`` languages: their shares of its letters, and its log-likelihood."""
-        sizes = np.diff(self.bounds)
-        proportions = allowed / allowed.sum(axis=0)
-        for _ in range(_EM_STEPS):
-            # The floor keeps an allowed language in the running, and every product above zero.
-            floored = np.maximum(proportions, 1e-6 * allowed).astype(np.float32)
-            posterior = np.repeat(floored, sizes, axis=1) * self.likelihoods
-            mixed = posterior.sum(axis=0)
-            posterior /= mixed
-            proportions = self.total(posterior) / sizes
-        letters = self.total(posterior * self.letters).astype(np.float64)
-        return letters / letters.sum(axis=0), self.total(np.log(mixed))
-
-
-def _word_likelihoods(spellings: pa.Array, model: LanguageModel) -> np.ndarray:
-    """A row per language and a column per spelling, scaled so that the likeliest language has 1."""
-    points, bounds = padded_code_points(spellings)
-    orders = list(_gram_buckets(points, bounds))
-    sums = np.stack([np.add.reduceat(sum(map(row.take, orders)), bounds[:-1]) for row in model.evidence])
-    return np.exp(np.maximum(sums - sums.max(axis=0), -_MOST_EVIDENCE))
-
-
-def _select_languages(documents: _Documents, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """The shares of the selected languages, with a column per document, and each document's score."""
-    alone = documents.total(np.log(documents.likelihoods)).astype(np.float64)
-    everyone = np.arange(alone.shape[1])
-    overall, ceiling = documents.fit(np.ones(alone.shape, bool))
-    ranked = np.argsort(-overall, axis=0, kind="stable")
-    selected = np.arange(len(alone))[:, None] == ranked[0]
-    shares, best = selected.astype(np.float64), alone[ranked[0], everyone]
-    cost = penalty * np.log1p(np.diff(documents.bounds))
-    for candidates in ranked[1:]:
-        # No set of languages explains a document better than all of them together.
-        unsettled = np.flatnonzero(ceiling - best > cost)
-        if not len(unsettled):
-            break
-        trial = selected[:, unsettled] | (np.arange(len(alone))[:, None] == candidates[unsettled])
-        trial_shares, likelihood = documents.take(unsettled).fit(trial)
-        better = likelihood - best[unsettled] > cost[unsettled]
-        grown = unsettled[better]
-        selected[:, grown], shares[:, grown] = trial[:, better], trial_shares[:, better]
-        best[grown] = likelihood[better]
-    rivals = np.logaddexp.reduce(np.where(selected, -np.inf, alone), axis=0)
-    return shares, shares.max(axis=0) * np.exp(best - np.logaddexp(best, rivals))
-
-
-def _identify(texts: pa.Array, model: LanguageModel, penalty: float) -> list:
+def _discounted_shares(counts: np.ndarray) -> np.ndarray:
+    """A language's chance of each bucket, by absolute discounting (Ney, Essen and Kneser, 1994).
+
+    The discounts go to the n-grams not yet seen, which hash anywhere. In a script of thousands of
+    characters those are most of a new text, and would otherwise count for whatever language is beside it.
+    """
+    once, twice = (np.count_nonzero(counts == times) for times in (1, 2))
+    kept = np.maximum(counts - once / (once + 2 * twice + 1), 0) / counts.sum()
+    return kept + max(1 - kept.sum(), 0) / _BUCKETS
+
+
+def _infer_mixtures(
+    words: Words, letters: np.ndarray, model: LanguageModel, penalty: float, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each text that has letters, a row with every language's share, and its score."""
+    buckets, bounds = _gram_buckets(words.spellings)
+    sizes, shares, scores = np.diff(bounds), [], []
+    for row in np.flatnonzero(letters):
+        uses = words.uses[words.bounds[row] : words.bounds[row + 1]]
+        # Every word has a place without an n-gram, and that sorts last.
+        grams, counts = np.unique(buckets.take(ranges(bounds[uses], sizes[uses]), axis=0), return_counts=True)
+        evidence, counts = model.evidence.take(grams[:-1], axis=1).astype(np.float64), counts[:-1] / _ORDERS
+        alone = (evidence * counts).sum(axis=1)
+        single = Fit(np.bincount([alone.argmax()], [1.0], len(alone)), alone.max())
+        best = GramCounts(counts, np.exp(evidence)).select(single, penalty * np.log1p(letters[row]), tolerance)
+        rivals = np.exp(alone[best.shares == 0] - best.log_likelihood).sum()
+        shares.append(best.shares)
+        scores.append(best.shares.max() / (1 + rivals))
+    return np.reshape(shares, (-1, len(model.languages))), np.array(scores)
+
+
+def _identify(texts: pa.Array, model: LanguageModel, penalty: float, tolerance: float) -> list:
     words = Words.of(texts)
-    letters = pc.utf8_length(words.spellings).to_numpy()[words.uses]
+    letters = np.diff(bounds_of(pc.utf8_length(words.spellings).to_numpy()[words.uses])[words.bounds])
     shares, scores = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts))
-    if model.languages and len(letters):
-        likelihoods = _word_likelihoods(words.spellings, model)
-        worded, bounds = np.flatnonzero(np.diff(words.bounds)), np.unique(words.bounds)
-        # A few documents at a time keep the repeated passes within the processor's cache.
-        for part in portions(np.diff(bounds), 2**15):
-            own = bounds[part.start : part.stop + 1]
-            span = slice(own[0], own[-1])
-            documents = _Documents(likelihoods.take(words.uses[span], axis=1), letters[span], own - own[0])
-            found, scores[worded[part]] = _select_languages(documents, penalty)
-            shares[worded[part]] = found.T
+    if model.languages:
+        shares[letters > 0], scores[letters > 0] = _infer_mixtures(words, letters, model, penalty, tolerance)
     names = pa.array([UNDETERMINED, *model.languages])
     present = shares > 0
     languages = pa.MapArray.from_arrays(
         bounds_of(present.sum(axis=1)), names.take(np.nonzero(present)[1] + 1), shares[present]
     )
-    main = np.pad(shares, [(0, 0), (1, 0)]).argmax(axis=1)
-    return [names.take(main), scores, languages, np.diff(bounds_of(letters)[words.bounds])]
+    return [names.take(np.pad(shares, [(0, 0), (1, 0)]).argmax(axis=1)), scores, languages, letters]

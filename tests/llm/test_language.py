@@ -1,6 +1,11 @@
+from collections import Counter
+from itertools import combinations
+from random import Random
+
+import numpy as np
 import pytest
 
-from linkloom.llm.language import drop_unidentified, fit_language_model, identify_languages
+from linkloom.llm.language import PENALTY, drop_unidentified, fit_language_model, identify_languages
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import AWKWARD_TEXTS, assert_clashes_survive, by_id, documents, prose, table, with_clashes
 
@@ -13,10 +18,69 @@ def speak(lang, words, seed=1_000):
     return prose(seed, words, SYLLABLES[lang])
 
 
+LESSONS = [(speak(lang, 100, seed), lang) for lang in SYLLABLES for seed in range(10)]
+
+
+def grams(text):
+    marked = [f" {word} " for word in text.split()]
+    found = (word[n : n + order] for word in marked for order in (1, 2, 3, 4) for n in range(len(word) - order + 1))
+    return Counter(gram for gram in found if gram != " ")
+
+
+def discounted(known, wanted):
+    times, total = Counter(known.values()), known.total()
+    discount = times[1] / (times[1] + 2 * times[2] + 1)
+    return [(max(known[gram] - discount, 0) + discount * len(known) / 2**18) / total for gram in wanted]
+
+
+def best_mixture(text):
+    """Plain expectation-maximisation over unhashed n-grams, for every set of languages."""
+    own, taught = grams(text), [grams(" ".join(text for text, of in LESSONS if of == lang)) for lang in SYLLABLES]
+    shares = np.array([discounted(known, own) for known in taught])
+    likelihoods = dict(zip(SYLLABLES, 0.998 * shares + 0.002 * (shares.sum(axis=0) + 2**-18) / 5))
+    counts, results = np.array(list(own.values())) / 4, []
+    for subset in (subset for size in (1, 2, 3, 4) for subset in combinations(SYLLABLES, size)):
+        rows, mixture = np.array([likelihoods[lang] for lang in subset]), np.ones(len(subset)) / len(subset)
+        for _ in range(300):
+            mixture = (mixture[:, None] * rows / (mixture @ rows)) @ counts / counts.sum()
+        penalised = counts @ np.log(mixture @ rows) - len(subset) * PENALTY * np.log1p(counts.sum())
+        results.append((penalised, dict(zip(subset, mixture))))
+    return max(results, key=lambda result: result[0])[1]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(speak(lang, 100, seed), lang) for lang in SYLLABLES for seed in range(10)]
-    return fit_language_model(with_clashes(table(spark, [*rows, (None, "aa"), ("12", "ee"), ("ba", None)], SCHEMA)))
+    rows = [*LESSONS, (None, "aa"), ("12", "ee"), ("ba", None)]
+    return fit_language_model(with_clashes(table(spark, rows, SCHEMA)))
+
+
+def test_mixtures_agree_with_a_search_over_all_sets_of_languages(spark, model):
+    random = Random(0)
+    texts = [" ".join(speak(lang, random.choice([0, 1, 3, 6, 15, 60]), n) for lang in SYLLABLES) for n in range(40)]
+    texts += [f"{speak('aa', 50, n)} {speak('cc', 1, n)}" for n in range(5)]
+    found = by_id(identify_languages(documents(spark, texts), model), "languages")
+    assert {len(mixture) for mixture in found.values()} == {1, 2, 3, 4}
+    for number, text in enumerate(texts):
+        assert found[number] == pytest.approx(best_mixture(text), abs=0.003)
+
+
+def test_a_text_without_spaces_gets_its_shares(spark):
+    # Made-up texts of Thai and Chinese characters, most of whose longer n-grams the model never sees.
+    scripts = {"th": range(0xE01, 0xE2F), "zh": range(0x4E00, 0x4E00 + 1_500)}
+
+    def unspaced(lang, letters, seed):
+        return "".join(map(chr, Random(seed).choices(scripts[lang], k=letters)))
+
+    model = fit_language_model(table(spark, [(unspaced(lang, 20_000, 0), lang) for lang in scripts], SCHEMA))
+    row = identify_languages(documents(spark, [f"{unspaced('zh', 520, 1)}。{unspaced('th', 480, 1)}"]), model).first()
+    assert row.languages == pytest.approx({"zh": 0.52, "th": 0.48}, abs=0.02)
+    assert identify_languages(documents(spark, [unspaced("zh", 1_000, 2)]), model).first().languages == {"zh": 1.0}
+
+
+def test_a_tie_goes_to_the_first_name_with_half_the_score(spark):
+    twins = fit_language_model(table(spark, [(speak("aa", 500), lang) for lang in ("yy", "xx")], SCHEMA))
+    row = identify_languages(documents(spark, [speak("aa", 30, 1)]), twins).first()
+    assert (row.lang_pred, row.languages, row.score) == ("xx", {"xx": 1.0}, 0.5)
 
 
 def test_unseen_texts_get_one_language(spark, model):
