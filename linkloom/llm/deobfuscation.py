@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from linkloom.llm.address_context import reads_as_address
+
 # Cyrillic, then Greek, letters that look like Latin ones, and dashes and stops that Unicode does not fold.
 _LOOKALIKES = {
     "аеорсухіјѕԁАВЕКМНОРСТХІЈЅ": "aeopcyxijsdABEKMHOPCTXIJS",
@@ -34,11 +36,14 @@ _DIGIT = f"(?:{'|'.join(_DIGITS)})"
 _AT = "(?:at|arroba|arobase)"
 _DOT = "(?:dot|punto|punkt)"
 _OPEN, _CLOSE = r"[\[({<]", r"[\])}>]"
-_HIDDEN_AT = f"(?: ?{_OPEN} ?(?:{_AT}|@) ?{_CLOSE} ?| @ |_at_|-at-)"
-_HIDDEN_DOT = rf"(?: ?{_OPEN} ?(?:{_DOT}|point|\.) ?{_CLOSE} ?| (?:{_DOT}|\.) |_dot_|-dot-)"
+_GAP = r"[ \t]"
+_HIDDEN_AT = f"(?:{_GAP}*{_OPEN}{_GAP}*(?:{_AT}|@){_GAP}*{_CLOSE}{_GAP}*|{_GAP}+@{_GAP}+|_at_|-at-)"
+_HIDDEN_DOT = (
+    rf"(?:{_GAP}*{_OPEN}{_GAP}*(?:{_DOT}|point|\.){_GAP}*{_CLOSE}{_GAP}*|{_GAP}+(?:{_DOT}|\.){_GAP}+|_dot_|-dot-)"
+)
 _LABEL = "[a-z0-9-]+"
-_PLAIN_DOMAIN = rf"{_LABEL}\.[a-z]{{2}}"
-_HIDDEN_DOMAIN = rf"(?:{_LABEL}\.)*{_LABEL}{_HIDDEN_DOT}[a-z]"
+_ANY_DOT = rf"(?:\.|{_HIDDEN_DOT})"
+_FIGURES = "[0-9OolI]++(?![A-Za-z])"
 _BEYOND_LATIN = r"[^\x00-\x7F\xC0-\xFF]"
 
 
@@ -66,14 +71,15 @@ class Transducer:
 
     hint: str
     pattern: str
-    rewrite: Callable[[str], str]
+    rewrite: Callable[[re.Match[str]], str]
 
     def __call__(self, text: str) -> tuple[str, OffsetMap]:
         offsets = OffsetMap()
 
         def replace(match: re.Match[str]) -> str:
-            written = self.rewrite(match[0])
-            if written != match[0]:
+            written = self.rewrite(match)
+            # A rewrite of the same length is one character for one, and moves no offset.
+            if len(written) != len(match[0]):
                 end, _, source_end = offsets.rewrites[-1]
                 offsets.starts.append(end + match.start() - source_end)
                 offsets.rewrites.append((offsets.starts[-1] + len(written), *match.span()))
@@ -139,16 +145,25 @@ def _ascii_twins() -> dict[int, str]:
     return twins
 
 
-def _as_digits(found: str) -> str:
+def _as_digits(match: re.Match[str]) -> str:
     """Spelled digits as figures. Only an English name counts on its own: "un" and "oh" mean other things."""
-    names = re.findall(r"\w+", found.lower())
+    names = re.findall(r"\w+", match[0].lower())
     if len(names) == 1 and names[0] not in _DIGIT_NAMES[0].split():
-        return found
+        return match[0]
     return "".join(_DIGITS.get(name, name) for name in names)
 
 
-def _as_figures(found: str) -> str:
-    return found.translate(str.maketrans("OolI", "0011"))
+def _as_figures(match: re.Match[str]) -> str:
+    """Letters that stand in for 0 and 1 as figures, in a number that has at least one true digit.
+
+    Short words like "I" and "lol" stay words if only a space ties them to either end of the number.
+    """
+    words = match[0].split(" ")
+    numeric = [n for n, word in enumerate(words) if not re.fullmatch("[OolI][ol]{0,2}", word)]
+    if not numeric or not re.search("[0-9]", match[0]):
+        return match[0]
+    number = " ".join(words[numeric[0] : numeric[-1] + 1]).translate(str.maketrans("OolI", "0011"))
+    return " ".join([*words[: numeric[0]], number, *words[numeric[-1] + 1 :]])
 
 
 TRANSDUCERS = (
@@ -158,24 +173,18 @@ TRANSDUCERS = (
         rf"(?i)\b{_DIGIT}\b(?:(?:, |[ -]){_DIGIT}\b)*+",
         _as_digits,
     ),
-    # Letters that stand in for 0 and 1, beside a digit and not within a word.
     Transducer(
-        "[0-9][OolI]|[OolI][0-9]",
-        "[OolI](?<![A-Za-z].)(?:(?<=[0-9].)[OolI]{0,2}|[OolI]{0,2}(?=[0-9]))(?![A-Za-z])",
+        "[0-9][ ().-]*[OolI]+(?:[^A-Za-z]|$)|(?:^|[^A-Za-z])[OolI]+[ ().-]*[0-9]",
+        rf"(?<![A-Za-z0-9])\+?{_FIGURES}(?:(?:[ .-]| ?\(|\) ?){_FIGURES})*+",
         _as_figures,
     ),
     Transducer("(?i)plus ?[0-9]", r"(?i)\bplus ?(?=[0-9])", lambda _: "+"),
     Transducer(f"(?i){_HIDDEN_AT}", rf"(?i)(?<=\w){_HIDDEN_AT}(?=\w)", lambda _: "@"),
-    # A bare "at" is prose, unless a disguised domain follows, a mailbox name precedes, or it is shouted.
-    Transducer(
-        f"(?i) {_AT} {_HIDDEN_DOMAIN}", f"(?i) {_AT} (?!(?:the|an?|this|that) )(?={_HIDDEN_DOMAIN})", lambda _: "@"
-    ),
     Transducer(
-        f"(?i) {_AT} {_PLAIN_DOMAIN}",
-        f"(?i)[0-9._][a-z]{{0,32}}(?<![.]) {_AT} (?={_PLAIN_DOMAIN})",
-        lambda found: found.split()[0] + "@",
+        f"(?i){_GAP}{_AT}{_GAP}+{_LABEL}{_ANY_DOT}{_LABEL}",
+        f"(?i)(?<=[a-z0-9]){_GAP}++{_AT}{_GAP}++(?=(?P<domain>{_LABEL}(?:{_ANY_DOT}{_LABEL})++))",
+        lambda match: "@" if reads_as_address(match) else match[0],
     ),
-    Transducer(f" AT {_PLAIN_DOMAIN}", f"(?<=[a-z]) AT (?={_PLAIN_DOMAIN})", lambda _: "@"),
     Transducer(f"(?i){_HIDDEN_DOT}", f"(?i)(?<=[a-z0-9]){_HIDDEN_DOT}(?=[a-z0-9])", lambda _: "."),
     # "point" is too common a word to count without brackets, except between digits.
     Transducer("(?i)[0-9] point [0-9]", "(?i)(?<=[0-9]) point (?=[0-9])", lambda _: "."),

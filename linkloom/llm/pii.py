@@ -7,7 +7,6 @@ back to the source characters and added; they never displace a plain one.
 from __future__ import annotations
 
 import re
-import string
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -18,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.llm.address_context import MAILBOX_CHARACTERS
 from linkloom.llm.deobfuscation import Deobfuscator, hinted
 from linkloom.llm.rows import annotate, boxed, whole_text
 
-_MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++")
 # Starting only where a number starts changes no match, and keeps a long number from taking quadratic time.
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}")
@@ -56,7 +55,8 @@ def redact_personal_data(docs: DataFrame, length_column: str | None = None) -> D
     """Every row, with each identifier in ``text`` replaced by a mark such as ``<EMAIL>``.
 
     Overlapping identifiers share the mark of the first, or of the longest if they begin together. Other
-    texts, null and empty ones too, stay as they are, and so do repeated rows and all other columns.
+    texts, null and empty ones too, stay as they are, and so do repeated rows and all other columns. A
+    very long text is masked whole, in linear time, and no rows give none.
     ``length_column`` names a count of characters to bring up to date where a text changes.
     """
     normalise = Deobfuscator()
@@ -95,7 +95,7 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Find each domain first and then reach back for the mailbox, which takes linear time."""
     free = 0
     for domain in _DOMAIN.finditer(text):
-        free += len(text[free : domain.start()].rstrip(_MAILBOX_CHARACTERS))
+        free += len(text[free : domain.start()].rstrip(MAILBOX_CHARACTERS))
         if free < domain.start():
             yield free, domain.end()
             free = domain.end()

@@ -17,6 +17,7 @@ CARD = "4111 1111 1111 1111"
 PLAIN_PARTS = ["a", "B", "@", ".", "_", "-", "+", " ", "(", "é", "🙂", "0", "25", "256", "1.2.", "12345678", CARD]
 DISGUISED_PARTS = ["jo", "x.y", "com", ".", " ", "_", " at ", " AT ", "(at)", "_at_", " dot ", "[dot]", " . ", "[.]"]
 DISGUISED_PARTS += ["one", " two ", "uno", "plus ", "l", "O", " point ", "-", "five five five five ", " arroba "]
+DISGUISED_PARTS += ["\t", "7", "(", ") ", "mail "]
 examples = settings(max_examples=3_000, deadline=None, derandomize=True, database=None)
 
 
@@ -72,6 +73,11 @@ def test_no_hint_rules_out_a_text_that_its_transducer_would_change(text):
         ("email", "j\N{CYRILLIC SMALL LETTER O}hn@ex\N{GREEK SMALL LETTER ALPHA}mple.com"),
         ("email", "ｊｏ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
         ("email", "jo\N{ZERO WIDTH SPACE}@exam\N{SOFT HYPHEN}ple.com"),
+        ("email", f"x.{'a' * 33} at example.com"),
+        ("email", f"x.{'a' * 500} at example.com"),
+        ("email", "jo  [at]  example  [dot]  com"),
+        ("email", "jo\t[at] example [ dot ] com"),
+        ("email", "jo at gmail.com"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot one seven"),
         ("ip", "١٩٢.٠.٢.١٧"),
@@ -79,6 +85,9 @@ def test_no_hint_rules_out_a_text_that_its_transducer_would_change(text):
         ("card", "𝟒𝟏𝟏𝟏–1111–1l11–1111"),
         ("phone", "plus one five five five, two oh two, five five five nine"),
         ("phone", "+1 (2O2) five five five-0143"),
+        ("phone", "+1 (2OO) 555-OOOO"),
+        ("phone", "+l 2OOOOO 555 OlOO"),
+        ("card", "4lll llll llll llll"),
         ("phone", "+49 drei null eins zwei drei vier fünf"),
     ],
 )
@@ -94,6 +103,13 @@ def test_disguises_map_back_to_their_source_characters(kind, disguise):
         "Look at the dot com boom, or at example.com.",
         "We met at noon. One or two came at 5.30, three at one point later.",
         "Un deux trois, version 1.2.3 at last. Dot the i.",
+        "Buy for $5 at shop.com",
+        "see page 12 at wikipedia.org",
+        "Released in 2024 at example.com",
+        "Doors open 7.30pm at venue.org, and v2.1 at example.org is 3rd at charts.net.",
+        "Get report.pdf at example.com, or python3 at python.org/downloads",
+        "Find us at example dot com, or contact me at example.org. Tickets at www dot example dot org.",
+        "We sold mp3 at 4.99 and I owe 192.0.2. I think +1 202 555 lol",
         "Привет, как дела?",
     ],
 )
@@ -101,8 +117,15 @@ def test_ordinary_prose_has_no_spans(text):
     assert spans_of(text) == []
 
 
+@pytest.mark.parametrize(("lead", "found"), [("Email: ", True), ("Write to ", True), ("We sell ", False)])
+def test_the_words_before_it_decide_whether_a_plain_name_is_a_mailbox(lead, found):
+    text = f"{lead}tickets at example.com"
+    assert spans_of(text) == [("email", len(lead), len(text), True)] * found
+
+
 def test_awkward_and_very_long_texts(spark):
-    floods = [unit * 200_000 for unit in ("a", "7", "a@", "1.", "+1", "one ", " at a.")]
+    floods = [unit * 200_000 for unit in ("a", "7", "a@", "1.", "+1", "one ", " at a.", " ", "O-", "1O", "l.")]
+    floods += [f"a{flood}1 at a [dot] bc" for flood in floods[:2] + floods[7:]]
     texts = [*AWKWARD_TEXTS, *(f"{flood}; jo@example.com" for flood in floods)]
     found = find_personal_data(with_clashes(documents(spark, texts), "pii_spans"))
     spans = by_id(found, "pii_spans")
