@@ -6,39 +6,50 @@ the machine that invariance as virtual examples (Schölkopf, Burges and Vapnik,
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+from collections.abc import Callable
 from random import Random
-from string import ascii_lowercase
 
-import pyarrow as pa
-import pyarrow.compute as pc
+from linkloom.llm.string_kernel import UNKNOWN_LETTER
 
 # Too little is left of a shorter word for its misspellings to be told from other words.
 _LEAST_LETTERS = 4
 
 
-def misspellings(insults: pa.Array, harmless: pa.Array) -> pa.Array:
-    """The insults with an inner letter left out, or one or two put in, unless that makes a harmless word."""
-    spelled = pa.array([variant for word in _long_enough(insults) for variant in _variants(word)], pa.string())
-    return spelled.filter(pc.invert(pc.is_in(spelled, harmless))).unique()
+def misspellings(insults: Counter[str]) -> Counter[str]:
+    """The insults with an inner letter left out, or one or two put in, each with a weight."""
+    return _weighted(insults, _variants)
 
 
-def halves(insults: pa.Array, harmless: pa.Array) -> frozenset[tuple[str, str]]:
-    """The ways to cut an insult in two with a space, except those that leave two harmless words."""
-    cuts = [(word[:place], word[place:]) for word in _long_enough(insults) for place in range(1, len(word))]
-    parts = pa.array([part for cut in cuts for part in cut], pa.string())
-    ordinary = set(parts.filter(pc.is_in(parts, harmless)).to_pylist())
-    return frozenset(cut for cut in cuts if not ordinary.issuperset(cut))
+def fragments(insults: Counter[str]) -> Counter[str]:
+    """Under two thirds of an insult from either end, each with a weight: "half" is no disguise of "halfwit"."""
 
+    def ends(word: str) -> list[str]:
+        sizes = range(2, math.ceil(2 * len(word) / 3))
+        return [end for size in sizes for end in (word[:size], word[-size:]) if end not in insults]
 
-def _long_enough(words: pa.Array) -> list[str]:
-    return [word for word in words.to_pylist() if len(word) >= _LEAST_LETTERS]
+    return _weighted(insults, ends)
+
+
+def _weighted(insults: Counter[str], derive: Callable[[str], list[str]]) -> Counter[str]:
+    """What is derived from an insult shares the weight of its occurrences after the first.
+
+    No example weighs more than one real text, so real texts overrule it.
+    """
+    weights = Counter()
+    for insult, count in insults.items():
+        examples = derive(insult) if len(insult) >= _LEAST_LETTERS and count > 1 else []
+        for example in examples:
+            weights[example] = min(weights[example] + (count - 1) / len(examples), 1)
+    return weights
 
 
 def _variants(word: str) -> list[str]:
     random = Random(word)
 
     def padded(spelling: str, place: int) -> str:
-        return spelling[:place] + random.choice(ascii_lowercase) + spelling[place:]
+        return spelling[:place] + UNKNOWN_LETTER + spelling[place:]
 
     gapped = [word[:place] + word[place + 1 :] for place in range(1, len(word) - 1)]
     once = [padded(word, place) for place in range(1, len(word))]

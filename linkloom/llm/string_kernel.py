@@ -1,93 +1,155 @@
 """The gap-weighted subsequence kernel (Lodhi, Saunders, Shawe-Taylor, Cristianini and Watkins, 2002).
 
-Two words are alike to the extent that they hold the same three characters in the same order, where each
-character skipped in between costs a factor ``decay``. A word with a letter inserted or left out thus
-keeps most of its likeness. Both ends of a word count as characters, and the kernel is normalised.
+Two strings are alike to the extent that they hold the same three characters in the same order, where each
+character skipped in between costs a factor ``decay``. A string with letters inserted or left out thus
+keeps most of its likeness. One of the three may be a mark for the string's beginning or end.
+
+The kernel is normalised. A string in which no subsequence recurs has the least norm for its length, so
+running sums that all of a text's overlapping windows share give a bound for each. Only the few windows
+that could be the text's worst then need their own norm.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import combinations
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
-from linkloom.llm.arrays import portions, value_portions
-from linkloom.llm.words import padded_code_points
+from linkloom.llm.letter_windows import Windows, windows_of
+
+SUBSEQUENCES = 2**20
+# Stands for some letter that matches no other.
+UNKNOWN_LETTER = "?"
 
-# The end mark and a to z have a symbol each. Other letters share the rest, by code point, which keeps
-# the letters of one small alphabet apart.
-_SYMBOLS = 64
-_OWN_SYMBOLS = 27
-_SUBSEQUENCES = _SYMBOLS**3
-_CELLS_AT_A_TIME = 2**17
-_BYTES_AT_A_TIME = 2**19
+_MARK = ord("a") - 1
+_BITS_PER_LETTER = 5
+_MULTIPLIERS = np.uint32([[0x9E3779B1], [0x85EBCA77], [0xC2B2AE3D]])
+_HASHED_BITS = 17
+_HASHED_PLACES = np.uint32([[1], [2], [4]]) << _HASHED_BITS
+_LEAST_EIGENVALUE = 1e-3
+_ROUNDING = 1e-4
 
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
-    """The work per word grows with the cube of its length, so long words should be cut up first."""
+    """Subsequences that skip over ``max_gap`` characters weigh little, and are left out (Seewald, 2007)."""
 
     decay: float
+    max_gap: int
+    _patterns: dict[int, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict, repr=False, compare=False)
+
+    def features(self, string: str) -> tuple[np.ndarray, np.ndarray]:
+        """The number and the normalised weight of every occurrence of a subsequence."""
+        places, weights = self._pattern(len(string))
+        points = np.array([_MARK, *map(ord, string), _MARK], np.uint32)
+        numbers = np.bitwise_xor.reduce(np.take_along_axis(_codes(points), places, axis=1))
+        norm = np.linalg.norm(np.bincount(np.unique(numbers, return_inverse=True)[1], weights))
+        is_known = (points[places] != ord(UNKNOWN_LETTER)).all(axis=0)
+        return numbers[is_known], (weights[is_known] / norm).astype(np.float32)
+
+    def worst_windows(self, texts: pa.Array, width: int, weights: np.ndarray) -> tuple[np.ndarray, list]:
+        """Per text, the highest dot product of a window's features with ``weights``, and that window.
+
+        They are 0 and None if no product is positive, and minus infinity and None without letters.
+        """
+        highest, worst = np.full(len(texts), -np.inf), [None] * len(texts)
+
+        @cache
+        def product(window: str) -> float:
+            numbers, values = self.features(window)
+            return values @ weights.take(numbers)
+
+        for windows in windows_of(texts, width):
+            bounds = self._bounds(windows, weights)
+            for text, start, stop in windows.by_text():
+                first_guess = max(product(windows.spell(start + bounds[start:stop].argmax())), 0)
+                rivals = start + np.flatnonzero(bounds[start:stop] > first_guess * (1 - _ROUNDING))
+                highest[text] = max(highest[text], 0)
+                for window in map(windows.spell, rivals):
+                    if product(window) > highest[text]:
+                        highest[text], worst[text] = product(window), window
+        return highest, worst
+
+    def _bounds(self, windows: Windows, weights: np.ndarray) -> np.ndarray:
+        """Each window's dot product with ``weights``, if its norm were the least for its length."""
+        (first, middle, last), cuts = _codes(windows.letters), windows.cuts
+        # Row n counts the subsequences that stretch over at most n steps: those that a window loses by
+        # beginning at a cut, and those that it has gained by ending there.
+        lost, gained = np.zeros((2, self.max_gap + 3, len(cuts)))
+        for reach in range(2, min(self.max_gap + 2, len(first)) + 1):
+            outer, back = first[:-reach] ^ last[reach:], cuts - reach
+            opening, closing = last.take(cuts + reach - 1, mode="clip"), first.take(back, mode="clip")
+            inner = after_mark = before_mark = 0
+            for step in range(1, reach):
+                inner += weights.take(outer ^ middle[step : step - reach])
+                after_mark += weights.take(opening ^ middle.take(cuts + step - 1, mode="clip"))
+                before_mark += weights.take(closing ^ middle.take(back + step, mode="clip"))
+            sums, discount = np.append(0, np.cumsum(inner, dtype=np.float64)), self.decay ** (reach - 2)
+            lost[reach] = lost[reach - 1] + discount * (sums.take(cuts, mode="clip") - after_mark)
+            gained[reach] = gained[reach - 1] + discount * (sums.take(back, mode="clip") + before_mark)
+        lengths = windows.stops - windows.starts
+        rows = np.minimum(lengths, self.max_gap + 2) * len(cuts)
+        norms = np.array([max(np.linalg.norm(self._pattern(length)[1]), 1) for length in range(lengths.max() + 1)])
+        return (gained.take(rows + windows.lasts) - lost.take(rows + windows.firsts)) / norms.take(lengths)
+
+    def _pattern(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The three places of each subsequence of a marked string of ``length`` letters, and its weight."""
+        if length not in self._patterns:
+            triples = [
+                (start, start + step, start + reach)
+                for reach in range(2, min(self.max_gap + 2, length) + 1)
+                for step in range(1, reach)
+                for start in range(length + 2 - reach)
+            ]
+            places = np.array(triples, np.intp).reshape(-1, 3).T
+            self._patterns[length] = places, self.decay ** (places[2] - places[0] - 2.0)
+        return self._patterns[length]
+
+
+def _codes(points: np.ndarray) -> np.ndarray:
+    """What each character adds to a subsequence's number in its first, middle and last place.
+
+    Subsequences of the mark and a to z have numbers of their own, and all others are hashed.
+    """
+    own = points - np.uint32(_MARK)
+    codes = own.astype(np.intp) << np.array([[2 * _BITS_PER_LETTER], [_BITS_PER_LETTER], [0]])
+    foreign = np.flatnonzero(own > ord("z") - _MARK)
+    codes[:, foreign] = points.take(foreign) * _MULTIPLIERS >> (32 - _HASHED_BITS) | _HASHED_PLACES
+    return codes
+
+
+class NystromMap:
+    """Coordinates whose dot products are the kernel's, as far as the landmarks span (Williams and Seeger, 2001)."""
+
+    def __init__(self, kernel: SubsequenceKernel, landmarks: Sequence[str]) -> None:
+        self._kernel, features = kernel, list(map(kernel.features, landmarks))
+        self.landmarks = landmarks
+        self._coordinates: dict[str, np.ndarray] = {}
+        self._used = np.unique(np.concatenate([numbers for numbers, _ in features]))
+        # One more row, of zeros, serves all the subsequences that no landmark has.
+        self._rows = np.full(SUBSEQUENCES, len(self._used))
+        self._rows[self._used] = np.arange(len(self._used))
+        self._table = np.zeros((len(self._used) + 1, len(landmarks)), np.float32)
+        for column, (numbers, weights) in zip(self._table.T, features):
+            np.add.at(column, self._rows[numbers], weights)
+        values, vectors = np.linalg.eigh(self.similarities(landmarks))
+        self._inverse_root = vectors[:, values > _LEAST_EIGENVALUE] / np.sqrt(values[values > _LEAST_EIGENVALUE])
+
+    def similarities(self, strings: Sequence[str]) -> np.ndarray:
+        """The kernel between every string and every landmark."""
+        features = map(self._kernel.features, strings)
+        rows = (weights @ self._table[self._rows[numbers]] for numbers, weights in features)
+        return np.fromiter(rows, (np.float32, self._table.shape[1:]), len(strings))
+
+    def __call__(self, strings: Sequence[str]) -> np.ndarray:
+        """A row of coordinates per string; they are remembered, since training asks for them again and again."""
+        new = [string for string in strings if string not in self._coordinates]
+        self._coordinates.update(zip(new, self.similarities(new) @ self._inverse_root))
+        return np.array([self._coordinates[string] for string in strings])
 
-    def matrix(self, words: pa.Array, landmarks: pa.Array) -> np.ndarray:
-        """The kernel between every word and every landmark."""
-        landmark, subsequence, value = self._features(landmarks)
-        used, place = np.unique(subsequence, return_inverse=True)
-        features = np.zeros((len(used) + 1, len(landmarks)), np.float32)
-        np.add.at(features, (place, landmark), value)
-        places = np.full(_SUBSEQUENCES, len(used))
-        places[used] = np.arange(len(used))
-        result = np.empty((len(words), len(landmarks)), np.float32)
-        for rows, subsequences, weights, norms in self._blocks(words):
-            for row, own, norm in zip(rows, places[subsequences.T], norms):
-                result[row] = weights @ features[own] / norm
-        return result
-
-    def combine(self, landmarks: pa.Array, coefficients: np.ndarray) -> np.ndarray:
-        """A weighted sum of landmarks, as one weight per subsequence, for :meth:`evaluate`."""
-        landmark, subsequence, value = self._features(landmarks)
-        return np.bincount(subsequence, value * coefficients[landmark], _SUBSEQUENCES).astype(np.float32)
-
-    def evaluate(self, words: pa.Array, combined: np.ndarray) -> np.ndarray:
-        """``matrix(words, landmarks) @ coefficients``, at a cost that does not depend on the landmarks."""
-        result = np.empty(len(words))
-        for part in value_portions(words, _BYTES_AT_A_TIME):
-            for rows, subsequences, weights, norms in self._blocks(words[part]):
-                result[part.start + rows] = weights @ combined.take(subsequences) / norms
-        return result
-
-    def _features(self, words: pa.Array) -> list[np.ndarray]:
-        """The word, the subsequence and the normalised weight of every occurrence of a subsequence."""
-        parts = [
-            np.broadcast_arrays(rows, subsequences, weights[:, None] / norms)
-            for rows, subsequences, weights, norms in self._blocks(words)
-        ]
-        return [np.concatenate([block.ravel() for block in column]) for column in zip(*parts)]
-
-    def _blocks(self, words: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
-        """For some words of one length: their rows, subsequences (a column each), weights and norms."""
-        points, bounds = padded_code_points(words)
-        is_own = (points >= ord("a")) & (points <= ord("z"))
-        symbols = np.where(is_own, points - (ord("a") - 1), _OWN_SYMBOLS + points % (_SYMBOLS - _OWN_SYMBOLS))
-        symbols = np.where(points == ord(" "), 0, symbols).astype(np.int32)
-        lengths = np.diff(bounds)
-        for length in np.unique(lengths):
-            first, middle, last = np.array(list(combinations(range(length), 3))).T
-            weights = np.float32(self.decay) ** (last - first - 2).astype(np.float32)
-            rows = np.flatnonzero(lengths == length)
-            for part in portions(np.full(len(rows), len(weights)), _CELLS_AT_A_TIME):
-                block = symbols[bounds[rows[part]] + np.arange(length)[:, None]]
-                subsequences = (block * _SYMBOLS**2)[first] + (block * _SYMBOLS)[middle] + block[last]
-                yield rows[part], subsequences, weights, self._norms(block)
-
-    def _norms(self, block: np.ndarray) -> np.ndarray:
-        """The root of each column's kernel with itself, by the usual recursion over matching positions."""
-        gaps = np.subtract.outer(np.arange(len(block)), np.arange(len(block))) - 1
-        carry = np.where(gaps >= 0, self.decay ** np.abs(gaps), 0).astype(np.float32)
-        matches = ending = (block[:, None] == block).astype(np.float32)
-        for _ in range(2):
-            ending = matches * (carry @ np.tensordot(carry, ending, 1))
-        return np.sqrt(ending.sum(axis=(0, 1)))
+    def weights(self, normal: np.ndarray) -> np.ndarray:
+        """A direction in these coordinates as one weight per subsequence."""
+        return (self._table @ (self._inverse_root @ normal).astype(np.float32)).take(self._rows)

@@ -5,22 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 _NEWTON_STEPS = 50
 _HALVINGS = 30
-_LEAST_EIGENVALUE = 1e-4
 _LEAST_SLOPE = 1e-6
+_PRIOR_TEXTS = 5
 
 
-def inverse_root(gram: np.ndarray) -> np.ndarray:
-    """The Nyström map: kernel values against the landmarks, times this, give features for the kernel."""
-    values, vectors = np.linalg.eigh(gram)
-    kept = values > _LEAST_EIGENVALUE
-    return vectors[:, kept] / np.sqrt(values[kept])
-
-
-def fit_linear_svm(features: np.ndarray, positive: np.ndarray, cost: float) -> np.ndarray:
-    """The normal that minimises half its squared length plus ``cost`` times half the squared hinge loss.
+def fit_linear_svm(features: np.ndarray, positive: np.ndarray, costs: np.ndarray, start: ArrayLike = 0) -> np.ndarray:
+    """The normal that minimises its squared length plus each row's cost times its squared hinge loss.
 
     The bias is fixed at -1, so that whatever resembles no example lies on the negative margin.
     """
@@ -31,17 +25,25 @@ def fit_linear_svm(features: np.ndarray, positive: np.ndarray, cost: float) -> n
 
     def newton_point(normal: np.ndarray) -> np.ndarray:
         inside = shortfall(normal) > 0
-        active, pull = features[inside], 2.0 * features[inside & positive].sum(axis=0)
-        return np.linalg.solve(active.T @ active + np.eye(len(normal)) / cost, pull)
+        roots, active = np.sqrt(costs[inside]).astype(features.dtype), features[inside]
+        active *= roots[:, None]
+        return np.linalg.solve(active.T @ active + np.eye(len(normal)), 2 * (roots * positive[inside]) @ active)
 
     def loss(normal: np.ndarray) -> float:
-        return normal @ normal + cost * np.square(shortfall(normal)).sum()
+        return normal @ normal + costs @ np.square(shortfall(normal))
 
-    return _minimise(loss, newton_point, np.zeros(features.shape[1]))
+    return _minimise(loss, newton_point, start + np.zeros(features.shape[1]))
 
 
 def fit_sigmoid(margins: np.ndarray, positive: np.ndarray) -> tuple[float, float]:
-    """The positive slope and the intercept of the logistic curve from margin to probability (Platt, 1999)."""
+    """The positive slope and the intercept of the line from margin to log-likelihood ratio (Platt, 1999).
+
+    Each class gets a few more examples at the margin that the machine aims for, so that the line is
+    defined for any number of real ones. Margins beyond that aim count as on it, or blatant cases would
+    raise the bar for disguised ones.
+    """
+    margins = np.append(np.minimum(margins, 2), [0.0, 2.0] * _PRIOR_TEXTS)
+    positive = np.append(positive, [False, True] * _PRIOR_TEXTS)
     positives, negatives = positive.sum(), (~positive).sum()
     targets = np.where(positive, (positives + 1) / (positives + 2), 1 / (negatives + 2))
     design = np.column_stack([margins, np.ones(len(margins))])
@@ -55,7 +57,7 @@ def fit_sigmoid(margins: np.ndarray, positive: np.ndarray) -> tuple[float, float
         return (np.logaddexp(0, design @ line) - targets * (design @ line)).sum()
 
     slope, intercept = _minimise(loss, newton_point, np.zeros(2))
-    return (slope, intercept) if slope > _LEAST_SLOPE else (_LEAST_SLOPE, np.log(positives / negatives))
+    return (slope, intercept - np.log(positives / negatives)) if slope > _LEAST_SLOPE else (_LEAST_SLOPE, 0.0)
 
 
 def logistic(values: np.ndarray) -> np.ndarray:

@@ -1,70 +1,57 @@
 """Toxicity scores from a support vector machine with a subsequence string kernel.
 
-Labels belong to sentences or whole documents, while the insult is often one word among thousands. The
-machine is therefore a multiple-instance one (Andrews, Tsochantaridis and Hofmann, 2002): a text is as
-toxic as its worst word. Training alternates between choosing the words that make toxic texts toxic and
-separating those, with misspellings of the surest, from all words of clean texts. It works in the Nyström
-space of a few landmark words (Williams and Seeger, 2001), so neither training nor scoring needs a full
-kernel matrix.
+Labels belong to sentences or whole documents, while the insult is often a word or a phrase among
+thousands. The machine is therefore a multiple-instance one (Andrews, Tsochantaridis and Hofmann, 2002):
+the kernel slides over a text's windows, across words and punctuation, and the text is as toxic as its worst.
+
+It learns in the Nyström space of landmark windows from the labelled texts. On one side are the toxic
+texts' witnesses and their misspellings. On the other are the clean texts' worst windows, which Spark
+searches for anew after every fit until no clean text has a new one that violates the margin.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from collections import Counter
+from dataclasses import dataclass, replace
 from itertools import accumulate, chain, zip_longest
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import bounds_of, owners, ranges, value_portions
-from linkloom.llm.disguises import halves, misspellings
+from linkloom.llm.disguises import fragments, misspellings
 from linkloom.llm.rows import annotate, lowest_hashes, whole_text
-from linkloom.llm.string_kernel import SubsequenceKernel
-from linkloom.llm.svm import fit_linear_svm, fit_sigmoid, inverse_root, logistic
-from linkloom.llm.words import Words, extend_hash, padded_code_points
+from linkloom.llm.string_kernel import SUBSEQUENCES, NystromMap, SubsequenceKernel
+from linkloom.llm.svm import fit_linear_svm, fit_sigmoid, logistic
+from linkloom.llm.witnesses import find_witnesses
 from linkloom.plans.frames import summary_table
 from linkloom.plans.workspace import Workspace
 from linkloom.validation import require_count, require_share
 
-_WINDOW_LETTERS = 20
-_LEAST_SPACED_LETTERS = 4
-_STEM_CHARACTERS = 5
-_STEM_BITS = 22
-_ROUNDS = 4
-_NEGATIVES_PER_ROUND = 1_500
-_WITNESSES_PER_TEXT = 4
-_LEAST_WITNESS_LEAN = 4
-_MISSPELT_WITNESSES = 16
-_MARGIN_COST = 10.0
 _CALIBRATION_EVERY = 4
-_LEAST_CALIBRATION_TEXTS = 5
-_PORTION_BYTES = 2**23
-_TRAINING_PORTION_BYTES = 2**20
+_PORTION_BYTES = 2**20
+_SAMPLE_BYTES_PER_TASK = 2**21
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A word's margin is ``kernel.evaluate(word, weights)``; a logistic curve makes the worst a score.
-
-    Without ``weights`` the model knows only how common toxic texts are. ``cuts`` are the pairs of words
-    that are also read as one, because they are the halves of a learned insult.
-    """
+    """A window's margin is its kernel features times ``weights``; a logistic curve makes the worst a score."""
 
     kernel: SubsequenceKernel
-    weights: np.ndarray | None
-    slope: float
-    intercept: float
-    cuts: frozenset[tuple[str, str]] = frozenset()
+    window_letters: int
+    weights: np.ndarray
+    slope: float = 1.0
+    intercept: float = 0.0
+
+    def worst(self, texts: pa.Array) -> tuple[np.ndarray, list]:
+        """Each text's highest margin, if that is positive, and the letters of the window that has it."""
+        return self.kernel.worst_windows(texts, self.window_letters, self.weights)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic; 0 for one without letters."""
-        bags = _Bags.of(texts, self.cuts)
-        known = self.weights is not None
-        margins = self.kernel.evaluate(bags.words, self.weights) if known else np.zeros(len(bags.words))
-        return logistic(bags.worst(self.slope * margins + self.intercept))
+        return logistic(self.slope * self.worst(texts)[0] + self.intercept)
 
 
 def fit_toxicity_model(
@@ -74,231 +61,129 @@ def fit_toxicity_model(
     max_bytes: int = 2**25,
     landmarks: int = 1_024,
     decay: float = 0.7,
+    max_gap: int = 3,
+    window_letters: int = 24,
+    cost: float = 10.0,
+    tolerance: float = 0.5,
     seed: int = 0,
 ) -> ToxicityModel:
     """Train on the sentences or documents (``doc_id, text``) that ``labels`` (``doc_id, toxic``) cover.
 
     The fit uses a sample, chosen by hashes of the texts, of at most ``max_rows`` whole texts and
-    ``max_bytes`` bytes, up to half of them toxic. Equal texts count once, as toxic if any label says so.
-    Null labels and ids are skipped, and other columns are ignored. Unless both classes have a text with
-    letters, the model gives every such text the smoothed share of toxic labels. A toxic text whose words
-    are all about as common in clean ones is taken for mislabelled, and teaches no insult.
+    ``max_bytes`` bytes, toxic and clean by turns. A text of over half those bytes is never in it. The
+    machine pays ``cost`` for putting a toxic text below a margin of 2 or a clean one above 0. It is done
+    when it has been fitted to the worst window of every clean text that exceeds ``tolerance``.
+
+    Equal texts count once, as toxic if any label says so. Null labels and ids are skipped, and other
+    columns are ignored. A toxic text teaches nothing if it shares nothing uncommon with another. If none
+    teaches, or no clean text has letters, every text with letters gets the smoothed share of toxic labels.
     """
     require_count("max_rows", max_rows, minimum=2)
     require_count("max_bytes", max_bytes, minimum=1)
     require_count("landmarks", landmarks, minimum=2)
+    require_count("max_gap", max_gap)
+    require_count("window_letters", window_letters, minimum=2)
     require_share("decay", decay)
+    require_share("tolerance", tolerance)
+    if not cost > 0:
+        raise ValueError(f"cost must be positive, not {cost!r}")
+    model = ToxicityModel(SubsequenceKernel(decay, max_gap), window_letters, np.zeros(SUBSEQUENCES, np.float32))
     texts = docs.select("doc_id", whole_text().alias("text")).withColumn("hash", F.xxhash64("text", F.lit(seed)))
-    verdicts = labels.groupBy("doc_id").agg(F.expr("max(boolean(toxic)) AS toxic")).dropna()
-    labelled = texts.select("doc_id", "hash", F.octet_length("text").alias("size")).join(verdicts, "doc_id")
-    distinct = labelled.groupBy("hash").agg(*(F.max(name).alias(name) for name in ("doc_id", "toxic", "size")))
     with Workspace(docs.sparkSession) as workspace:
-        distinct = workspace.store(distinct)
-        totals = dict(distinct.groupBy("toxic").count().collect())
-        fitting = distinct.where(F.col("size") <= max_bytes // 2)
-        classes = [
-            lowest_hashes(fitting.where(F.col("toxic") == toxic), "hash", totals.get(toxic, 0), max_rows).collect()
-            for toxic in (True, False)
-        ]
-    drawn = [row for row in chain(*zip_longest(*classes)) if row][:max_rows]
-    drawn = [row for row, spent in zip(drawn, accumulate(row.size for row in drawn)) if spent <= max_bytes]
-    wanted = F.broadcast(summary_table(docs.sparkSession, drawn, distinct.schema.toDDL()))
-    sample = texts.join(wanted, ["doc_id", "hash"]).select("hash", "text", "toxic").distinct()
-    _, sampled, toxic = (column.combine_chunks() for column in sample.toArrow().sort_by("hash").columns)
-    share = (totals.get(True, 0) + 0.1) / (sum(totals.values()) + 1)
-    return _fit(sampled, toxic.to_numpy(zero_copy_only=False), share, SubsequenceKernel(decay), landmarks)
+        drawn, log_odds = _draw(texts, labels, max_rows, max_bytes, workspace)
+        toxic_bytes, all_bytes = sum(row.size for row in drawn if row.toxic), sum(row.size for row in drawn)
+        if 0 < toxic_bytes < all_bytes:
+            sample = workspace.cache(_fetch(texts, drawn, math.ceil(all_bytes / _SAMPLE_BYTES_PER_TASK)))
+            witnesses = find_witnesses(sample, toxic_bytes, all_bytes, window_letters).collect()
+            if witnesses:
+                machine = _Machine(model, sample, landmarks, cost, tolerance)
+                return _train_and_calibrate(machine, sorted(witnesses), log_odds)
+    return replace(model, intercept=log_odds)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, judged from each row's whole ``text`` alone; every row is kept.
 
-    Case and symbols within a word are ignored. Letters spaced out one by one are read together, as are
-    the halves of a learned insult. A null or empty text, or one without letters, scores 0. Repeated rows
-    score alike and no rows give none. A column ``score`` is replaced and the others stay.
+    Case is ignored, as is whatever stands between the letters of a window. A null or empty text, or one
+    without letters, scores 0. A very long one is searched to its end, in linear time, and its length does
+    not dilute an insult. Repeated rows score alike and no rows give none. A column ``score`` is replaced
+    and the others stay.
     """
     return annotate(docs, whole_text(), lambda texts: [model.scores(texts)], "score double", _PORTION_BYTES)
 
 
-@dataclass(frozen=True)
-class _Bags:
-    """``count`` texts as bags of words: text ``text[n]`` holds ``words[word[n]]``."""
-
-    words: pa.Array
-    word: np.ndarray
-    text: np.ndarray
-    count: int
-
-    @classmethod
-    def of(cls, texts: pa.Array, cuts: frozenset[tuple[str, str]] = frozenset()) -> _Bags:
-        """Spaced-out letters and ``cuts`` also count as one word, and a long word as overlapping windows."""
-        split = Words.of(texts)
-        text = owners(split.bounds)
-        lengths = pc.utf8_length(split.spellings).to_numpy()
-        single = (lengths == 1)[split.uses]
-        chained = single[1:] & single[:-1] & (text[1:] == text[:-1])
-        starts, lasts = np.flatnonzero(np.diff(chained, prepend=False, append=False)).reshape(-1, 2).T
-        spaced = lasts - starts + 1 >= _LEAST_SPACED_LETTERS
-        long = np.flatnonzero((lengths > _WINDOW_LETTERS)[split.uses])
-        cut = _cut_words(split, text, cuts)
-        sizes = np.concatenate([(lasts - starts + 1)[spaced], np.full(len(long), 1), np.full(len(cut), 2)])
-        starts = np.concatenate([starts[spaced], long, cut])
-        parts = pa.ListArray.from_arrays(bounds_of(sizes), split.spellings.take(split.uses[ranges(starts, sizes)]))
-        windows = pa.array(map(_windows, pc.binary_join(parts, "").to_pylist()), pa.list_(pa.string()))
-        extra = windows.flatten().dictionary_encode()
-        return cls(
-            pa.concat_arrays([pc.utf8_slice_codeunits(split.spellings, 0, _WINDOW_LETTERS), extra.dictionary]),
-            np.concatenate([split.uses, len(lengths) + extra.indices.to_numpy()]),
-            np.concatenate([text, text[starts][windows.value_parent_indices().to_numpy()]]),
-            len(texts),
-        )
-
-    @classmethod
-    def without_repeats(cls, texts: pa.Array) -> _Bags:
-        """Like :meth:`of`, with each word listed once, and once per text. Few texts are split at a time."""
-        spellings, words, holders = [pa.array([], pa.string())], [], []
-        for part in value_portions(texts, _TRAINING_PORTION_BYTES):
-            bags = cls.of(texts[part])
-            distinct = bags.words.dictionary_encode()
-            pairs = np.sort((bags.text << 32) | distinct.indices.to_numpy()[bags.word])
-            text, word = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 2**32)
-            words.append(np.int32(word + sum(map(len, spellings))))
-            holders.append(np.int32(text + part.start))
-            spellings.append(distinct.dictionary)
-        merged = pa.concat_arrays(spellings).dictionary_encode()
-        word, text = (np.concatenate([np.int32([]), *parts]) for parts in (words, holders))
-        return cls(merged.dictionary, merged.indices.to_numpy()[word], text, len(texts))
-
-    def where(self, kept: np.ndarray) -> _Bags:
-        return _Bags(self.words, self.word[kept], self.text[kept], self.count)
-
-    def class_counts(self, toxic: np.ndarray) -> list[np.ndarray]:
-        """How many entries each word has in toxic texts, and how many in clean ones."""
-        return [np.bincount(self.word[side[self.text]], minlength=len(self.words)) for side in (toxic, ~toxic)]
-
-    def worst(self, values: np.ndarray) -> np.ndarray:
-        """The highest value among each text's words."""
-        highest = np.full(self.count, -np.inf)
-        np.maximum.at(highest, self.text, values[self.word])
-        return highest
-
-    def worst_entries(self, values: np.ndarray) -> np.ndarray:
-        """For each text that has words, one entry whose word has the highest value."""
-        top = np.flatnonzero(values[self.word] == self.worst(values)[self.text])
-        return top[np.unique(self.text[top], return_index=True)[1]]
-
-
-def _cut_words(split: Words, text: np.ndarray, cuts: frozenset[tuple[str, str]]) -> np.ndarray:
-    """The places at which a word and the next one in its text are one of the ``cuts``."""
-    parts = pa.array([part for cut in cuts for part in cut], pa.string())
-    heads, tails = np.int64(pc.index_in(parts, split.spellings).fill_null(-1).to_numpy()).reshape(-1, 2).T
-    places = np.flatnonzero(np.isin(split.uses[:-1], heads) & (text[:-1] == text[1:]))
-    pairs = (np.int64(split.uses[places]) << 32) | split.uses[places + 1]
-    return places[np.isin(pairs, (heads << 32) | tails)]
-
-
-def _windows(word: str) -> list[str]:
-    step = _WINDOW_LETTERS // 2
-    return [word[start : start + _WINDOW_LETTERS] for start in range(0, max(len(word) - step, 1), step)]
-
-
-def _fit(texts: pa.Array, toxic: np.ndarray, share: float, kernel: SubsequenceKernel, landmarks: int) -> ToxicityModel:
-    """Train on a sample, and calibrate for a corpus in which ``share`` of the texts are toxic."""
-    bags = _Bags.without_repeats(texts)
-    worded = np.bincount(bags.text, minlength=bags.count) > 0
-    log_odds = np.log(share / (1 - share))
-    if len(set(toxic[worded])) < 2:
-        return ToxicityModel(kernel, None, 0.0, log_odds)
-    weights = judge = _train(bags, toxic, kernel, landmarks)
-    # Margins of training texts are too good, so the curve is fitted to texts kept from a second machine.
-    tested = worded & (np.arange(bags.count) % _CALIBRATION_EVERY == 0)
-    if min(np.bincount(2 * toxic[worded] + tested[worded], minlength=4)) >= _LEAST_CALIBRATION_TEXTS:
-        judge = _train(bags.where(~tested[bags.text]), toxic, kernel, landmarks)
-    else:
-        tested = worded
-    slope, intercept = fit_sigmoid(bags.worst(kernel.evaluate(bags.words, judge))[tested], toxic[tested])
-    sampled_log_odds = np.log(toxic[tested].sum() / (~toxic[tested]).sum())
-    in_toxic, in_clean = bags.class_counts(toxic)
-    telling = bags.words.filter(_beyond_chance(in_toxic, in_clean))
-    cuts = halves(telling.filter(kernel.evaluate(telling, weights) > 0), bags.words.filter(in_clean > 0))
-    return ToxicityModel(kernel, weights, slope, intercept + log_odds - sampled_log_odds, cuts)
-
-
-def _train(bags: _Bags, toxic: np.ndarray, kernel: SubsequenceKernel, landmark_count: int) -> np.ndarray:
-    """The machine's weights, after rounds of choosing witnesses and mining the hardest clean words.
-
-    A witness must be several times likelier in toxic texts than in clean ones. Otherwise one mislabelled
-    text of everyday words would make one of those an insult, and with it most of the corpus toxic.
-    """
-    in_toxic, in_clean = bags.class_counts(toxic)
-    leans = in_toxic * in_clean.sum() >= _LEAST_WITNESS_LEAN * in_clean * in_toxic.sum()
-    guilty = bags.where(toxic[bags.text] & leans[bags.word])
-    if not len(guilty.word):
-        return kernel.combine(bags.words[:1], np.zeros(1))
-    suspicion, is_telling = _suspicion(bags.words, in_toxic, in_clean), _beyond_chance(in_toxic, in_clean)
-    harmless = bags.words.filter(in_clean > 0)
-    margins, mined = np.zeros(len(bags.words)), np.zeros(len(bags.words), bool)
-    for _ in range(_ROUNDS):
-        witnesses = _witnesses(guilty, suspicion + margins, is_telling)
-        innocent = in_clean > 0
-        innocent[witnesses] = False
-        fresh = np.flatnonzero(innocent & ~mined)
-        mined[fresh[np.lexsort((-in_clean[fresh], -margins[fresh]))[:_NEGATIVES_PER_ROUND]]] = True
-        negatives = np.flatnonzero(mined & innocent)
-        negatives = negatives[np.argsort(-margins[negatives], kind="stable")]
-        surest = bags.words.take(witnesses[is_telling[witnesses]][:_MISSPELT_WITNESSES])
-        positives = pa.concat_arrays([bags.words.take(witnesses), misspellings(surest, harmless)])
-        weights = _separate(positives, bags.words.take(negatives), kernel, landmark_count)
-        margins = kernel.evaluate(bags.words, weights)
-    return weights
-
-
-def _separate(positives: pa.Array, negatives: pa.Array, kernel: SubsequenceKernel, landmark_count: int) -> np.ndarray:
-    """The weights of the support vector machine between two lists of words, whose first are the landmarks."""
-    landmarks = pa.concat_arrays([positives[: landmark_count // 2], negatives])[:landmark_count]
-    to_nystrom = inverse_root(kernel.matrix(landmarks, landmarks))
-    features = kernel.matrix(pa.concat_arrays([positives, negatives]), landmarks) @ to_nystrom
-    normal = fit_linear_svm(features, np.arange(len(features)) < len(positives), _MARGIN_COST)
-    return kernel.combine(landmarks, to_nystrom @ normal)
-
-
-def _witnesses(guilty: _Bags, guilt: np.ndarray, is_telling: np.ndarray) -> np.ndarray:
-    """Each toxic text's guiltiest word and, if they are telling, its next few; the most often chosen first."""
-    chosen = []
-    for _ in range(_WITNESSES_PER_TEXT):
-        top = guilty.worst_entries(guilt)
-        chosen.append(guilty.word[top])
-        remaining = is_telling[guilty.word]
-        remaining[top] = False
-        guilty = guilty.where(remaining)
-    words, votes = np.unique(np.concatenate(chosen), return_counts=True)
-    return words[np.argsort(-votes, kind="stable")]
-
-
-def _suspicion(words: pa.Array, in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
-    """How strongly each word leans to toxic texts, by itself and with the words that share a stem."""
-    parts = [(part, *_stems(words[part])) for part in value_portions(words, _TRAINING_PORTION_BYTES)]
-    toxic_uses, clean_uses = np.zeros((2, 2**_STEM_BITS), np.float32)
-    for part, stems, bounds in parts:
-        np.add.at(toxic_uses, stems, np.repeat(np.float32(in_toxic[part]), np.diff(bounds)))
-        np.add.at(clean_uses, stems, np.repeat(np.float32(in_clean[part]), np.diff(bounds)))
-    toxic_uses /= clean_uses + 1
-    by_stem = np.concatenate([np.maximum.reduceat(toxic_uses[stems], bounds[:-1]) for _, stems, bounds in parts])
-    return np.log1p(by_stem) + np.log1p(in_toxic / (in_clean + 1))
-
-
-def _stems(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of the few characters from each place in each word on, and the words' bounds."""
-    points, bounds = padded_code_points(words)
-    room = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(points))
-    stems = np.zeros(len(points), np.uint32)
-    for skip in range(_STEM_CHARACTERS):
-        stems = extend_hash(stems, np.roll(points, -skip) * (room > skip))
-    return stems >> (32 - _STEM_BITS), bounds
-
-
-def _beyond_chance(in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
-    """Whether each word favours toxic texts with a likelihood ratio above the number of words."""
-    expected = in_toxic.sum() / (in_toxic.sum() + in_clean.sum())
-    found = (in_toxic + expected) / (in_toxic + in_clean + 1)
-    log_ratio = in_toxic * np.log(found / expected) + in_clean * np.log((1 - found) / (1 - expected))
-    return (found > expected) & (log_ratio > np.log(len(found)))
+def _draw(
+    texts: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, workspace: Workspace
+) -> tuple[list[Row], float]:
+    """``hash, doc_id, toxic, size`` of the sample, and the smoothed log-odds that a labelled text is toxic."""
+    verdicts = labels.groupBy("doc_id").agg(F.expr("max(boolean(toxic)) AS toxic")).dropna()
+    labelled = texts.select("doc_id", "hash", F.octet_length("text").alias("size")).join(verdicts, "doc_id")
+    distinct = labelled.groupBy("hash").agg(*(F.max(name).alias(name) for name in ("doc_id", "toxic", "size")))
+    distinct = workspace.store(distinct)
+    totals = Counter(dict(distinct.groupBy("toxic").count().collect()))
+    fitting = distinct.where(F.col("size") <= max_bytes // 2)
+    classes = [
+        lowest_hashes(fitting.where(F.col("toxic") == toxic), "hash", totals[toxic], max_rows).collect()
+        for toxic in (True, False)
+    ]
+    drawn = [row for row in chain(*zip_longest(*classes)) if row][:max_rows]
+    drawn = [row for row, spent in zip(drawn, accumulate(row.size for row in drawn)) if spent <= max_bytes]
+    return drawn, math.log((totals[True] + 0.1) / (totals[False] + 0.9))
+
+
+def _fetch(texts: DataFrame, drawn: list[Row], tasks: int) -> DataFrame:
+    """``hash, text, toxic`` of the drawn texts, once each."""
+    schema = f"hash bigint, {texts.select('doc_id').schema.toDDL()}, toxic boolean"
+    wanted = texts.join(F.broadcast(summary_table(texts.sparkSession, drawn, schema)), ["doc_id", "hash"])
+    return wanted.select("hash", "text", "toxic").distinct().repartition(tasks, "hash")
+
+
+class _Machine:
+    """A ``model`` in training, with the windows of clean texts that it has been fitted to so far."""
+
+    def __init__(self, model: ToxicityModel, sample: DataFrame, landmarks: int, cost: float, tolerance: float) -> None:
+        self.model = model
+        self._sample, self._landmarks, self._cost, self._tolerance = sample, landmarks, cost, tolerance
+        self._mined: dict[tuple[str, int], None] = {}
+        self._nystrom, self._normal = None, 0
+
+    def worst(self, condition: str) -> list[Row]:
+        """``margin, window, hash, toxic`` of the sampled texts with letters that meet a condition, worst first."""
+        fields = "margin double, window string"
+        judged = annotate(self._sample.where(condition), F.col("text"), self.model.worst, fields, _PORTION_BYTES)
+        rows = judged.where("margin >= 0").fillna({"window": ""}).select("margin", "window", "hash", "toxic")
+        return sorted(rows.collect(), reverse=True)
+
+    def train(self, witnesses: list[Row], condition: str) -> None:
+        """Separate the witnesses from all windows of the clean texts that meet a condition."""
+        votes = Counter(dict(Counter(row.window for row in witnesses).most_common()))
+        positives, harmless = votes + misspellings(votes), fragments(votes)
+        while True:
+            self._fit(positives, Counter(window for window, _ in self._mined) + harmless)
+            fresh = [row for row in self.worst(f"NOT toxic AND {condition}") if row[1:3] not in self._mined]
+            if not fresh or fresh[0].margin <= self._tolerance:
+                return
+            self._mined |= dict.fromkeys(row[1:3] for row in fresh if row.margin > 0)
+
+    def _fit(self, positives: Counter[str], negatives: Counter[str]) -> None:
+        by_turns = (window for window in chain(*zip_longest(positives, negatives)) if window)
+        landmarks = list(dict.fromkeys(by_turns))[: self._landmarks]
+        if not self._nystrom or landmarks != self._nystrom.landmarks:
+            self._nystrom, self._normal = NystromMap(self.model.kernel, landmarks), 0
+        costs = self._cost * np.array([*positives.values(), *negatives.values()])
+        features, is_positive = self._nystrom([*positives, *negatives]), np.arange(len(costs)) < len(positives)
+        self._normal = fit_linear_svm(features, is_positive, costs, self._normal)
+        self.model = replace(self.model, weights=self._nystrom.weights(self._normal))
+
+
+def _train_and_calibrate(machine: _Machine, witnesses: list[Row], log_odds: float) -> ToxicityModel:
+    """Margins of training texts are too good, so the curve is fitted to texts that join the training later."""
+    is_late = f"hash % {_CALIBRATION_EVERY} = 0"
+    early, tested = [row for row in witnesses if row.hash % _CALIBRATION_EVERY], []
+    if early:
+        machine.train(early, f"NOT {is_late}")
+        tested = machine.worst(is_late)
+    machine.train(witnesses, "true")
+    margins, toxic = np.array([row.margin for row in tested]), np.array([row.toxic for row in tested], bool)
+    slope, intercept = fit_sigmoid(margins, toxic)
+    return replace(machine.model, slope=slope, intercept=intercept + log_odds)

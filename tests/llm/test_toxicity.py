@@ -1,41 +1,58 @@
 """The sentences, and the insults planted in them, are made up for the tests."""
 
 import math
+import re
 from collections import Counter
+from functools import cache
 from itertools import combinations
+from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from linkloom.llm import toxicity
-from linkloom.llm.disguises import halves, misspellings
-from linkloom.llm.string_kernel import SubsequenceKernel
-from linkloom.llm.svm import fit_linear_svm, inverse_root
-from linkloom.llm.toxicity import fit_toxicity_model, score_toxicity
+from linkloom.llm.string_kernel import NystromMap, SubsequenceKernel
+from linkloom.llm.svm import fit_linear_svm
+from linkloom.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 from tests.llm.corpus import AWKWARD_TEXTS, assert_clashes_survive, by_id, documents, prose, table, with_clashes
 
 LABELS = "doc_id bigint, toxic int"
 INSULTS = ["blockhead", "numbskull", "halfwit"]
-WORDS = ["a", "cat", "cart", "banana", "mississippi", "école", "aaaaaa"]
+WORDS = ["ox", "cat", "cart", "banana", "mississippi", "école", "aaaaaa"]
+PHRASES = ["you are garbage", "shut your mouth", "nobody likes you"]
+HARMLESS = ["garbage collection runs", "you are welcome", "these are the garbage bins", "shut the door"]
+HARMLESS += ["open your mouth", "shut your laptop", "nobody likes rain", "the dog likes you", "the mouth of the river"]
 
 
 def sentence(number, *words):
     return " ".join([prose(number, 6), *words, prose(-number, 5)]) + "."
 
 
-def subsequence_kernel(first, second, decay):
-    def weights(word):
-        found, padded = Counter(), f" {word} "
-        for places in combinations(range(len(padded)), 3):
-            found["".join(padded[n] for n in places)] += decay ** (places[-1] - places[0] + 1)
-        return found
+@cache
+def unit_features(word, decay=0.6, max_gap=3):
+    found, marked = Counter(), f" {word} "
+    for places in combinations(range(len(marked)), 3):
+        if places[2] - places[0] <= min(max_gap + 2, len(word)):
+            found["".join(marked[n] for n in places)] += decay ** (places[2] - places[0] + 1)
+    return {subsequence: weight / math.hypot(*found.values()) for subsequence, weight in found.items()}
 
-    def dot(a, b):
-        return sum(weight * b[subsequence] for subsequence, weight in a.items())
 
-    first, second = weights(first), weights(second)
-    return dot(first, second) / math.sqrt(dot(first, first) * dot(second, second))
+def subsequence_kernel(first, second):
+    return sum(weight * unit_features(first).get(part, 0) for part, weight in unit_features(second).items())
+
+
+def all_windows(text, width):
+    words = re.findall(r"[^\W\d_]+", text.lower())
+    units = [unit for word in words for unit in (word if len(word) > width else [word])]
+    runs = ("".join(units[start:stop]) for start, stop in combinations(range(len(units) + 1), 2))
+    return [run for run in runs if len(run) <= width]
+
+
+def fit(spark, toxic, clean):
+    labels = [(n, int(n < len(toxic))) for n in range(len(toxic) + len(clean))]
+    return fit_toxicity_model(documents(spark, toxic + clean), table(spark, labels, LABELS), landmarks=256)
 
 
 def scores(spark, model, texts):
@@ -52,20 +69,30 @@ def model(spark):
 
 
 def test_the_kernel_matches_its_definition():
-    kernel, words = SubsequenceKernel(0.6), pa.array(WORDS)
-    expected = np.array([[subsequence_kernel(a, b, 0.6) for b in WORDS] for a in WORDS])
-    np.testing.assert_allclose(kernel.matrix(words, words[:4]), expected[:, :4], atol=1e-5)
-    coefficients = np.arange(len(WORDS)) - 2.0
-    combined = kernel.evaluate(words, kernel.combine(words, coefficients))
-    np.testing.assert_allclose(combined, expected @ coefficients, atol=1e-5)
-    features = expected @ inverse_root(expected)
-    np.testing.assert_allclose(features @ features.T, expected, atol=1e-9)
+    nystrom = NystromMap(SubsequenceKernel(0.6, 3), WORDS)
+    expected = np.array([[subsequence_kernel(a, b) for b in WORDS] for a in WORDS])
+    np.testing.assert_allclose(nystrom.similarities(WORDS), expected, atol=1e-5)
+    np.testing.assert_allclose(nystrom(WORDS) @ nystrom(WORDS).T, expected, atol=1e-5)
+
+
+def test_a_score_is_the_kernel_sum_of_the_worst_window(spark):
+    kernel, coefficients, random = SubsequenceKernel(0.6, 3), np.arange(len(WORDS)) - 2.0, Random(0)
+    nystrom = NystromMap(kernel, WORDS)
+    model = ToxicityModel(kernel, 12, nystrom.weights(coefficients @ nystrom(WORDS)), slope=2.0, intercept=-3.0)
+    parts = [*WORDS, "a", "na", "Miss", "iss", "ÉC", "x", " ", " ", " ", ", ", "...", "7", "\n"]
+    texts = ["a" + "".join(random.choices(parts, k=n)) for n in range(60)]
+
+    def brute_force(text):
+        sums = [coefficients @ [subsequence_kernel(own, word) for word in WORDS] for own in all_windows(text, 12)]
+        return 1 / (1 + math.exp(3 - 2 * max(0, *sums)))
+
+    assert scores(spark, model, texts) == pytest.approx(list(map(brute_force, texts)), abs=1e-4)
 
 
 def test_the_solver_reaches_the_optimum_of_the_hinge_loss():
     features = np.random.default_rng(0).standard_normal((200, 5))
     signs = np.where(features[:, 0] + features[:, 1] ** 2 > 1, 1, -1)
-    normal = fit_linear_svm(features, signs > 0, cost=3.0)
+    normal = fit_linear_svm(features, signs > 0, np.full(200, 3.0))
     shortfall = np.maximum(0, 1 - signs * (features @ normal - 1))
     np.testing.assert_allclose(normal, 3.0 * (signs * shortfall) @ features, atol=1e-6)
 
@@ -91,11 +118,39 @@ def test_an_insult_cut_by_a_space_is_rejoined_but_not_across_texts(spark, model)
     assert model.scores(pa.array(neighbours)) == pytest.approx(alone, rel=1e-4)
 
 
-def test_disguises_spare_harmless_words():
-    insults, harmless = pa.array(["halfwit", "oaf"]), pa.array(["half", "wit", "hal", "halfit"])
-    assert {head for head, _ in halves(insults, harmless)} == {"h", "ha", "hal", "halfw", "halfwi"}
-    spelled = misspellings(insults, harmless).to_pylist()
-    assert "hlfwit" in spelled and "halfit" not in spelled and not any(word.startswith("o") for word in spelled)
+def test_insults_between_punctuation_or_cut_twice_are_caught(spark, model):
+    cut = [f"{word[:a]} {word[a:b]} {word[b:]}" for word in INSULTS for a, b in combinations(range(1, len(word)), 2)]
+    wedged = ["listen,halfwit,nobody", "really...numbskull...whatever", "ba/blockhead-ne"]
+    assert min(scores(spark, model, [sentence(5_000, words) for words in cut + wedged])) > 0.8
+
+
+def test_half_of_an_insult_is_no_insult(spark, model):
+    assert max(scores(spark, model, ["half", "block", "head", "skull", "numb"])) < 0.3
+
+
+def test_phrases_of_harmless_words_are_learned(spark):
+    def sentences(numbers, phrases):
+        return [sentence(n, phrases[n % len(phrases)]) for n in numbers]
+
+    model = fit(spark, sentences(range(200), PHRASES), sentences(range(200, 1_200), HARMLESS))
+    assert min(scores(spark, model, sentences(range(2_000, 2_150), [*PHRASES, "You are gaarbage!"]))) >= 0.3
+    assert max(scores(spark, model, sentences(range(3_000, 3_500), HARMLESS))) < 0.3
+
+
+def test_every_one_of_many_insults_is_learned_with_its_misspellings(spark):
+    insults = ["".join(Random(n).choices(ascii_lowercase, k=8)) for n in range(60)]
+    model = fit(spark, [sentence(n, insults[n % 60]) for n in range(300)], [sentence(n) for n in range(300, 1_500)])
+    disguised = [f"{word[: 2 + n % 5]}*{word[3 + n % 5 :]}" for n, word in enumerate(insults)]
+    disguised += [f"{word[: 1 + n % 7]}x{word[1 + n % 7 :]}" for n, word in enumerate(insults)]
+    assert min(scores(spark, model, [sentence(2_000, word) for word in insults + disguised])) >= 0.3
+    assert max(scores(spark, model, [sentence(3_000 + n) for n in range(300)])) < 0.3
+
+
+def test_disguises_spare_harmless_words_and_near_copies_vouch_for_nothing(spark):
+    bystanders = prose(0, 150, "sch en ung ver ach")
+    toxic = [sentence(n, "halfwit") for n in range(40)] + [f"{bystanders} halfwit {n}" for n in range(100)]
+    model = fit(spark, toxic, [sentence(n, "halfit" * (n % 20 == 0)) for n in range(40, 400)])
+    assert max(scores(spark, model, [sentence(900, "halfit"), bystanders])) < 0.3 < scores(spark, model, ["halfwit"])[0]
 
 
 def test_one_insult_is_found_anywhere_in_a_very_long_text(spark, model):
@@ -134,7 +189,12 @@ def test_a_mislabelled_everyday_word_does_not_become_an_insult(spark):
 
 def test_the_sample_is_bounded_in_rows_and_bytes(spark, monkeypatch):
     samples = []
-    monkeypatch.setattr(toxicity, "_fit", lambda texts, toxic, *rest: samples.append((len(texts), toxic.sum())))
+
+    def watch(sample, *rest):
+        samples.append((sample.count(), sample.where("toxic").count()))
+        return sample.limit(0)
+
+    monkeypatch.setattr(toxicity, "find_witnesses", watch)
     docs = documents(spark, [f"text {n:05d}" for n in range(100)])
     labels = table(spark, [(n, int(n < 20)) for n in range(100)], LABELS)
     fit_toxicity_model(docs, labels, max_rows=10)
