@@ -16,9 +16,11 @@ from linkloom.llm.arrays import portions, scramble
 _LEAST_WIDTH = 64
 _ROUNDS = 3
 _NEAREST_VERTICES = 3
-_BUCKETS_PER_ENTRY = 32
-_TRIAL_PAIRS = 2_000
+_TRIAL_PAIRS = 1_000
+_LEAST_TRIAL_MEETINGS = 200
+_MOST_TRIALS = 100
 _COORDINATES_AT_A_TIME = 2**17
+_MEASURED: dict[tuple[int, int, int, float], float] = {}
 
 
 @dataclass(frozen=True)
@@ -31,44 +33,43 @@ class CrossPolytopeHash:
     seed: int
 
     @classmethod
-    def tuned(cls, count: int, length: int, cosine: float, recall: float, probes: int, seed: int) -> CrossPolytopeHash:
-        """Enough hashes to keep ``count`` unrelated vectors apart, and enough tables for the recall.
+    def tuned(
+        cls, count: int, length: int, cosine: float, recall: float, probes: int, seed: int, sparsity: int = 32
+    ) -> CrossPolytopeHash:
+        """Enough hashes for ``sparsity`` buckets per entry of ``count`` vectors, and enough tables for the recall.
 
-        ``recall`` is the chance that two vectors at exactly ``cosine`` share a bucket; nearer ones do
-        better. The chance in one table is measured on random pairs at that angle.
+        ``recall`` is the chance that two vectors at exactly ``cosine`` share a bucket; nearer ones do better.
         """
-        width = _width(length)
-        sparse = math.ceil(math.log(_BUCKETS_PER_ENTRY * probes * max(count, 1), 2 * width))
+        sparse = math.ceil(math.log(sparsity * probes * max(count, 1), 2 * _width(length)))
         trial = cls(1, max(sparse, math.ceil((probes - 1) / (_NEAREST_VERTICES - 1))), probes, seed)
-        first, aside = np.random.default_rng(seed).standard_normal((2, _TRIAL_PAIRS, width))
-        first = unit_rows(first)
-        aside = unit_rows(aside - first * (aside * first).sum(axis=1, keepdims=True))
-        second = cosine * first + math.sqrt(1 - cosine**2) * aside
-        met = (trial.buckets(first)[:, :, None] == trial.buckets(second)[:, None, :]).any(axis=(1, 2))
-        chance = (met.sum() + 1) / (_TRIAL_PAIRS + 2)
-        return replace(trial, tables=math.ceil(math.log(1 - recall, 1 - chance)))
-
-    def buckets(self, directions: np.ndarray) -> np.ndarray:
-        """Per row of unit vectors, its ``tables * probes`` bucket numbers, table by table."""
-        count, length = directions.shape
-        shape = (_ROUNDS, _width(length), self.tables * self.hashes, 1)
-        signs = np.random.default_rng(self.seed).choice(np.float32([-1, 1]), shape)
+        return replace(trial, tables=trial.tables_for(length, cosine, recall))
+
+    def tables_for(self, length: int, cosine: float, recall: float) -> int:
+        """How many tables give two vectors at ``cosine`` the chance ``recall`` of sharing a bucket."""
+        return math.ceil(math.log(1 - recall, 1 - _meeting_chance(self.hashes, self.probes, _width(length), cosine)))
+
+    def buckets(self, directions: np.ndarray, tables: range | None = None) -> np.ndarray:
+        """Per row of vectors, its ``probes`` bucket numbers in each of the given tables, or in all."""
+        (count, length), tables = directions.shape, tables or range(self.tables)
+        rotations = np.arange(tables.start * self.hashes, tables.stop * self.hashes, dtype=np.uint64)
+        names = scramble(rotations + scramble(np.uint64([length << 32]) + np.uint64(self.seed % 2**64)))
+        draws = scramble(names + np.arange(_ROUNDS * _width(length), dtype=np.uint64).reshape(_ROUNDS, -1, 1))
+        signs = np.where(draws >> 63, np.float32(-1), np.float32(1))[..., None]
         parts = portions(np.full(count, signs[0].size), _COORDINATES_AT_A_TIME)
-        return np.concatenate([self._probe(_rotate(directions[part], signs), length) for part in parts])
+        return np.concatenate([self._probe(_rotate(directions[part], signs), scramble(~names)) for part in parts])
 
-    def _probe(self, rotated: np.ndarray, length: int) -> np.ndarray:
+    def _probe(self, rotated: np.ndarray, names: np.ndarray) -> np.ndarray:
         """The home bucket, then those reached by trading one vertex for a nearly as close runner-up."""
-        rotated = rotated.reshape(len(rotated), self.tables, self.hashes, -1)
+        rotated = rotated.reshape(len(rotated), -1, self.hashes, rotated.shape[-1])
         closeness, nearest = np.abs(rotated), []
         for _ in range(_NEAREST_VERTICES):
             nearest.append(closeness.argmax(axis=3, keepdims=True))
             np.put_along_axis(closeness, nearest[-1], -1, axis=3)
         axes = np.concatenate(nearest, axis=3)
         values = np.take_along_axis(rotated, axes, axis=3)
-        rotation = np.arange(self.tables * self.hashes, dtype=np.uint64).reshape(self.tables, self.hashes, 1)
-        codes = scramble(scramble(rotation + (length << 32)) + (2 * axes + (values < 0)).astype(np.uint64))
+        codes = scramble(names.reshape(-1, self.hashes, 1) + (2 * axes + (values < 0)).astype(np.uint64))
         home = codes[..., 0].sum(axis=2, keepdims=True)
-        flat = (len(rotated), self.tables, -1)
+        flat = (*rotated.shape[:2], -1)
         losses = (np.abs(values[..., :1]) - np.abs(values[..., 1:])).reshape(flat)
         cheapest = losses.argsort(axis=2, kind="stable")[..., : self.probes - 1]
         trades = np.take_along_axis((codes[..., 1:] - codes[..., :1]).reshape(flat), cheapest, axis=2)
@@ -93,6 +94,22 @@ def hadamard(values: np.ndarray) -> np.ndarray:
     return values.reshape(shape)
 
 
+def _meeting_chance(hashes: int, probes: int, width: int, cosine: float) -> float:
+    """The chance of sharing a bucket in one table, measured on random pairs and less its standard error."""
+    if (key := (hashes, probes, width, cosine)) not in _MEASURED:
+        hashing, random = CrossPolytopeHash(1, hashes, probes, 0), np.random.default_rng(0)
+        first, aside = random.standard_normal((2, _TRIAL_PAIRS, width))
+        first = unit_rows(first)
+        aside = unit_rows(aside - first * (aside * first).sum(axis=1, keepdims=True))
+        second, meetings, trials = cosine * first + math.sqrt(1 - cosine**2) * aside, 1, 0
+        while meetings < _LEAST_TRIAL_MEETINGS and trials < _MOST_TRIALS:
+            ours, theirs = (hashing.buckets(side, range(trials, trials + 1)) for side in (first, second))
+            meetings, trials = meetings + (ours[:, :, None] == theirs[:, None, :]).any(axis=(1, 2)).sum(), trials + 1
+        chance = meetings / (trials * _TRIAL_PAIRS + 2)
+        _MEASURED[key] = chance / (1 + math.sqrt((1 - chance) / meetings))
+    return _MEASURED[key]
+
+
 def _width(length: int) -> int:
     return max(_LEAST_WIDTH, 1 << (length - 1).bit_length())
 

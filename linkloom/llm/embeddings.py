@@ -4,6 +4,9 @@ Identical vectors are hashed once. Bucket entries are shuffled without their vec
 where a bucket has company. A pair that shares several buckets counts in just the first of them. A
 vector's list of buckets can outweigh the vector, so it is not shuffled but worked out again for close pairs.
 
+Where buckets are measured to be crowded, as when embeddings share a mean direction, their vectors are
+centred and hashed again in cells of their own. Pairs are always verified on the original vectors.
+
 A mass of near copies would make verification quadratic. Vectors within half the linking angle of one
 centre are all linked, by the triangle inequality, so such a clique is counted and not compared within
 itself. A bounded sample suggests the centres; every vector is still hashed and meets all its other
@@ -22,20 +25,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.llm.arrays import value_portions
+from linkloom.llm.cells import Atlas, Cell, dense_means
 from linkloom.llm.cross_polytope import CrossPolytopeHash, unit_rows
-from linkloom.llm.rows import annotate, lowest_hashes
+from linkloom.llm.rows import annotate, lowest_hashes, map_batches
 from linkloom.llm.tiles import Tiles, compare_in_tiles, smallest_linked, with_leaders
 from linkloom.plans.skew import find_hot_keys, lookup, salted_join
-from linkloom.plans.workspace import Workspace, counted, store
+from linkloom.plans.workspace import Workspace, counted, measure, store
 from linkloom.validation import require_count, require_share
 
 MIN_COSINE = 0.95
 
 _BLOCK_ROWS = 512
-_PORTION_COORDINATES = 2**18
+_PORTION_COORDINATES = 2**17
 _CENTRE_SAMPLE_ROWS = 2_000
-_LEAST_SAMPLED_PER_CLIQUE = 10
+_CROWDED_ROWS = 16
+_VISITORS = 2**31 - 1
 _ROUNDING_SLACK = 1e-9
+_PLACE = "home int, bucket bigint"
+_ENTRIES = "id bigint, cell int, table int, bucket bigint, is_visit boolean, clique int"
 
 
 def near_duplicate_vectors(
@@ -45,12 +53,14 @@ def near_duplicate_vectors(
     probes: int = 4,
     seed: int = 0,
     block_rows: int = _BLOCK_ROWS,
+    max_caps: int = 500,
 ) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vec_id, embedding``; none for no rows.
 
     Pairs found with a cosine of at least ``min_cosine`` are linked. ``recall`` is the chance of finding
     a pair right at that cosine. ``component_id`` is the smallest ``vec_id`` that links lead to, and
-    ``kept`` tells whether it is the row's own.
+    ``kept`` tells whether it is the row's own. Up to ``max_caps`` crowded caps are hashed again; buckets that
+    are still crowded after that are compared in full, in tiles of ``block_rows``.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, nor
     do vectors of different lengths. Repeated rows link with each other and get equal results. A null
@@ -61,6 +71,7 @@ def near_duplicate_vectors(
         raise ValueError(f"recall must be above 0 and below 1, not {recall!r}")
     require_count("probes", probes, minimum=1)
     require_count("block_rows", block_rows, minimum=1)
+    require_count("max_caps", max_caps)
     # NaN sorts above infinity, and the two hashes make a 128-bit name for the vector.
     low, high = "array_min(embedding)", "array_max(embedding)"
     keyed = vectors.selectExpr(
@@ -75,23 +86,23 @@ def near_duplicate_vectors(
         distinct = keyed.where("content IS NOT NULL").groupBy("content")
         distinct = distinct.agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies"))
         distinct, count = counted(workspace.store, distinct.withColumn("id", F.monotonically_increasing_id()))
-        centres = _clique_centres(distinct, count, min_cosine)
-        hashing = CrossPolytopeHash.tuned(count, centres.shape[1], min_cosine, recall, probes, seed)
-        index = partial(_index, hashing=hashing, centres=centres, min_cosine=min_cosine)
-        fields = "buckets array<bigint>, clique int"
-        indexed = annotate(distinct, F.col("embedding"), index, fields, _PORTION_COORDINATES)
-        indexed = workspace.replace(distinct, indexed)
-        verify = partial(_verify, hashing=hashing, min_cosine=min_cosine)
+        sample = _sample(distinct, count)
+        centres = unit_rows(np.reshape(dense_means(sample, min_cosine), (-1, sample.shape[1])))
+        hashing = CrossPolytopeHash.tuned(count, sample.shape[1], min_cosine, recall, probes, seed)
+        atlas = _chart(distinct, Atlas((Cell(hashing=hashing),), min_cosine), recall, max_caps, workspace)
+        index = partial(_index, atlas=atlas, centres=centres)
+        entries = workspace.store(map_batches(distinct.select("id", "embedding"), index, _ENTRIES))
+        in_cliques = workspace.store(entries.where("table = 0 AND clique > 0").select("id", "clique").distinct())
         compared = compare_in_tiles(
-            _entries_to_compare(indexed, probes, workspace),
-            verify,
+            _entries_to_compare(entries, workspace),
+            partial(_verify, atlas=atlas, centres=centres),
             "id bigint, root bigint, partners bigint",
             block_rows,
-            indexed.select("id", "embedding", "copies"),
+            distinct.select("id", "embedding", "copies"),
         )
-        found = workspace.store(compared.unionByName(_clique_links(indexed)))
+        found = workspace.store(compared.unionByName(_clique_links(in_cliques.join(distinct, "id"))))
         partners = found.groupBy("id").agg(F.sum("partners").alias("partners"))
-        linked = indexed.join(partners, "id", "left").selectExpr(
+        linked = distinct.join(partners, "id", "left").selectExpr(
             "content", "id", "copies - 1 + coalesce(partners, 0) AS n_links"
         )
         usable = named.where("content IS NOT NULL")
@@ -111,76 +122,87 @@ def _by_length(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, unit_rows(embeddings.take(rows).flatten().to_numpy().reshape(-1, length))
 
 
-def _clique_cosine(min_cosine: float) -> float:
-    """The cosine of just under half the linking angle."""
-    return math.sqrt((1 + min_cosine) / 2) + _ROUNDING_SLACK
-
-
-def _clique_centres(distinct: DataFrame, count: int, min_cosine: float) -> np.ndarray:
-    """Directions around which a sample of the vectors is dense, among those of the commonest length."""
-    sample = lowest_hashes(distinct, "content.a", count, _CENTRE_SAMPLE_ROWS).select("embedding").toArrow()
+def _sample(vectors: DataFrame, count: int) -> np.ndarray:
+    """A bounded sample of about ``count`` directions, among those of the commonest length."""
+    sample = lowest_hashes(vectors, "content.a", count, _CENTRE_SAMPLE_ROWS).select("embedding").toArrow()
     groups = (directions for _, directions in _by_length(sample["embedding"].combine_chunks()))
-    directions = max(groups, key=len, default=np.empty((0, 1)))
-    near = directions @ directions.T >= min_cosine
-    centres = []
-    while (crowds := near.sum(axis=1)).max(initial=0) >= _LEAST_SAMPLED_PER_CLIQUE:
-        crowd = near[crowds.argmax()].copy()
-        centres.append(directions[crowd].sum(axis=0))
-        near[:, crowd] = False
-    return unit_rows(np.reshape(centres, (-1, directions.shape[1])))
-
-
-def _buckets(embeddings: pa.Array, hashing: CrossPolytopeHash) -> np.ndarray:
-    buckets = np.empty((len(embeddings), hashing.tables * hashing.probes), np.int64)
+    return max(groups, key=len, default=np.empty((0, 1)))
+
+
+def _chart(distinct: DataFrame, atlas: Atlas, recall: float, max_caps: int, workspace: Workspace) -> Atlas:
+    """Measure the buckets of one table, and give the caps that crowd them cells, for as long as that helps."""
+    before = math.inf
+    while True:
+        placed = annotate(distinct, F.col("embedding"), partial(_place, atlas=atlas), _PLACE, _PORTION_COORDINATES)
+        placed = workspace.store(placed.select("id", "home", "bucket"))
+        sizes = placed.where("bucket IS NOT NULL").groupBy("bucket").count().where(f"count >= {_CROWDED_ROWS}")
+        crowded, crowd = measure(workspace.store, sizes, rows="sum(count)")
+        means = []
+        if 0 < crowd["rows"] < before and max_caps:
+            members = lookup(placed, crowded.select("bucket"), ["bucket"], "left_semi")
+            means = dense_means(_sample(distinct.join(members, "id", "left_semi"), crowd["rows"]))[:max_caps]
+        if not means:
+            return atlas.tuned(dict(placed.groupBy("home").count().collect()), recall) if atlas.cells[1:] else atlas
+        atlas, max_caps, before = atlas.with_caps(means), max_caps - len(means), crowd["rows"]
+        workspace.release(placed)
+
+
+def _place(embeddings: pa.Array, atlas: Atlas) -> list:
+    """Each vector's home, and if that is the last cell, its first bucket there."""
+    homes, buckets, last = *np.zeros((2, len(embeddings)), np.int64), len(atlas.cells) - 1
     for rows, directions in _by_length(embeddings):
-        buckets[rows] = hashing.buckets(directions)
-    return buckets
+        homes[rows] = atlas.homes(directions)
+        buckets[rows] = atlas.cells[last].buckets(directions, range(1), last)[:, 0, 0]
+    return [homes, pa.array(buckets, mask=homes < last)]
 
 
-def _index(embeddings: pa.Array, hashing: CrossPolytopeHash, centres: np.ndarray, min_cosine: float) -> list:
-    buckets, cliques = _buckets(embeddings, hashing), np.zeros(len(embeddings), np.int32)
-    for rows, directions in _by_length(embeddings):
-        if len(centres) and directions.shape[1] == centres.shape[1]:
-            inside = directions @ centres.T >= _clique_cosine(min_cosine)
-            cliques[rows] = np.where(inside.any(axis=1), inside.argmax(axis=1) + 1, 0)
-    bounds = np.arange(len(embeddings) + 1) * buckets.shape[1]
-    return [pa.ListArray.from_arrays(bounds, buckets.ravel()), cliques]
+def _cliques(directions: np.ndarray, centres: np.ndarray, min_cosine: float) -> np.ndarray:
+    """The number, from 1, of the first centre within just under half the linking angle; else 0."""
+    cliques = np.zeros(len(directions), np.int32)
+    if len(centres) and directions.shape[1] == centres.shape[1]:
+        inside = directions @ centres.T >= math.sqrt((1 + min_cosine) / 2) + _ROUNDING_SLACK
+        cliques += inside.any(axis=1) * (inside.argmax(axis=1) + 1)
+    return cliques
+
+
+def _index(batches: Iterator[pa.RecordBatch], atlas: Atlas, centres: np.ndarray) -> Iterator[list]:
+    for batch in batches:
+        for part in value_portions(batch["embedding"], _PORTION_COORDINATES):
+            for rows, directions in _by_length(batch["embedding"][part]):
+                ids, cliques = batch["id"][part].to_numpy()[rows], _cliques(directions, centres, atlas.min_cosine)
+                for entering, *entry in atlas.entries(directions):
+                    yield [ids[entering], *entry, cliques[entering]]
 
 
-def _entries_to_compare(indexed: DataFrame, probes: int, workspace: Workspace) -> DataFrame:
-    """``bucket, id, clique`` for the buckets that have several members and no earlier twin.
+def _entries_to_compare(entries: DataFrame, workspace: Workspace) -> DataFrame:
+    """``bucket, table, id, clique`` for the buckets that have several members and no earlier twin in their cell.
 
     Near duplicates share most of their buckets. Of those with the very same members only the first can
-    be the first that a pair shares, so the others need no vectors.
+    be the first that a pair shares, so the others need no vectors. Visitors, like a clique, need not meet.
     """
-    entries = indexed.select(F.posexplode("buckets").alias("place", "bucket"), "id", "clique")
     shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
-    entries = workspace.store(lookup(entries, shared, ["bucket"], "left_semi"))
+    entries = workspace.replace(entries, lookup(entries, shared, ["bucket"], "left_semi"))
     firsts = (
         entries.groupBy("bucket")
-        .agg(F.expr(f"min(place) DIV {probes} AS table"), F.expr("bit_xor(xxhash64(id)) AS members"))
+        .agg(F.min("table").alias("table"), F.expr("bit_xor(xxhash64(id, cell)) AS members"))
         .groupBy("members")
         .agg(F.expr("min(struct(table, bucket)).bucket AS bucket"))
     )
-    return workspace.replace(entries, lookup(entries.drop("place"), firsts.select("bucket"), ["bucket"], "left_semi"))
+    entries_left = entries.selectExpr("bucket", "table", "id", f"if(is_visit, {_VISITORS}, clique) AS clique")
+    return workspace.replace(entries, lookup(entries_left, firsts.select("bucket"), ["bucket"], "left_semi"))
 
 
-def _clique_links(indexed: DataFrame) -> DataFrame:
-    members = indexed.where("clique > 0").select("clique", "id", "copies")
+def _clique_links(members: DataFrame) -> DataFrame:
     # Each clique stands for several rows of the bounded sample.
     wholes = F.broadcast(members.groupBy("clique").agg(F.min("id").alias("root"), F.sum("copies").alias("rows")))
     return members.join(wholes, "clique").selectExpr("id", "root", "rows - copies AS partners")
 
 
-def _verify(tiles: Tiles, hashing: CrossPolytopeHash, min_cosine: float) -> list[np.ndarray]:
+def _verify(tiles: Tiles, atlas: Atlas, centres: np.ndarray) -> list[np.ndarray]:
     """Each linked vector of the tiles, the least id that it reaches there, and the rows it links to."""
-    first, second = _close_pairs(tiles, min_cosine)
-    cliques, copies, ids = tiles["clique"], tiles["copies"], tiles["id"]
-    uncounted = (cliques[first] != cliques[second]) | (cliques[first] == 0)
-    first, second = first[uncounted], second[uncounted]
-    buckets, entry = _rehash(tiles, first, second, hashing)
-    here = _first_shared(buckets, entry[first], entry[second]) == tiles["bucket"][first]
-    first, second = first[here], second[here]
+    first, second = _close_pairs(tiles, atlas.min_cosine)
+    here = _counts_here(tiles, first, second, atlas, centres)
+    first, second, copies, ids = first[here], second[here], tiles["copies"], tiles["id"]
     distinct, roots = smallest_linked(ids, first, second)
     partners, place = np.zeros(len(distinct), np.int64), np.searchsorted(distinct, ids)
     np.add.at(partners, place[first], copies[second])
@@ -202,23 +224,16 @@ def _close_pairs(tiles: Tiles, min_cosine: float) -> np.ndarray:
     return found[:, found[0] < found[1]]
 
 
-def _rehash(
-    tiles: Tiles, first: np.ndarray, second: np.ndarray, hashing: CrossPolytopeHash
-) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets, by table, of each distinct vector in the pairs, and each paired row's place among them."""
-    paired, entry = np.zeros(len(tiles.rows), bool), np.zeros(len(tiles.rows), np.intp)
-    paired[first] = paired[second] = True
-    _, once, entry[paired] = np.unique(tiles["id"][paired], return_index=True, return_inverse=True)
-    buckets = _buckets(tiles.rows["embedding"].take(np.flatnonzero(paired)[once]), hashing)
-    return buckets.reshape(-1, hashing.tables, hashing.probes), entry
-
-
-def _first_shared(buckets: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For each pair, the least bucket that both enter in the first table where they share one."""
-    shared, waiting = np.zeros(len(first), np.int64), np.arange(len(first))
-    for table in buckets.transpose(1, 0, 2):
-        ours, theirs = table[first[waiting]], table[second[waiting]]
-        common = np.logical_or.reduce([ours == probe[:, None] for probe in theirs.T])
-        shared[waiting] = ours.min(axis=1, where=common, initial=np.iinfo(np.int64).max)
-        waiting = waiting[~common.any(axis=1)]
-    return shared
+def _counts_here(tiles: Tiles, first: np.ndarray, second: np.ndarray, atlas: Atlas, centres: np.ndarray) -> np.ndarray:
+    """Whether each pair of rows is in no common clique, and this is the first bucket that it shares."""
+    here = np.zeros(len(first), bool)
+    paired = np.flatnonzero(np.bincount(np.append(first, second)))
+    _, once, vectors = np.unique(tiles["id"][paired], return_index=True, return_inverse=True)
+    for rows, directions in _by_length(tiles.rows["embedding"].take(paired[once])):
+        entry = np.full(len(tiles.rows), -1)
+        entry[paired] = np.where(np.isin(vectors, rows), np.searchsorted(rows, vectors), -1)
+        cliques = _cliques(directions, centres, atlas.min_cosine)[entry]
+        own = np.flatnonzero((entry[first] >= 0) & ((cliques[first] != cliques[second]) | (cliques[first] == 0)))
+        shared = atlas.first_shared(directions, entry[first[own]], entry[second[own]], tiles["table"].max() + 1)
+        here[own] = shared == tiles["bucket"][first[own]]
+    return here

@@ -2,8 +2,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from linkloom.llm import tiles
+from linkloom.llm import embeddings, tiles
 from linkloom.llm.cross_polytope import CrossPolytopeHash, hadamard, unit_rows
 from linkloom.llm.embeddings import near_duplicate_vectors
 from tests.comparison import assert_same_rows
@@ -42,6 +43,35 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     assert not any(links[n] for n in range(300, 600))
 
 
+def around(axes, background, random):
+    """A direction for each axis; those of one axis have about the cosine ``background``."""
+    noise = random.standard_normal(axes.shape) / math.sqrt(axes.shape[1])
+    return unit_rows(math.sqrt(background) * axes + math.sqrt(1 - background) * noise)
+
+
+@pytest.mark.parametrize(("count", "clusters", "background"), [(8_000, 1, 0.8), (12_000, 3, 0.7)])
+def test_vectors_that_share_directions_are_seldom_compared(spark, monkeypatch, count, clusters, background):
+    compared = []
+
+    def watch(postings, *rest):
+        sizes = postings.groupBy("bucket").agg(F.expr("count(*) AS all"), F.expr("count_if(clique > 0) AS spared"))
+        compared.append(sizes.selectExpr("sum(all * (all - 1) - spared * (spared - 1))").first()[0])
+        return tiles.compare_in_tiles(postings, *rest)
+
+    monkeypatch.setattr(embeddings, "compare_in_tiles", watch)
+    random = np.random.default_rng(3)
+    axes = unit_rows(random.standard_normal((clusters, 64)))
+    base = around(axes[np.arange(count) % clusters], background, random)
+    # Pairs beside the mean, and across the rim of its cap.
+    base[:100] = at_cosine(axes[[0] * 100], np.r_[[0.97] * 3, [0.55] * 97][:, None], random)
+    vectors = np.vstack([base, at_cosine(base[:600], 0.9501, random)])
+    expected = np.concatenate([(part @ vectors.T >= 0.95).sum(axis=1) - 1 for part in np.array_split(vectors, 20)])
+    links = by_id(near_duplicate_vectors(table(spark, enumerate(vectors.tolist()), SCHEMA)), "n_links", "vec_id")
+    found = np.array([links[n] for n in range(len(vectors))])
+    assert (found <= expected).all() and found.sum() >= 0.99 * expected.sum()
+    assert compared[0] < 0.01 * len(vectors) ** 2
+
+
 def test_dense_groups_with_fringes_match_brute_force(spark, as_if_large):
     random = np.random.default_rng(2)
     centres = unit_rows(random.standard_normal((40, 32)))
