@@ -9,6 +9,7 @@ Only the hits are spelled out, verified word for word, and shuffled.
 from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,8 +47,11 @@ def contamination_report(
     """
     verdict = _contaminated(words_per_hit).alias("contaminated")
     with Workspace(docs.sparkSession) as workspace:
-        rows, hits = _scan(docs, benchmark, window_words, workspace)
-        judged = lookup(store(rows), hits.drop("n_words"), ["key"], "left")
+        rows, hits, owners = _scan(docs, benchmark, window_words, workspace)
+        hits = workspace.store(hits)
+        listed = lookup(hits.select("key", F.explode("owners").alias("owners")), owners, ["owners"])
+        items = listed.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        judged = lookup(store(rows), hits.select("key", "hit_words").join(items, "key"), ["key"], "left")
     judged = judged.withColumns({name: F.coalesce(name, F.array()) for name in ("hit_words", "item_ids")})
     return judged.select("key.doc_id", "n_words", F.size("hit_words").alias("n_hit"), "hit_words", "item_ids", verdict)
 
@@ -61,7 +65,7 @@ def drop_contaminated(
     """The rows, unchanged and with their repeats, that :func:`contamination_report` finds clean."""
     verdict = _contaminated(words_per_hit)
     with Workspace(docs.sparkSession) as workspace:
-        _, hits = _scan(docs, benchmark, window_words, workspace)
+        hits = _scan(docs, benchmark, window_words, workspace).hits
         clean = lookup(boxed(docs, key=document_key()), hits.where(verdict).select("key"), ["key"], "left_anti")
     return clean.select("row.*")
 
@@ -69,9 +73,13 @@ def drop_contaminated(
 def remove_benchmark_spans(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
 ) -> DataFrame:
-    """Every row, with each hit word and the separators after it cut from ``text``; null stays null."""
+    """Every row, with each hit word and the separators after it cut from ``text``.
+
+    Texts without hits, null and empty ones too, stay as they are, and no text is too long. Overlapping
+    windows are cut together. Repeated rows are cut alike, no rows give none, and all other columns stay.
+    """
     with Workspace(docs.sparkSession) as workspace:
-        _, hits = _scan(docs, benchmark, window_words, workspace)
+        hits = _scan(docs, benchmark, window_words, workspace).hits
         spared = hits.selectExpr("key", "array_except(sequence(0, n_words - 1), hit_words) AS spared")
         joined = lookup(boxed(docs, key=document_key()), spared, ["key"], "left")
     text, touched = F.col("row.text"), F.col("spared").isNotNull()
@@ -93,38 +101,50 @@ def _words() -> Column:
     return F.regexp_extract_all(lowered, F.lit(f"[^{_SEPARATORS}]+"), 0)
 
 
-def _scan(
-    docs: DataFrame, benchmark: DataFrame, window_words: int, workspace: Workspace
-) -> tuple[DataFrame, DataFrame]:
-    """``key, n_words`` of every row, and ``key, n_words, hit_words, item_ids`` of each distinct one with hits."""
+class _Scan(NamedTuple):
+    """``key, n_words`` of every row, and ``key, n_words, hit_words, owners`` of each distinct one with hits.
+
+    A set of items goes by a 128-bit name, so that boilerplate shared by many items weighs no more than any
+    other window. The hits list such names, and ``owners, item_id`` spells them out.
+    """
+
+    rows: DataFrame
+    hits: DataFrame
+    owners: DataFrame
+
+
+def _scan(docs: DataFrame, benchmark: DataFrame, window_words: int, workspace: Workspace) -> _Scan:
     require_count("window_words", window_words, minimum=1)
-    windows, facts = measure(
-        workspace.store, _benchmark_windows(benchmark, window_words), count="count(*)", lengths="collect_set(length)"
-    )
+    listed = workspace.store(_benchmark_windows(benchmark, window_words))
+    name = "struct(bit_xor(xxhash64(item_id)) AS high, bit_xor(xxhash64(1, item_id)) AS low) AS owners"
+    windows = listed.groupBy("phrase", "length", "hash").agg(F.expr(name))
+    windows, facts = measure(workspace.store, windows, count="count(*)", lengths="collect_set(length)")
     lengths = sorted(facts["lengths"] or [window_words])
     suspects = workspace.store(_suspects(_document_runs(docs, lengths), windows, int(facts["count"]), lengths[0]))
     verified = lookup(suspects.where("phrase IS NOT NULL"), windows.drop("hash"), ["phrase"])
     covered = "sequence(start, start + length - 1)"
     hits = verified.groupBy("key", "n_words").agg(
         F.expr(f"sort_array(array_distinct(flatten(collect_set({covered})))) AS hit_words"),
-        F.expr("sort_array(array_distinct(flatten(collect_set(item_ids)))) AS item_ids"),
+        F.collect_set("owners").alias("owners"),
     )
-    return suspects.where("is_first").select("key", "n_words"), hits
+    owners = listed.join(windows.groupBy("owners").agg(F.min("phrase").alias("phrase")), "phrase")
+    return _Scan(suspects.where("is_first").select("key", "n_words"), hits, owners.select("owners", "item_id"))
 
 
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """``phrase, length, hash, item_ids`` of each distinct window."""
+    """The distinct ``item_id, phrase, length, hash`` of the windows."""
     return (
         benchmark.select("item_id", _words().alias("words"))
         .selectExpr("*", f"explode(sequence(0, greatest(size(words) - {window_words}, 0))) AS start")
         .selectExpr("item_id", f"slice(words, start + 1, {window_words}) AS run")
         .where("size(run) > 0")
-        .groupBy(
-            F.expr("array_join(run, ' ') AS phrase"),
-            F.expr("size(run) AS length"),
-            F.expr("xxhash64(transform(run, word -> xxhash64(word))) AS hash"),
+        .selectExpr(
+            "item_id",
+            "array_join(run, ' ') AS phrase",
+            "size(run) AS length",
+            "xxhash64(transform(run, word -> xxhash64(word))) AS hash",
         )
-        .agg(F.collect_set("item_id").alias("item_ids"))
+        .distinct()
     )
 
 

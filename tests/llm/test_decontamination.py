@@ -84,3 +84,18 @@ def test_every_row_is_reported_whatever_its_id_and_repeats(spark, as_if_large):
     rows = [*[(1, PASSAGE)] * 20, (1, "solitary"), *[(2, "clean")] * 2, *[(None, PASSAGE), (None, None)] * 2]
     report = contamination_report(table(spark, rows), table(spark, ITEMS, ITEM_SCHEMA))
     assert_same_rows(report.collect(), [expected_row(*row) for row in rows])
+
+
+def test_spans_are_cut_from_repeated_rows_and_from_no_rows(spark):
+    benchmark = table(spark, ITEMS, ITEM_SCHEMA)
+    assert remove_benchmark_spans(table(spark, [(1, "a solitary b")] * 2), benchmark).collect() == [(1, "a b")] * 2
+    assert remove_benchmark_spans(documents(spark, []), benchmark).collect() == []
+
+
+def test_boilerplate_shared_by_many_items_is_not_copied_onto_every_hit(spark):
+    # The 60,000 hits would otherwise carry 10,000 ids each.
+    boilerplate = prose(5, 24)
+    benchmark = table(spark, [(n, f"{boilerplate} q{n}") for n in range(10_000)], ITEM_SCHEMA)
+    report = contamination_report(documents(spark, [f"{boilerplate} " * 5_000, boilerplate, "clean"]), benchmark)
+    assert by_id(report, "item_ids") == {0: list(range(10_000)), 1: list(range(10_000)), 2: []}
+    assert by_id(report, "n_hit") == {0: 120_000, 1: 24, 2: 0}
