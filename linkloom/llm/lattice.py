@@ -6,16 +6,21 @@ those of its pre-tokens in a row, so a spelling that recurs is worked out only o
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 
-from linkloom.llm.arrays import bounds_of, scramble, unpack_bytes
+from linkloom.llm.arrays import bounds_of, ranges, scramble, unpack_bytes
 from linkloom.llm.pieces import PieceModel
 
 END = -1
 
+# For fewer pre-tokens than this, a step of array operations costs more than a plain loop.
+_FEW = 16
+
 
 class PieceTrie:
     """A model's pieces as a byte trie in flat arrays, with ``alpha`` times their log-probabilities.
@@ -77,6 +82,7 @@ class Lattice:
         node_at = np.empty(len(data) + 1, np.int32)
         node_at[place] = np.arange(len(data))
         self.entry = node_at[bounds[:-1]]
+        self._place, self._bounds, self._node_at = place, bounds, node_at.copy()
         node_at[bounds] = END
 
         matches = _match_pieces(data, place, levels, trie)
@@ -90,11 +96,13 @@ class Lattice:
         self.target = node_at.take(np.repeat(place, degrees) + self.length)
 
         self.log_chance, onward = trie.scores.take(self.piece), np.zeros(len(data) + 1)
-        for low, high in zip(levels, levels[1:]):
+        wide = levels[: np.count_nonzero(np.diff(levels) >= _FEW) + 1]
+        for low, high in zip(wide, wide[1:]):
             edges = slice(self.first[low], self.first[high])
             weights = self.log_chance[edges] + onward.take(self.target[edges])
             onward[low:high] = np.logaddexp.reduceat(weights, self.first[low:high] - edges.start)
             self.log_chance[edges] = weights - np.repeat(onward[low:high], degrees[low:high])
+        self._normalise_from(wide[-1], onward)
         self._chance = np.exp(self.log_chance)
         self._chance[self.first[1:] - 1] = np.inf
 
@@ -111,23 +119,50 @@ class Lattice:
         that place, so it does not depend on the other walks.
         """
         chosen = np.full(size, -1, np.int32)
-        while len(nodes):
-            edges = self.first.take(nodes)
-            draws = (scramble(streams + places.view(np.uint64)) >> 11) * 2.0**-53 - self._chance.take(edges)
-            passing = np.flatnonzero(draws >= 0)
-            draws = draws.take(passing)
-            while len(passing):
-                edges[passing] += 1
-                draws -= self._chance.take(edges.take(passing))
-                still = np.flatnonzero(draws >= 0)
-                passing, draws = passing.take(still), draws.take(still)
-            chosen[places] = edges
+        while len(nodes) >= _FEW:
+            chosen[places] = edges = self._draw(nodes, places, streams)
             nodes = self.target.take(edges)
             going = np.flatnonzero(nodes != END)
             places = places.take(going) + self.length.take(edges.take(going))
             nodes, streams = nodes.take(going), streams.take(going)
+        # The last few walks may be very long. They draw at every byte ahead at once, and then only hop.
+        starts = self._place.take(nodes)
+        ahead = self._bounds.take(self._bounds.searchsorted(starts, "right")) - starts
+        places = ranges(places, ahead)
+        edges = self._draw(self._node_at.take(ranges(starts, ahead)), places, np.repeat(streams, ahead))
+        hops, is_visited, byte = memoryview(self.length.take(edges)), np.zeros(len(edges), bool), 0
+        while byte < len(hops):
+            is_visited[byte] = True
+            byte += hops[byte]
+        chosen[places[is_visited]] = edges[is_visited]
         return chosen
 
+    def _draw(self, nodes: np.ndarray, places: np.ndarray, streams: np.ndarray) -> np.ndarray:
+        edges = self.first.take(nodes)
+        draws = (scramble(streams + places.view(np.uint64)) >> 11) * 2.0**-53 - self._chance.take(edges)
+        passing = np.flatnonzero(draws >= 0)
+        draws = draws.take(passing)
+        while len(passing):
+            edges[passing] += 1
+            draws -= self._chance.take(edges.take(passing))
+            still = np.flatnonzero(draws >= 0)
+            passing, draws = passing.take(still), draws.take(still)
+        return edges
+
+    def _normalise_from(self, low: int, onward: np.ndarray) -> None:
+        """Turn scores into log-chances node by node, given the log-weight ``onward`` of all nodes before."""
+        first, target, scores, totals = map(memoryview, (self.first, self.target, self.log_chance, onward))
+        for node in range(low, len(first) - 1):
+            edges = range(first[node], first[node + 1])
+            totals[node] = reduce(_log_add, [scores[edge] + totals[target[edge]] for edge in edges])
+        rest = slice(first[low], None)
+        self.log_chance[rest] += onward.take(self.target[rest])
+        self.log_chance[rest] -= np.repeat(onward[low:-1], np.diff(self.first[low:]))
+
+
+def _log_add(first: float, second: float) -> float:
+    return max(first, second) + math.log1p(math.exp(-abs(first - second)))
+
 
 def _match_pieces(
     data: np.ndarray, place: np.ndarray, levels: np.ndarray, trie: PieceTrie

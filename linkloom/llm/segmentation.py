@@ -71,7 +71,9 @@ def decode_ids(frame: DataFrame, ids: str = "ids", model_path: str | None = None
     """Add ``decoded``, the text that the array column ``ids`` spells; every row is kept.
 
     It is null if the array is null or holds a null or a number outside the vocabulary. Begin and end
-    ids spell nothing, and bytes that are not UTF-8 become U+FFFD.
+    ids spell nothing, and bytes that are not UTF-8 become U+FFFD. An empty array spells an empty text, and
+    none is too long. Repeated rows decode alike and no rows give none. A column ``decoded`` is replaced and
+    the others stay.
     """
     model = PieceModel(model_path)
     return annotate(frame, F.col(ids), lambda lists: [model.decode(lists)], "decoded string", _PORTION_BYTES)

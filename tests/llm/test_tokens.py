@@ -110,5 +110,18 @@ def test_decoding_handles_special_and_unsound_ids(spark, model):
     assert [decoded[n] for n in range(len(lists))] == [*map(model.processor.decode, sound), *[None] * 4]
 
 
+def test_a_long_unbroken_text_survives_a_round_trip(spark):
+    text = "".join(np.random.default_rng(0).choice(list("acgt"), 1_000_000))
+    sampled = sample_segmentations(documents(spark, [text])).selectExpr("doc_id", "segmentations[1].ids AS ids")
+    [row] = decode_ids(sampled).select("decoded").collect()
+    assert row.decoded == text
+
+
+def test_decoding_keeps_other_columns_and_takes_no_rows(spark):
+    frame = with_clashes(table(spark, [([],)], "ids array<int>"), "decoded")
+    assert decode_ids(frame).first().decoded == "" and decode_ids(frame.limit(0)).collect() == []
+    assert_clashes_survive(decode_ids(frame))
+
+
 def test_no_documents_give_no_rows(spark):
     assert count_tokens(documents(spark, [])).collect() == sample_segmentations(documents(spark, [])).collect() == []
