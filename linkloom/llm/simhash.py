@@ -59,7 +59,8 @@ def near_duplicate_groups(
 
     Fingerprints within ``max_distance`` bits are linked, and no such link is missed. ``component_id`` is
     the smallest ``doc_id`` that links lead to, or null if all of those are null. Null and blank texts
-    are copies of each other, repeated rows are repeated in the result, and other columns are ignored.
+    are copies of each other, repeated rows are repeated in the result, and other columns are ignored. Every
+    shingle of a very long text votes, in linear time.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     return grouped.selectExpr("key.doc_id", "id AS fingerprint", "leader.doc_id AS component_id")

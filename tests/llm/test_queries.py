@@ -1,17 +1,21 @@
 """The ready-made corpus reports, on whole tables."""
 
+import base64
 import hashlib
+import re
 import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from linkloom.llm import queries
+from linkloom.llm.cross_polytope import unit_rows
 from linkloom.llm.pieces import PieceModel
 from linkloom.sources.tables import read_table
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.llm.corpus import by_id, table
+from tests.llm.corpus import by_id, components, table
 from tests.llm.test_importance import expected_draw
 from tests.llm.test_pii import plain_spans
 from tests.llm.test_simhash import fingerprint
@@ -28,18 +32,33 @@ def is_held_out(doc_id):
     return zlib.crc32(str(doc_id).encode()) % 4 == 2
 
 
-def test_benchmark_overlap_matches_sql_without_python(spark, medium_crawl, capsys):
+def test_benchmark_overlap_matches_sql_without_python(spark, medium_crawl, capsys, monkeypatch):
+    def explain_and_write(frame):
+        frame.explain()
+        return DataFrameWriter(frame)
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(explain_and_write))
     report = queries.benchmark_overlap(spark, medium_crawl)
     assert_matches_sql(report, queries.BENCHMARK_OVERLAP_SQL, medium_crawl)
     assert not report.where("contaminated").isEmpty()
     report.explain()
-    assert "Python" not in capsys.readouterr().out
+    plans = capsys.readouterr().out
+    assert "regexp_extract_all" in plans and not re.search("Python|Arrow|Pandas|ExistingRDD", plans)
+
 
+def test_every_page_comes_back_from_its_archive(spark, medium_crawl, tmp_path):
+    given = read_table(spark, medium_crawl, "pages")
+    copies = given.where("page_id % 3 = 0").withColumn("page_id", -1 - F.col("page_id"))
+    given.union(copies).write.parquet(f"{tmp_path}/pages.parquet")
+    pages = by_id(read_table(spark, str(tmp_path), "pages"), "html", "page_id")
+    responses = {pages[page_id]: page_id for page_id in sorted(pages)}
 
-def test_every_page_comes_back_from_its_archive(spark, medium_crawl):
-    pages = by_id(read_table(spark, medium_crawl, "pages"), "html", "page_id")
-    sizes = by_id(queries.archived_pages(spark, medium_crawl), "payload_bytes", "page_id")
-    assert sizes == {page_id: len(html.encode()) for page_id, html in pages.items()}
+    def expected(page_id, html):
+        digest = base64.b32encode(hashlib.sha1(html.encode()).digest()).decode()
+        kind = ("response", None) if responses[html] == page_id else ("revisit", responses[html])
+        return page_id, len(html.encode()), digest, *kind
+
+    assert_same_rows(queries.archived_pages(spark, str(tmp_path)).collect(), map(expected, pages, pages.values()))
 
 
 def test_held_out_toxic_documents_are_recognised(spark, large_crawl):
@@ -89,11 +108,16 @@ def test_copies_share_a_fingerprint_and_a_group(spark, medium_crawl, texts):
     assert len({(texts[row.doc_id], row.component_id) for row in rows}) == len(set(texts.values()))
 
 
-def test_embedding_links_match_brute_force(spark, medium_crawl):
-    vectors = by_id(read_table(spark, medium_crawl, "embeddings"), "embedding", "vec_id")
-    directions = np.array([vector / np.linalg.norm(vector) for vector in vectors.values()])
-    expected = dict(zip(vectors, (directions @ directions.T >= 0.95).sum(axis=1) - 1))
-    assert by_id(queries.embedding_duplicates(spark, medium_crawl), "n_links", "vec_id") == expected
+def test_embedding_links_match_brute_force(spark, medium_crawl, tmp_path):
+    given = np.array(list(by_id(read_table(spark, medium_crawl, "embeddings"), "embedding", "vec_id").values()))
+    noise = np.random.default_rng(0).standard_normal((300, 64)) * given.std() / 5
+    vectors = np.vstack([given, given[np.arange(300) % 100] + noise]).astype(np.float32)
+    table(spark, enumerate(vectors.tolist()), EMBEDDINGS).write.parquet(f"{tmp_path}/embeddings.parquet")
+    close = unit_rows(vectors) @ unit_rows(vectors).T >= 0.95
+    leaders = components(range(len(vectors)), np.argwhere(close).tolist())
+    expected = [(n, int(close[n].sum()) - 1, leader, n == leader) for n, leader in leaders.items()]
+    assert close.sum() > len(vectors) + 1_000
+    assert_same_rows(queries.embedding_duplicates(spark, str(tmp_path)).collect(), expected)
 
 
 def test_shards_differ_by_few_bytes(spark, medium_crawl, texts):
