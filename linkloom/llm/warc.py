@@ -91,11 +91,12 @@ def read_warc(
     one that it stands for. The last two are page ids, null unless :func:`write_warc` wrote the record.
 
     Damage fails the job if ``strict``; otherwise it gives a row with an ``error``, and reading goes on.
+    An uncompressed ``.warc`` file is not passed over, but counts as damaged.
     Spark fetches archives of up to ``buffered_bytes``, from any store. Larger ones are streamed by
     PyArrow, so that no archive needs to fit in memory. Empty files and folders give no rows.
     """
     require_path("path", path)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).drop("modificationTime")
+    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.{gz,warc}").drop("modificationTime")
     is_small = F.col("length") <= buffered_bytes
     archives = files.where(is_small).unionByName(files.where(~is_small).drop("content"), allowMissingColumns=True)
     records = map_batches(archives, partial(_read_archives, strict=strict), _RECORD_FIELDS)

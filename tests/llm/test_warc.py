@@ -112,3 +112,9 @@ def test_broken_compression_fails_a_strict_read_only(spark, tmp_path):
     assert rows[3].error == "the archive is cut off"
     with pytest.raises(PythonException, match="a.warc.gz at byte"):
         read_warc(spark, str(tmp_path)).collect()
+
+
+def test_an_uncompressed_archive_is_reported_and_not_passed_over(spark, tmp_path):
+    (tmp_path / "plain.warc").write_bytes(b"WARC/1.1\r\nContent-Length: 0\r\n\r\n\r\n\r\n")
+    [record] = read_warc(spark, str(tmp_path), strict=False).collect()
+    assert record.error and record.archive.endswith("plain.warc")
