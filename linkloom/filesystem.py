@@ -28,6 +28,10 @@ class Location:
         found = self._system.globStatus(self._path) or []
         return sorted(status.getPath().toString() for status in found)
 
+    def size(self) -> int:
+        """The bytes of all files under this path."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         """The contents of a small UTF-8 file."""
         with closing(self._system.open(self._path)) as stream:

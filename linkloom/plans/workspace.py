@@ -80,6 +80,7 @@ class Workspace:
     """Scratch tables and cached frames that last for one ``with`` block."""
 
     def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
         self._folder = OwnedFolder(spark, scratch_path(spark, "workspace"))
         self._tables: dict[DataFrame, OwnedFolder] = {}
         self._cached: list[DataFrame] = []
@@ -92,8 +93,12 @@ class Workspace:
             frame.unpersist()
         self._folder.remove()
 
+    def folder(self) -> OwnedFolder:
+        """A new, empty folder."""
+        return OwnedFolder(self._spark, f"{self._folder}/{uuid.uuid4().hex}")
+
     def store(self, frame: DataFrame) -> DataFrame:
-        folder = OwnedFolder(frame.sparkSession, f"{self._folder}/{uuid.uuid4().hex}")
+        folder = self.folder()
         stored = store(frame, f"{folder}/rows")
         self._tables[stored] = folder
         return stored

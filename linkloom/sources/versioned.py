@@ -2,8 +2,10 @@
 
 A folder counts once its marker file exists. A writer that stops halfway therefore leaves the
 previous state readable. A folder's name also tells which batch of which stream it holds, if any, so a
-batch is skipped exactly when it is stored already. Nothing is overwritten or removed. One writer at a
-time is assumed.
+batch is skipped exactly when it is stored already. No version is overwritten or removed. One writer at
+a time is assumed.
+
+Large versions of a table with a key are bucketed by it, so a few keys are read from a few buckets.
 """
 
 from __future__ import annotations
@@ -13,15 +15,14 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkloom.filesystem import Location
-from linkloom.plans.frames import stack, summary_table
-from linkloom.validation import require_path
+from linkloom.plans.buckets import BucketedTable, Keys, first_layer_to_merge, overlay
+from linkloom.plans.frames import summary_table
+from linkloom.validation import require_columns, require_path
 
 _MARKER = "_COMPLETE"
-_MOST_PENDING_UPSERTS = 10
 
 
 class VersionClashError(RuntimeError):
@@ -36,9 +37,11 @@ class StreamBatch(NamedTuple):
 
 
 class _Version(NamedTuple):
+    """The rows that were written by the versions from ``since`` to ``number``; since 0 for a snapshot."""
+
     number: int
-    is_snapshot: bool
-    path: str
+    since: int
+    rows: BucketedTable
     batch: StreamBatch | None
 
 
@@ -50,8 +53,7 @@ class VersionedTable:
         self.spark = spark
         self.folder = folder
         self.key = list(key)
-        self._schema = schema
-        self._columns = StructType.fromDDL(schema).names
+        self._schema = StructType.fromDDL(schema)
 
     def version(self) -> int | None:
         """The number of the last complete version, if there is one."""
@@ -71,9 +73,14 @@ class VersionedTable:
             raise VersionClashError(f"{self.folder} holds {last} and cannot take {batch}")
         return last == batch
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
+    def read(self, keys: Keys | None = None) -> DataFrame:
         """The rows of the last complete version, or just those with one of the given ``keys``."""
-        return self._resolve(self._current(), keys)
+        if keys:
+            # Equal values of different types hash to different buckets.
+            types = {name: self._schema[name].dataType.simpleString() for name in self.key}
+            require_columns(keys.rows, "keys", **types)
+        layers = [version.rows for version in self._current()]
+        return overlay(layers, self.key, keys) if layers else summary_table(self.spark, [], self._schema.toDDL())
 
     def publish(self, rows: DataFrame, once: int | StreamBatch | None = None) -> bool:
         """Replace the contents by a new version.
@@ -86,8 +93,8 @@ class VersionedTable:
     def upsert(self, rows: DataFrame, once: int | StreamBatch | None = None) -> bool:
         """Like :meth:`publish`, but keep the stored rows whose key is not among ``rows``.
 
-        Usually just ``rows`` are written. Once several upserts have piled up, they are folded into a
-        new snapshot to keep reading cheap.
+        Usually just ``rows`` are written. Once several upserts have piled up, they are folded into one to
+        keep reading cheap, and into a new snapshot once they amount to a fair share of the last.
         """
         if not self.key:
             raise ValueError("a table needs a key to take upserts")
@@ -103,45 +110,32 @@ class VersionedTable:
             if not any(version.number == number and not version.batch for version in self._versions()):
                 raise VersionClashError(f"{self.folder} has passed version {number} without this write")
             return False
-        added = self._write(rows, number, replace or not current, batch)
-        if not added.is_snapshot and len(current) > _MOST_PENDING_UPSERTS:
-            added = self._write(self._resolve([*current, added]), number, True, batch)
-        Location(self.spark, f"{added.path}/{_MARKER}").touch()
+        added = self._write(rows, number, 0 if replace or not current else number, batch)
+        layers = [version.rows for version in (*current, added)]
+        if added.since and (first := first_layer_to_merge(layers)) is not None:
+            added = self._write(overlay(layers[first:], self.key), number, current[first].since, batch)
+        Location(self.spark, f"{added.rows.path}/{_MARKER}").touch()
         return True
 
-    def _write(self, rows: DataFrame, number: int, is_snapshot: bool, batch: StreamBatch | None) -> _Version:
-        kind = "snapshot" if is_snapshot else "upsert"
+    def _write(self, rows: DataFrame, number: int, since: int, batch: StreamBatch | None) -> _Version:
+        kind = {number: "upsert", 0: "snapshot"}.get(since, f"since{since}")
         origin = f"-{batch.stream}-{batch.number}" if batch else ""
         path = f"{self.folder}/{number:010d}-{kind}-{uuid.uuid4().hex}{origin}"
-        rows.select(*self._columns).write.parquet(path)
-        return _Version(number, is_snapshot, path, batch)
+        return _Version(number, since, BucketedTable.write(rows.select(*self._schema.names), path, self.key), batch)
 
     def _versions(self) -> list[_Version]:
         versions = []
         for marker in Location(self.spark, f"{self.folder}/*/{_MARKER}").matches():
             path = marker.rpartition("/")[0]
             number, kind, _, *origin = path.rpartition("/")[2].split("-")
+            since = {"upsert": number, "snapshot": 0}.get(kind, kind.removeprefix("since"))
             batch = StreamBatch(origin[0], int(origin[1])) if origin else None
-            versions.append(_Version(int(number), kind == "snapshot", path, batch))
+            versions.append(_Version(int(number), int(since), BucketedTable(self.spark, path, self._schema), batch))
         return versions
 
     def _current(self) -> list[_Version]:
-        """The last snapshot and the upserts after it."""
+        """The last snapshot, and the upserts after it that no later version has taken in."""
         current: list[_Version] = []
         for version in self._versions():
-            current = [version] if version.is_snapshot else [*current, version]
+            current = [*(earlier for earlier in current if earlier.number < version.since), version]
         return current
-
-    def _resolve(self, versions: Sequence[_Version], keys: DataFrame | None = None) -> DataFrame:
-        if not versions:
-            return summary_table(self.spark, [], self._schema)
-        frames = [self.spark.read.schema(self._schema).parquet(version.path) for version in versions]
-        if keys is not None:
-            frames = [frame.join(keys, self.key, "left_semi") for frame in frames]
-        rows, *upserts = frames
-        if upserts:
-            aged = stack(frame.withColumn("_age", F.lit(-n)) for n, frame in enumerate(upserts))
-            values = (F.min_by(c, "_age").alias(c) for c in self._columns if c not in self.key)
-            newest = aged.groupBy(*self.key).agg(*values)
-            rows = rows.join(newest, self.key, "left_anti").unionByName(newest)
-        return rows.select(*self._columns)

@@ -13,11 +13,13 @@ from linkloom.functions.numeric import finite
 from linkloom.graph import ENDS, Graph, resolved
 from linkloom.operators.degrees import edge_ends
 from linkloom.operators.structure import triplets
+from linkloom.plans.buckets import Keys
 from linkloom.plans.ordering import top_per_group
+from linkloom.plans.workspace import Workspace
 from linkloom.sources.edge_files import FILE_EDGE_SCHEMA, split_edge_lines
 from linkloom.sources.versioned import VersionedTable
 from linkloom.streaming.job import StreamJob, append_to, folding_writer, upserting_job
-from linkloom.validation import require_count
+from linkloom.validation import require_columns, require_count
 
 
 def edge_file_ingest(lines: DataFrame, folder: str) -> StreamJob:
@@ -52,7 +54,7 @@ def threshold_crossings(edges: DataFrame, folder: str, threshold: int) -> Stream
     schema = "id bigint, degree bigint, earliest array<timestamp>, reached_at timestamp"
     table = VersionedTable(edges.sparkSession, f"{folder}/table", schema, ["id"])
 
-    def summarize(batch: DataFrame) -> DataFrame:
+    def summarize(batch: DataFrame, _: Workspace) -> DataFrame:
         ends = edge_ends(batch, "seen_at").where("seen_at IS NOT NULL").drop("incoming")
         first = top_per_group(ends, ["id"], ["seen_at"], threshold)
         earliest = first.groupBy("id").agg(F.expr("collect_list(seen_at) AS earliest"))
@@ -73,17 +75,21 @@ def provisional_authorities(edges: DataFrame, folder: str, scores: DataFrame) ->
     """Maintain ``id, edge_count, unscored_count, authority`` from fixed ``hub`` scores.
 
     ``authority`` sums the hubs over a destination's edges; sources without a finite one are counted.
+    The first batch copies the scores to ``<folder>/hubs``, from which each batch reads only what it needs.
     """
+    require_columns(scores, "scores", id="bigint", hub="double")
     schema = "id bigint, edge_count bigint, unscored_count bigint, authority double"
     table = VersionedTable(edges.sparkSession, f"{folder}/table", schema, ["id"])
-    hubs = scores.select("id", finite("hub").alias("hub"))
+    hubs = VersionedTable(edges.sparkSession, f"{folder}/hubs", "id bigint, hub double", ["id"])
 
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy("id").agg(*(F.sum(name).alias(name) for name in rows.columns[1:]))
 
-    def summarize(batch: DataFrame) -> DataFrame:
+    def summarize(batch: DataFrame, workspace: Workspace) -> DataFrame:
+        hubs.publish(scores.withColumn("hub", finite("hub")), once=0)
+        links = Keys.of(resolved(batch).select(*ENDS), ["src"], workspace.store)
         return combine(
-            triplets(Graph(hubs, resolved(batch).select(*ENDS)), ["src"]).selectExpr(
+            triplets(Graph(hubs.read(links.named("id")), links.rows), ["src"], links.count).selectExpr(
                 "dst AS id",
                 "1L AS edge_count",
                 "bigint(src_hub IS NULL) AS unscored_count",

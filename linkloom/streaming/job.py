@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from linkloom.filesystem import Location
+from linkloom.plans.buckets import Keys
+from linkloom.plans.workspace import Workspace
 from linkloom.sources.line_files import read_lines
 from linkloom.sources.versioned import StreamBatch, VersionedTable
 
@@ -101,24 +103,21 @@ def folding_writer(
     rows: DataFrame,
     folder: str,
     table: VersionedTable,
-    summarize: Callable[[DataFrame], DataFrame],
+    summarize: Callable[[DataFrame, Workspace], DataFrame],
     combine: Callable[[DataFrame], DataFrame],
 ) -> DataStreamWriter:
     """Keep per-key summaries in ``table`` itself, for work that needs batch operators.
 
     ``summarize`` reduces a batch to one row per key. ``combine`` merges those with the stored rows
-    of the same keys.
+    of the same keys, for which only their buckets are read.
     """
 
     def fold(arrived: DataFrame, batch: StreamBatch) -> None:
         if table.holds(batch):
             return
-        news = summarize(arrived).persist()
-        try:
-            stored = table.read(keys=news).select(*news.columns)
-            table.upsert(combine(news.union(stored)), batch)
-        finally:
-            news.unpersist()
+        with Workspace(arrived.sparkSession) as workspace:
+            news = Keys.of(summarize(arrived, workspace), table.key, workspace.store)
+            table.upsert(combine(news.rows.union(table.read(news).select(*news.rows.columns))), batch)
 
     return for_each_batch(rows, folder, fold)
 

@@ -4,6 +4,7 @@ import threading
 import pytest
 from pyspark.sql import SparkSession
 
+from linkloom.plans.buckets import BUCKET_BYTES_SETTING, BucketedTable
 from linkloom.plans.skew import BROADCAST_BYTES_SETTING, HOT_ROWS_SETTING
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -81,6 +82,22 @@ def as_if_large(configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def bucket_reads(configure, monkeypatch):
+    """Make buckets small, and list the columns and the share of its buckets that each lookup in a table reads."""
+    configure(BUCKET_BYTES_SETTING, "4096")
+    reads, read = [], BucketedTable.read
+
+    def watched(table, keys=None):
+        rows = read(table, keys)
+        if table.buckets > 1:
+            reads.append((rows.columns, len({path.rpartition("/")[0] for path in rows.inputFiles()}) / table.buckets))
+        return rows
+
+    monkeypatch.setattr(BucketedTable, "read", watched)
+    return reads
+
+
 @pytest.fixture
 def settings_stay(spark):
     """Fail if the session's planning settings differ at any time during the test, or after it."""

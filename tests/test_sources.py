@@ -6,6 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from linkloom.plans.buckets import Keys
+from linkloom.plans.workspace import store
 from linkloom.sources import edge_files, score_files
 from linkloom.sources.line_files import read_numbered_lines, write_line_files
 from linkloom.sources.quarantine import BadInputError
@@ -134,6 +136,19 @@ def test_upserts_overlay_fold_and_ignore_repeats(spark, tmp_path):
     assert len(list(tmp_path.glob("*-snapshot-*"))) == 2
 
 
+def test_small_upserts_are_folded_without_rewriting_a_large_snapshot(spark, tmp_path, bucket_reads):
+    stored = VersionedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"])
+    stored.publish(spark.range(10_000).selectExpr("id", "xxhash64(id) AS value"))
+    for number in range(1, 14):
+        stored.upsert(spark.range(number % 5, number % 5 + 1, numPartitions=1).selectExpr("id", f"{number}L AS value"))
+    assert not bucket_reads and len(list(tmp_path.glob("*-snapshot-*"))) == len(list(tmp_path.glob("*-since1-*"))) == 1
+    found = stored.read(Keys.of(spark.range(-1, 5), ["id"], store))
+    assert_same_rows(found.collect(), [(0, 10), (1, 11), (2, 12), (3, 13), (4, 9)])
+    assert stored.read().count() == 10_000 and stored.read(Keys.of(spark.range(0), ["id"], store)).count() == 0
+    with pytest.raises(TypeError):
+        stored.read(Keys.of(table(spark, [(1,)], "id int"), ["id"], store))
+
+
 def test_a_write_is_skipped_only_if_that_very_one_is_stored(spark, tmp_path):
     stored = VersionedTable(spark, str(tmp_path), "id bigint")
     assert stored.publish(spark.range(1), StreamBatch("aa", 5))

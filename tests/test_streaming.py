@@ -131,3 +131,19 @@ def test_every_batch_publishes_a_whole_ranking(spark, tmp_path, settings_stay):
     second = feed.deliver((2, 1, 2, "delete", None, at(2), at(2)))
     assert first.count() == 4
     assert_same_rows(second.collect(), [(3, 1.0, 0.0), (4, 0.0, 1.0)])
+
+
+def test_a_small_batch_reads_only_its_own_buckets(spark, tmp_path, bucket_reads):
+    scores = spark.range(80_000).selectExpr("id", "id / 8 AS hub")
+    jobs = {
+        partial(edges.threshold_crossings, threshold=3): ("degree > 2", [(7, 12), (9, 12)]),
+        partial(edges.provisional_authorities, scores=scores): ("edge_count > 1", [(9, 11, 0, 9.875)]),
+    }
+    for number, (build, (changed, expected)) in enumerate(jobs.items()):
+        feed = Feed(spark, tmp_path / str(number), EDGE_SCHEMA, build)
+        feed.deliver(*((n, n, 1, at(1)) for n in range(40_000)))
+        bucket_reads.clear()
+        stored = feed.deliver(*[(7, 9, 1, at(2))] * 10)
+        *lookups, _ = bucket_reads
+        assert lookups and all(share <= 1 / 32 for _, share in lookups)
+        assert_same_rows(stored.where(changed).drop("reached_at").collect(), expected)
