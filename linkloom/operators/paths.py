@@ -1,28 +1,31 @@
 """What reaches what along directed paths: distances, strong components, the bow tie, harmonic centrality.
 
-All of them pass values along links until nothing changes. A loop at every vertex keeps its own value in
-the pass, so that many steps chain into one job, and only a value that has just changed moves on.
+All of them pass values along links until nothing changes, as :mod:`linkloom.plans.frontier` lays out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.graph import ENDS, Graph, endpoints, links, links_with_loops, resolved
+from linkloom.graph import ENDS, Graph, both_ways, endpoints, links, resolved
 from linkloom.operators.sketches import order_free_estimate
 from linkloom.operators.structure import triplets
+from linkloom.plans.chains import follow_pointers
 from linkloom.plans.frames import side_by_side, stack
-from linkloom.plans.matrix import PRODUCTS_PER_CHECKPOINT, Product, SparseMatrix, open_matrix
+from linkloom.plans.frontier import Rule, open_links
 from linkloom.plans.skew import find_hot_keys, salted_join
-from linkloom.plans.workspace import Workspace, checkpoint, counted, measure, store
+from linkloom.plans.workspace import Workspace, checkpoint, counted, store
 from linkloom.validation import require_columns
 
-_SKETCH_STEPS_PER_TABLE = 3
+_MOST_UNTRIMMED_LINKS = 10
+_SKETCH_STEPS_PER_JOB = 3
+# A full sketch is a header of this many bytes, which depends on the order of merging, and its registers.
+_SKETCH_HEADER_BYTES = 40
 
 
 def root_distances(edges: DataFrame, roots: DataFrame) -> DataFrame:
@@ -31,11 +34,11 @@ def root_distances(edges: DataFrame, roots: DataFrame) -> DataFrame:
     Roots that are no endpoint are ignored. Of equally near roots, the smallest is named.
     """
     require_columns(roots, "roots", topic="string", id="bigint")
-    with _open_links(edges) as matrix:
-        linked = roots.select("topic", "id").distinct().join(matrix.degrees, "id", "left_semi")
-        start = matrix.adopt(linked).selectExpr("topic", "id", "struct(0 AS distance, id AS nearest_root) AS label")
-        onward = "struct(label.distance + 1 AS distance, label.nearest_root)"
-        return matrix.result(_least_labels(matrix.to_dst, start, onward, ["topic"])).select("topic", "id", "label.*")
+    with open_links(edges) as graph:
+        linked = roots.select("topic", "id").distinct().join(graph.degrees, "id", "left_semi")
+        start = linked.selectExpr("topic", "id", "struct(0 AS distance, id AS nearest_root) AS label")
+        onward = "struct(label.distance + int(weight) AS distance, label.nearest_root)"
+        return store(graph.spread(start, _least_label(onward, ["topic"])).select("topic", "id", "label.*"))
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -54,8 +57,9 @@ def strong_components(edges: DataFrame) -> DataFrame:
             placed.append(labels.where("ahead = behind").selectExpr("id", f"struct({number} AS round, ahead AS label)"))
             undecided = triplets(Graph(labels.where("ahead != behind AND passable"), links(remaining)))
             undecided = undecided.where("src_ahead = dst_ahead AND src_behind = dst_behind").select(*ENDS)
-            outdated, (remaining, rows) = remaining, counted(workspace.store, undecided)
-            workspace.release(outdated)
+            remaining, rows = counted(partial(workspace.replace, remaining), undecided)
+            if rows > _MOST_UNTRIMMED_LINKS:
+                remaining, rows = counted(partial(workspace.replace, remaining), _without_loose_chains(remaining, rows))
             if not rows:
                 break
         latest = stack(frame.toDF("id", "component") for frame in placed).groupBy("id")
@@ -94,69 +98,60 @@ def harmonic_centrality(edges: DataFrame, precision: int = 11) -> DataFrame:
     This is HyperBall (Boldi and Vigna, 2013). A HyperLogLog sketch of ``2**precision`` registers holds
     the vertices within each distance, and its growth tells how many lie at just that distance.
     """
-    gathered = {
-        "sketch": "hll_union_agg(sketch)",
-        "before": "max(if(id = receiver, reached, NULL))",
-        "centrality": "max(if(id = receiver, centrality, NULL))",
-    }
-    with _open_links(edges) as matrix:
-        state = matrix.degrees.groupBy("id").agg(F.hll_sketch_agg("id", precision).alias("sketch"))
-        state = state.selectExpr("*", "1L AS reached", "0D AS centrality", "true AS fresh")
-        distances, changes = count(1), matrix.cell_count
-        while changes:
-            outdated = state
-            for _, distance in zip(range(_SKETCH_STEPS_PER_TABLE), distances):
-                state = (
-                    matrix.to_dst.gather(state, where="fresh OR id = receiver", **gathered)
-                    .withColumn("reached", order_free_estimate(F.col("sketch")))
-                    .withColumn("centrality", F.expr(f"centrality + (reached - before) / {distance}"))
-                    .withColumn("fresh", F.expr("reached != before"))
-                    .drop("before")
-                )
-            state, measured = measure(matrix.workspace.store, state, changes="count_if(fresh)")
-            matrix.workspace.release(outdated)
-            changes = measured["changes"]
-        return store(matrix.result(state).selectExpr("id", "greatest(centrality, 0D) AS centrality_estimate"))
-
-
-def _open_links(edges: DataFrame) -> AbstractContextManager[SparseMatrix]:
-    """The distinct links with weight 1, and a weightless loop at every endpoint."""
-    return open_matrix(links_with_loops(edges).selectExpr("*", "double(src != dst) AS weight"))
-
-
-def _least_labels(product: Product, start: DataFrame, onward: str = "label", per: Sequence[str] = ()) -> DataFrame:
-    """``id, label``: the least label that arrives from ``start``, each link turning it into ``onward``."""
+    is_full = f"length(sketch) = {_SKETCH_HEADER_BYTES + 2**precision}"
+    contents = F.expr(f"if({is_full}, xxhash64(substring(sketch, {_SKETCH_HEADER_BYTES + 1})), reached)")
+
+    def update(rows: DataFrame, distance: int) -> DataFrame:
+        rows = rows.withColumn("reached", order_free_estimate(F.col("sketch"))).withColumn("contents", contents)
+        centrality = f"own_centrality + (reached - own_reached) / {distance} AS centrality"
+        return rows.selectExpr("id", "sketch", "reached", "contents", centrality, "contents != own_contents AS fresh")
+
+    own = {f"own_{name}": f"max(if(id = receiver, {name}, NULL))" for name in ("reached", "contents", "centrality")}
+    gathered = {"sketch": "hll_union_agg(sketch)"} | own
+    rule = Rule(gathered, update, row_bytes=2**precision, steps_per_job=_SKETCH_STEPS_PER_JOB, takes_shortcuts=False)
+    with open_links(edges) as graph:
+        start = graph.degrees.groupBy("id").agg(F.hll_sketch_agg("id", precision).alias("sketch"))
+        balls = graph.spread(start.selectExpr("*", "1L AS reached", "1L AS contents", "0D AS centrality"), rule)
+        return store(balls.selectExpr("id", "greatest(centrality, 0D) AS centrality_estimate"))
+
+
+def _least_label(onward: str = "label", per: Sequence[str] = ()) -> Rule:
+    """Each vertex keeps the least ``label`` that arrives, where a link turns a label into ``onward``."""
     gathered = {"label": f"min(if(id = receiver, label, {onward}))", "old": "min(if(id = receiver, label, NULL))"}
-    state = start.withColumn("fresh", F.lit(True))
-    while True:
-        for _ in range(PRODUCTS_PER_CHECKPOINT):
-            state = product.gather(state, where="fresh OR id = receiver", per=per, **gathered)
-            state = state.selectExpr(*per, "id", "label", "NOT label <=> old AS fresh")
-        state, measured = measure(checkpoint, state, changes="count_if(fresh)")
-        if not measured["changes"]:
-            return state.drop("fresh")
+    return Rule(gathered, lambda rows, _: rows.selectExpr(*per, "id", "label", "NOT label <=> old AS fresh"), per)
 
 
 def _reach_labels(edges: DataFrame, seed: int) -> DataFrame:
     """``id, behind, ahead, passable``: the least labels on either side, and whether links lead in and out."""
-    with _open_links(edges) as matrix:
+    with open_links(edges) as graph:
         # On 64-bit integers this hash is one-to-one, so different vertices never share a label.
-        start = matrix.degrees.selectExpr("id", f"xxhash64({seed}, id) AS label")
-        behind = _least_labels(matrix.to_dst, start).toDF("id", "behind")
-        ahead = _least_labels(matrix.to_src, start).toDF("id", "ahead")
-        passable = matrix.degrees.selectExpr("id", "in_degree > 0 AND out_degree > 0 AS passable")
-        return matrix.result(checkpoint(side_by_side(["id"], behind, ahead, passable)))
+        start = graph.degrees.selectExpr("id", f"xxhash64({seed}, id) AS label")
+        behind = graph.spread(start, _least_label()).toDF("id", "behind")
+        ahead = graph.spread(start, _least_label(), backward=True).toDF("id", "ahead")
+        passable = graph.degrees.selectExpr("id", "in_degree > 0 AND out_degree > 0 AS passable")
+        return checkpoint(side_by_side(["id"], behind, ahead, passable))
+
+
+def _without_loose_chains(pairs: DataFrame, rows: int) -> DataFrame:
+    """The distinct links, less those of vertices whose only way in, or only way out, comes to a dead end.
+
+    No cycle passes such a vertex. Labels alone would take many rounds to cut up a long chain of them.
+    """
+    ways = both_ways(pairs, "along").selectExpr("struct(along, src AS id) AS id", "struct(along, dst AS id) AS target")
+    # A vertex with a choice of ways points to itself, so that a chain which reaches it has no end.
+    pointers = ways.groupBy("id").agg(F.expr("if(count(*) = 1, min(target), id) AS target"))
+    loose = follow_pointers(pointers).where("target IS NOT NULL").selectExpr("id.id", "true AS is_loose").distinct()
+    return triplets(Graph(loose, pairs), rows=rows).where("coalesce(src_is_loose, dst_is_loose) IS NULL").select(*ENDS)
 
 
 def _regions(edges: DataFrame, core: DataFrame) -> DataFrame:
     """``id, region`` of the vertices that are tied to the vertex ``core``, which has label 0."""
-    with _open_links(edges) as matrix:
-        core = matrix.adopt(core)
-        inward = _least_labels(matrix.to_src, core)
-        # Label 0 comes from the core, and label 1 from a vertex that only leads to it.
-        fed = _least_labels(matrix.to_dst, side_by_side(["id"], core, inward.select("id")).fillna(1))
-        feeding = _least_labels(matrix.to_src, fed.where("label = 0"))
-        marks = side_by_side(["id"], inward.toDF("id", "inward"), fed.toDF("id", "fed"), feeding.toDF("id", "feeding"))
     region = """CASE WHEN inward = 0 THEN if(fed = 0, 'core', 'in') WHEN fed = 0 THEN 'out'
         WHEN fed = 1 AND feeding = 0 THEN 'tube' ELSE 'tendril' END AS region"""
-    return matrix.result(marks).selectExpr("id", region)
+    with open_links(edges) as graph:
+        inward = graph.spread(core, _least_label(), backward=True)
+        # Label 0 comes from the core, and label 1 from a vertex that only leads to it.
+        fed = graph.spread(side_by_side(["id"], core, inward.select("id")).fillna(1), _least_label())
+        feeding = graph.spread(fed.where("label = 0"), _least_label(), backward=True)
+        marks = side_by_side(["id"], inward.toDF("id", "inward"), fed.toDF("id", "fed"), feeding.toDF("id", "feeding"))
+        return checkpoint(marks.selectExpr("id", region))

@@ -4,6 +4,9 @@ from collections import defaultdict
 import pytest
 
 from linkloom.operators import paths
+from linkloom.plans import frontier
+from linkloom.plans.buckets import BUCKET_BYTES_SETTING, BucketedTable
+from linkloom.plans.matrix import Product
 from linkloom.queries import insights
 from tests.comparison import assert_same_rows
 from tests.graphs import awkward_graph, complete, crawl, edge_frame, table
@@ -18,13 +21,13 @@ def sparse_graph(size, links):
     return [(draw.randrange(size), draw.randrange(size)) for _ in range(links)]
 
 
-def all_distances(pairs):
-    """From each vertex, the distance of every one that it reaches."""
+def all_distances(pairs, starts=None):
+    """From each vertex, or each of the ``starts``, the distance of every one that it reaches."""
     onward = defaultdict(set)
     for src, dst in complete(pairs):
         onward[src].add(dst)
     distances = {}
-    for start in {end for pair in complete(pairs) for end in pair}:
+    for start in starts or {end for pair in complete(pairs) for end in pair}:
         distances[start], frontier, steps = {}, {start}, 0
         while frontier:
             distances[start] |= dict.fromkeys(frontier, steps)
@@ -77,3 +80,62 @@ def test_harmonic_centrality_is_close_and_ignores_row_order(spark, tmp_path):
     assert found == pytest.approx(exact, rel=0.08, abs=0)
     assert dict(paths.harmonic_centrality(edge_frame(spark, pairs[::-1] * 2)).collect()) == found
     assert paths.harmonic_centrality(edge_frame(spark, [])).collect() == []
+
+
+def chain(first, length):
+    return [(n, n + 1) for n in range(first, first + length)]
+
+
+def assert_distances_from_zero(spark, pairs):
+    found = paths.root_distances(edge_frame(spark, pairs), table(spark, [("a", 0)], "topic string, id bigint"))
+    assert dict(found.select("id", "distance").collect()) == all_distances(pairs, [0])[0]
+
+
+@pytest.fixture
+def full_scans(monkeypatch):
+    scans, gather = [], Product.gather
+
+    def watched(*given, **named):
+        scans.append(given)
+        return gather(*given, **named)
+
+    monkeypatch.setattr(Product, "gather", watched)
+    return scans
+
+
+def test_long_chains_are_crossed_in_few_steps(spark, full_scans):
+    calendar = [(0, 1_000), *chain(1_000, 3_000), *((n, 0) for n in range(1_000, 4_000)), (2_500, 10_000)]
+    paged = [pair for link in chain(10_000, 1_000) for pair in (link, link[::-1])]
+    assert_distances_from_zero(spark, sparse_graph(100, 300) + calendar + paged + [(5, 10_900), (1_100, 3_900)])
+    assert len(full_scans) <= 60
+
+
+def test_the_bow_tie_of_long_tails_and_a_long_ring(spark, tmp_path, full_scans):
+    pairs = [*chain(0, 200), (200, 0), *chain(1_000, 150), (1_150, 5), (7, 2_000), *chain(2_000, 300), (1_020, 2_100)]
+    found = insights.bow_tie_structure(spark, crawl(spark, tmp_path, pairs))
+    assert_same_rows(found.collect(), expected_bow_tie(pairs))
+    assert len(full_scans) <= 200
+
+
+def test_late_steps_read_only_the_cells_around_their_frontier(spark, full_scans, bucket_reads, monkeypatch):
+    monkeypatch.setattr(frontier, "_STEPS_BEFORE_SHORTCUTS", 13)
+    assert_distances_from_zero(spark, sparse_graph(5_000, 60_000) + [(0, 10_000), *chain(10_000, 3_000)])
+    cell_shares = [share for columns, share in bucket_reads if "receiver" in columns]
+    assert len(full_scans) == 10 and len(cell_shares) <= 16 and max(cell_shares[:4]) <= 1 / 32
+
+
+def test_settled_sketches_are_not_rewritten_and_the_estimates_stay_the_same(spark, configure, monkeypatch, full_scans):
+    edges = edge_frame(spark, sparse_graph(600, 9_000) + [(0, 1_000), *chain(1_000, 17)])
+    swept = dict(paths.harmonic_centrality(edges).collect())
+    written, write = [], BucketedTable.write
+
+    def watched(rows, *place):
+        stored = write(rows, *place)
+        written.extend([stored.read().count()] if "sketch" in rows.columns else [])
+        return stored
+
+    full_scans.clear()
+    configure(BUCKET_BYTES_SETTING, "16384")
+    monkeypatch.setattr(BucketedTable, "write", watched)
+    assert dict(paths.harmonic_centrality(edges).collect()) == swept
+    assert len(full_scans) == 6 and written[0] == 618 and len(written) > 15 and max(written[1:]) <= 18
