@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from linkloom.filesystem import require_input, require_new
-from linkloom.jobs import ranking
+from linkloom.jobs import crawl, ranking
 from linkloom.jobs.resumable import resumable_ranking
 from linkloom.plans.workspace import store
 from linkloom.session import build_session
@@ -89,6 +89,18 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
         raise ValueError(f"{failed} of the files have bad lines; see {args.output}")
 
 
+def _extract_links(spark: SparkSession, args: argparse.Namespace) -> None:
+    """turn a Parquet table of url and html into OUTPUT/edges and OUTPUT/dictionary"""
+    require_input(spark, input=args.input)
+    crawl.write_crawl_graph(spark.read.parquet(args.input), args.output)
+
+
+def _resolve_redirects(spark: SparkSession, args: argparse.Namespace) -> None:
+    """rewrite a Parquet edge table as OUTPUT/edges, with links led past the redirects"""
+    require_input(spark, input=args.input, redirects=args.redirects)
+    crawl.resolve_redirects(spark.read.parquet(args.input), spark.read.parquet(args.redirects), args.output)
+
+
 def _source(args: argparse.Namespace) -> ranking.EdgeFiles:
     quarantine = args.quarantine or f"{args.output.rstrip('/')}.quarantine"
     return ranking.EdgeFiles(args.input, None if args.strict else quarantine)
@@ -136,4 +148,8 @@ def _parser() -> argparse.ArgumentParser:
     resumable.add_argument("--state", required=True, help="folder that keeps the progress")
     resumable.add_argument("--stop-after", type=_count, help="pause after this iteration")
     job("validate", _validate)
+    job("extract-links", _extract_links)
+    job("resolve-redirects", _resolve_redirects).add_argument(
+        "--redirects", required=True, help="Parquet table with the id of each redirect"
+    )
     return parser

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import finite
 from linkloom.graph import Graph, resolved
-from linkloom.jobs import maintenance, ranking
+from linkloom.jobs import crawl, maintenance, ranking
 from linkloom.jobs.resumable import resumable_ranking
 from linkloom.operators.hits import hits, hits_graph
+from linkloom.operators.structure import triplets
 from linkloom.operators.vectors import KINDS
 from linkloom.plans.workspace import scratch_path
 from linkloom.queries.common import (
@@ -218,3 +219,32 @@ def edge_change_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     table.publish(resolved(read_edges(spark, data_dir)))
     changes = read_table(spark, data_dir, "edge_changes")
     return maintenance.merge_edge_changes(table, changes, f"{folder}/quarantine")
+
+
+def crawl_graph_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the fetched pages into edge files and a dictionary, and count the links between each two addresses."""
+    folder = scratch_path(spark, "crawl-graph")
+    crawl.write_crawl_graph(read_table(spark, data_dir, "pages"), folder)
+    graph = crawl.read_crawl_graph(spark, folder)
+    counts = graph.edges.groupBy("src", "dst").agg(F.count("*").alias("edge_count"))
+    return triplets(Graph(graph.vertices, counts)).select("src_url", "dst_url", *counts.columns)
+
+
+REDIRECTED_EDGES_SQL = f"""
+WITH RECURSIVE {EDGES},
+pointers AS MATERIALIZED (
+    SELECT src AS id, first(dst ORDER BY seen_at DESC NULLS LAST, dst) AS next
+    FROM edges WHERE src IN (SELECT id FROM graph_vertices WHERE kind = 'redirect') GROUP BY src),
+chains(id, target, hops) AS (
+    SELECT id, next, 1::BIGINT FROM pointers WHERE next NOT IN (SELECT id FROM pointers)
+    UNION ALL SELECT pointers.id, target, hops + 1 FROM pointers JOIN chains ON next = chains.id)
+SELECT src, coalesce(target, edges.dst) AS dst, edges.dst AS original_dst, coalesce(hops, 0) AS hop_count,
+    attr, seen_at
+FROM edges LEFT JOIN chains ON edges.dst = id
+WHERE src NOT IN (SELECT id FROM pointers) AND (hops > 0 OR edges.dst NOT IN (SELECT id FROM pointers))"""
+
+
+def redirect_resolution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crawled edges, rewritten so that links to the catalogue's redirects credit where those lead."""
+    redirects = read_table(spark, data_dir, "graph_vertices").where("kind = 'redirect'")
+    return crawl.resolve_redirects(read_edges(spark, data_dir), redirects, scratch_path(spark, "redirected"))
