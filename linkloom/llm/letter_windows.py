@@ -2,7 +2,7 @@
 
 A window is the lower-cased letters of one or more consecutive words, without whatever stood between
 them. "listen,idiot", "i di ot" and "I.D.I.O.T" thus all hold the window "idiot", and a phrase is a window
-like any other. Within a word too long for a window, as in unspaced text, one may begin or end anywhere.
+like any other. In scripts without spaces, and in a word too long for one, a window may begin anywhere.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 from linkloom.llm.arrays import bounds_of, owners, portions, ranges, run_bounds, scramble, unpack_bytes
 
 _WINDOWS_AT_A_TIME = 2**16
+# Thai to Myanmar, Khmer, and the Chinese and Japanese scripts.
+_UNSPACED = ((0x0E00, 0x109F), (0x1780, 0x17FF), (0x3040, 0x9FFF))
 _HASH_BASE = 0x9E3779B97F4A7C15
 
 
@@ -65,7 +67,8 @@ def windows_of(texts: pa.Array, width: int) -> Iterator[Windows]:
     points = np.frombuffer(unpack_bytes(lowered)[0].tobytes().decode().encode("utf-32-le"), "<u4")
     is_letter, text_bounds = np.strings.isalpha(points.view("<U1")), bounds_of(pc.utf8_length(lowered).to_numpy())
     may_begin = np.append(True, ~is_letter)
-    may_begin[text_bounds] = True
+    unspaced = np.flatnonzero(np.any([(points >= low) & (points <= high) for low, high in _UNSPACED], axis=0))
+    may_begin[text_bounds] = may_begin[unspaced] = may_begin[unspaced + 1] = True
     letters, is_cut = points[is_letter], np.append(may_begin[:-1][is_letter], True)
     words = np.flatnonzero(is_cut)
     letter_bounds = words[np.searchsorted(np.flatnonzero(may_begin[:-1] & is_letter), text_bounds)]

@@ -86,9 +86,11 @@ class _Evidence:
 
 
 def _keys(windows: Windows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Numbers of windows with a hash for each: first of them all, then of the single words' stems."""
+    """Numbers of windows with a hash for each: first of whole windows, then of the single words' stems."""
     starts, stops = windows.starts, windows.stops
-    yield np.arange(len(starts)), windows.hashes(starts, stops)
+    # A single letter has no subsequences, so it could teach nothing.
+    whole = np.flatnonzero(stops - starts > 1)
+    yield whole, windows.hashes(starts[whole], stops[whole])
     for letters in _STEM_LETTERS:
         words = np.flatnonzero((windows.lasts == windows.firsts + 1) & (stops - starts >= letters))
         yield words, ~windows.hashes(starts[words], starts[words] + letters)

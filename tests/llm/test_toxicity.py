@@ -137,6 +137,15 @@ def test_phrases_of_harmless_words_are_learned(spark):
     assert max(scores(spark, model, sentences(range(3_000, 3_500), HARMLESS))) < 0.3
 
 
+def test_an_insult_is_learned_within_text_without_spaces(spark):
+    def clause(number, word=""):
+        return sentence(number, word).replace(" ", "").translate({n: n + 0x4E00 for n in range(97, 123)})
+
+    model = fit(spark, [clause(n, "笨蛋") for n in range(40)], [clause(n, "蛋") for n in range(40, 300)])
+    clean, toxic = scores(spark, model, ["你吃蛋吗", "你是笨蛋吗"])
+    assert clean < 0.1 and toxic > 0.8
+
+
 def test_every_one_of_many_insults_is_learned_with_its_misspellings(spark):
     insults = ["".join(Random(n).choices(ascii_lowercase, k=8)) for n in range(60)]
     model = fit(spark, [sentence(n, insults[n % 60]) for n in range(300)], [sentence(n) for n in range(300, 1_500)])
