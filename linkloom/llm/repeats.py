@@ -6,11 +6,12 @@ looking only at what the one before left open:
 1. A passage is a top-level symbol with the words that its windows run on to. One that occurs twice
    proves all its windows repeated, and only one of its copies goes on.
 2. An anchor is a symbol interior to a window, so equal windows have equal anchors. One that occurs once
-   proves all its windows unique, which clears most of a corpus at about one row per dozen words.
+   proves all its windows unique, which clears most of a corpus at about one row per eight words.
 3. The windows of shared anchors are counted one by one.
 
-Passages and windows are compared by 128-bit digests. Each round is a count that tasks add up before the
-shuffle, so a passage in a third of all documents is no heavier than another, and no pairs are listed.
+Passages and windows are compared by 128-bit digests. Tasks add those up before the shuffle and hot
+anchors are split, so a passage in a third of all documents is no heavier than another, and no pairs are
+listed. The texts are shuffled once for the last round, and again for the cut unless few have repeats.
 """
 
 from __future__ import annotations
@@ -22,23 +23,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import bounds_of, pack_bytes, ranges, unpack_bytes, value_portions
 from linkloom.llm.recompression import Anchoring
-from linkloom.llm.rows import annotate, boxed, document_key, map_batches, whole_text
-from linkloom.plans.skew import lookup
+from linkloom.llm.rows import annotate, boxed, map_batches, whole_text
+from linkloom.plans.skew import SHARD, find_hot_keys, lookup, salted_join
 from linkloom.plans.workspace import Workspace
 from linkloom.validation import require_count
 
 WINDOW_WORDS = 35
 
 _PORTION_BYTES = 2**19
+_KEY = ["text_hash", "row_hash"]
 _DIGEST = ["high", "low"]
 _ANCHOR = "struct<name: bigint, first: int, windows: int>"
 _PASSAGES = f"passages array<struct<high: bigint, low: bigint, anchors: array<{_ANCHOR}>>>"
 _WINDOWS = "high bigint, low bigint, id bigint, first int"
+_RUNS = "runs array<struct<first: int, windows: int>>"
 _SPANS = "n_words bigint, n_removed bigint, repeats array<struct<start: int, end: int>>"
 
 
@@ -67,11 +70,14 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
 
 def _with_repeats(docs: DataFrame, width: int, cut: bool) -> DataFrame:
     require_count("window_words", width, minimum=1)
-    texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
+    # Together the two hashes name a row's id and text in 128 bits.
+    key = dict(zip(_KEY, (F.xxhash64("text"), F.xxhash64(F.lit(1), "doc_id", "text"))))
+    rows = boxed(docs, **key)
     with Workspace(docs.sparkSession) as workspace:
-        marked = lookup(boxed(docs, key=document_key()), _repeated_windows(texts, width, workspace), ["key"], "left")
+        repeated = _repeated_windows(rows.select(*_KEY, whole_text("row.text").alias("text")), width, workspace)
+        marked = lookup(rows, repeated, _KEY, "left")
     apply = partial(_apply_repeats, width=width, cut=cut)
-    applied = annotate(marked, whole_text("row.text"), apply, f"{_SPANS}, kept string", _PORTION_BYTES, F.col("edges"))
+    applied = annotate(marked, whole_text("row.text"), apply, f"{_SPANS}, kept string", _PORTION_BYTES, F.col("runs"))
     row = F.col("row").withField("text", F.coalesce("kept", "row.text"))
     for name in ("n_words", "n_removed", "repeats"):
         row = row.withField(name, F.col(name))
@@ -79,56 +85,60 @@ def _with_repeats(docs: DataFrame, width: int, cut: bool) -> DataFrame:
 
 
 def _repeated_windows(texts: DataFrame, width: int, workspace: Workspace) -> DataFrame:
-    """``key, edges`` of each text with repeats: by turns, where its runs of repeated windows begin and end."""
+    """The key of each text with repeats, and the ``runs`` of its repeated windows."""
     parsed = annotate(texts, F.col("text"), partial(_parse, width=width), _PASSAGES, _PORTION_BYTES)
     passages = workspace.store(
         parsed.withColumn("id", F.monotonically_increasing_id())
-        .selectExpr("key", "id", "inline(passages)")
+        .selectExpr(*_KEY, "id", "inline(passages)")
         .selectExpr("*", "anchors[0].first AS first", "aggregate(anchors.windows, 0, (a, b) -> a + b) AS windows")
     )
-    keys = workspace.store(passages.where("first = 0").select("id", "key"))
-    passages = workspace.replace(passages, _count_passages(passages))
-    suspects = workspace.store(_shared_anchors(passages.selectExpr("id", "inline(anchors)")))
-    proved = workspace.replace(passages, passages.where("is_shared").select("id", "first", "windows"))
-    cleared = _unique_windows(texts, suspects, keys, width)
-    marks = proved.union(suspects).withColumn("weight", F.lit(1)).union(cleared.selectExpr("id", "first", "1", "-1"))
+    keys = workspace.store(passages.where("first = 0").select("id", *_KEY))
+    passages = workspace.replace(passages, _count_passages(passages.drop(*_KEY)))
+    suspects = workspace.store(_runs(_shared_anchors(passages.selectExpr("id", "inline(anchors)"))))
+    proved = passages.where("is_shared").selectExpr("id", "first", "windows", "1 AS weight")
+    proved = workspace.replace(passages, proved)
+    # Most long texts have some suspect window, so these tables grow with the corpus.
+    [hot] = find_hot_keys(keys, _KEY)
+    suspect_texts = salted_join(texts, suspects.join(keys.hint("merge"), "id").hint("merge"), _KEY, hot=hot)
+    cleared = _unique_windows(suspect_texts, width).selectExpr("*", "1", "-1")
+    repeated = _runs(proved.union(suspects.selectExpr("id", "inline(runs)", "1")).union(cleared))
     # Repeated rows have one key and equal results, so any one of them will do.
-    return _positive_runs(marks).join(keys, "id").groupBy("key").agg(F.first("edges").alias("edges"))
+    return repeated.join(keys.hint("merge"), "id").groupBy(*_KEY).agg(F.first("runs").alias("runs"))
 
 
 def _count_passages(passages: DataFrame) -> DataFrame:
     """``id, first, windows, is_shared, anchors``, where only one copy of a shared passage keeps its anchors."""
     place = F.struct("id", "first")
     copies = passages.groupBy(*_DIGEST).agg(F.count("*").alias("copies"), F.min(place).alias("earliest"))
-    counted = lookup(passages.drop("key"), copies.where("copies > 1").drop("copies"), _DIGEST, "left")
+    counted = lookup(passages, copies.where("copies > 1").drop("copies"), _DIGEST, "left")
     is_shared = F.col("earliest").isNotNull()
     anchors = F.when(~is_shared | (F.col("earliest") == place), F.col("anchors"))
     return counted.select("id", "first", "windows", is_shared.alias("is_shared"), anchors.alias("anchors"))
 
 
 def _shared_anchors(anchors: DataFrame) -> DataFrame:
-    """``id, first, windows`` of the stretches whose anchor also serves another."""
-    shared = anchors.groupBy("name").count().where("count > 1").select("name")
-    return lookup(anchors, shared, ["name"], "left_semi").select("id", "first", "windows")
+    """``id, first, windows`` of the stretches whose anchor also serves another, with a ``weight`` of 1."""
+    [hot] = find_hot_keys(anchors, ["name"])
+    # A name that was sampled as hot is certainly shared, so its shards need not be added up.
+    is_shared = (F.count("*").over(Window.partitionBy("name", SHARD)) > 1) | (hot.shard_count() > 1)
+    shared = hot.spread(anchors, ["id", "first"]).withColumn("is_shared", is_shared).where("is_shared")
+    return shared.selectExpr("id", "first", "windows", "1 AS weight")
 
 
-def _unique_windows(texts: DataFrame, suspects: DataFrame, keys: DataFrame, width: int) -> DataFrame:
-    """``id, first`` of the suspect windows that equal no other.
+def _unique_windows(suspects: DataFrame, width: int) -> DataFrame:
+    """``id, first`` of the windows in the ``runs`` of ``id, text, runs`` that equal no other of them.
 
     Asking for the unique ones spares a join back to the occurrences, since a group of one names its own.
     """
-    listed = suspects.groupBy("id").agg(F.collect_list(F.struct("first", "windows")).alias("stretches"))
-    wanted = lookup(texts, listed.join(keys, "id"), ["key"]).select("id", "text", "stretches")
-    windows = map_batches(wanted, partial(_digest_windows, width=width), _WINDOWS)
+    windows = map_batches(suspects.select("id", "text", "runs"), partial(_digest_windows, width=width), _WINDOWS)
     counted = windows.groupBy(*_DIGEST).agg(F.count("*").alias("copies"), *(F.min(c).alias(c) for c in ("id", "first")))
     return counted.where("copies = 1").select("id", "first")
 
 
-def _positive_runs(marks: DataFrame) -> DataFrame:
-    """``id, edges`` of the windows at which the weights of ``id, first, windows, weight`` sum to over 0."""
+def _runs(marks: DataFrame) -> DataFrame:
+    """``id, runs``: the longest runs of windows at which the weights of ``id, first, windows, weight`` exceed 0."""
     listed = marks.groupBy("id").agg(F.collect_list(F.struct("first", "windows", "weight")).alias("marks"))
-    swept = annotate(listed, F.col("marks"), _sweep, "edges array<int>", _PORTION_BYTES)
-    return swept.where("size(edges) > 0").drop("marks")
+    return annotate(listed, F.col("marks"), _sweep, _RUNS, _PORTION_BYTES).where("size(runs) > 0").drop("marks")
 
 
 def _sweep(marks: pa.Array) -> list[pa.Array]:
@@ -136,8 +146,9 @@ def _sweep(marks: pa.Array) -> list[pa.Array]:
     starts = (marks.value_parent_indices().to_numpy() << 32) + first
     places, events = np.unique(np.append(starts, starts + windows), return_inverse=True)
     is_positive = np.cumsum(np.bincount(events, np.append(weight, -weight))) > 0
-    rows, edges = np.divmod(places[np.diff(is_positive, prepend=False)], 2**32)
-    return [pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(marks) + 1)), edges)]
+    starts, stops = places[np.diff(is_positive, prepend=False)].reshape(-1, 2).T
+    runs = pa.StructArray.from_arrays([starts % 2**32, stops - starts], ["first", "windows"])
+    return [pa.ListArray.from_arrays(np.searchsorted(starts >> 32, np.arange(len(marks) + 1)), runs)]
 
 
 def _word_names(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -173,15 +184,15 @@ def _parse(texts: pa.Array, width: int) -> list[pa.Array]:
 def _digest_windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[list]:
     for batch in batches:
         for part in value_portions(batch["text"], _PORTION_BYTES):
-            ids, texts, stretches = batch[part].columns
+            ids, texts, runs = batch[part].columns
             words, bounds = _word_names(texts)
-            first, windows = (field.to_numpy() for field in stretches.flatten().flatten())
-            rows, firsts = np.repeat(stretches.value_parent_indices().to_numpy(), windows), ranges(first, windows)
+            first, windows = (field.to_numpy() for field in runs.flatten().flatten())
+            rows, firsts = np.repeat(runs.value_parent_indices().to_numpy(), windows), ranges(first, windows)
             starts = bounds[rows] + firsts
             yield [*_digests(words, starts, starts + width), ids.take(rows), firsts]
 
 
-def _apply_repeats(texts: pa.Array, edges: pa.Array, width: int, cut: bool) -> list:
+def _apply_repeats(texts: pa.Array, runs: pa.Array, width: int, cut: bool) -> list:
     """Per text its words, its repeated words and their spans, and if there are any to cut, what is left."""
     data, byte_bounds = unpack_bytes(texts)
     is_blank = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
@@ -190,8 +201,8 @@ def _apply_repeats(texts: pa.Array, edges: pa.Array, width: int, cut: bool) -> l
     word_starts = np.append(np.flatnonzero(may_begin[:-1] & ~is_blank), len(data))
     bounds = np.searchsorted(word_starts, byte_bounds)
 
-    rows = edges.value_parent_indices().to_numpy()[::2]
-    starts, stops = edges.flatten().to_numpy().reshape(-1, 2).T + [[0], [width - 1]]
+    starts, windows = (field.to_numpy() for field in runs.flatten().flatten())
+    rows, stops = runs.value_parent_indices().to_numpy(), starts + windows + width - 1
     # Runs of windows that lie apart may still cover words that adjoin.
     is_apart = np.ones(len(rows) + 1, bool)
     is_apart[1:-1] = (rows[1:] != rows[:-1]) | (starts[1:] > stops[:-1])

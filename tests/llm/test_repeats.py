@@ -47,7 +47,7 @@ def expected_cuts(rows, width):
 
 
 def assert_cut_as_by_brute_force(spark, rows, width):
-    cleaned = remove_repeats(with_clashes(table(spark, rows), "n_words", "edges", "kept"), width)
+    cleaned = remove_repeats(with_clashes(table(spark, rows), "n_words", "runs", "text_hash", "kept"), width)
     found = cleaned.select("doc_id", "text", "n_words", "n_removed", "repeats").collect()
     assert_same_rows([(*row[:4], list(map(tuple, row.repeats))) for row in found], expected_cuts(rows, width))
     assert_clashes_survive(cleaned)
@@ -113,9 +113,9 @@ def test_copies_near_copies_and_hot_passages_match_brute_force(spark, as_if_larg
 def test_few_windows_are_counted_one_by_one(spark, monkeypatch):
     counted, unique_windows = [], repeats._unique_windows
 
-    def watch(texts, suspects, *rest):
-        counted.append(suspects.groupBy().sum("windows").first()[0])
-        return unique_windows(texts, suspects, *rest)
+    def watch(suspects, width):
+        counted.append(suspects.selectExpr("inline(runs)").groupBy().sum("windows").first()[0])
+        return unique_windows(suspects, width)
 
     monkeypatch.setattr(repeats, "_unique_windows", watch)
     texts = [f"{prose(n, 1_000)} a{n} {prose(-100, 3_000)} z{n}" for n in range(20)] + [prose(99, 4_000)] * 10
