@@ -15,6 +15,7 @@ from linkloom.llm.string_kernel import UNKNOWN_LETTER
 
 # Too little is left of a shorter word for its misspellings to be told from other words.
 _LEAST_LETTERS = 4
+_MOST_SHARE = 0.01
 
 
 def misspellings(insults: Counter[str]) -> Counter[str]:
@@ -26,7 +27,7 @@ def fragments(insults: Counter[str]) -> Counter[str]:
     """Under two thirds of an insult from either end, each with a weight: "half" is no disguise of "halfwit"."""
 
     def ends(word: str) -> list[str]:
-        sizes = range(2, math.ceil(2 * len(word) / 3))
+        sizes = range(_LEAST_LETTERS, math.ceil(2 * len(word) / 3))
         return [end for size in sizes for end in (word[:size], word[-size:]) if end not in insults]
 
     return _weighted(insults, ends)
@@ -35,13 +36,13 @@ def fragments(insults: Counter[str]) -> Counter[str]:
 def _weighted(insults: Counter[str], derive: Callable[[str], list[str]]) -> Counter[str]:
     """What is derived from an insult shares the weight of its occurrences after the first.
 
-    No example weighs more than one real text, so real texts overrule it.
+    No example weighs more than one text and a small share of the insult's, so real texts soon overrule it.
     """
     weights = Counter()
     for insult, count in insults.items():
         examples = derive(insult) if len(insult) >= _LEAST_LETTERS and count > 1 else []
         for example in examples:
-            weights[example] = min(weights[example] + (count - 1) / len(examples), 1)
+            weights[example] = min(weights[example] + (count - 1) / len(examples), 1 + _MOST_SHARE * count)
     return weights
 
 
