@@ -2,20 +2,26 @@
 
 Words become dictionary indices. An n-gram is the pair of a shorter one's index and the index of the
 word after it, so each order is dictionary-encoded in turn and only its distinct pairs are summed.
+
+No n-gram is ever spelled out. A CRC is linear, so that of two strings in a row is the first one's,
+advanced over as many zero bytes as the second has, exclusive-or the second one's.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Every ASCII character but small letters and digits.
-_SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Every ASCII character but small letters and digits parts words. These runs of them begin with no space.
+_PUNCTUATION = r"[\x00-\x1F\x21-\x2F\x3A-\x60\x7B-\x7F][\x00-\x2F\x3A-\x60\x7B-\x7F]*"
+_CHECKSUM_BYTES = 4
 
 
 class Ngrams(NamedTuple):
@@ -28,26 +34,61 @@ class Ngrams(NamedTuple):
 
 def hashed_ngrams(texts: pa.Array, orders: int) -> Iterator[Ngrams]:
     """The runs of 1 to ``orders`` words, joined by spaces, in texts without nulls; A to Z are lower-cased."""
-    split = pc.split_pattern_regex(pc.ascii_lower(texts), _SEPARATORS)
-    pieces = pc.list_flatten(split)
-    is_word = pc.not_equal(pieces, "")
-    words = pc.dictionary_encode(pieces.filter(is_word))
-    word_numbers, text_numbers = words.indices.to_numpy(), pc.list_parent_indices(split).filter(is_word).to_numpy()
-    spaced = _as_bytes(pc.binary_replace_slice(words.dictionary, 0, 0, " "))
-
-    checksums = np.fromiter(map(zlib.crc32, _as_bytes(words.dictionary)), np.uint32)
-    uses, ends = word_numbers, np.arange(len(words))
+    words, text_numbers = _words(texts)
+    vocabulary, word_numbers = _Vocabulary(words.dictionary), words.indices.to_numpy()
+    word_bounds = np.searchsorted(text_numbers, np.arange(len(texts) + 1))
     goes_on = np.diff(text_numbers, append=-1) == 0
+
+    checksums, uses, ends = vocabulary.checksums, word_numbers, np.arange(len(words))
     for order in range(orders):
         if order:
-            uses, ends = uses[goes_on[ends]], ends[goes_on[ends]] + 1
-            pairs = pc.dictionary_encode((uses.astype(np.int64) << 32) | word_numbers[ends])
-            heads, tails = np.divmod(pairs.dictionary.to_numpy(), 2**32)
-            # A checksum continues from that of the shorter n-gram, so none is ever spelled out.
-            checksums = np.fromiter(map(zlib.crc32, spaced[tails], checksums[heads].tolist()), np.uint32)
+            longer = goes_on.take(ends)
+            uses, ends = uses[longer], ends[longer] + 1
+            pairs = pc.dictionary_encode((uses.astype(np.int64) << 32) | word_numbers.take(ends))
+            distinct = pairs.dictionary.to_numpy()
+            checksums = vocabulary.extend(checksums.take(distinct >> 32), distinct & (2**32 - 1))
             uses = pairs.indices.to_numpy()
-        yield Ngrams(checksums, uses, np.searchsorted(text_numbers[ends], np.arange(len(texts) + 1)))
+        yield Ngrams(checksums, uses, np.searchsorted(ends, word_bounds))
+
+
+def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words in order, and the number of each one's text.
+
+    Most words end at a lone space, which a plain search finds much sooner than a regular expression.
+    """
+    phrases = pc.split_pattern_regex(pc.ascii_lower(texts), _PUNCTUATION)
+    split = pc.split_pattern(pc.list_flatten(phrases), " ")
+    pieces = pc.list_flatten(split)
+    is_word = pc.not_equal(pieces, "")
+    text_numbers = pc.list_parent_indices(phrases).take(pc.list_parent_indices(split).filter(is_word))
+    return pc.dictionary_encode(pieces.filter(is_word)), text_numbers.to_numpy()
+
+
+class _Vocabulary:
+    """The ``checksums`` of distinct words, and what it takes to append any of them to another checksum."""
+
+    def __init__(self, words: pa.Array) -> None:
+        spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        self.checksums = np.fromiter(map(zlib.crc32, spellings), np.uint32)
+        self._spaced = np.fromiter(map(zlib.crc32, spellings, repeat(zlib.crc32(b" "))), np.uint32)
+        lengths = pc.dictionary_encode(pc.binary_length(words))
+        self._tables = np.array([_advance_table(n + 1) for n in lengths.dictionary.to_pylist()], np.uint32).ravel()
+        self._table_starts = lengths.indices.to_numpy().astype(np.int64) * _CHECKSUM_BYTES * 256
+
+    def extend(self, checksums: np.ndarray, word_numbers: np.ndarray) -> np.ndarray:
+        """Each checksum, continued over a space and the word of that number."""
+        extended, starts = self._spaced.take(word_numbers), self._table_starts.take(word_numbers)
+        for place in range(_CHECKSUM_BYTES):
+            extended ^= self._tables[256 * place :].take(starts + (checksums >> 8 * place & 255))
+        return extended
 
 
-def _as_bytes(words: pa.Array) -> np.ndarray:
-    return words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+@lru_cache(maxsize=1_024)
+def _advance_table(length: int) -> np.ndarray:
+    """``table[place, value]`` is what that byte of a checksum has become after ``length`` more bytes."""
+    zeros, table = bytes(length), np.zeros((_CHECKSUM_BYTES, 256), np.uint32)
+    origin = zlib.crc32(zeros)
+    for place, bit in np.ndindex(_CHECKSUM_BYTES, 8):
+        image = zlib.crc32(zeros, 1 << 8 * place + bit) ^ origin
+        table[place, 2**bit : 2 ** (bit + 1)] = table[place, : 2**bit] ^ image
+    return table

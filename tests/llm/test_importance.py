@@ -56,6 +56,12 @@ def test_checksums_are_those_of_the_spelled_out_ngrams(texts):
         assert found == [checksums(text, [order]) for text in texts]
 
 
+def test_checksums_continue_over_words_of_any_length():
+    text = " , ".join("xyz"[length % 3] * length for length in [*range(1, 1_200), 3_000_000, 5, 1])
+    found = [sums[uses].tolist() for sums, uses, _ in hashed_ngrams(pa.array([text]), 3)]
+    assert found == [checksums(text, [order]) for order in (1, 2, 3)]
+
+
 def test_weights_and_ranks_of_odd_rows_match_brute_force(spark, as_if_large):
     texts = [*AWKWARD_TEXTS, *(prose(n, 15 + n % 30) for n in range(150)), prose(0, 250_000)]
     rows, target = [*enumerate(texts), (None, texts[30]), (40, texts[40])], [None, "", *texts[20:45]]
