@@ -1,4 +1,4 @@
-"""What reaches what along directed paths: distances, strong components, the bow tie, harmonic centrality.
+"""What reaches what along directed paths: distances, strong components and the bow tie.
 
 All of them pass values along links until nothing changes, as :mod:`linkloom.plans.frontier` lays out.
 """
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.graph import ENDS, Graph, both_ways, endpoints, links, resolved
-from linkloom.operators.sketches import order_free_estimate
 from linkloom.operators.structure import triplets
 from linkloom.plans.chains import follow_pointers
 from linkloom.plans.frames import side_by_side, stack
@@ -23,9 +22,6 @@ from linkloom.plans.workspace import Workspace, checkpoint, counted, store
 from linkloom.validation import require_columns
 
 _MOST_UNTRIMMED_LINKS = 10
-_SKETCH_STEPS_PER_JOB = 3
-# A full sketch is a header of this many bytes, which depends on the order of merging, and its registers.
-_SKETCH_HEADER_BYTES = 40
 
 
 def root_distances(edges: DataFrame, roots: DataFrame) -> DataFrame:
@@ -92,29 +88,6 @@ def bow_tie(edges: DataFrame) -> DataFrame:
     return joined.fillna({"region": "other", "is_trap": False}).select(*members.columns, "region", "is_trap")
 
 
-def harmonic_centrality(edges: DataFrame, precision: int = 11) -> DataFrame:
-    """``id, centrality_estimate``: about the sum of 1 / distance from all other vertices to each endpoint.
-
-    This is HyperBall (Boldi and Vigna, 2013). A HyperLogLog sketch of ``2**precision`` registers holds
-    the vertices within each distance, and its growth tells how many lie at just that distance.
-    """
-    is_full = f"length(sketch) = {_SKETCH_HEADER_BYTES + 2**precision}"
-    contents = F.expr(f"if({is_full}, xxhash64(substring(sketch, {_SKETCH_HEADER_BYTES + 1})), reached)")
-
-    def update(rows: DataFrame, distance: int) -> DataFrame:
-        rows = rows.withColumn("reached", order_free_estimate(F.col("sketch"))).withColumn("contents", contents)
-        centrality = f"own_centrality + (reached - own_reached) / {distance} AS centrality"
-        return rows.selectExpr("id", "sketch", "reached", "contents", centrality, "contents != own_contents AS fresh")
-
-    own = {f"own_{name}": f"max(if(id = receiver, {name}, NULL))" for name in ("reached", "contents", "centrality")}
-    gathered = {"sketch": "hll_union_agg(sketch)"} | own
-    rule = Rule(gathered, update, row_bytes=2**precision, steps_per_job=_SKETCH_STEPS_PER_JOB, takes_shortcuts=False)
-    with open_links(edges) as graph:
-        start = graph.degrees.groupBy("id").agg(F.hll_sketch_agg("id", precision).alias("sketch"))
-        balls = graph.spread(start.selectExpr("*", "1L AS reached", "1L AS contents", "0D AS centrality"), rule)
-        return store(balls.selectExpr("id", "greatest(centrality, 0D) AS centrality_estimate"))
-
-
 def _least_label(onward: str = "label", per: Sequence[str] = ()) -> Rule:
     """Each vertex keeps the least ``label`` that arrives, where a link turns a label into ``onward``."""
     gathered = {"label": f"min(if(id = receiver, label, {onward}))", "old": "min(if(id = receiver, label, NULL))"}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.graph import both_ways
 from linkloom.plans.frames import stack
-from linkloom.plans.skew import find_hot_keys, salted_join
+from linkloom.plans.skew import find_hot_keys, salted_join, tiled_join
 from linkloom.plans.workspace import Workspace, counted, measure, store
 
 
@@ -63,6 +63,20 @@ def shortcuts(links: DataFrame, workspace: Workspace) -> DataFrame:
     return spans.selectExpr("if(along, source, id) AS src", "if(along, id, source) AS dst", "weight").distinct()
 
 
+def twice_as_long(links: DataFrame, most_paths: int) -> DataFrame | None:
+    """The distinct ``src, dst`` that lie exactly two of the stored, distinct ``links`` apart.
+
+    The paths of two links are counted first. If there are over ``most_paths``, none is listed and the result is None.
+    """
+    middles = both_ways(links, "along").groupBy("dst")
+    paths = middles.agg(F.expr("double(count_if(along)) * count_if(NOT along) AS paths"))
+    if (paths.agg(F.sum("paths")).first()[0] or 0) > most_paths:
+        return None
+    halves = links.selectExpr("src", "dst AS middle"), links.selectExpr("src AS middle", "dst")
+    ends = tiled_join(*halves, ["middle"]).where("src != dst").select("src", "dst")
+    return ends.distinct().join(links, ["src", "dst"], "left_anti")
+
+
 def _doubled(level: DataFrame, rows: int) -> DataFrame:
     """The sources' sources, less those ``seen`` at a shorter distance, where one or two remain."""
     halfway = level.selectExpr("along", "id", "seen", "explode(sources) AS middle")

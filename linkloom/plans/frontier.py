@@ -8,6 +8,7 @@ long also gets shortcuts along chains, where its result does not depend on the n
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -49,6 +50,15 @@ class Rule:
     takes_shortcuts: bool = True
 
 
+@dataclass(frozen=True)
+class Progress:
+    """The ``rows`` of a search after so many ``steps``, and whether the last of those changed any."""
+
+    rows: DataFrame
+    steps: int
+    is_going: bool
+
+
 class Links:
     """A graph's distinct links, laid out for :meth:`spread`; see :func:`open_links`."""
 
@@ -63,13 +73,22 @@ class Links:
         """``id, in_degree, out_degree`` of every endpoint, counting neither loops nor repeats."""
         return self.matrix.result(self.matrix.degrees)
 
+    @property
+    def pairs(self) -> DataFrame:
+        """The distinct ``src, dst``, without loops."""
+        return self.matrix.result(self.matrix.cells).where("src != dst").select("src", "dst")
+
     def spread(self, start: DataFrame, rule: Rule, backward: bool = False) -> DataFrame:
         """The rows once no step changes any, from those in ``start``; readable until the links are closed."""
+        return self.spread_for(math.inf, start, rule, backward).rows
+
+    def spread_for(self, steps: float, start: DataFrame, rule: Rule, backward: bool = False) -> Progress:
+        """Like :meth:`spread`, but ending at the latest with the job in which it has taken ``steps``."""
         search = _Sweep(start.withColumn("fresh", F.lit(True)), rule, backward)
-        while search.is_going:
-            self._is_deep |= search.steps >= _STEPS_BEFORE_SHORTCUTS
+        while search.is_going and search.steps < steps:
             search = search.advance(self._shortened if self._is_deep and rule.takes_shortcuts else self)
-        return self.matrix.result(search.rows).drop("fresh")
+            self._is_deep |= search.is_going and search.steps >= _STEPS_BEFORE_SHORTCUTS
+        return Progress(self.matrix.result(search.rows).drop("fresh"), search.steps, search.is_going)
 
     def cells_of(self, senders: Keys, backward: bool) -> DataFrame:
         """``id, receiver, weight`` of the links that these vertices send along, from their buckets alone."""

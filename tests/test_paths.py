@@ -3,7 +3,7 @@ from collections import defaultdict
 
 import pytest
 
-from linkloom.operators import paths
+from linkloom.operators import centrality, paths
 from linkloom.plans import frontier
 from linkloom.plans.buckets import BUCKET_BYTES_SETTING, BucketedTable
 from linkloom.plans.matrix import Product
@@ -78,8 +78,8 @@ def test_harmonic_centrality_is_close_and_ignores_row_order(spark, tmp_path):
     exact = {vertex: sum(1 / own[vertex] for own in distances.values() if own.get(vertex)) for vertex in distances}
     found = dict(insights.approx_harmonic_centrality(spark, crawl(spark, tmp_path, pairs)).collect())
     assert found == pytest.approx(exact, rel=0.08, abs=0)
-    assert dict(paths.harmonic_centrality(edge_frame(spark, pairs[::-1] * 2)).collect()) == found
-    assert paths.harmonic_centrality(edge_frame(spark, [])).collect() == []
+    assert dict(centrality.harmonic_centrality(edge_frame(spark, pairs[::-1] * 2)).collect()) == found
+    assert centrality.harmonic_centrality(edge_frame(spark, [])).collect() == []
 
 
 def chain(first, length):
@@ -126,7 +126,7 @@ def test_late_steps_read_only_the_cells_around_their_frontier(spark, full_scans,
 
 def test_settled_sketches_are_not_rewritten_and_the_estimates_stay_the_same(spark, configure, monkeypatch, full_scans):
     edges = edge_frame(spark, sparse_graph(600, 9_000) + [(0, 1_000), *chain(1_000, 17)])
-    swept = dict(paths.harmonic_centrality(edges).collect())
+    swept = dict(centrality.harmonic_centrality(edges).collect())
     written, write = [], BucketedTable.write
 
     def watched(rows, *place):
@@ -137,5 +137,28 @@ def test_settled_sketches_are_not_rewritten_and_the_estimates_stay_the_same(spar
     full_scans.clear()
     configure(BUCKET_BYTES_SETTING, "16384")
     monkeypatch.setattr(BucketedTable, "write", watched)
-    assert dict(paths.harmonic_centrality(edges).collect()) == swept
+    assert dict(centrality.harmonic_centrality(edges).collect()) == swept
     assert len(full_scans) == 6 and written[0] == 618 and len(written) > 15 and max(written[1:]) <= 18
+
+
+def assert_centralities(spark, pairs, tolerance):
+    exact = dict.fromkeys(distances := all_distances(pairs), 0)
+    for own in distances.values():
+        for vertex, distance in own.items():
+            exact[vertex] += distance and 1 / distance
+    found = dict(centrality.harmonic_centrality(edge_frame(spark, pairs)).collect())
+    assert found == pytest.approx(exact, rel=tolerance, abs=0)
+
+
+def test_balls_stride_along_a_calendar_a_ring_and_a_ladder(spark, full_scans):
+    calendar = [(0, 1_000), *chain(1_000, 700), *((n, 0) for n in range(1_000, 1_700))]
+    ladder = [(5_000 + n, 5_003 + n - n % 3 + rail) for n in range(210) for rail in range(3)]
+    assert_centralities(spark, sparse_graph(200, 1_500) + calendar + ladder + [*chain(-130, 129), (-1, -130)], 0.06)
+    assert len(full_scans) <= 180
+
+
+def test_balls_keep_their_stride_where_longer_links_would_be_too_many(spark, monkeypatch, full_scans):
+    monkeypatch.setattr(centrality, "_SINGLE_STEPS", 3)
+    monkeypatch.setattr(centrality, "_STEPS_PER_STRIDE", 3)
+    clique = [(src, dst) for src in range(30) for dst in range(30)]
+    assert_centralities(spark, [*chain(-10, 10), *clique], 1e-9)
