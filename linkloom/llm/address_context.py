@@ -1,7 +1,8 @@
-"""Whether a bare "at" between a word and a domain hides an e-mail address, or is just prose.
+"""Whether an "at" between a word and a domain hides an e-mail address, or is just prose.
 
-"jo.doe at example.com" and "tickets at example.com" have the same shape, so no single sign decides.
-Each sign in the surroundings adds or takes away weight, and the word is read as "@" if enough is left.
+"jo.doe at example.com" and "tickets at example.com" have the same shape, as have "jo @ example.com" and
+"10 @ 4.99", so no single sign decides. Each sign in the surroundings adds or takes away weight, and the
+joint is read as "@" if enough is left. A stop between spaces is in doubt too, as it may end a sentence.
 """
 
 from __future__ import annotations
@@ -11,43 +12,90 @@ import string
 
 MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 
+_AT = "(?:at|arroba|arobase|@)"
+_DOT = "(?:dot|punto|punkt)"
+_GAP, _BLANK = r"[ \t]", r"[ \t\r\n]"
+_OPEN, _CLOSE = rf"{_BLANK}*[\[({{<]{_GAP}*", rf"{_GAP}*[\])}}>]{_BLANK}*"
+HIDDEN_AT = f"(?:{_OPEN}{_AT}{_CLOSE}|{_GAP}+{_AT}{_GAP}+|_at_|-at-|%40)"
+HIDDEN_DOT = rf"(?:{_OPEN}(?:{_DOT}|point|\.){_CLOSE}|{_GAP}+(?:{_DOT}|\.){_GAP}+|_dot_|-dot-)"
+ANY_DOT = rf"(?:\.|{HIDDEN_DOT})"
+
+# Common top-level domains, and country codes less those that are mostly file extensions.
+_GENERIC = "(?:com|org|net|edu|gov|mil|int|info|biz)"
+_COUNTRY = "(?!js|py|md|gz|sh)[a-z]{2}"
+_TOP_LEVEL = f"(?:{_GENERIC}|{_COUNTRY}|name|pro|dev|app|xyz|online|site|tech|email|cloud|museum|example|test|invalid)"
+_SHORT_WORDS = "(?:an|as|at|be|by|do|go|he|if|in|is|it|me|my|no|of|oh|ok|on|or|so|to|up|we)"
+# Words after which "at" names a place.
+_PLACING = (
+    "me us it them him her you is are was were here now more look looked looking found online available "
+    "stay stayed work works worked working shop shopping buy bought sold sale hosted published posted arrived"
+).split()
+
 _LEAST_WEIGHT = 2
 _LEAD_CHARACTERS = 40
+_AFTER_GLUED_AT = re.compile("(?i)(?<=_at_|-at-)|(?<=%40)")
 
 # The part of the surroundings that a sign looks at, its pattern, and its weight.
 _SIGNS = (
     ("mailbox", r"[A-Za-z][._+][A-Za-z0-9]|[0-9][._+][A-Za-z]|[A-Za-z]{2}[0-9]", 2),
     ("lead", r"(?i)\b(?:e-?mail|mail|contact|write to|reach)(?: (?:me|us|address|is|to|at|on))*\W+$", 2),
-    ("lead", r"(?i)[ \[({<](?:dot|punto|punkt)[ \])}>]+$", 1),
-    ("joint", r"^[a-z0-9]\s+AT\s+[a-z]$", 2),
-    ("domain", r"[^A-Za-z0-9.-]", 2),
-    ("domain", r"(?i)^(?:gmail|hotmail|outlook|yahoo|protonmail|icloud|gmx)\b", 2),
+    ("lead", rf"(?i)[ \[({{<]{_DOT}[ \])}}>]+$", 1),
+    ("joint", r"^[a-z0-9]\s+AT\s+[a-z]$|[@_-]", 2),
+    ("domain", rf"(?i)[\W_](?:{_DOT}|point)[\W_]|[\[({{<]|\s\.\s+{_GENERIC}\b", 2),
+    ("host", r"(?i)^(?:gmail|hotmail|outlook|yahoo|protonmail|icloud|gmx)\.", 2),
+    ("host", rf"(?i)^(?!.*\.{_TOP_LEVEL}(?![^.]))", -2),
     # Prices, times, ordinals, sizes, versions and file names.
     ("mailbox", r"(?i)^(?:v|no\.|pp?\.)?[0-9][0-9.-]*+(?:[ap]\.?m|st|nd|rd|th|[kmgt]b?)?$", -4),
     ("mailbox", r"(?i)\.(?:pdf|html?|txt|csv|json|zip|gz|png|jpe?g|js|py|md)$", -4),
+    ("host", r"(?i)\.(?:pdf|html?|txt|csv|json|zip|gz|png|jpe?g|js)$|^[0-9]{1,2}\.", -4),
     ("lead", r"[$€£¥#/]$", -4),
-    # Words after which "at" names a place, and the marks of a web page.
-    ("mailbox", r"(?i)^(?:me|us|it|them|him|her|you|is|are|here|now|more|look|found|online|available)$", -4),
+    # Places, and the marks of a web page.
+    ("mailbox", rf"(?i)^(?:(?:{'|'.join(_PLACING)})$|www\.)", -4),
     ("domain", r"(?i)^(?:www\b|(?:the|an?|this|that) )", -4),
     ("trail", r"^/", -4),
 )
 
 
 def reads_as_address(match: re.Match[str]) -> bool:
-    """Weigh an "at" with its spaces, whose group ``domain`` lies just ahead.
+    """Weigh a hidden "at" with its spaces, whose group ``domain`` lies just ahead.
 
-    A mailbox needs a letter and a domain must end in two, whatever else speaks for them.
+    A domain needs a later label of letters. Given that, brackets and escapes leave no doubt, while any
+    other joint needs a letter in the mailbox, whatever else speaks for it.
     """
+    host = re.sub(f"(?i){HIDDEN_DOT}", ".", match["domain"])
+    if not re.search(r"\.[A-Za-z]{2,}(?![^.])", host):
+        return False
+    if re.search(r"[\[({<%]", match[0]):
+        return True
     text, start = match.string, match.start()
-    while start and text[start - 1] in MAILBOX_CHARACTERS:
+    while start and text[start - 1] in MAILBOX_CHARACTERS and not _AFTER_GLUED_AT.match(text, start):
         start -= 1
     parts = {
         "lead": text[max(start - _LEAD_CHARACTERS, 0) : start],
         "mailbox": text[start : match.start()],
         "joint": text[match.start() - 1 : match.end() + 1],
         "domain": match["domain"],
+        "host": host,
         "trail": text[match.end("domain") : match.end("domain") + 1],
     }
-    if not (re.search("[A-Za-z]", parts["mailbox"]) and parts["domain"][-2:].isalpha()):
-        return False
-    return sum(weight for part, pattern, weight in _SIGNS if re.search(pattern, parts[part])) >= _LEAST_WEIGHT
+    weight = sum(weight for part, pattern, weight in _SIGNS if re.search(pattern, parts[part]))
+    return weight >= _LEAST_WEIGHT and bool(re.search("[A-Za-z]", parts["mailbox"]))
+
+
+def reads_as_dot(match: re.Match[str]) -> bool:
+    """Whether a hidden dot joins two parts of an identifier. Only a stop between spaces may not.
+
+    That ends a sentence if a capitalised word which is no mailbox follows, or if a finished domain leads.
+    """
+    text, start, end = match.string, *match.span()
+    if match[0].strip() != "." or re.compile(rf"(?i){_GENERIC}\b|[a-z0-9]++@").match(text, end):
+        return True
+    lead = text[max(start - _LEAD_CHARACTERS, 0) : start]
+    if re.search(rf"(?i){ANY_DOT}(?:{_GENERIC}|(?!co|ac){_COUNTRY})$", lead):
+        return bool(re.compile(rf"(?i)(?!{_SHORT_WORDS}){_COUNTRY}\b").match(text, end))
+    return not re.compile(r"[A-Z](?:[a-z]|\b)").match(text, end)
+
+
+def is_whole_address(text: str) -> bool:
+    """Whether a text is one address, with a likely top-level domain."""
+    return bool(re.fullmatch(rf"(?i)[^@]+@(?:[a-z0-9-]++\.)+{_TOP_LEVEL}", text))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
@@ -13,7 +14,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from linkloom.llm.address_context import reads_as_address
+from linkloom.llm import spoken_numbers
+from linkloom.llm.address_context import (
+    ANY_DOT,
+    HIDDEN_AT,
+    HIDDEN_DOT,
+    is_whole_address,
+    reads_as_address,
+    reads_as_dot,
+)
 
 # Cyrillic, then Greek, letters that look like Latin ones, and dashes and stops that Unicode does not fold.
 _LOOKALIKES = {
@@ -25,7 +34,7 @@ _LOOKALIKES = {
 _INVISIBLE = "\xad\u200b-\u200f\u2060-\u2064\u20e3\ufe00-\ufe0f\ufeff"
 # The digits from 0 to 9 in English, Spanish, French and German.
 _DIGIT_NAMES = (
-    "zero one two three four five six seven eight nine",
+    " ".join(spoken_numbers.DIGITS),
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
     "zéro un deux trois quatre cinq six sept huit neuf",
     "null eins zwei drei vier fünf sechs sieben acht neun",
@@ -33,16 +42,10 @@ _DIGIT_NAMES = (
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())} | {"oh": "0"}
 
 _DIGIT = f"(?:{'|'.join(_DIGITS)})"
-_AT = "(?:at|arroba|arobase)"
-_DOT = "(?:dot|punto|punkt)"
-_OPEN, _CLOSE = r"[\[({<]", r"[\])}>]"
-_GAP = r"[ \t]"
-_HIDDEN_AT = f"(?:{_GAP}*{_OPEN}{_GAP}*(?:{_AT}|@){_GAP}*{_CLOSE}{_GAP}*|{_GAP}+@{_GAP}+|_at_|-at-)"
-_HIDDEN_DOT = (
-    rf"(?:{_GAP}*{_OPEN}{_GAP}*(?:{_DOT}|point|\.){_GAP}*{_CLOSE}{_GAP}*|{_GAP}+(?:{_DOT}|\.){_GAP}+|_dot_|-dot-)"
-)
-_LABEL = "[a-z0-9-]+"
-_ANY_DOT = rf"(?:\.|{_HIDDEN_DOT})"
+# A label stops at a hyphenated "at" or "dot", so that no stretch of text is looked at for many joints.
+_LABEL = "[a-z0-9]++(?:(?!-(?:at|dot)-)-++[a-z0-9]++)*+"
+_REFERENCE = "(?i)&(?:#[0-9]{1,7}|#x[0-9a-f]{1,6}|commat|period|plus);"
+_SPACED_OUT = "(?i)[a-z0-9] @ [a-z0-9] [a-z0-9.-] "
 _FIGURES = "[0-9OolI]++(?![A-Za-z])"
 _BEYOND_LATIN = r"[^\x00-\x7F\xC0-\xFF]"
 
@@ -166,8 +169,16 @@ def _as_figures(match: re.Match[str]) -> str:
     return " ".join([*words[: numeric[0]], number, *words[numeric[-1] + 1 :]])
 
 
+def _closed_up(match: re.Match[str]) -> str:
+    """Single characters between spaces without those spaces, if that makes them an address."""
+    closed = match[0].replace(" ", "")
+    return closed if is_whole_address(closed) else match[0]
+
+
 TRANSDUCERS = (
+    Transducer(_REFERENCE, _REFERENCE, lambda match: html.unescape(match[0])),
     Transducer(f"[{_INVISIBLE}]", f"[{_INVISIBLE}]+", lambda _: ""),
+    Transducer(spoken_numbers.GROUP_HINT, spoken_numbers.GROUP, spoken_numbers.digit_by_digit),
     Transducer(
         rf"(?i)\b(?:{_DIGIT_NAMES[0].replace(' ', '|')}|{_DIGIT}[, -]+{_DIGIT})\b",
         rf"(?i)\b{_DIGIT}\b(?:(?:, |[ -]){_DIGIT}\b)*+",
@@ -178,14 +189,19 @@ TRANSDUCERS = (
         rf"(?<![A-Za-z0-9])\+?{_FIGURES}(?:(?:[ .-]| ?\(|\) ?){_FIGURES})*+",
         _as_figures,
     ),
-    Transducer("(?i)plus ?[0-9]", r"(?i)\bplus ?(?=[0-9])", lambda _: "+"),
-    Transducer(f"(?i){_HIDDEN_AT}", rf"(?i)(?<=\w){_HIDDEN_AT}(?=\w)", lambda _: "@"),
+    # Between two plain numbers, "plus" is arithmetic.
+    Transducer("(?i)plus ?[0-9]", r"(?i)\b(?:(?<![0-9] )plus ?(?=[0-9])|plus ?(?=[0-9]{1,3}[ (-]))", lambda _: "+"),
+    Transducer(_SPACED_OUT, r"(?i)(?<![\w'])[a-z0-9](?:(?: [@._+-])? [a-z0-9](?![\w']))++", _closed_up),
     Transducer(
-        f"(?i){_GAP}{_AT}{_GAP}+{_LABEL}{_ANY_DOT}{_LABEL}",
-        f"(?i)(?<=[a-z0-9]){_GAP}++{_AT}{_GAP}++(?=(?P<domain>{_LABEL}(?:{_ANY_DOT}{_LABEL})++))",
+        f"(?i){HIDDEN_AT}[a-z0-9-]+{ANY_DOT}[a-z0-9]",
+        f"(?i)(?<=[a-z0-9_]){HIDDEN_AT}(?=(?P<domain>{_LABEL}(?:{ANY_DOT}{_LABEL})++))",
         lambda match: "@" if reads_as_address(match) else match[0],
     ),
-    Transducer(f"(?i){_HIDDEN_DOT}", f"(?i)(?<=[a-z0-9]){_HIDDEN_DOT}(?=[a-z0-9])", lambda _: "."),
+    Transducer(
+        f"(?i){HIDDEN_DOT}",
+        f"(?i)(?<=[a-z0-9]){HIDDEN_DOT}(?=[a-z0-9])",
+        lambda match: "." if reads_as_dot(match) else match[0],
+    ),
     # "point" is too common a word to count without brackets, except between digits.
     Transducer("(?i)[0-9] point [0-9]", "(?i)(?<=[0-9]) point (?=[0-9])", lambda _: "."),
 )

@@ -17,7 +17,7 @@ CARD = "4111 1111 1111 1111"
 PLAIN_PARTS = ["a", "B", "@", ".", "_", "-", "+", " ", "(", "é", "🙂", "0", "25", "256", "1.2.", "12345678", CARD]
 DISGUISED_PARTS = ["jo", "x.y", "com", ".", " ", "_", " at ", " AT ", "(at)", "_at_", " dot ", "[dot]", " . ", "[.]"]
 DISGUISED_PARTS += ["one", " two ", "uno", "plus ", "l", "O", " point ", "-", "five five five five ", " arroba "]
-DISGUISED_PARTS += ["\t", "7", "(", ") ", "mail "]
+DISGUISED_PARTS += ["\t", "7", "(", ") ", "mail ", " @ ", "-at-", "%40", "&#64;", "\n", " c o m", "double ", " hundred"]
 examples = settings(max_examples=3_000, deadline=None, derandomize=True, database=None)
 
 
@@ -78,6 +78,19 @@ def test_no_hint_rules_out_a_text_that_its_transducer_would_change(text):
         ("email", "jo  [at]  example  [dot]  com"),
         ("email", "jo\t[at] example [ dot ] com"),
         ("email", "jo at gmail.com"),
+        ("email", "jo @ example.de"),
+        ("email", "Jo . Doe @ example . co . uk"),
+        ("email", "jo at example dot com dot au"),
+        ("email", "jo-at-my-example-dot-com"),
+        ("email", "jo_at_example.com"),
+        ("email", "12345 [at] example [dot] travel"),
+        ("email", "jo [at]\nexample [dot] com"),
+        ("email", "j o . d @ e x a m p l e . c o m"),
+        ("email", "&#106;o&#x40;example&period;co&#109;"),
+        ("email", "jo%40example.com"),
+        ("ip", "one hundred ninety-two dot zero dot two dot two hundred and five"),
+        ("phone", "plus four four double seven double oh nine triple zero one two"),
+        ("phone", "plus one, eight hundred, five five five, oh one thirty-four"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot one seven"),
         ("ip", "١٩٢.٠.٢.١٧"),
@@ -111,6 +124,14 @@ def test_disguises_map_back_to_their_source_characters(kind, disguise):
         "Find us at example dot com, or contact me at example.org. Tickets at www dot example dot org.",
         "We sold mp3 at 4.99 and I owe 192.0.2. I think +1 202 555 lol",
         "Привет, как дела?",
+        "Buy 10 @ 4.99 each, and meet @ 5.30pm. Photo [at] 5.30",
+        "Follow us @ example.com, where y = x @ np.eye(3) + b @ W.T",
+        "See stay-at-home.com, www.cook-at-home.com or https://example.com/a-day-at-sea.html",
+        "Select created_at_utc.value, then open my_photo_at_beach.jpg",
+        "He sat at home . Then he left . She slept at school . it was late .",
+        "100 plus 20000000 is more than twenty plus thirty",
+        "She taught at two dot com firms and worked at example dot com. Aim at red dot sights.",
+        "a b c @ d e f . g, Tom&#39;s ten or twelve",
     ],
 )
 def test_ordinary_prose_has_no_spans(text):
@@ -123,6 +144,18 @@ def test_the_words_before_it_decide_whether_a_plain_name_is_a_mailbox(lead, foun
     assert spans_of(text) == [("email", len(lead), len(text), True)] * found
 
 
+@pytest.mark.parametrize("address", ["jo@example.com", "jo at example dot com", "jo @ example . de"])
+@pytest.mark.parametrize("rest", [" . Then he left", " . it was late", " . I left"])
+def test_a_span_stops_before_the_next_sentence(address, rest):
+    assert [span[:3] for span in spans_of(address + rest)] == [("email", 0, len(address))]
+
+
+@pytest.mark.parametrize("unit", ["a-at-", "a_at_b.cd", "a%40", "a . ", "a @ ", "a ", "\n", "ten ", "&#64;"])
+def test_floods_of_joints_take_linear_time(unit):
+    text = f"a{unit * 20_000}; jo [at] example.com"
+    assert spans_of(text)[-1] == ("email", len(text) - 19, len(text), True)
+
+
 def test_awkward_and_very_long_texts(spark):
     floods = [unit * 200_000 for unit in ("a", "7", "a@", "1.", "+1", "one ", " at a.", " ", "O-", "1O", "l.")]
     floods += [f"a{flood}1 at a [dot] bc" for flood in floods[:2] + floods[7:]]
