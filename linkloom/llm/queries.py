@@ -202,7 +202,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     with Workspace(spark) as workspace:
         points = workspace.store(vectors.select("embedding").distinct())
         model = whitening.fit_whitening(points, COMPONENTS)
-        error = whitening.vector_moments(whitening.whiten(points, model), "whitened").identity_error
+        white_points = workspace.store(whitening.whiten(points, model).select("whitened"))
+        error = whitening.vector_moments(white_points, "whitened").identity_error
     count = F.lit(model.moments.count).cast("bigint")
     sums = F.lit(model.moments.sums).try_cast("array<bigint>")
     offsets = F.zip_with("embedding", sums, lambda entry, total: F.try_subtract(F.try_multiply(count, entry), total))

@@ -61,8 +61,9 @@ class Whitening:
 
 def is_finite_vector(name: str = "embedding") -> Column:
     """Whether a column holds a vector without null, NaN or infinite entries; never null itself."""
-    # NaN sorts above infinity.
-    return F.coalesce(F.forall(name, lambda entry: F.abs(entry.cast("double")) < float("inf")), F.lit(False))
+    # Unlike a lambda, these searches are compiled. One that finds nothing is null if any entry is.
+    nan, high, low = (F.array_contains(F.col(name).cast("array<double>"), odd) for odd in (np.nan, np.inf, -np.inf))
+    return F.coalesce(~(nan | high | low), F.lit(False))
 
 
 def vector_moments(vectors: DataFrame, column: str = "embedding", max_dimensions: int = MAX_DIMENSIONS) -> Moments:
