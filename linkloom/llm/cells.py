@@ -6,6 +6,10 @@ which vectors are centred before they are hashed. That also widens the angle of
 the nearer it is to the mean, so each vector enters as many tables as its distance from the mean calls for.
 The few right beside the mean are near everything, and form a cell of a single bucket.
 
+A cap's buckets grow in step with its vectors, and its tables with about the fourth root of their number. A
+cap reaches little farther than its crowd, which spares it visitors, and crowds within it, such as topics
+under a common mean, get caps of their own.
+
 A vector's home is the first cell that holds it, and a pair belongs to the earlier of its two homes. A
 vector therefore also visits every earlier cell that lies within the linking angle.
 """
@@ -15,17 +19,19 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 
-from linkloom.llm.cross_polytope import CrossPolytopeHash
+from linkloom.llm.cross_polytope import CrossPolytopeHash, unit_rows
 
 _CROWD_COSINE = 0.45
-_RIM_COSINE = 0.55
+# A rim lies somewhat beyond most of a sampled crowd, so that a few strays do not widen it.
+_RIM_QUANTILE, _RIM_FACTOR = 0.9, 1.2
 _LEAST_SAMPLED_PER_CAP = 10
 # Tables are counted for these cosines between centred vectors; below the first, hashing does not pay.
 _CENTRED_COSINES = (0.5, 0.6, 0.7, 0.8, 0.9, 0.97)
-# Centred vectors need many tables, so fuller ones cost less than one more hash in each.
+# Centred vectors need many tables, so fuller ones cost less than finer hashes.
 _CENTRED_SPARSITY = 4
 _TABLES_AT_A_TIME = 16
 _ROUNDING_SLACK = 1e-6
@@ -43,6 +49,25 @@ class Cell:
     hashing: CrossPolytopeHash | None = None
     tables: tuple[int, ...] = ()
 
+    @classmethod
+    def around(cls, crowd: np.ndarray, least_angle: float) -> Cell:
+        """The cap around a sample of a crowd's directions."""
+        mean = crowd.mean(axis=0)
+        angles = np.arccos(np.clip(crowd @ mean / np.linalg.norm(mean), -1, 1))
+        return cls(mean, max(_RIM_FACTOR * float(np.quantile(angles, _RIM_QUANTILE)), least_angle))
+
+    def centred(self, directions: np.ndarray) -> np.ndarray:
+        return directions if self.mean is None else directions - self.mean
+
+    def sized_for(self, residents: int, recall: float) -> Cell:
+        """This hashed cap with buckets for so many vectors, and the tables that give them the ``recall``."""
+        length, probes = len(self.mean), self.hashing.probes
+        # Every size has its recall measured, so caps of like size share one.
+        buckets = 2 ** round(math.log2(_CENTRED_SPARSITY * probes * residents))
+        hashing = CrossPolytopeHash.of_size(buckets, length, probes, self.hashing.seed)
+        tables = tuple(hashing.tables_for(length, cosine, recall) for cosine in _CENTRED_COSINES)
+        return replace(self, hashing=hashing, tables=tables)
+
     def holds(self, directions: np.ndarray, margin: float = 0.0) -> np.ndarray:
         """Whether each direction is in the cell, or within the angle ``margin`` of it."""
         if self.mean is None or len(self.mean) != directions.shape[1]:
@@ -65,9 +90,8 @@ class Cell:
         """Directions by tables by probes, in the cell of that ``number``."""
         if not self.hashing:
             return np.full((len(directions), len(tables), 1), number)
-        centred = directions if self.mean is None else directions - self.mean
         hashing = replace(self.hashing, seed=self.hashing.seed + number)
-        return hashing.buckets(centred, tables).reshape(len(directions), len(tables), -1)
+        return hashing.buckets(self.centred(directions), tables).reshape(len(directions), len(tables), -1)
 
 
 @dataclass(frozen=True)
@@ -82,25 +106,43 @@ class Atlas:
         """How far apart the directions of a linked pair can be."""
         return math.sqrt(2 - 2 * self.min_cosine) + _ROUNDING_SLACK
 
-    def with_caps(self, means: Sequence[np.ndarray]) -> Atlas:
-        """Add two cells around each mean, before the last cell. They need :meth:`tuned` to be hashed."""
-        *cells, rest = self.cells
-        for mean in means:
-            beside_mean = (1 + mean @ mean - self.distance**2) / (2 * np.linalg.norm(mean))
-            cells.append(Cell(mean, math.acos(np.clip(beside_mean, -1, 1))))
-            cells.append(Cell(mean, math.acos(_RIM_COSINE), rest.hashing))
-        return replace(self, cells=(*cells, rest))
+    @property
+    def linking_angle(self) -> float:
+        return math.acos(self.min_cosine) + _ROUNDING_SLACK
+
+    @property
+    def is_tuned(self) -> bool:
+        return all(cell.tables for cell in self.cells[:-1] if cell.hashing)
+
+    def caps_around(self, crowded: np.ndarray) -> Iterator[tuple[int, Cell]]:
+        """A cap around each crowd in a sample of directions, with the number of the cell that it crowds.
+
+        Near copies come first: they would draw a wider crowd's mean to themselves, and be near everything.
+        """
+        homes = self.homes(crowded)
+        for number in np.unique(homes).tolist():
+            directions = crowded[homes == number]
+            centred, is_free = unit_rows(self.cells[number].centred(directions)), np.ones(len(directions), bool)
+            for near in (directions @ directions.T >= self.min_cosine, centred @ centred.T >= _CROWD_COSINE):
+                while (crowd := _largest_crowd(near, is_free)) is not None:
+                    cap = Cell.around(directions[crowd], self.linking_angle / 2)
+                    is_free &= ~(crowd | cap.holds(directions))
+                    yield number, cap
+
+    def with_caps(self, caps: Sequence[tuple[int, Cell]]) -> Atlas:
+        """Put each cap before the cell of its number, as a single bucket and a ring that needs :meth:`tuned`."""
+        cells = [[cell] for cell in self.cells]
+        for number, cap in caps:
+            beside_mean = (1 + cap.mean @ cap.mean - self.distance**2) / (2 * np.linalg.norm(cap.mean))
+            core = replace(cap, angle=math.acos(np.clip(beside_mean, -1, 1)))
+            ring = replace(cap, hashing=self.cells[-1].hashing)
+            cells[number][-1:-1] = [core, ring] if core.angle < cap.angle else [cap]
+        return replace(self, cells=tuple(chain.from_iterable(cells)))
 
     def tuned(self, residents: Mapping[int, int], recall: float) -> Atlas:
         """Size each cap's hash by the number of vectors at home there, and drop the cells that have none."""
-        cells = []
-        for number, cell in enumerate(self.cells[:-1]):
-            if cell.hashing and number in residents:
-                length, probes, seed = len(cell.mean), cell.hashing.probes, cell.hashing.seed
-                hashing = CrossPolytopeHash.tuned(residents[number], length, 1, recall, probes, seed, _CENTRED_SPARSITY)
-                tables = tuple(hashing.tables_for(length, cosine, recall) for cosine in _CENTRED_COSINES)
-                cell = replace(cell, hashing=hashing, tables=tables)
-            cells += [cell] if number in residents else []
+        inhabited = ((cell, residents[number]) for number, cell in enumerate(self.cells[:-1]) if number in residents)
+        cells = (cell.sized_for(count, recall) if cell.hashing else cell for cell, count in inhabited)
         return replace(self, cells=(*cells, self.cells[-1]))
 
     def homes(self, directions: np.ndarray) -> np.ndarray:
@@ -108,9 +150,9 @@ class Atlas:
 
     def entries(self, directions: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """The row, the cell, the table and the bucket of every entry, and whether it is only a visit."""
-        homes, margin = self.homes(directions), math.acos(self.min_cosine) + _ROUNDING_SLACK
+        homes = self.homes(directions)
         for number, cell in enumerate(self.cells):
-            members = np.flatnonzero((homes >= number) & cell.holds(directions, margin))
+            members = np.flatnonzero((homes >= number) & cell.holds(directions, self.linking_angle))
             counts = cell.table_counts(directions[members], self.distance) if len(members) else members
             for tables in _table_ranges(counts.max(initial=0)):
                 rows, wanted = members[counts > tables.start], counts[counts > tables.start]
@@ -142,15 +184,21 @@ class Atlas:
         return shared
 
 
-def dense_means(directions: np.ndarray, cosine: float = _CROWD_COSINE) -> list[np.ndarray]:
+def dense_means(directions: np.ndarray, cosine: float) -> list[np.ndarray]:
     """The means of the crowds in a sample of directions, largest first; a crowd is within ``cosine`` of a member."""
-    near, means = directions @ directions.T >= cosine, []
-    while (crowds := near.sum(axis=1)).max(initial=0) >= _LEAST_SAMPLED_PER_CAP:
-        crowd = near[crowds.argmax()].copy()
+    near, is_free, means = directions @ directions.T >= cosine, np.ones(len(directions), bool), []
+    while (crowd := _largest_crowd(near, is_free)) is not None:
         means.append(directions[crowd].mean(axis=0))
-        near[:, crowd] = False
+        is_free &= ~crowd
     return means
 
 
+def _largest_crowd(near: np.ndarray, is_free: np.ndarray) -> np.ndarray | None:
+    """The free rows that are ``near`` the row with the most of them, unless those are too few."""
+    crowds = near & is_free
+    sizes = np.count_nonzero(crowds, axis=1)
+    return crowds[sizes.argmax()] if sizes.max(initial=0) >= _LEAST_SAMPLED_PER_CAP else None
+
+
 def _table_ranges(count: int) -> Iterator[range]:
     return (range(start, min(start + _TABLES_AT_A_TIME, count)) for start in range(0, count, _TABLES_AT_A_TIME))

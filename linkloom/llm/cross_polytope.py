@@ -2,6 +2,9 @@
 
 Three rounds of random signs and a fast Hadamard transform rotate a vector. Its hash is the nearest
 vertex of the cross-polytope: the largest coordinate, with its sign. A table joins several such hashes.
+
+One more hash multiplies the buckets by twice the dimension. Where that step is too coarse, a table deals
+the coordinates of its rotations among smaller polytopes, so that its size can follow the number of vectors.
 """
 
 from __future__ import annotations
@@ -16,51 +19,68 @@ from linkloom.llm.arrays import portions, scramble
 _LEAST_WIDTH = 64
 _ROUNDS = 3
 _NEAREST_VERTICES = 3
+_BUCKETS_PER_ENTRY = 32
 _TRIAL_PAIRS = 1_000
 _LEAST_TRIAL_MEETINGS = 200
 _MOST_TRIALS = 100
 _COORDINATES_AT_A_TIME = 2**17
-_MEASURED: dict[tuple[int, int, int, float], float] = {}
+_MEASURED: dict[tuple[CrossPolytopeHash, int, float], float] = {}
 
 
 @dataclass(frozen=True)
 class CrossPolytopeHash:
-    """``tables`` tables of ``hashes`` rotations each, in which a vector enters ``probes`` buckets."""
+    """``tables`` tables of ``hashes`` hashes each, in which a vector enters ``probes`` buckets.
+
+    A hash looks at ``axes`` rotated coordinates, or at a whole rotation if that is None.
+    """
 
     tables: int
     hashes: int
     probes: int
     seed: int
+    axes: int | None = None
 
     @classmethod
-    def tuned(
-        cls, count: int, length: int, cosine: float, recall: float, probes: int, seed: int, sparsity: int = 32
-    ) -> CrossPolytopeHash:
-        """Enough hashes for ``sparsity`` buckets per entry of ``count`` vectors, and enough tables for the recall.
+    def tuned(cls, count: int, length: int, cosine: float, recall: float, probes: int, seed: int) -> CrossPolytopeHash:
+        """Enough whole rotations for few of ``count`` vectors to meet by chance, and enough tables for the recall.
 
         ``recall`` is the chance that two vectors at exactly ``cosine`` share a bucket; nearer ones do better.
         """
-        sparse = math.ceil(math.log(sparsity * probes * max(count, 1), 2 * _width(length)))
-        trial = cls(1, max(sparse, math.ceil((probes - 1) / (_NEAREST_VERTICES - 1))), probes, seed)
+        trial = replace(cls.of_size(_BUCKETS_PER_ENTRY * probes * max(count, 1), length, probes, seed), axes=None)
         return replace(trial, tables=trial.tables_for(length, cosine, recall))
 
+    @classmethod
+    def of_size(cls, buckets: int, length: int, probes: int, seed: int) -> CrossPolytopeHash:
+        """One table of at least ``buckets`` buckets and hardly more, from few hashes of equal size."""
+        hashes = math.ceil(max(math.log(buckets, 2 * _width(length)), (probes - 1) / (_NEAREST_VERTICES - 1)))
+        return cls(1, hashes, probes, seed, max(math.ceil(buckets ** (1 / hashes) / 2), _NEAREST_VERTICES))
+
     def tables_for(self, length: int, cosine: float, recall: float) -> int:
         """How many tables give two vectors at ``cosine`` the chance ``recall`` of sharing a bucket."""
-        return math.ceil(math.log(1 - recall, 1 - _meeting_chance(self.hashes, self.probes, _width(length), cosine)))
+        chance = _meeting_chance(replace(self, tables=1, seed=0), _width(length), cosine)
+        return math.ceil(math.log(1 - recall, 1 - chance))
 
     def buckets(self, directions: np.ndarray, tables: range | None = None) -> np.ndarray:
         """Per row of vectors, its ``probes`` bucket numbers in each of the given tables, or in all."""
         (count, length), tables = directions.shape, tables or range(self.tables)
-        rotations = np.arange(tables.start * self.hashes, tables.stop * self.hashes, dtype=np.uint64)
-        names = scramble(rotations + scramble(np.uint64([length << 32]) + np.uint64(self.seed % 2**64)))
-        draws = scramble(names + np.arange(_ROUNDS * _width(length), dtype=np.uint64).reshape(_ROUNDS, -1, 1))
+        width = _width(length)
+        axes = self.axes or width
+        rotations = self._names(tables, math.ceil(self.hashes * axes / width), length)
+        draws = scramble(rotations + np.arange(_ROUNDS * width, dtype=np.uint64).reshape(_ROUNDS, -1, 1))
         signs = np.where(draws >> 63, np.float32(-1), np.float32(1))[..., None]
-        parts = portions(np.full(count, signs[0].size), _COORDINATES_AT_A_TIME)
-        return np.concatenate([self._probe(_rotate(directions[part], signs), scramble(~names)) for part in parts])
+        names, found = scramble(~self._names(tables, self.hashes, length)), []
+        for part in portions(np.full(count, signs[0].size), _COORDINATES_AT_A_TIME):
+            rotated = _rotate(directions[part], signs).reshape(part.stop - part.start, len(tables), -1)
+            dealt = rotated[..., : self.hashes * axes].reshape(-1, len(tables), self.hashes, axes)
+            found.append(self._probe(dealt, names))
+        return np.concatenate(found)
+
+    def _names(self, tables: range, per_table: int, length: int) -> np.ndarray:
+        numbers = np.arange(tables.start * per_table, tables.stop * per_table, dtype=np.uint64)
+        return scramble(numbers + scramble(np.uint64([length << 32]) + np.uint64(self.seed % 2**64)))
 
     def _probe(self, rotated: np.ndarray, names: np.ndarray) -> np.ndarray:
         """The home bucket, then those reached by trading one vertex for a nearly as close runner-up."""
-        rotated = rotated.reshape(len(rotated), -1, self.hashes, rotated.shape[-1])
         closeness, nearest = np.abs(rotated), []
         for _ in range(_NEAREST_VERTICES):
             nearest.append(closeness.argmax(axis=3, keepdims=True))
@@ -94,10 +114,10 @@ def hadamard(values: np.ndarray) -> np.ndarray:
     return values.reshape(shape)
 
 
-def _meeting_chance(hashes: int, probes: int, width: int, cosine: float) -> float:
+def _meeting_chance(hashing: CrossPolytopeHash, width: int, cosine: float) -> float:
     """The chance of sharing a bucket in one table, measured on random pairs and less its standard error."""
-    if (key := (hashes, probes, width, cosine)) not in _MEASURED:
-        hashing, random = CrossPolytopeHash(1, hashes, probes, 0), np.random.default_rng(0)
+    if (key := (hashing, width, cosine)) not in _MEASURED:
+        random = np.random.default_rng(0)
         first, aside = random.standard_normal((2, _TRIAL_PAIRS, width))
         first = unit_rows(first)
         aside = unit_rows(aside - first * (aside * first).sum(axis=1, keepdims=True))

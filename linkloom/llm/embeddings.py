@@ -5,7 +5,8 @@ where a bucket has company. A pair that shares several buckets counts in just th
 vector's list of buckets can outweigh the vector, so it is not shuffled but worked out again for close pairs.
 
 Where buckets are measured to be crowded, as when embeddings share a mean direction, their vectors are
-centred and hashed again in cells of their own. Pairs are always verified on the original vectors.
+centred and hashed again in cells of their own, whose buckets are measured in turn. Pairs are always
+verified on the original vectors.
 
 A mass of near copies would make verification quadratic. Vectors within half the linking angle of one
 centre are all linked, by the triangle inequality, so such a clique is counted and not compared within
@@ -18,6 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -130,30 +132,39 @@ def _sample(vectors: DataFrame, count: int) -> np.ndarray:
 
 
 def _chart(distinct: DataFrame, atlas: Atlas, recall: float, max_caps: int, workspace: Workspace) -> Atlas:
-    """Measure the buckets of one table, and give the caps that crowd them cells, for as long as that helps."""
+    """Measure one table of every cell, and give the caps that crowd it cells, for as long as that helps."""
     before = math.inf
-    while True:
-        placed = annotate(distinct, F.col("embedding"), partial(_place, atlas=atlas), _PLACE, _PORTION_COORDINATES)
-        placed = workspace.store(placed.select("id", "home", "bucket"))
-        sizes = placed.where("bucket IS NOT NULL").groupBy("bucket").count().where(f"count >= {_CROWDED_ROWS}")
-        crowded, crowd = measure(workspace.store, sizes, rows="sum(count)")
-        means = []
-        if 0 < crowd["rows"] < before and max_caps:
+    while max_caps:
+        placed = workspace.store(_placed(distinct, atlas).select("id", "bucket").where("bucket IS NOT NULL"))
+        sizes = placed.groupBy("bucket").count().where(f"count >= {_CROWDED_ROWS}")
+        crowded, crowd = measure(workspace.store, sizes, rows="sum(count)", pairs="sum(pow(count, 2))")
+        caps = []
+        if 0 < crowd["pairs"] < before:
             members = lookup(placed, crowded.select("bucket"), ["bucket"], "left_semi")
-            means = dense_means(_sample(distinct.join(members, "id", "left_semi"), crowd["rows"]))[:max_caps]
-        if not means:
-            return atlas.tuned(dict(placed.groupBy("home").count().collect()), recall) if atlas.cells[1:] else atlas
-        atlas, max_caps, before = atlas.with_caps(means), max_caps - len(means), crowd["rows"]
+            sample = _sample(distinct.join(members, "id", "left_semi"), crowd["rows"])
+            caps = list(islice(atlas.caps_around(sample), max_caps))
         workspace.release(placed)
+        if not caps:
+            break
+        atlas, max_caps, before = atlas.with_caps(caps), max_caps - len(caps), crowd["pairs"]
+        if not atlas.is_tuned:
+            atlas = atlas.tuned(dict(_placed(distinct, atlas).groupBy("home").count().collect()), recall)
+    return atlas
 
 
-def _place(embeddings: pa.Array, atlas: Atlas) -> list:
-    """Each vector's home, and if that is the last cell, its first bucket there."""
-    homes, buckets, last = *np.zeros((2, len(embeddings)), np.int64), len(atlas.cells) - 1
-    for rows, directions in _by_length(embeddings):
-        homes[rows] = atlas.homes(directions)
-        buckets[rows] = atlas.cells[last].buckets(directions, range(1), last)[:, 0, 0]
-    return [homes, pa.array(buckets, mask=homes < last)]
+def _placed(vectors: DataFrame, atlas: Atlas) -> DataFrame:
+    """Add each vector's ``home``, and if that cell is hashed, its first ``bucket`` there."""
+
+    def place(embeddings: pa.Array) -> list:
+        homes, buckets = np.zeros((2, len(embeddings)), np.int64)
+        for rows, directions in _by_length(embeddings):
+            homes[rows] = own = atlas.homes(directions)
+            for home in np.unique(own).tolist():
+                buckets[rows[own == home]] = atlas.cells[home].buckets(directions[own == home], range(1), home)[:, 0, 0]
+        is_single = np.array([not cell.hashing for cell in atlas.cells])
+        return [homes, pa.array(buckets, mask=is_single[homes])]
+
+    return annotate(vectors, F.col("embedding"), place, _PLACE, _PORTION_COORDINATES)
 
 
 def _cliques(directions: np.ndarray, centres: np.ndarray, min_cosine: float) -> np.ndarray:
@@ -180,7 +191,8 @@ def _entries_to_compare(entries: DataFrame, workspace: Workspace) -> DataFrame:
     Near duplicates share most of their buckets. Of those with the very same members only the first can
     be the first that a pair shares, so the others need no vectors. Visitors, like a clique, need not meet.
     """
-    shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
+    hosted = entries.groupBy("bucket").agg(F.expr("count(*) > 1 AND NOT every(is_visit) AS has_pairs"))
+    shared = hosted.where("has_pairs").select("bucket")
     entries = workspace.replace(entries, lookup(entries, shared, ["bucket"], "left_semi"))
     firsts = (
         entries.groupBy("bucket")

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkloom.llm import embeddings, tiles
+from linkloom.llm.cells import Atlas, Cell
 from linkloom.llm.cross_polytope import CrossPolytopeHash, hadamard, unit_rows
 from linkloom.llm.embeddings import near_duplicate_vectors
 from tests.comparison import assert_same_rows
@@ -49,27 +50,79 @@ def around(axes, background, random):
     return unit_rows(math.sqrt(background) * axes + math.sqrt(1 - background) * noise)
 
 
-@pytest.mark.parametrize(("count", "clusters", "background"), [(8_000, 1, 0.8), (12_000, 3, 0.7)])
-def test_vectors_that_share_directions_are_seldom_compared(spark, monkeypatch, count, clusters, background):
-    compared = []
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of ordered pairs that each search sends to be compared."""
+    counts = []
 
     def watch(postings, *rest):
-        sizes = postings.groupBy("bucket").agg(F.expr("count(*) AS all"), F.expr("count_if(clique > 0) AS spared"))
-        compared.append(sizes.selectExpr("sum(all * (all - 1) - spared * (spared - 1))").first()[0])
+        cliques = postings.groupBy("bucket", "clique").count()
+        sizes = cliques.groupBy("bucket").agg(
+            F.expr("sum(count) AS all"), F.expr("sum(if(clique > 0, count * (count - 1), 0)) AS spared")
+        )
+        counts.append(sizes.selectExpr("sum(all * (all - 1) - spared)").first()[0])
         return tiles.compare_in_tiles(postings, *rest)
 
     monkeypatch.setattr(embeddings, "compare_in_tiles", watch)
+    return counts
+
+
+def found_and_true_links(spark, vectors):
+    expected = np.concatenate([(part @ vectors.T >= 0.95).sum(axis=1) - 1 for part in np.array_split(vectors, 20)])
+    links = by_id(near_duplicate_vectors(table(spark, enumerate(vectors.tolist()), SCHEMA)), "n_links", "vec_id")
+    return np.array([links[n] for n in range(len(vectors))]), expected
+
+
+@pytest.mark.parametrize(("count", "clusters", "background"), [(8_000, 1, 0.8), (12_000, 3, 0.7)])
+def test_vectors_that_share_directions_are_seldom_compared(spark, compared, count, clusters, background):
     random = np.random.default_rng(3)
     axes = unit_rows(random.standard_normal((clusters, 64)))
     base = around(axes[np.arange(count) % clusters], background, random)
-    # Pairs beside the mean, and across the rim of its cap.
-    base[:100] = at_cosine(axes[[0] * 100], np.r_[[0.97] * 3, [0.55] * 97][:, None], random)
-    vectors = np.vstack([base, at_cosine(base[:600], 0.9501, random)])
-    expected = np.concatenate([(part @ vectors.T >= 0.95).sum(axis=1) - 1 for part in np.array_split(vectors, 20)])
-    links = by_id(near_duplicate_vectors(table(spark, enumerate(vectors.tolist()), SCHEMA)), "n_links", "vec_id")
-    found = np.array([links[n] for n in range(len(vectors))])
+    # Pairs beside the mean, and at every angle at which the rim of its cap may lie.
+    cosines = np.r_[[0.97] * 3, [0.55] * 97, np.linspace(0.55, 0.9, 200)]
+    base[:300] = at_cosine(axes[[0] * 300], cosines[:, None], random)
+    found, expected = found_and_true_links(spark, np.vstack([base, at_cosine(base[:600], 0.9501, random)]))
+    assert (found <= expected).all() and found.sum() >= 0.99 * expected.sum()
+    assert compared[0] < 0.01 * len(found) ** 2
+
+
+def test_topics_under_a_common_mean_get_caps_of_their_own(spark, compared):
+    random = np.random.default_rng(4)
+    topics = around(unit_rows(random.standard_normal((1, 64)))[[0] * 6], 0.6, random)
+    base = around(topics[np.arange(12_000) % 6], 0.8, random)
+    found, expected = found_and_true_links(spark, np.vstack([base, at_cosine(base[:600], 0.9501, random)]))
     assert (found <= expected).all() and found.sum() >= 0.99 * expected.sum()
-    assert compared[0] < 0.01 * len(vectors) ** 2
+    assert compared[0] < 0.01 * len(found) ** 2
+
+
+def test_a_mass_of_near_copies_does_not_meet_the_crowd_around_it(spark, compared):
+    random = np.random.default_rng(6)
+    base = around(unit_rows(random.standard_normal((1, 64)))[[0] * 6_000], 0.8, random)
+    vectors = np.vstack([around(base[[-1] * 3_000], 0.998, random), base, at_cosine(base[:300], 0.9501, random)])
+    found, expected = found_and_true_links(spark, vectors)
+    assert (found <= expected).all() and (expected - found).sum() <= 6
+    assert compared[0] < 0.01 * len(found) ** 2
+
+
+def test_the_work_in_a_cap_grows_nearly_in_step_with_its_vectors():
+    random = np.random.default_rng(7)
+    sample = around(unit_rows(random.standard_normal((1, 64)))[[0] * 1_000], 0.8, random)
+    both = np.vstack([sample, at_cosine(sample, 0.9501, random)])
+    atlas = Atlas((Cell(hashing=CrossPolytopeHash(tables=1, hashes=4, probes=4, seed=0)),), 0.95)
+    atlas, work = atlas.with_caps(list(atlas.caps_around(both))), []
+    for count in (10_000, 160_000):
+        tuned = atlas.tuned({0: 1, 1: count}, recall=0.999)
+        buckets = np.concatenate([found for _, cell, _, found, _ in tuned.entries(sample) if cell[0] == 1])
+        sizes = np.unique(buckets, return_counts=True)[1]
+        scale = count / len(sample)
+        entries, pairs = len(buckets) * scale, (sizes * (sizes - 1)).sum() / 2 * scale**2
+        held = [set() for _ in both]
+        for rows, _, _, found, _ in tuned.entries(both):
+            for row, bucket in zip(rows.tolist(), found.tolist()):
+                held[row].add(bucket)
+        assert np.mean([bool(a & b) for a, b in zip(held, held[len(sample) :])]) >= 0.99
+        work.append(entries + pairs)
+    assert math.log(work[1] / work[0], 16) < 1.4
 
 
 def test_dense_groups_with_fringes_match_brute_force(spark, as_if_large):
