@@ -30,6 +30,8 @@ _PLACING = (
     "me us it them him her you is are was were here now more look looked looking found online available "
     "stay stayed work works worked working shop shopping buy bought sold sale hosted published posted arrived"
 ).split()
+# Words after which numbers between stops are an outline or a version.
+_NUMBERING = "section subsection chapter clause paragraph article item step figure table version release".split()
 
 _LEAST_WEIGHT = 2
 _LEAD_CHARACTERS = 40
@@ -86,11 +88,14 @@ def reads_as_dot(match: re.Match[str]) -> bool:
     """Whether a hidden dot joins two parts of an identifier. Only a stop between spaces may not.
 
     That ends a sentence if a capitalised word which is no mailbox follows, or if a finished domain leads.
+    After a word like "section", it parts the levels of an outline.
     """
     text, start, end = match.string, *match.span()
     if match[0].strip() != "." or re.compile(rf"(?i){_GENERIC}\b|[a-z0-9]++@").match(text, end):
         return True
     lead = text[max(start - _LEAD_CHARACTERS, 0) : start]
+    if re.search(rf"(?i)(?:\b(?:{'|'.join(_NUMBERING)})s?|§) ?[0-9][0-9 .]*$", lead):
+        return False
     if re.search(rf"(?i){ANY_DOT}(?:{_GENERIC}|(?!co|ac){_COUNTRY})$", lead):
         return bool(re.compile(rf"(?i)(?!{_SHORT_WORDS}){_COUNTRY}\b").match(text, end))
     return not re.compile(r"[A-Z](?:[a-z]|\b)").match(text, end)

@@ -151,7 +151,7 @@ def _ascii_twins() -> dict[int, str]:
 def _as_digits(match: re.Match[str]) -> str:
     """Spelled digits as figures. Only an English name counts on its own: "un" and "oh" mean other things."""
     names = re.findall(r"\w+", match[0].lower())
-    if len(names) == 1 and names[0] not in _DIGIT_NAMES[0].split():
+    if len(names) == 1 and (names[0] not in spoken_numbers.DIGITS or spoken_numbers.counts_something(match)):
         return match[0]
     return "".join(_DIGITS.get(name, name) for name in names)
 

@@ -19,9 +19,21 @@ _REPEATED = f"(?:{'|'.join(_REPEATS)})[ -](?:{_UNIT}|zero|oh)"
 GROUP = rf"(?ai)\b(?:{_HUNDREDS}|{_TWO_DIGITS}|{_REPEATED})\b"
 GROUP_HINT = rf"(?i)\b(?:{'|'.join([*_TEENS, *_TENS])}|{_UNIT} hundred|{_REPEATED})\b"
 
+_LEAD_CHARACTERS = 40
+_AFTER_PHONE = re.compile(r"\+(?:[0-9][ ().-]*+){8,}$")
+_COUNTED_WORD = re.compile(rf"(?i) (?!(?:{'|'.join([*_VALUES, *_REPEATS])}|oh|[oli]+)\b)[a-z]")
+
+
+def counts_something(match: re.Match[str]) -> bool:
+    """Whether a number stands between a whole phone number and a word, as in "+1 202 555 0143 two times"."""
+    text, start, end = match.string, *match.span()
+    return bool(_COUNTED_WORD.match(text, end) and _AFTER_PHONE.search(text, max(start - _LEAD_CHARACTERS, 0), start))
+
 
 def digit_by_digit(match: re.Match[str]) -> str:
     """A match of ``GROUP`` as the names of its digits: "thirty-four" is "three four"."""
+    if counts_something(match):
+        return match[0]
     words, value = re.findall("[a-z]+", match[0].lower()), 0
     if words[0] in _REPEATS:
         return " ".join(words[1:] * _REPEATS[words[0]])

@@ -132,6 +132,7 @@ def test_disguises_map_back_to_their_source_characters(kind, disguise):
         "100 plus 20000000 is more than twenty plus thirty",
         "She taught at two dot com firms and worked at example dot com. Aim at red dot sights.",
         "a b c @ d e f . g, Tom&#39;s ten or twelve",
+        "See Section 1 . 2 . 3 . 4 and § 10 . 4 . 1 . 2 of version 2 . 0 . 0 . 1",
     ],
 )
 def test_ordinary_prose_has_no_spans(text):
@@ -150,6 +151,16 @@ def test_a_span_stops_before_the_next_sentence(address, rest):
     assert [span[:3] for span in spans_of(address + rest)] == [("email", 0, len(address))]
 
 
+@pytest.mark.parametrize("rest", [" two times", " twenty minutes before", " twenty-four hours a day", " One moment"])
+def test_a_count_after_a_phone_number_is_no_part_of_it(rest):
+    assert spans_of(f"+1 202 555 0143{rest}") == [("phone", 0, 15, False)]
+
+
+@pytest.mark.parametrize("number", ["+1 202 555 014 three", "+44 20 7946 twelve thirty-four", "192 . 0 . 2 . 17"])
+def test_a_number_that_ends_in_disguise_is_found_whole(number):
+    assert spans_of(f"Try {number}, thanks")[-1][1:] == (4, 4 + len(number), True)
+
+
 @pytest.mark.parametrize("unit", ["a-at-", "a_at_b.cd", "a%40", "a . ", "a @ ", "a ", "\n", "ten ", "&#64;"])
 def test_floods_of_joints_take_linear_time(unit):
     text = f"a{unit * 20_000}; jo [at] example.com"
