@@ -5,6 +5,10 @@ step tells how many lie at just that distance. Far away, a distance hardly matte
 balls that are still growing after many steps go on over links of 2, 4, 8 and more of the first ones.
 Their sketches stay exactly those of single steps; what a stride adds counts as lying in its middle, which
 is never a thirtieth off.
+
+In a large graph, sending kilobytes along every link is too much. There the balls first hold one bit for
+each of some random pivots (Eppstein and Wang, 2001), which settles every vertex that much of the graph is
+near to. Sketches then travel only among the other vertices.
 """
 
 from __future__ import annotations
@@ -17,10 +21,11 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.sketches import order_free_estimate
 from linkloom.plans.chains import twice_as_long
-from linkloom.plans.frames import side_by_side, stack
+from linkloom.plans.frames import side_by_side, stack, summary_table
 from linkloom.plans.frontier import Links, Rule, open_links
+from linkloom.plans.matrix import is_large
 from linkloom.plans.skew import salted_join
-from linkloom.plans.workspace import Workspace, store
+from linkloom.plans.workspace import Workspace, measure, store
 
 _SINGLE_STEPS = 45
 _STEPS_PER_STRIDE = 15
@@ -28,6 +33,12 @@ _STEPS_PER_JOB = 3
 _MOST_PATHS_PER_CELL = 16
 # A full sketch is a header of this many bytes, which depends on the order of merging, and its registers.
 _SKETCH_HEADER_BYTES = 40
+_PIVOT_PRECISION = 10
+_MOST_DRAWS = 4
+# The relative standard error up to which the pivots alone settle a vertex.
+_PIVOT_ERROR = 0.03
+# More pivots are drawn while over this share of the vertices is unsettled and yet reached by this share of them.
+_REDRAW_SHARE = 0.1
 
 
 def harmonic_centrality(edges: DataFrame, precision: int = 11) -> DataFrame:
@@ -37,13 +48,11 @@ def harmonic_centrality(edges: DataFrame, precision: int = 11) -> DataFrame:
     distance along chains, rings, trees and ladders. Only where a deep path leads *into* a large and
     well-connected part, whose longer links would be too many to list, does it take a step per link.
     """
-    pace = _Pace(precision)
-    with open_links(edges) as graph, Workspace(edges.sparkSession) as workspace:
-        start = graph.degrees.groupBy("id").agg(F.hll_sketch_agg("id", precision).alias("sketch"))
-        start = start.selectExpr("*", "1L AS reached", "1L AS contents", "0D AS centrality")
-        near = graph.spread_for(_SINGLE_STEPS, start, pace.rule)
-        balls = _stride_on(graph, near.rows, pace.after(near.steps), workspace) if near.is_going else near.rows
-        return store(balls.selectExpr("id", "greatest(centrality, 0D) AS centrality_estimate"))
+    spark = edges.sparkSession
+    with open_links(edges) as graph, Workspace(spark) as workspace:
+        estimate = _by_pivots if is_large(spark, graph.matrix.cell_count) else _by_sketches
+        found = estimate(graph, precision, workspace)
+        return store(found.selectExpr("id", "greatest(centrality, 0D) AS centrality_estimate"))
 
 
 @dataclass(frozen=True)
@@ -54,9 +63,14 @@ class _Pace:
     radius: int = 0
     stride: int = 1
 
+    totals = ("centrality",)
+
     def after(self, steps: int) -> _Pace:
         return replace(self, radius=self.radius + steps * self.stride)
 
+    def distance(self, step: int) -> float:
+        return self.after(step).radius - (self.stride - 1) / 2
+
     @property
     def rule(self) -> Rule:
         own = {f"own_{c}": f"max(if(id = receiver, {c}, NULL))" for c in ("reached", "contents", "centrality")}
@@ -67,22 +81,108 @@ class _Pace:
         is_full = f"length(sketch) = {_SKETCH_HEADER_BYTES + 2**self.precision}"
         contents = F.expr(f"if({is_full}, xxhash64(substring(sketch, {_SKETCH_HEADER_BYTES + 1})), reached)")
         rows = rows.withColumn("reached", order_free_estimate(F.col("sketch"))).withColumn("contents", contents)
-        distance = self.after(step).radius - (self.stride - 1) / 2
-        centrality = f"own_centrality + (reached - own_reached) / {distance}D AS centrality"
+        centrality = f"own_centrality + (reached - own_reached) / {self.distance(step)}D AS centrality"
         return rows.selectExpr("id", "sketch", "reached", "contents", centrality, "contents != own_contents AS fresh")
 
 
+class _PivotPace(_Pace):
+    """The same steps for balls that hold a bit for each of ``2**precision`` pivots; empty balls have no row."""
+
+    totals = ("centrality", "squares", "reached")
+
+    @property
+    def words(self) -> list[str]:
+        return [f"word{n}" for n in range(2**self.precision // 64)]
+
+    @property
+    def rule(self) -> Rule:
+        own = {f"own_{c}": f"max(if(id = receiver, {c}, 0))" for c in self.totals}
+        gathered = {word: f"bit_or({word})" for word in self.words} | own
+        size = 8 * len(gathered)
+        return Rule(gathered, self._update, row_bytes=size, steps_per_job=_STEPS_PER_JOB, takes_shortcuts=False)
+
+    def _update(self, rows: DataFrame, step: int) -> DataFrame:
+        reached = F.expr(" + ".join(f"bit_count({word})" for word in self.words)).cast("bigint")
+        return rows.withColumn("reached", reached).selectExpr(
+            "id",
+            *self.words,
+            "reached",
+            "reached AS contents",
+            f"own_centrality + (reached - own_reached) / {self.distance(step)}D AS centrality",
+            f"own_squares + (reached - own_reached) / {self.distance(step) ** 2}D AS squares",
+            "reached != own_reached AS fresh",
+        )
+
+
+def _by_sketches(graph: Links, precision: int, workspace: Workspace) -> DataFrame:
+    """``id, centrality`` from a sketch of every vertex's ball."""
+    start = graph.degrees.groupBy("id").agg(F.hll_sketch_agg("id", precision).alias("sketch"))
+    return _grow(graph, start, _Pace(precision), workspace)
+
+
+def _by_pivots(graph: Links, precision: int, workspace: Workspace) -> DataFrame:
+    """``id, centrality`` from pivots where they settle it, and from sketches among the other vertices.
+
+    Those sketches miss the paths through settled vertices. What such paths add is the pivots' sum in the
+    whole graph less their sum among the unsettled vertices.
+    """
+    senders, size, matrix = graph.degrees.where("out_degree > 0").select("id"), 2**_PIVOT_PRECISION, graph.matrix
+    pivots = [row.id for row in senders.orderBy(F.xxhash64("id")).take(_MOST_DRAWS * size)]
+    if not pivots:
+        return _by_sketches(graph, precision, workspace)
+    draws, sums = [], [graph.degrees.select("id")]
+    for first in range(0, len(pivots), size):
+        draws.append(pivots[first : first + size])
+        sums.append(_pivot_sums(graph, draws[-1], workspace))
+        drawn = first + len(draws[-1])
+        hopeful = f"avg(double(NOT is_settled AND reached > {_REDRAW_SHARE * drawn}D))"
+        judged, facts = measure(workspace.store, _judged(stack(sums), drawn), hopeful=hopeful)
+        if facts["hopeful"] <= _REDRAW_SHARE:
+            break
+    with open_links(matrix.result(matrix.cells_among(matrix.adopt(judged.where("NOT is_settled"))))) as rest:
+        sketched = _by_sketches(rest, precision, workspace).toDF("id", "sketched")
+        within = stack(_pivot_sums(rest, draw, workspace) for draw in draws)
+        within = within.groupBy("id").agg(F.expr("sum(centrality) AS covered"))
+        parts = workspace.store(side_by_side(["id"], judged, sketched, within).fillna(0.0, ["sketched", "covered"]))
+    # Fewer pivots than this settle nothing, so no path to such a vertex passes a settled one.
+    added = f"if(reached >= {1 / _PIVOT_ERROR}D, centrality - covered, 0)"
+    return parts.selectExpr("id", f"sketched + {senders.count() / drawn}D * {added} AS centrality")
+
+
+def _pivot_sums(graph: Links, pivots: list[int], workspace: Workspace) -> DataFrame:
+    """Per ``id``, by how many pivots it is ``reached``, and the sums of their 1 / distance and of its ``squares``."""
+    pace = _PivotPace(_PIVOT_PRECISION)
+    words = (f"if(place DIV 64 = {n}, shiftleft(1L, place % 64), 0L) AS {word}" for n, word in enumerate(pace.words))
+    start = summary_table(graph.matrix.caller, enumerate(pivots), "place int, id bigint")
+    return _grow(graph, start.selectExpr("id", *words, "0D AS squares"), pace, workspace)
+
+
+def _judged(sums: DataFrame, drawn: int) -> DataFrame:
+    """The totals over all draws, with ``is_settled``. The variance allows for a neighbour that the draws missed."""
+    totals = sums.groupBy("id").agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _PivotPace.totals))
+    variance = f"squares - centrality * centrality / {drawn} + 1"
+    return totals.selectExpr("*", f"{variance} <= pow({_PIVOT_ERROR}D * centrality, 2) AS is_settled")
+
+
+def _grow(graph: Links, start: DataFrame, pace: _Pace, workspace: Workspace) -> DataFrame:
+    """``id`` and the pace's totals, from balls that each hold their own vertex at the ``start``."""
+    start = start.selectExpr("*", "1L AS reached", "1L AS contents", "0D AS centrality")
+    near = graph.spread_for(_SINGLE_STEPS, start, pace.rule)
+    balls = _stride_on(graph, near.rows, pace.after(near.steps), workspace) if near.is_going else near.rows
+    return balls.select("id", *pace.totals)
+
+
 def _stride_on(graph: Links, balls: DataFrame, pace: _Pace, workspace: Workspace) -> DataFrame:
-    """``id, centrality`` once all ``balls`` are complete. A vertex drops out when no stride touches it."""
+    """``id`` and its totals once all ``balls`` are complete. A vertex drops out when no stride touches it."""
     links = workspace.store(_links_into_growing(graph, balls, pace))
-    legs, steps = [balls.selectExpr("id", "centrality", "0 AS leg")], _STEPS_PER_STRIDE
+    legs, steps = [balls.selectExpr("id", *pace.totals, "0 AS leg")], _STEPS_PER_STRIDE
     while True:
         with open_links(links) as strides:
             progress = strides.spread_for(steps, balls, pace.rule)
             balls = workspace.replace(balls, progress.rows)
-        legs.append(workspace.store(balls.selectExpr("id", "centrality", f"{len(legs)} AS leg")))
+        legs.append(workspace.store(balls.selectExpr("id", *pace.totals, f"{len(legs)} AS leg")))
         if not progress.is_going:
-            return stack(legs).groupBy("id").agg(F.expr("max_by(centrality, leg) AS centrality"))
+            return stack(legs).groupBy("id").agg(*(F.max_by(name, "leg").alias(name) for name in pace.totals))
         pace = pace.after(progress.steps)
         longer = twice_as_long(links, _MOST_PATHS_PER_CELL * graph.matrix.cell_count)
         if longer is None:
@@ -97,5 +197,5 @@ def _links_into_growing(graph: Links, balls: DataFrame, pace: _Pace) -> DataFram
     A complete sketch does not depend on distances, so the search for it may take shortcuts.
     """
     complete = graph.spread(balls, replace(pace.rule, takes_shortcuts=True)).selectExpr("id", "contents AS final")
-    growing = side_by_side(["id"], balls.select("id", "contents"), complete).where("contents != final")
+    growing = side_by_side(["id"], balls.select("id", "contents"), complete).where("NOT contents <=> final")
     return salted_join(graph.pairs, growing.selectExpr("id AS dst"), ["dst"], "left_semi").select("src", "dst")

@@ -29,6 +29,7 @@ from linkloom.plans.workspace import Workspace, measure
 _STEPS_BEFORE_SHORTCUTS = 30
 _SETTLED_PER_FRESH = 8
 _BYTES_PER_CELL = 16
+_MOST_HASHED_BYTES_PER_TASK = 64 * 2**20
 # Sweeping this many buckets takes less time than starting the jobs that would pick among them.
 _FEW_BUCKETS = 4
 
@@ -127,9 +128,10 @@ class _Sweep:
     def advance(self, links: Links) -> _Sweep | _Frontier:
         matrix, rule = links.matrix, self.rule
         rows, product = matrix.adopt(self.rows), matrix.to_src if self.backward else matrix.to_dst
+        bulky = matrix.vertex_count * rule.row_bytes > matrix.partitions * _MOST_HASHED_BYTES_PER_TASK
         for _ in range(rule.steps_per_job):
             self.steps += 1
-            gathered = product.gather(rows, where="fresh OR id = receiver", per=rule.per, **rule.gathered)
+            gathered = product.gather(rows, where="fresh OR id = receiver", per=rule.per, bulky=bulky, **rule.gathered)
             rows = rule.update(gathered, self.steps)
         rows, facts = measure(matrix.workspace.store, rows, rows="count(*)", fresh="count_if(fresh)")
         matrix.workspace.release(self.rows)

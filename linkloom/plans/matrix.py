@@ -24,7 +24,9 @@ from linkloom.plans.skew import SHARD, HotKeys, find_hot_keys, salted_join, shuf
 from linkloom.plans.workspace import Workspace, checkpoint, counted, measure
 
 PRODUCTS_PER_CHECKPOINT = 10
+LARGE_CELLS_SETTING = "spark.linkloom.largeMatrixCells"
 
+_DEFAULT_LARGE_CELLS = 1_000_000
 _FEWEST_CELLS_PER_TASK = 10_000
 _USUAL_CELLS_PER_TASK = 8_000_000
 _MOST_TASKS_PER_CORE = 4
@@ -54,10 +56,16 @@ class Product:
         return self.gather(vector, where=where, per=per, **{name: f"sum({sql})" for name, sql in messages.items()})
 
     def gather(
-        self, vector: DataFrame, *, where: str | None = None, per: Sequence[str] = (), **aggregates: str
+        self,
+        vector: DataFrame,
+        *,
+        where: str | None = None,
+        per: Sequence[str] = (),
+        bulky: bool = False,
+        **aggregates: str,
     ) -> DataFrame:
-        """Like a call, with any ``name=SQL`` aggregates in the place of sums."""
-        sent = self._join(vector.hint("merge") if per else self._matrix.as_join_side(vector), "inner")
+        """Like a call, with any ``name=SQL`` aggregates in the place of sums. A ``bulky`` vector is never hashed."""
+        sent = self._join(vector.hint("merge") if per or bulky else self._matrix.as_join_side(vector), "inner")
         sent = sent.where(where) if where else sent
         merged = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
         return sent.groupBy(*self._matrix.by, *per, F.expr("receiver AS id")).agg(*merged)
@@ -173,6 +181,11 @@ def open_matrix(
         yield SparseMatrix(cells, list(by), workspace, rows, partitions, unit, facts["low"] < 0, spark)
 
 
+def is_large(spark: SparkSession, cell_count: int) -> bool:
+    """Whether a matrix is large enough for methods that take more jobs to set up, but less work per cell."""
+    return cell_count >= int(spark.conf.get(LARGE_CELLS_SETTING, str(_DEFAULT_LARGE_CELLS)))
+
+
 def partition_count(spark: SparkSession, cell_count: int) -> int:
     """One task per core where that pays, and more for a large matrix.
 

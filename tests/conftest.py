@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from linkloom.plans.buckets import BUCKET_BYTES_SETTING, BucketedTable
+from linkloom.plans.matrix import LARGE_CELLS_SETTING
 from linkloom.plans.skew import BROADCAST_BYTES_SETTING, HOT_ROWS_SETTING
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -82,6 +83,12 @@ def as_if_large(configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def as_if_many_cells(configure):
+    """Have tiny graphs take the methods for those with millions of links."""
+    configure(LARGE_CELLS_SETTING, "1")
+
+
 @pytest.fixture
 def bucket_reads(configure, monkeypatch):
     """Make buckets small, and list the columns and the share of its buckets that each lookup in a table reads."""

@@ -162,3 +162,17 @@ def test_balls_keep_their_stride_where_longer_links_would_be_too_many(spark, mon
     monkeypatch.setattr(centrality, "_STEPS_PER_STRIDE", 3)
     clique = [(src, dst) for src in range(30) for dst in range(30)]
     assert_centralities(spark, [*chain(-10, 10), *clique], 1e-9)
+
+
+def test_a_large_graph_sends_sketches_only_where_pivots_settle_nothing(spark, as_if_many_cells, monkeypatch):
+    sketched, gather = [], Product.gather
+
+    def watched(product, vector, **named):
+        sketched.extend([product._matrix.vertex_count] if "sketch" in vector.columns else [])
+        return gather(product, vector, **named)
+
+    monkeypatch.setattr(Product, "gather", watched)
+    monkeypatch.setattr(centrality, "_PIVOT_ERROR", 0.012)
+    outskirts = [(0, 5_000), *chain(5_000, 12), (-1, 0), (-2, -1), (-5, -6), (-7, -7)]
+    assert_centralities(spark, sparse_graph(1_500, 9_000) + outskirts, 0.05)
+    assert 0 < max(sketched) < 50
