@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from linkloom.plans.buckets import BUCKET_BYTES_SETTING, BucketedTable
-from linkloom.plans.matrix import LARGE_CELLS_SETTING
+from linkloom.plans.matrix import LARGE_CELLS_SETTING, Product
 from linkloom.plans.skew import BROADCAST_BYTES_SETTING, HOT_ROWS_SETTING
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -89,6 +89,12 @@ def as_if_many_cells(configure):
     configure(LARGE_CELLS_SETTING, "1")
 
 
+@pytest.fixture
+def only_packed(as_if_many_cells, monkeypatch):
+    """Fail if any product joins and sums its cells row by row."""
+    monkeypatch.setattr(Product, "gather", lambda *_, **__: pytest.fail("a product was not packed"))
+
+
 @pytest.fixture
 def bucket_reads(configure, monkeypatch):
     """Make buckets small, and list the columns and the share of its buckets that each lookup in a table reads."""

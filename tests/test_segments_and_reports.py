@@ -118,3 +118,7 @@ def test_variants_are_compared_with_the_full_ranking(spark):
     ]
     found = reports.variant_agreement(edge_frame(spark, awkward_graph()), 8, 4, short_iterations=1, top=5)
     assert_same_rows(found.collect(), expected)
+
+
+def test_variants_of_a_large_graph_are_ranked_in_blocks(spark, only_packed):
+    test_variants_are_compared_with_the_full_ranking(spark)
