@@ -17,8 +17,9 @@ from linkloom.operators.structure import triplets
 from linkloom.plans.chains import follow_pointers
 from linkloom.plans.frames import side_by_side, stack
 from linkloom.plans.frontier import Rule, open_links
+from linkloom.plans.matrix import is_large
 from linkloom.plans.skew import find_hot_keys, salted_join
-from linkloom.plans.workspace import Workspace, checkpoint, counted, store
+from linkloom.plans.workspace import Workspace, checkpoint, counted, measure, store
 from linkloom.validation import require_columns
 
 _MOST_UNTRIMMED_LINKS = 10
@@ -75,8 +76,13 @@ def bow_tie(edges: DataFrame) -> DataFrame:
     trap is a component that has an edge and that no edge leaves.
     """
     with Workspace(edges.sparkSession) as workspace:
-        pairs, rows = counted(workspace.store, links(edges))
-        members, vertices = counted(store, strong_components(pairs))
+        if is_large(edges.sparkSession, resolved(edges).count()):
+            knot, pairs, rows = _contract_busiest(edges, workspace)
+            components = knot.unionByName(strong_components(pairs).join(knot.where("id = component_id"), "id", "anti"))
+        else:
+            pairs, rows = counted(workspace.store, links(edges))
+            components = strong_components(pairs)
+        members, vertices = counted(store, components)
         between = triplets(Graph(members.drop("component_size"), pairs), rows=rows)
         between = workspace.store(between.selectExpr(*(f"{end}_component_id AS {end}" for end in ENDS)).distinct())
         traps = between.groupBy(F.expr("src AS id")).agg(F.expr("every(src = dst) AS is_trap"))
@@ -94,6 +100,34 @@ def _least_label(onward: str = "label", per: Sequence[str] = ()) -> Rule:
     return Rule(gathered, lambda rows, _: rows.selectExpr(*per, "id", "label", "NOT label <=> old AS fresh"), per)
 
 
+def _contract_busiest(edges: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame, int]:
+    """The strong component of the busiest vertex, the links with all its members as one, and their number.
+
+    In a crawl that component holds most links, and two plain searches cross each of them only once.
+    """
+    with open_links(edges) as graph:
+        busiest = graph.degrees.orderBy(F.expr("in_degree * out_degree").desc(), "id").limit(1)
+        start, matrix = checkpoint(busiest.selectExpr("id", "0 AS label")), graph.matrix
+        behind = graph.spread(start, _least_label()).toDF("id", "behind")
+        ahead = graph.spread(start, _least_label(), backward=True).toDF("id", "ahead")
+        marks = side_by_side(["id"], graph.degrees.select("id"), behind, ahead)
+        marks = marks.selectExpr("id", "behind IS NOT NULL AND ahead IS NOT NULL AS inside")
+        marks, facts = measure(workspace.store, marks, least="min(if(inside, id, NULL))", size="count_if(inside)")
+        least, size = (F.lit(facts[name]).cast("bigint") for name in ("least", "size"))
+
+        outside = matrix.adopt(marks.where("NOT inside"))
+        sides = (
+            matrix.result(product.cells_of(outside)).where("src != dst").selectExpr(*ENDS, f"{end} AS outer_{end}")
+            for end, product in zip(ENDS, (matrix.to_dst, matrix.to_src))
+        )
+        crossing = side_by_side(ENDS, *sides).select(*(F.coalesce(f"outer_{end}", least).alias(end) for end in ENDS))
+        looped = marks.join(edges.where("src = dst").selectExpr("src AS id").distinct(), "id", "left_semi")
+        looped = looped.union(marks.where((F.col("id") == least) & (size > 1)))
+        loops = looped.select(*(F.when(F.col("inside"), least).otherwise(F.col("id")).alias(end) for end in ENDS))
+        knot = marks.where("inside").select("id", least.alias("component_id"), size.alias("component_size"))
+        return knot, *counted(workspace.store, crossing.union(loops).distinct())
+
+
 def _reach_labels(edges: DataFrame, seed: int) -> DataFrame:
     """``id, behind, ahead, passable``: the least labels on either side, and whether links lead in and out."""
     with open_links(edges) as graph:

@@ -32,6 +32,8 @@ _BYTES_PER_CELL = 16
 _MOST_HASHED_BYTES_PER_TASK = 64 * 2**20
 # Sweeping this many buckets takes less time than starting the jobs that would pick among them.
 _FEW_BUCKETS = 4
+# Not rewriting rows of this size pays even for a frontier that touches every bucket.
+_HEAVY_ROW_BYTES = 1024
 
 
 @dataclass(frozen=True)
@@ -138,7 +140,8 @@ class _Sweep:
         self.rows, self.is_going = rows, facts["fresh"] > 0
         buckets = (facts["rows"] * rule.row_bytes + matrix.cell_count * _BYTES_PER_CELL) / bucket_bytes(matrix.caller)
         is_narrow = 0 < facts["fresh"] * _SETTLED_PER_FRESH <= max(facts["rows"], matrix.vertex_count)
-        return _Frontier(self, matrix) if is_narrow and buckets > _FEW_BUCKETS else self
+        saves_work = facts["fresh"] <= buckets or rule.row_bytes >= _HEAVY_ROW_BYTES
+        return _Frontier(self, matrix) if is_narrow and saves_work and buckets > _FEW_BUCKETS else self
 
 
 class _Frontier:

@@ -176,3 +176,20 @@ def test_a_large_graph_sends_sketches_only_where_pivots_settle_nothing(spark, as
     outskirts = [(0, 5_000), *chain(5_000, 12), (-1, 0), (-2, -1), (-5, -6), (-7, -7)]
     assert_centralities(spark, sparse_graph(1_500, 9_000) + outskirts, 0.05)
     assert 0 < max(sketched) < 50
+
+
+@pytest.mark.parametrize(
+    ("extra", "absorbed"), [([(2, 1), (1, 1)], {2, 3}), ([(n, 99) for n in range(90, 99)] + [(99, 10)], set())]
+)
+def test_a_large_graph_labels_only_what_lies_outside_its_busiest_component(
+    spark, as_if_many_cells, monkeypatch, extra, absorbed
+):
+    pairs, labelled, label = BOW_TIE + extra, set(), paths.strong_components
+
+    def watched(edges):
+        labelled.update(end for pair in edges.collect() for end in pair)
+        return label(edges)
+
+    monkeypatch.setattr(paths, "strong_components", watched)
+    assert_same_rows(paths.bow_tie(edge_frame(spark, pairs)).collect(), expected_bow_tie(pairs))
+    assert all_distances(pairs).keys() - labelled == absorbed
