@@ -2,7 +2,8 @@
 
 The model is a block model: sources are clustered by their links, and a destination scores by how
 often the source's community links to it. Suggestions are the exact best over all destinations, found
-from positions in each community's list rather than by scoring every pair.
+from positions in each community's list rather than by scoring every pair. The head of a list serves nearly
+all sources; whole lists are sorted only for those that already link to almost all of it.
 """
 
 from __future__ import annotations
@@ -15,13 +16,14 @@ from pyspark.sql import functions as F
 
 from linkloom.graph import ENDS, resolved
 from linkloom.learning.communities import link_communities
-from linkloom.plans.ordering import number_within
-from linkloom.plans.skew import find_hot_keys, salted_join
-from linkloom.plans.workspace import Workspace, counted, store
+from linkloom.plans.ordering import number_within, top_per_group
+from linkloom.plans.skew import HotKeys, find_hot_keys, lookup, salted_join
+from linkloom.plans.workspace import Workspace, counted, measure, store
 from linkloom.validation import require_columns, require_count
 
 # What a link from anywhere adds beside a link from the source's own community.
 _OUTSIDE_WEIGHT = 0.01
+_SPARE_POSITIONS = 250
 
 
 @dataclass(frozen=True)
@@ -49,21 +51,22 @@ def suggest_links(known: DataFrame, count: int = 10, communities: int = 8) -> Da
         else:
             members = link_communities(known, communities).withColumnRenamed("id", "src")
             placed = workspace.store(salted_join(known.select(*ENDS), members, ["src"], hot=hot_src))
-        lists = _ranked_lists(placed, communities, workspace)
-
-        itself = placed.selectExpr("src", "src AS dst", "community").distinct()
-        taken = salted_join(placed.unionByName(itself), lists, ["community", "dst"], hot=hot_dst)
-        # A source's n-th free position is n plus the taken ones with at most n free before them.
-        free = ", ".join(f"{n} + count_if(position - earlier <= {n})" for n in range(count))
-        wanted, rows = counted(
-            workspace.store,
-            number_within(taken, "src", ["position"], "earlier", hot_src)
-            .groupBy("src", "community")
-            .agg(F.expr(f"array({free}) AS free"))
-            .selectExpr("src", "community", "posexplode(free) AS (index, position)"),
-        )
-        [hot] = find_hot_keys(wanted, ["community", "position"], rows=rows)
-        found = salted_join(wanted, lists, ["community", "position"], hot=hot)
+        scores, depth = _scores(placed, communities), count + _SPARE_POSITIONS
+        heads = top_per_group(scores, ["community"], [F.desc("score"), "dst"], depth)
+        heads = workspace.store(heads.selectExpr("community", "dst", "score", "bigint(place - 1) AS position"))
+        barred = placed.unionByName(placed.selectExpr("src", "src AS dst", "community").distinct())
+        free = _free_positions(lookup(barred, heads, ["community", "dst"], "left"), count, hot_src)
+        is_served = f"free[{count - 1}] < {depth}"
+        free, facts = measure(workspace.store, free, unserved=f"count_if(NOT {is_served})")
+        found = lookup(_one_by_one(free.where(is_served)), heads, ["community", "position"])
+
+        if facts["unserved"]:
+            lists = _ranked_lists(scores, workspace)
+            barred = salted_join(barred, free.where(f"NOT {is_served}").select("src"), ["src"], "left_semi", hot_src)
+            taken = salted_join(barred, lists, ["community", "dst"], hot=hot_dst)
+            wanted, rows = counted(workspace.store, _one_by_one(_free_positions(taken, count, hot_src)))
+            [hot] = find_hot_keys(wanted, ["community", "position"], rows=rows)
+            found = found.unionByName(salted_join(wanted, lists, ["community", "position"], hot=hot))
         return store(found.selectExpr("src", "index + 1 AS place", "dst", "score"))
 
 
@@ -81,16 +84,31 @@ def backtest(edges: DataFrame, cutoff: datetime, count: int = 10, communities: i
     return Backtest(suggestions, later.count(), model_hits, baseline_hits)
 
 
-def _ranked_lists(placed: DataFrame, communities: int, workspace: Workspace) -> DataFrame:
-    """``community, dst, score, position``: every destination's standing in every community."""
+def _free_positions(barred: DataFrame, count: int, hot: HotKeys) -> DataFrame:
+    """``src, community, free``: the first ``count`` positions that none of a source's ``barred`` rows has."""
+    # A source's row for itself stays even without a position, so that no source is lost.
+    taken = barred.where("position IS NOT NULL OR src = dst").select("src", "community", "position")
+    # A source's n-th free position is n plus the taken ones with at most n free before them.
+    free = ", ".join(f"{n} + count_if(position - earlier <= {n})" for n in range(count))
+    numbered = number_within(taken, "src", [F.asc_nulls_last("position")], "earlier", hot)
+    return numbered.groupBy("src", "community").agg(F.expr(f"array({free}) AS free"))
+
+
+def _one_by_one(free: DataFrame) -> DataFrame:
+    return free.selectExpr("src", "community", "posexplode(free) AS (index, position)")
+
+
+def _scores(placed: DataFrame, communities: int) -> DataFrame:
+    """``dst, community, score`` of every destination in every community."""
     scores = ", ".join(
         f"count_if(community = {n}) + {_OUTSIDE_WEIGHT}D * count(*)" for n in range(communities)
     )
-    lists, rows = counted(
-        workspace.store,
-        placed.groupBy("dst")
-        .agg(F.expr(f"array({scores}) AS scores"))
-        .selectExpr("dst", "posexplode(scores) AS (community, score)"),
-    )
+    scored = placed.groupBy("dst").agg(F.expr(f"array({scores}) AS scores"))
+    return scored.selectExpr("dst", "posexplode(scores) AS (community, score)")
+
+
+def _ranked_lists(scores: DataFrame, workspace: Workspace) -> DataFrame:
+    """``community, dst, score, position``: every destination's standing in every community."""
+    lists, rows = counted(workspace.store, scores)
     [hot] = find_hot_keys(lists, ["community"], rows=rows)
     return workspace.store(number_within(lists, "community", [F.desc("score"), "dst"], "position", hot))

@@ -140,3 +140,12 @@ def test_planted_farms_with_missing_links_are_recalled(spark):
 def test_unsettled_communities_come_with_a_warning(spark):
     with pytest.warns(AccuracyWarning):
         communities.link_communities(edge_frame(spark, CLIQUES), max_iterations=1)
+
+
+@pytest.mark.parametrize(("spare", "sorts"), [(250, 0), (2, 1)])
+def test_whole_lists_are_sorted_only_for_sources_that_exhaust_the_head(spark, monkeypatch, spare, sorts):
+    calls, rank = [], prediction._ranked_lists
+    monkeypatch.setattr(prediction, "_ranked_lists", lambda *given: calls.append(given) or rank(*given))
+    monkeypatch.setattr(prediction, "_SPARE_POSITIONS", spare)
+    test_suggestions_are_the_exact_best_of_the_remaining_destinations(spark, as_if_large=None)
+    assert len(calls) == sorts
