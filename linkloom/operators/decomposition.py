@@ -3,11 +3,15 @@
 The solver is a restarted block Krylov method. It keeps a distributed basis beside its image under
 the transpose times the matrix, solves the small projected problem, and extends the basis by the
 residuals. Working on a block finds repeated values as often as they occur.
+
+An iteration saves only the columns that it adds. The basis is a mix of the saved columns, so a restart
+changes a small matrix of coefficients and moves no data.
 """
 
 from __future__ import annotations
 
 import warnings
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -24,7 +28,9 @@ from linkloom.validation import require_count
 
 _SPARE_COLUMNS = 3
 _KEPT_BLOCKS = 2
+_MOST_PIECES = 8
 _DEPENDENCE = 1e-10
+_INNER_PRODUCT_ERROR = 1e-12
 # Below this share of the largest, a singular value cannot be told from 0 in double precision.
 _ZERO_SHARE = 1e-6
 
@@ -42,7 +48,7 @@ def leading_singular_values(
     """
     require_count("count", count, minimum=1)
     with open_matrix(edge_counts(edges)) as matrix:
-        sigmas, _ = _solve(matrix, count, smallest_share, tolerance, max_iterations)
+        sigmas, _ = _solve(matrix, count, smallest_share, tolerance, max_iterations, settled=tolerance)
     rows = [(place, sigma, sigma / sigmas[0]) for place, sigma in enumerate(sigmas, start=1)]
     return summary_table(edges.sparkSession, rows, "place int, sigma double, sigma_share double")
 
@@ -71,55 +77,89 @@ def spectral_embedding(
 
 
 def _solve(
-    matrix: SparseMatrix, count: int, smallest_share: float, tolerance: float, max_iterations: int
+    matrix: SparseMatrix, count: int, smallest_share: float, tolerance: float, max_iterations: int, settled: float = 0.0
 ) -> tuple[list[float], DataFrame]:
-    """The leading singular values and, as rows ``id, block``, their right singular vectors."""
+    """The leading singular values and, as rows ``id, block``, their right singular vectors.
+
+    An estimate whose relative residual is surely below ``settled`` adds no column to the basis.
+    """
     require_count("max_iterations", max_iterations, minimum=1)
     width = count + _SPARE_COLUMNS
     noise = ((hashed_uniform(n, "id") - 0.5) * F.sqrt("in_degree") for n in range(width))
-    known = matrix.degrees.where("in_degree > 0").select("id", F.array(*noise).alias("block"))
+    fresh = matrix.degrees.where("in_degree > 0").select("id", F.array(*noise).alias("block"))
     if not matrix.cell_count:
-        return [], known
-    size, added, previous, basis = width, width, None, known
+        return [], fresh
+    pieces, kept, places, previous = [], np.zeros((0, 0)), np.arange(width), None
     for _ in range(max_iterations):
-        outdated, basis = basis, _with_image(matrix, known, range(size - added, size))
-        matrix.workspace.release(outdated)
-        products = dense.inner_products(basis, 2 * size, size)
+        if len(pieces) == _MOST_PIECES:
+            pieces, kept = [_merged(matrix, pieces, kept)], np.eye(kept.shape[1])
+        pieces.append(_with_image(matrix, fresh, len(places)))
+        saved, basis = _joined(pieces), _diagonal(kept, np.eye(len(places)))
+        size, with_images = basis.shape[1], _diagonal(basis, basis)
+        products = dense.inner_products(saved, with_images)
         # The columns added last are the residuals of the previous estimates.
-        residuals = np.sqrt(np.diag(products)[size - added :][:count])
-        values, mix = _projected_eigenpairs(products, _KEPT_BLOCKS * width)
-        floor = smallest_share**2 * values[0]
+        residuals = np.sqrt(np.diag(products)[size - len(places) : size][places < count])
+        values, mix = _projected_eigenpairs(products[:size], _KEPT_BLOCKS * width)
+        kept, floor = basis @ mix, smallest_share**2 * values[0]
         if previous is not None and np.all(
             (residuals <= tolerance * previous) | (previous + residuals < floor)
         ):
             break
-        previous, added = values[:count], min(width, len(values))
-        size, nothing = len(values) + added, np.zeros_like(mix)
-        to_residuals = np.vstack([-mix * values, mix])[:, :added]
-        to_known = np.hstack([np.vstack([mix, nothing]), to_residuals, np.vstack([nothing, mix])])
-        known = dense.times(basis, to_known)
+        to_residuals = np.vstack([-mix * values, mix])[:, :width]
+        places = np.flatnonzero(_length_bounds(products, to_residuals) >= settled * values[:width])
+        previous = values[places[places < count]]
+        if not len(previous):
+            break
+        fresh = dense.times(saved, with_images @ to_residuals[:, places])
     else:
         message = f"singular values not within {tolerance} after {max_iterations} iterations"
         warnings.warn(message, AccuracyWarning, stacklevel=3)
     found = int(np.sum(values[:count] >= floor))
-    vectors = dense.times(basis, np.vstack([mix, np.zeros_like(mix)])[:, :found])
+    vectors = dense.times(saved, np.vstack([kept, np.zeros_like(kept)])[:, :found])
     return np.sqrt(values[:found]).tolist(), vectors
 
 
-def _with_image(matrix: SparseMatrix, known: DataFrame, fresh: range) -> DataFrame:
-    """Store the ``known`` columns followed by the images of those at the positions ``fresh``."""
-    names = [f"x{n}" for n in range(len(fresh))]
+def _with_image(matrix: SparseMatrix, fresh: DataFrame, width: int) -> DataFrame:
+    """Save the ``fresh`` columns beside their images, as a piece ``id, block, image``."""
+    names = [f"x{n}" for n in range(width)]
     messages = {name: f"weight * {name}" for name in names}
     # A converged residual is mere noise, and its image must come from the very same noise.
-    known = matrix.workspace.cache(known)
-    columns = known.selectExpr("id", *(f"block[{n}] AS {name}" for n, name in zip(fresh, names)))
+    fresh = matrix.workspace.cache(fresh)
+    columns = fresh.selectExpr("id", *(f"block[{n}] AS {name}" for n, name in enumerate(names)))
     image = matrix.to_dst(matrix.to_src(columns, **messages), **messages)
-    extended = known.join(matrix.as_join_side(image), "id").selectExpr(
-        "id", f"concat(block, array({', '.join(names)})) AS block"
-    )
-    stored = matrix.workspace.store(extended)
-    known.unpersist()
-    return stored
+    image = image.selectExpr("id", f"array({', '.join(names)}) AS image")
+    piece = checkpoint(fresh.join(image.hint("merge"), "id"))
+    fresh.unpersist()
+    return piece
+
+
+def _joined(pieces: list[DataFrame]) -> DataFrame:
+    """``id, block``: all columns, then all images. The pieces are partitioned and sorted alike, so none moves."""
+    named = (piece.toDF("id", f"block{n}", f"image{n}") for n, piece in enumerate(pieces))
+    joined = reduce(lambda left, right: left.join(right.hint("merge"), "id"), named)
+    arrays = (f"{name}{n}" for name in ("block", "image") for n in range(len(pieces)))
+    return joined.select("id", F.concat(*arrays).alias("block"))
+
+
+def _merged(matrix: SparseMatrix, pieces: list[DataFrame], kept: np.ndarray) -> DataFrame:
+    """One piece of just the ``kept`` mixes. Storing it resets the size estimates, which every join multiplies."""
+    stored, width = matrix.workspace.store(dense.times(_joined(pieces), _diagonal(kept, kept))), kept.shape[1]
+    halves = F.slice("block", 1, width).alias("block"), F.slice("block", width + 1, width).alias("image")
+    piece = checkpoint(stored.select("id", *halves).repartition("id").sortWithinPartitions("id"))
+    matrix.workspace.release(stored)
+    return piece
+
+
+def _diagonal(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    both = np.pad(first, [(0, extent) for extent in second.shape])
+    both[len(first) :, first.shape[1] :] = second
+    return both
+
+
+def _length_bounds(products: np.ndarray, mixes: np.ndarray) -> np.ndarray:
+    """Upper bounds on the lengths of ``mixes`` of columns with these inner products, despite cancellation."""
+    squares = np.maximum(np.sum(mixes * (products @ mixes), axis=0), 0)
+    return np.sqrt(squares + _INNER_PRODUCT_ERROR * (np.sqrt(np.diag(products)) @ np.abs(mixes)) ** 2)
 
 
 def _projected_eigenpairs(products: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:

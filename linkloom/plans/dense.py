@@ -28,18 +28,19 @@ def times(rows: DataFrame, coefficients: np.ndarray) -> DataFrame:
     return rows.select("id", "block").mapInArrow(multiply, "id bigint, block array<double>")
 
 
-def inner_products(rows: DataFrame, width: int, leading: int) -> np.ndarray:
-    """The inner products of the ``leading`` columns with all ``width`` columns."""
+def inner_products(rows: DataFrame, coefficients: np.ndarray) -> np.ndarray:
+    """The inner products among the columns of the matrix times ``coefficients``."""
+    width_in, width = coefficients.shape
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((leading, width))
+        total = np.zeros((width, width))
         for batch in batches:
-            block = batch["block"].flatten().to_numpy().reshape(-1, width)
-            total += block[:, :leading].T @ block
+            block = batch["block"].flatten().to_numpy().reshape(-1, width_in) @ coefficients
+            total += block.T @ block
         yield pa.record_batch([np.arange(total.size), total.ravel()], names=["index", "value"])
 
     partial = rows.select("block").mapInArrow(accumulate, "index bigint, value double")
-    products = np.zeros(leading * width)
+    products = np.zeros(width * width)
     for index, value in partial.groupBy("index").agg(F.sum("value")).collect():
         products[index] = value
-    return products.reshape(leading, width)
+    return products.reshape(width, width)

@@ -86,3 +86,26 @@ def test_a_sample_estimates_sigma_of_a_sparse_graph(spark):
     result = sampling.sampled_singular_value(edge_frame(spark, zip(src.tolist(), dst.tolist()))).first()
     assert 0.2 < result.sampled_count / 36_000 < 0.3
     assert result.sigma_estimate == pytest.approx(np.linalg.norm(hubs), rel=0.15)
+
+
+@pytest.fixture
+def saved_widths(monkeypatch):
+    """The numbers per vertex that each iteration of the block solver saves."""
+    widths, save = [], decomposition._with_image
+
+    def watched(*given):
+        piece = save(*given)
+        widths.append(sum(map(len, piece.drop("id").first())))
+        return piece
+
+    monkeypatch.setattr(decomposition, "_with_image", watched)
+    return widths
+
+
+def test_settled_singular_values_take_no_more_products(spark, saved_widths, monkeypatch):
+    monkeypatch.setattr(decomposition, "_MOST_PIECES", 4)
+    pairs = awkward_graph(size=60) + [(2, 3)] * 300
+    rows = decomposition.leading_singular_values(edge_frame(spark, pairs)).collect()
+    expected = np.linalg.svd(Dense(pairs).matrix, compute_uv=False)[:5]
+    assert [row.sigma for row in rows] == pytest.approx(expected, rel=1e-7)
+    assert len(saved_widths) > 4 and saved_widths[-1] < saved_widths[0] == 16
