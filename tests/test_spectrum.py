@@ -109,3 +109,8 @@ def test_settled_singular_values_take_no_more_products(spark, saved_widths, monk
     expected = np.linalg.svd(Dense(pairs).matrix, compute_uv=False)[:5]
     assert [row.sigma for row in rows] == pytest.approx(expected, rel=1e-7)
     assert len(saved_widths) > 4 and saved_widths[-1] < saved_widths[0] == 16
+
+
+def test_an_iteration_of_the_embedding_saves_only_its_new_columns(spark, tmp_path, saved_widths):
+    test_embedding_holds_orthonormal_singular_vectors(spark, tmp_path, KARATE, 4)
+    assert len(saved_widths) > 1 and set(saved_widths) == {14}
