@@ -122,3 +122,13 @@ def test_variants_are_compared_with_the_full_ranking(spark):
 
 def test_variants_of_a_large_graph_are_ranked_in_blocks(spark, only_packed):
     test_variants_are_compared_with_the_full_ranking(spark)
+
+
+def test_a_large_graph_settles_in_blocks_at_the_same_iteration(spark, only_packed):
+    dense = Dense(awkward_graph())
+    states = iterate(dense.matrix, 30)
+    moves = [max(np.linalg.norm(new[kind] - old[kind]) for kind in (0, 1)) for old, new in pairwise(states)]
+    expected = next(number for number, move in enumerate(moves, start=1) if move <= 0.02)
+    found = convergence.hits_until_converged(edge_frame(spark, awkward_graph()), tolerance=0.02)
+    assert found.select("round_count", "converged").distinct().collect() == [(expected, True)]
+    dense.assert_columns(found, hub=states[expected][0], authority=states[expected][1])
