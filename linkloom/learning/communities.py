@@ -3,12 +3,16 @@
 Hard labels freeze early, so every vertex holds a soft membership of each community. It moves towards
 the communities where its neighbours outweigh what their size would lead one to expect, and takes
 its strongest membership at the end.
+
+A membership is the old one blended with an aim, which is 0 in all but a few communities. The neighbours'
+pull is linear in it, so only the aims travel, and each vertex blends their sum with the pull it had.
 """
 
 from __future__ import annotations
 
 import math
 import warnings
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,9 +52,13 @@ def link_communities(
         )
         edge_count, fit = totals["edges"], -math.inf
         settled = not edge_count
-        for _ in range(0 if settled else max_iterations):
+        state = state.selectExpr("*", *(sql for n in range(count) for sql in (f"m{n} AS aim{n}", f"0D AS pull{n}")))
+        for number in range(0 if settled else max_iterations):
             shares = {name: totals[name] / edge_count for name in sizes}
-            state, totals = measure(checkpoint, _move(matrix, state, count, shares), fit="sum(fit)", **sizes)
+            pulled = _pull(matrix, state, count, _INERTIA if number else 0.0)
+            save = partial(_checkpoint_columns, pulled.columns)
+            pulled, totals = measure(save, _move(pulled, count, shares), fit="sum(fit)", **sizes)
+            state = _move(pulled, count, shares)
             if settled := math.isclose(totals["fit"], fit, rel_tol=tolerance):
                 break
             fit = totals["fit"]
@@ -78,25 +86,37 @@ def modularity(edges: DataFrame, communities: DataFrame) -> float:
     return totals.selectExpr(score).first()[0] or 0.0
 
 
-def _move(matrix: SparseMatrix, state: DataFrame, count: int, shares: dict[str, float]) -> DataFrame:
-    """The next memberships ``m<n>``, and each vertex's part in the ``fit`` of the current ones."""
+def _checkpoint_columns(names: list[str], frame: DataFrame) -> DataFrame:
+    return checkpoint(frame.select(*names))
+
+
+def _pull(matrix: SparseMatrix, state: DataFrame, count: int, inertia: float) -> DataFrame:
+    """The memberships as ``old<n>``, and their sums ``pull<n>`` over each vertex's neighbours."""
+    numbers, own = range(count), ["id", "out_degree", "in_degree"]
+    aimed = matrix.to_dst(state, where="id != receiver", **{f"aimed{n}": f"weight * aim{n}" for n in numbers})
+    before = state.select(*own, *(f"{name}{n}" for name in ("m", "pull") for n in numbers))
+    pulls = (f"{inertia}D * pull{n} + {1 - inertia}D * coalesce(aimed{n}, 0) AS pull{n}" for n in numbers)
+    return side_by_side(["id"], before, aimed).selectExpr(*own, *(f"m{n} AS old{n}" for n in numbers), *pulls)
+
+
+def _move(pulled: DataFrame, count: int, shares: dict[str, float]) -> DataFrame:
+    """Add the aims ``aim<n>``, the next memberships ``m<n>``, and each vertex's part in the ``fit`` of the old ones."""
     numbers = range(count)
-    pull = matrix.to_dst(state, where="id != receiver", **{f"pull{n}": f"weight * m{n}" for n in numbers})
     gains = (
-        f"coalesce(pull{n}, 0) - out_degree * {sql_double(shares[f'in{n}'])}"
+        f"pull{n} - out_degree * {sql_double(shares[f'in{n}'])}"
         f" - in_degree * {sql_double(shares[f'out{n}'])} AS gain{n}"
         for n in numbers
     )
     length = " + ".join(f"pow(greatest(gain{n}, 0), 2)" for n in numbers)
+    aims = (f"if(length > 0, greatest(gain{n}, 0) / length, old{n}) AS aim{n}" for n in numbers)
     moved = (
-        f"if(length > 0, {_INERTIA}D * m{n} + {1 - _INERTIA}D * greatest(gain{n}, 0) / length, m{n})"
+        f"if(length > 0, {_INERTIA}D * old{n} + {1 - _INERTIA}D * greatest(gain{n}, 0) / length, old{n})"
         f" AS m{n}"
         for n in numbers
     )
-    fit = " + ".join(f"gain{n} * m{n}" for n in numbers)
+    fit = " + ".join(f"gain{n} * old{n}" for n in numbers)
     return (
-        side_by_side(["id"], state.drop("fit"), pull)
-        .selectExpr("*", *gains)
+        pulled.selectExpr("*", *gains)
         .selectExpr("*", f"sqrt({length}) AS length")
-        .selectExpr("id", "out_degree", "in_degree", f"{fit} AS fit", *moved)
+        .selectExpr(*pulled.columns, f"{fit} AS fit", *aims, *moved)
     )

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from linkloom.learning import communities, farms, prediction, spam
 from linkloom.operators.spectrum import AccuracyWarning
+from linkloom.plans.matrix import Product
 from linkloom.queries import models
 from linkloom.queries.common import read_edges
 from linkloom.sources.tables import read_table
 from tests.comparison import assert_same_rows
-from tests.graphs import awkward_graph, complete, crawl, edge_frame, table, utc
+from tests.graphs import KARATE, awkward_graph, complete, crawl, edge_frame, table, utc
 
 LABELS = "id bigint, is_spam boolean"
 CLIQUES = [*permutations(range(6), 2), *permutations(range(10, 16), 2)]
@@ -149,3 +150,17 @@ def test_whole_lists_are_sorted_only_for_sources_that_exhaust_the_head(spark, mo
     monkeypatch.setattr(prediction, "_SPARE_POSITIONS", spare)
     test_suggestions_are_the_exact_best_of_the_remaining_destinations(spark, as_if_large=None)
     assert len(calls) == sorts
+
+
+def test_fading_memberships_are_not_sent_to_neighbours(spark, monkeypatch):
+    nonzero, gather = [], Product.gather
+
+    def watched(*given, **named):
+        sums = gather(*given, **named)
+        nonzero.append(sum(value != 0 for row in sums.drop("id").collect() for value in row))
+        return sums
+
+    monkeypatch.setattr(Product, "gather", watched)
+    communities.link_communities(edge_frame(spark, KARATE))
+    # A membership never returns to 0, so sums of memberships could only fill up.
+    assert nonzero[-1] < max(nonzero)
