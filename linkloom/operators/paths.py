@@ -18,24 +18,44 @@ from linkloom.plans.chains import follow_pointers
 from linkloom.plans.frames import side_by_side, stack
 from linkloom.plans.frontier import Rule, open_links
 from linkloom.plans.matrix import is_large
-from linkloom.plans.skew import find_hot_keys, salted_join
+from linkloom.plans.ordering import number_rows
+from linkloom.plans.skew import find_hot_keys, lookup, salted_join
 from linkloom.plans.workspace import Workspace, checkpoint, counted, measure, store
 from linkloom.validation import require_columns
 
 _MOST_UNTRIMMED_LINKS = 10
+_TOPICS_PER_PANEL = 16
 
 
 def root_distances(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """``topic, id, distance, nearest_root`` of all that each topic's ``roots`` (``topic, id``) reach.
 
-    Roots that are no endpoint are ignored. Of equally near roots, the smallest is named.
+    Roots that are no endpoint are ignored. Of equally near roots, the smallest is named. Topics travel
+    side by side as the columns of a panel. Each has one number per vertex, the distance times the number
+    of roots plus the root's rank among them, so the least number tells both.
     """
     require_columns(roots, "roots", topic="string", id="bigint")
     with open_links(edges) as graph:
-        linked = roots.select("topic", "id").distinct().join(graph.degrees, "id", "left_semi")
-        start = linked.selectExpr("topic", "id", "struct(0 AS distance, id AS nearest_root) AS label")
-        onward = "struct(label.distance + int(weight) AS distance, label.nearest_root)"
-        return store(graph.spread(start, _least_label(onward, ["topic"])).select("topic", "id", "label.*"))
+        # Inside a struct, a null topic matches itself in a join.
+        linked = store(roots.selectExpr("struct(topic) AS name", "id").join(graph.degrees, "id", "left_semi"))
+        topics = number_rows(linked.select("name").distinct(), ["name"], "number")
+        ranks = number_rows(linked.select("id").distinct(), ["id"], "rank")
+        topic_count, root_count = topics.count() or 1, ranks.count() or 1
+        width = min(topic_count, _TOPICS_PER_PANEL)
+        labels, per = [f"label{n}" for n in range(width)], ["panel"] if topic_count > width else []
+        numbered = lookup(linked.join(ranks, "id"), topics, ["name"]).withColumn("panel", F.expr(f"number DIV {width}"))
+        columns = (F.expr(f"min(if(number % {width} = {n}, rank, NULL)) AS {name}") for n, name in enumerate(labels))
+        start = numbered.groupBy(*per, "id").agg(*columns).withColumn("changed", F.lit(-1))
+        panels = graph.spread(start, _least_labels(labels, root_count, per))
+        slots = panels.select(*per, "id", F.posexplode(F.array(*labels)).alias("slot", "label"))
+        reached = slots.where("label IS NOT NULL").selectExpr(
+            f"{'panel' if per else '0L'} * {width} + slot AS number",
+            "id",
+            f"int(label DIV {root_count}) AS distance",
+            f"label % {root_count} AS rank",
+        )
+        named = lookup(lookup(reached, ranks.withColumnRenamed("id", "nearest_root"), ["rank"]), topics, ["number"])
+        return store(named.select("name.topic", "id", "distance", "nearest_root"))
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -94,10 +114,26 @@ def bow_tie(edges: DataFrame) -> DataFrame:
     return joined.fillna({"region": "other", "is_trap": False}).select(*members.columns, "region", "is_trap")
 
 
-def _least_label(onward: str = "label", per: Sequence[str] = ()) -> Rule:
-    """Each vertex keeps the least ``label`` that arrives, where a link turns a label into ``onward``."""
-    gathered = {"label": f"min(if(id = receiver, label, {onward}))", "old": "min(if(id = receiver, label, NULL))"}
-    return Rule(gathered, lambda rows, _: rows.selectExpr(*per, "id", "label", "NOT label <=> old AS fresh"), per)
+def _least_label() -> Rule:
+    """Each vertex keeps the least ``label`` that arrives."""
+    gathered = {"label": "min(label)", "old": "min(if(id = receiver, label, NULL))"}
+    return Rule(gathered, lambda rows, _: rows.selectExpr("id", "label", "NOT label <=> old AS fresh"))
+
+
+def _least_labels(labels: Sequence[str], per_link: int, per: Sequence[str]) -> Rule:
+    """Each vertex keeps the least of each label, which grows along links. Only those marked in ``changed`` travel."""
+    gathered, bits = {}, []
+    for n, name in enumerate(labels):
+        sends = f"id != receiver AND getbit(changed, {n}) = 1"
+        gathered[f"new_{name}"] = f"min(if({sends}, {name} + bigint(weight) * {per_link}, NULL))"
+        gathered[f"old_{name}"] = f"min(if(id = receiver, {name}, NULL))"
+        bits.append(f"if(least(new_{name}, old_{name}) <=> old_{name}, 0, {2**n})")
+    kept = [*(f"least(new_{name}, old_{name}) AS {name}" for name in labels), f"{' + '.join(bits)} AS changed"]
+
+    def update(rows: DataFrame, _: int) -> DataFrame:
+        return rows.selectExpr(*per, "id", *kept).selectExpr("*", "changed != 0 AS fresh")
+
+    return Rule(gathered, update, per, row_bytes=24 + 8 * len(labels))
 
 
 def _contract_busiest(edges: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame, int]:

@@ -193,3 +193,11 @@ def test_a_large_graph_labels_only_what_lies_outside_its_busiest_component(
     monkeypatch.setattr(paths, "strong_components", watched)
     assert_same_rows(paths.bow_tie(edge_frame(spark, pairs)).collect(), expected_bow_tie(pairs))
     assert all_distances(pairs).keys() - labelled == absorbed
+
+
+def test_topics_share_rows_and_stay_apart_beyond_one_panel(spark, full_scans):
+    roots = [(None, 5), *((f"topic {n}", n % 4) for n in range(19))]
+    found = paths.root_distances(edge_frame(spark, chain(0, 6)), table(spark, roots, "topic string, id bigint"))
+    expected = {(topic, vertex, vertex - root, root) for topic, root in roots for vertex in range(root, 7)}
+    assert found.count() == len(expected) and set(map(tuple, found.collect())) == expected
+    assert full_scans[0][1].count() <= 9
