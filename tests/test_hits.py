@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from linkloom import Graph
 from linkloom.operators import convergence, hits, steps
+from tests.comparison import assert_same_rows
 from tests.graphs import CYCLE, KARATE, STAR, Dense, awkward_graph, edge_frame, table, unit
 
 AWKWARD = awkward_graph()
@@ -152,3 +153,20 @@ def test_seeds_are_degrees_and_unscalable_without_kept_edges(spark):
 def test_bad_parameters_are_rejected(spark, arguments):
     with pytest.raises(ValueError, match="whole number"):
         hits.hits_spectral(edge_frame(spark, STAR), *arguments)
+
+
+def test_a_large_graph_is_ranked_from_ones_with_several_blocks_per_task(spark, only_packed, monkeypatch):
+    monkeypatch.setattr("linkloom.plans.blocks._CELLS_PER_BLOCK", 8)
+    dense = Dense(awkward_graph())
+    hub = np.ones(len(dense.ids))
+    for _ in range(6):
+        authority = dense.matrix.T @ hub
+        hub = dense.matrix @ authority
+    found = hits.hits_sqrt_n(edge_frame(spark, awkward_graph()), iterations=6)
+    dense.assert_columns(found, hub=unit(hub), authority=unit(authority))
+
+
+def test_packed_updates_keep_the_true_lengths_and_leave_out_who_receives_nothing(spark, as_if_many_cells):
+    found = hits.hits_gramian(edge_frame(spark, STAR), iterations=2)
+    expected = [(1, float(np.log10(1 / 16)), None), *((n, None, float(np.log10(1 / 16))) for n in range(2, 6))]
+    assert_same_rows(found.collect(), expected)
