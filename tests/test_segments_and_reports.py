@@ -132,3 +132,14 @@ def test_a_large_graph_settles_in_blocks_at_the_same_iteration(spark, only_packe
     found = convergence.hits_until_converged(edge_frame(spark, awkward_graph()), tolerance=0.02)
     assert found.select("round_count", "converged").distinct().collect() == [(expected, True)]
     dense.assert_columns(found, hub=states[expected][0], authority=states[expected][1])
+
+
+def test_a_large_graph_is_correlated_from_packed_rankings(spark, only_packed):
+    dense = Dense(awkward_graph())
+    ranks = np.full(len(dense.ids), 0.15)
+    for _ in range(3):
+        ranks = 0.15 + 0.85 * dense.matrix.T @ (ranks / np.maximum(dense.out_degree, 1))
+    measures = {"authority": iterate(dense.matrix, 2)[-1][1], "in_degree": dense.in_degree, "pagerank": ranks}
+    expected = pd.DataFrame(measures).round(12).rank().corr()
+    found = reports.ranking_correlations(edge_frame(spark, awkward_graph()), 2, 3).collect()
+    assert_same_rows(found, [(a, b, float(expected[a][b])) for a in measures for b in measures if a < b])
