@@ -12,13 +12,14 @@ many classes as all before it, and a seeker admits only those that could beat th
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import hashed_uniform
-from linkloom.graph import ENDS, both_ways, links
+from linkloom.graph import ENDS, links
 from linkloom.operators.similarity import count_shared_sources, source_classes
 from linkloom.plans.frames import summary_table
 from linkloom.plans.ordering import number_rows, number_within, top_per_group
@@ -51,7 +52,8 @@ def most_cocited(edges: DataFrame, count: int = 5, wide: int = WIDE_SOURCE_LINKS
             found = index.add_to_cocitations(narrow, count).unionByName(index.partners(count))
             candidates = found.groupBy(*ENDS).agg(F.expr("max(shared) AS shared"))
         else:
-            candidates = both_ways(_meetings(pairs).groupBy(*ENDS).agg(F.expr("count(*) AS shared")))
+            met = _tallied(_meetings(workspace.store(_with_leads(pairs, count))), ENDS)
+            candidates = _contenders(met.withColumnRenamed("direct", "shared"))
         best = _best(candidates, count)
         return store(best.selectExpr("src AS id", "place", "dst AS other_id", "shared AS shared_sources"))
 
@@ -71,6 +73,28 @@ def _meetings(pairs: DataFrame) -> DataFrame:
     return tiled_join(*(_as_end(pairs, end) for end in ENDS), ["via"]).where("src < dst")
 
 
+def _with_leads(narrow: DataFrame, count: int) -> DataFrame:
+    """Add ``leads`` to the links of narrow sources: whether at most ``count`` of its destinations are smaller."""
+    return narrow.withColumn("leads", F.row_number().over(Window.partitionBy("src").orderBy("dst")) <= count + 1)
+
+
+def _tallied(meetings: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per pair, at how many sources it meets as ``direct``, and whether each end leads at any of them."""
+    leads = (F.expr(f"any({end}_leads) AS {end}_leads") for end in ENDS)
+    return meetings.groupBy(*map(F.expr, key)).agg(F.expr("count(*) AS direct"), *leads)
+
+
+def _contenders(totals: DataFrame) -> DataFrame:
+    """``src, dst, shared`` both ways round, less the partners that cannot be among the best.
+
+    Most pairs share just one source. Unless such a partner leads there, enough smaller ids share as much.
+    """
+    turned = totals.where("shared > 1 OR src_leads OR dst_leads").selectExpr(
+        "stack(2, src, dst, dst_leads, dst, src, src_leads) AS (src, dst, leads)", "shared"
+    )
+    return turned.where("shared > 1 OR leads").drop("leads")
+
+
 @dataclass
 class _WideLinks:
     """The stored links of the wide sources, which are numbered from the rarest on."""
@@ -95,11 +119,10 @@ class _WideLinks:
 
     def add_to_cocitations(self, narrow: DataFrame, count: int) -> DataFrame:
         """``src, dst, shared``: the best partners, by all sources, among those met at a narrow one."""
-        sketched = self.workspace.store(salted_join(narrow, self._sketches, ["dst"], "left", self.hot_dst))
-        met = _meetings(sketched).selectExpr(*self._bounded)
-        met = met.groupBy(*met.columns).agg(F.expr("count(*) AS direct"))
-        totals = self._with_overlaps(met).selectExpr(*ENDS, "direct + shared AS shared")
-        return _best(both_ways(totals), count).drop("place")
+        sketched = salted_join(_with_leads(narrow, count), self._sketches, ["dst"], "left", self.hot_dst)
+        met = _tallied(_meetings(self.workspace.store(sketched)), self._bounded)
+        totals = self._with_overlaps(met).withColumn("shared", F.expr("direct + shared"))
+        return _best(_contenders(totals), count).drop("place")
 
     def partners(self, count: int) -> DataFrame:
         """``src, dst, shared``: at least the best partners by wide sources alone."""

@@ -110,3 +110,14 @@ def test_filters_lose_no_similar_pair(spark, as_if_large, threshold):
     ]
     found = similarity.similar_destinations(edge_frame(spark, ROWS), threshold)
     assert_same_rows(found.collect(), [row for row in cosines if row[2] >= threshold])
+
+
+def test_partners_that_lose_every_tie_are_not_sorted(spark, monkeypatch):
+    sizes, best = [], cocitation._best
+    monkeypatch.setattr(cocitation, "_best", lambda rows, count: sizes.append(rows.count()) or best(rows, count))
+    found = cocitation.most_cocited(edge_frame(spark, [(-1, n) for n in range(100)] + [(-2, 98), (-2, 99)]), count=2)
+    partners = {n: [(other, 1) for other in range(3) if other != n][:2] for n in range(98)}
+    partners |= {98: [(99, 2), (0, 1)], 99: [(98, 2), (0, 1)]}
+    expected = [(n, place, *partner) for n in partners for place, partner in enumerate(partners[n], start=1)]
+    assert_same_rows(found.collect(), expected)
+    assert max(sizes) < 400
