@@ -147,3 +147,10 @@ def test_a_small_batch_reads_only_its_own_buckets(spark, tmp_path, bucket_reads)
         *lookups, _ = bucket_reads
         assert lookups and all(share <= 1 / 32 for _, share in lookups)
         assert_same_rows(stored.where(changed).drop("reached_at").collect(), expected)
+
+
+def test_a_large_graph_is_refreshed_in_blocks(spark, tmp_path, only_packed):
+    base = table(spark, [(1, 2, 1, None)], EDGE_SCHEMA)
+    feed = Feed(spark, tmp_path, CHANGE_SCHEMA, partial(changes.ranking_refresh, edges=base, iterations=1))
+    scores = feed.deliver((1, 3, 4, "upsert", 1, at(1), at(1)), (2, 1, 2, "delete", None, at(2), at(2)))
+    assert_same_rows(scores.collect(), [(3, 1.0, 0.0), (4, 0.0, 1.0)])
