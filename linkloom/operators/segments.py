@@ -16,16 +16,39 @@ from linkloom.operators import power
 from linkloom.operators.structure import triplets
 from linkloom.operators.vectors import by_kind
 from linkloom.plans.frames import stack
-from linkloom.plans.matrix import open_matrix
+from linkloom.plans.matrix import is_large, open_matrix
 from linkloom.plans.skew import find_hot_keys, salted_join
 from linkloom.plans.workspace import Workspace, counted, store
 from linkloom.validation import require_columns
 
+_MOST_GROUPS_ALONE = 16
+
 
 def hits_by_group(cells: DataFrame, by: Sequence[str], iterations: int = 10) -> DataFrame:
-    """Rank each group of ``src, dst, weight`` cells as a graph of its own, all in the same passes."""
+    """Rank each group of ``src, dst, weight`` cells as a graph of its own.
+
+    Groups share the same passes. Only the main groups of a large matrix are ranked one after the other,
+    so that a task holds its share of just one of them.
+    """
     with open_matrix(cells, by) as matrix:
-        return power.iterate_groups(matrix, power.degree_start(matrix), iterations)
+        cells, main = matrix.result(matrix.cells), []
+        if is_large(matrix.caller, matrix.cell_count):
+            sizes = cells.groupBy(*by).agg(F.expr("count(*) AS _size")).dropna()
+            main = sizes.where(F.col("_size") * _MOST_GROUPS_ALONE >= matrix.cell_count).collect()
+        if not main:
+            return power.iterate_groups(matrix, power.degree_start(matrix), iterations)
+        rankings = []
+        for group in main:
+            key = [F.lit(group[name]).cast(cells.schema[name].dataType).alias(name) for name in by]
+            is_member = F.struct(*by) == F.struct(*key)
+            with open_matrix(cells.where(is_member).drop(*by)) as alone:
+                scores = power.iterate(alone, power.degree_start(alone), iterations).scores
+            rankings.append(power.zero_filled(scores).select(*key, "*"))
+            cells = cells.where(~is_member)
+        if sum(group["_size"] for group in main) < matrix.cell_count:
+            with open_matrix(cells, by) as rest:
+                rankings.append(power.iterate_groups(rest, power.degree_start(rest), iterations))
+        return stack(rankings)
 
 
 def topic_hits(edges: DataFrame, roots: DataFrame, iterations: int = 10) -> DataFrame:

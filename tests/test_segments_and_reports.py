@@ -143,3 +143,20 @@ def test_a_large_graph_is_correlated_from_packed_rankings(spark, only_packed):
     expected = pd.DataFrame(measures).round(12).rank().corr()
     found = reports.ranking_correlations(edge_frame(spark, awkward_graph()), 2, 3).collect()
     assert_same_rows(found, [(a, b, float(expected[a][b])) for a in measures for b in measures if a < b])
+
+
+def test_the_main_months_of_a_large_crawl_are_ranked_one_at_a_time(spark, as_if_many_cells, monkeypatch):
+    shared, rank = [], segments.power.iterate_groups
+
+    def watched(matrix, *given):
+        shared.append(matrix.cell_count)
+        return rank(matrix, *given)
+
+    monkeypatch.setattr(segments.power, "iterate_groups", watched)
+    months = {1: awkward_graph(), 2: awkward_graph(seed=2), 3: [(1, 2), (1, 3)]}
+    rows = [(*pair, utc(2025, month, 1)) for month, pairs in months.items() for pair in pairs]
+    found = segments.monthly_hits(table(spark, rows, "src bigint, dst bigint, seen_at timestamp"), iterations=1)
+    for month, pairs in months.items():
+        hub, authority, *_ = iterate(Dense(pairs).matrix, 1)[-1]
+        Dense(pairs).assert_columns(found.where(f"seen_month = '2025-0{month}'"), hub=hub, authority=authority)
+    assert shared == [2]
