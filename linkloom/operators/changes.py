@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.graph import ENDS, has_both_ends, resolved
-from linkloom.plans.skew import salted_join
+from linkloom.plans.skew import without_keys
 from linkloom.validation import require_columns
 
 
@@ -44,7 +44,7 @@ def apply_changes(edges: DataFrame, latest: DataFrame) -> DataFrame:
 
     A delete removes all edges of its pair, and an upsert leaves exactly one.
     """
-    untouched = salted_join(resolved(edges), latest.select(*ENDS), ENDS, "left_anti")
+    untouched = without_keys(resolved(edges), latest.select(*ENDS))
     upserted = latest.where("is_live").selectExpr(*ENDS, "attr", "changed_at AS seen_at")
     return untouched.select(*upserted.columns).union(upserted)
 

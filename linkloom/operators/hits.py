@@ -20,7 +20,7 @@ from linkloom.graph import ENDS, Graph, edge_counts, resolved
 from linkloom.operators import power
 from linkloom.operators.spectrum import matrix_sigma, pruned_sigma
 from linkloom.operators.vectors import KINDS, l2_norm, l2_normalize
-from linkloom.plans.matrix import SparseMatrix, open_matrix
+from linkloom.plans.matrix import SparseMatrix, open_counts, open_matrix
 from linkloom.validation import require_columns, require_count
 
 
@@ -34,7 +34,9 @@ class SpectralRanking:
 
 def hits(edges: DataFrame, iterations: int = 10) -> DataFrame:
     """The textbook ranking: ``id, hub, authority`` at unit length, starting from the degrees."""
-    return hits_weighted(edges, F.lit(1.0), iterations)
+    _check(iterations)
+    with open_counts(edges) as matrix:
+        return power.zero_filled(power.from_degrees(matrix, iterations).scores)
 
 
 def hits_weighted(edges: DataFrame, weight: Column, iterations: int = 10) -> DataFrame:

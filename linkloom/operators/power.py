@@ -99,7 +99,8 @@ def iterate(
     """Update both kinds of score ``iterations`` times, beginning from ``id, hub, authority``."""
     require_count("iterations", iterations)
     if iterations and matrix.blocks:
-        return _iterate_packed(matrix, start, order * iterations, checkpoint_every)
+        packed = matrix.blocks.pack(matrix.adopt(start).select("id", order[1]))
+        return _iterate_packed(matrix, packed, order * iterations, checkpoint_every)
     log_lengths: dict[str, list[float]] = {kind: [] for kind in order}
     removed = 0.0
 
@@ -114,6 +115,14 @@ def iterate(
     return Directions(matrix.result(scores), log_lengths, order * iterations)
 
 
+def from_degrees(matrix: SparseMatrix, iterations: int) -> Directions:
+    """Iterate from :func:`degree_start`, hubs first."""
+    if iterations and matrix.blocks:
+        start = matrix.blocks.computed(lambda block: {"authority": block.array("in_degree")})
+        return _iterate_packed(matrix, start, HUB_FIRST * iterations, PRODUCTS_PER_CHECKPOINT)
+    return iterate(matrix, degree_start(matrix), iterations)
+
+
 def iterate_groups(matrix: SparseMatrix, start: DataFrame, iterations: int) -> DataFrame:
     """Rank all graphs of a grouped matrix in the same passes, each to unit length on its own."""
 
@@ -132,9 +141,8 @@ def _weight(matrix: SparseMatrix, kind: str) -> str:
 
 
 def _iterate_packed(
-    matrix: SparseMatrix, start: DataFrame, updates: tuple[str, ...], checkpoint_every: int
+    matrix: SparseMatrix, scores: Packed, updates: tuple[str, ...], checkpoint_every: int
 ) -> Directions:
-    scores = matrix.blocks.pack(matrix.adopt(start).select("id", updates[1]))
     log_lengths, removed = {kind: [] for kind in updates}, 0.0
     for number, kind in enumerate(updates, start=1):
         scores = update_packed(matrix, scores, kind, keep_other=number == len(updates))

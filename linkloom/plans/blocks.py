@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from linkloom.plans import block_arrays
 from linkloom.plans.block_arrays import (
+    BUNDLE_SCHEMA,
     CELLS,
     FIGURES,
     PARCEL_SCHEMA,
@@ -28,9 +29,11 @@ from linkloom.plans.block_arrays import (
     Parcel,
     Sums,
     Values,
+    bundle,
     cut_into_tiles,
     to_table,
 )
+from linkloom.plans.frames import summary_table
 from linkloom.plans.ordering import top_per_group
 from linkloom.plans.workspace import Workspace, checkpoint
 
@@ -54,7 +57,10 @@ class Packed:
 
 
 class BlockMatrix:
-    """The ``cells`` (``src, dst, weight`` and any ``<name>_weight``) of a matrix without hot sources."""
+    """The ``cells`` (``src, dst, weight`` and any ``<name>_weight``) of a matrix without hot sources.
+
+    Rows of just ``src, dst`` are edges, which may repeat; each block counts its own.
+    """
 
     def __init__(self, cells: DataFrame, cell_count: int, partitions: int, workspace: Workspace) -> None:
         each = math.ceil(cell_count / (partitions * _CELLS_PER_BLOCK)) or 1
@@ -65,6 +71,7 @@ class BlockMatrix:
         dealt = cells.select("src", "dst", *(F.expr(f"coalesce(double({name}), 0D) AS {name}") for name in weights))
         arrays = (
             dealt.withColumns({"block": self._block_of("src"), "peer": self._block_of("dst")})
+            .mapInArrow(bundle, BUNDLE_SCHEMA)
             .groupBy("block")
             .applyInArrow(lambda key, rows: to_table(cut_into_tiles(key[0].as_py(), rows, weights)), PARCEL_SCHEMA)
             .groupBy("block")
@@ -85,6 +92,10 @@ class BlockMatrix:
         schema = "id bigint, in_degree double, out_degree double"
         return checkpoint(self._vertex_arrays.groupBy("block").applyInArrow(rows, schema))
 
+    def computed(self, read: Callable[[Block], Values]) -> Packed:
+        """Vectors that every block works out by itself, from its degrees for example."""
+        return Packed(summary_table(self._arrays.sparkSession, [], PARCEL_SCHEMA), read)
+
     def pack(self, vector: DataFrame) -> Packed:
         """The value columns of rows with distinct ids. Missing values are 0, and ids of no endpoint are ignored."""
         names = [name for name in vector.columns if name != "id"]
@@ -111,7 +122,8 @@ class BlockMatrix:
                 columns[name] = pa.array(values[name], mask=block.array(f"is_{end}") == 0 if end else None)
             return pa.table(columns)
 
-        return checkpoint(self._apply(vector, rows, ", ".join(["id bigint", *(f"{name} double" for name in ends)])))
+        schema = ", ".join(["id bigint", *(f"{name} double" for name in ends)])
+        return checkpoint(self._apply(vector, rows, schema, reads_ids=True))
 
     def to_dst(self, vector: Packed, sums: Sums, keep: Sequence[str] = ()) -> Packed:
         """Send values along the edges and sum them; those in ``keep`` stay beside the sums."""
@@ -155,8 +167,11 @@ class BlockMatrix:
 
         return self._apply(vector, parcels)
 
-    def _apply(self, vector: Packed, work: Callable[[Block], pa.Table], schema: str = PARCEL_SCHEMA) -> DataFrame:
+    def _apply(
+        self, vector: Packed, work: Callable[[Block], pa.Table], schema: str = PARCEL_SCHEMA, reads_ids: bool = False
+    ) -> DataFrame:
         arrays = self._arrays if vector.reads_cells else self._vertex_arrays
+        arrays = arrays if reads_ids else arrays.where("name != 'ids'")
         return _cogrouped(arrays, vector.parcels, lambda key, own, sent: work(Block(key, own, sent)), schema)
 
     def _block_of(self, vertex: str) -> Column:

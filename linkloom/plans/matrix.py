@@ -18,6 +18,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.graph import ENDS, edge_counts, resolved
 from linkloom.plans.blocks import BlockMatrix
 from linkloom.plans.frames import side_by_side
 from linkloom.plans.sessions import in_session, private_session
@@ -189,6 +190,28 @@ def open_matrix(
         yield SparseMatrix(cells, list(by), workspace, rows, partitions, unit, facts["low"] < 0, spark)
 
 
+@contextmanager
+def open_counts(edges: DataFrame, reread: bool = False) -> Iterator[SparseMatrix]:
+    """Like :func:`open_matrix` on the edge counts, for callers that work on the ``blocks`` if there are any.
+
+    The edges of a large graph go straight to their blocks, without being grouped by pair first, and
+    ``cell_count`` is then an upper bound. They are stored once, unless they are cheap to ``reread``.
+    """
+    spark, ends = edges.sparkSession, resolved(edges).select(*ENDS)
+    with Workspace(spark) as workspace:
+        ends, rows = (ends, ends.count()) if reread else counted(workspace.store, ends)
+        if not is_large(spark, rows) or any(find_hot_keys(ends, ["src"], rows=rows)):
+            with open_matrix(edge_counts(ends)) as matrix:
+                workspace.release(ends)
+                yield matrix
+            return
+        partitions = partition_count(spark, rows)
+        ends = in_session(ends, _loop_session(spark, partitions))
+        matrix = SparseMatrix(edge_counts(ends), [], workspace, rows, partitions, 1.0, False, spark)
+        matrix.blocks = BlockMatrix(ends, rows, partitions, workspace)
+        yield matrix
+
+
 def is_large(spark: SparkSession, cell_count: int) -> bool:
     """Whether a matrix is large enough for methods that take more jobs to set up, but less work per cell."""
     return cell_count >= int(spark.conf.get(LARGE_CELLS_SETTING, str(_DEFAULT_LARGE_CELLS)))

@@ -24,6 +24,7 @@ _DEFAULT_HOT_ROWS = 50_000
 _DEFAULT_BROADCAST_BYTES = 16 * 2**20
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _SHARDS_PER_LIMIT = 4
+_KEYS_PER_WORD = 6
 
 
 @dataclass(frozen=True)
@@ -127,6 +128,38 @@ def salted_join(
     return hot.spread(facts).join(hot.replicate(table), [*on, SHARD], how).drop(SHARD)
 
 
+def sieve(facts: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part ``facts``, without a shuffle, into those that may match a row of ``keys`` and those that surely do not.
+
+    The keys are folded into a Bloom filter, which never outgrows what may be broadcast. They are read twice.
+    """
+    on = keys.columns
+    # Equal values of different types hash differently.
+    if facts.select(*on).dtypes != keys.dtypes:
+        return facts, facts.limit(0)
+    word_count = max(1, min(broadcast_bytes(facts.sparkSession) // 16, keys.count() // _KEYS_PER_WORD))
+    hashed = "xxhash64({})".format(", ".join(f"`{name}`" for name in on))
+    word = F.expr(f"pmod({hashed}, {word_count})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (46, 52, 58)))
+    words = store(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    marked = facts.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(may_match).drop("_word", "_bits"), marked.where(~may_match).drop("_word", "_bits")
+
+
+def without_keys(facts: DataFrame, keys: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """An exact anti join on the columns of ``keys`` that shuffles only the ``facts`` which :func:`sieve` doubts.
+
+    Both frames are read more than once, so they should be stored or cheap. ``hot`` is as in :func:`salted_join`.
+    """
+    if is_broadcast_anyway(keys):
+        return salted_join(facts, keys, keys.columns, "left_anti", hot)
+    if hot is None:
+        [hot] = find_hot_keys(facts, keys.columns)
+    doubtful, cleared = sieve(facts, keys)
+    return salted_join(doubtful, keys, keys.columns, "left_anti", hot).unionByName(cleared)
+
+
 def with_group_total(
     frame: DataFrame, group: Sequence[str], column: str, name: str, rows: int | None = None
 ) -> DataFrame:

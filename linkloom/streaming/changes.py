@@ -13,6 +13,7 @@ from linkloom.functions.dates import utc_date
 from linkloom.graph import ENDS
 from linkloom.operators.changes import apply_changes, invalid_changes, latest_changes, valid_changes
 from linkloom.operators.hits import hits
+from linkloom.plans.workspace import Workspace
 from linkloom.sources.tables import SCORE_SCHEMA
 from linkloom.sources.versioned import StreamBatch, VersionedTable
 from linkloom.streaming.job import StreamJob, append_to, for_each_batch, upsert_batch, upserting_job
@@ -60,7 +61,8 @@ def ranking_refresh(changes: DataFrame, folder: str, edges: DataFrame, iteration
     def refresh(changed: DataFrame, batch: StreamBatch) -> None:
         upsert_batch(links, changed, batch)
         if not scores.holds(batch):
-            scores.publish(hits(apply_changes(edges, links.read()), iterations), batch)
+            with Workspace(spark) as workspace:
+                scores.publish(hits(apply_changes(edges, workspace.store(links.read())), iterations), batch)
 
     return StreamJob(
         [_quarantine(changes, folder), for_each_batch(latest, folder, refresh)],

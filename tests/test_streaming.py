@@ -1,6 +1,8 @@
 from datetime import date, datetime, timezone
 from functools import partial
 
+from linkloom.operators.changes import apply_changes
+from linkloom.plans import skew
 from linkloom.sources.tables import CHANGE_SCHEMA, EDGE_SCHEMA
 from linkloom.sources.versioned import VersionedTable
 from linkloom.streaming import changes, edges
@@ -154,3 +156,18 @@ def test_a_large_graph_is_refreshed_in_blocks(spark, tmp_path, only_packed):
     feed = Feed(spark, tmp_path, CHANGE_SCHEMA, partial(changes.ranking_refresh, edges=base, iterations=1))
     scores = feed.deliver((1, 3, 4, "upsert", 1, at(1), at(1)), (2, 1, 2, "delete", None, at(2), at(2)))
     assert_same_rows(scores.collect(), [(3, 1.0, 0.0), (4, 0.0, 1.0)])
+
+
+def test_only_the_edges_that_may_have_changed_are_joined(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    joined, join = [], skew.salted_join
+    monkeypatch.setattr(skew, "salted_join", lambda rows, *rest: joined.append(rows.count()) or join(rows, *rest))
+    base = [(n % 1500, -(n % 1500), n, None) for n in range(2000)]
+    latest = [(n, -n, n % 2 == 0, 7, None) for n in range(-10, 100)]
+    found = apply_changes(
+        table(spark, [*base, (None, 1, 1, None)], EDGE_SCHEMA),
+        table(spark, latest, "src bigint, dst bigint, is_live boolean, attr int, changed_at timestamp"),
+    )
+    upserted = [(src, dst, attr, None) for src, dst, is_live, attr, _ in latest if is_live]
+    assert_same_rows(found.collect(), [row for row in base if row[0] >= 100] + upserted)
+    assert 200 <= sum(joined) < 400
