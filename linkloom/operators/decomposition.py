@@ -5,7 +5,7 @@ the transpose times the matrix, solves the small projected problem, and extends
 residuals. Working on a block finds repeated values as often as they occur.
 
 An iteration saves only the columns that it adds. The basis is a mix of the saved columns, so a restart
-changes a small matrix of coefficients and moves no data.
+changes a small matrix of coefficients and moves no data. A large graph keeps the columns in its packed blocks.
 """
 
 from __future__ import annotations
@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import hashed_uniform, sql_double
-from linkloom.graph import edge_counts
 from linkloom.operators.spectrum import AccuracyWarning
 from linkloom.plans import dense
+from linkloom.plans.block_columns import BlockColumns
+from linkloom.plans.blocks import Packed
 from linkloom.plans.frames import side_by_side, summary_table
-from linkloom.plans.matrix import SparseMatrix, open_matrix
+from linkloom.plans.matrix import SparseMatrix, open_counts
 from linkloom.plans.workspace import checkpoint
 from linkloom.validation import require_count
 
@@ -33,6 +34,9 @@ _DEPENDENCE = 1e-10
 _INNER_PRODUCT_ERROR = 1e-12
 # Below this share of the largest, a singular value cannot be told from 0 in double precision.
 _ZERO_SHARE = 1e-6
+# Images are tried in single precision from this tolerance on, and may use up the given share of it.
+_LOOSE_TOLERANCE = 1e-3
+_ROUNDING_SHARE = 0.05
 
 
 def leading_singular_values(
@@ -47,7 +51,7 @@ def leading_singular_values(
     ``tolerance`` bounds the relative residuals; the error of a value is about its square.
     """
     require_count("count", count, minimum=1)
-    with open_matrix(edge_counts(edges)) as matrix:
+    with open_counts(edges) as matrix:
         sigmas, _ = _solve(matrix, count, smallest_share, tolerance, max_iterations, settled=tolerance)
     rows = [(place, sigma, sigma / sigmas[0]) for place, sigma in enumerate(sigmas, start=1)]
     return summary_table(edges.sparkSession, rows, "place int, sigma double, sigma_share double")
@@ -61,13 +65,11 @@ def spectral_embedding(
     Positions beyond the rank of the matrix are 0.
     """
     require_count("dimensions", dimensions, minimum=1)
-    with open_matrix(edge_counts(edges)) as matrix:
-        sigmas, vectors = _solve(matrix, dimensions, _ZERO_SHARE, tolerance, max_iterations)
-        coordinates = vectors.selectExpr("id", *(f"block[{n}] AS authority{n}" for n in range(len(sigmas))))
-        if sigmas:
-            messages = {f"hub{n}": f"weight * authority{n} / {sql_double(s)}" for n, s in enumerate(sigmas)}
-            coordinates = side_by_side(["id"], coordinates, matrix.to_src(coordinates, **messages))
-        coordinates = matrix.result(checkpoint(coordinates))
+    with open_counts(edges) as matrix:
+        # In a small graph a further column costs next to nothing, and it refines the vectors.
+        settled = tolerance if matrix.blocks else 0.0
+        sigmas, authorities = _solve(matrix, dimensions, _ZERO_SHARE, tolerance, max_iterations, settled)
+        coordinates = matrix.result(_with_hubs(matrix, authorities, sigmas))
 
     def vector(kind: str) -> str:
         found = [f"coalesce({kind}{n}, 0D)" for n in range(len(sigmas))]
@@ -76,49 +78,105 @@ def spectral_embedding(
     return coordinates.selectExpr("id", vector("hub"), vector("authority"))
 
 
-def _solve(
-    matrix: SparseMatrix, count: int, smallest_share: float, tolerance: float, max_iterations: int, settled: float = 0.0
-) -> tuple[list[float], DataFrame]:
-    """The leading singular values and, as rows ``id, block``, their right singular vectors.
+class _RowColumns:
+    """Like :class:`BlockColumns`, as rows in double precision, for a matrix without blocks."""
+
+    def __init__(self, matrix: SparseMatrix) -> None:
+        self.pieces: list[DataFrame] = []
+        self._matrix = matrix
+
+    def start(self, width: int) -> None:
+        noise = ((hashed_uniform(n, "id") - 0.5) * F.sqrt("in_degree") for n in range(width))
+        fresh = self._matrix.degrees.where("in_degree > 0").select("id", F.array(*noise).alias("block"))
+        self.pieces.append(_with_image(self._matrix, fresh, width))
+
+    def extend(self, fresh: DataFrame, lengths: np.ndarray) -> None:
+        columns = fresh.select("id", F.array(*fresh.columns[1:]).alias("block"))
+        self.pieces.append(_with_image(self._matrix, columns, len(lengths)))
+
+    def restart(self, mix: np.ndarray) -> None:
+        self.pieces = [_merged(self._matrix, self.pieces, mix)]
+
+    def times(self, mix: np.ndarray, names: list[str]) -> DataFrame:
+        columns = (f"block[{n}] AS {name}" for n, name in enumerate(names))
+        return dense.times(_joined(self.pieces), mix).selectExpr("id", *columns)
 
-    An estimate whose relative residual is surely below ``settled`` adds no column to the basis.
+    def inner_products(self, mix: np.ndarray) -> np.ndarray:
+        return dense.inner_products(_joined(self.pieces), mix)
+
+
+def _solve(
+    matrix: SparseMatrix,
+    count: int,
+    smallest_share: float,
+    tolerance: float,
+    max_iterations: int,
+    settled: float,
+    may_round: bool = True,
+) -> tuple[list[float], DataFrame | Packed]:
+    """The leading singular values and, named ``authority<n>``, their right singular vectors.
+
+    An estimate whose relative residual is surely below ``settled`` adds no column to the basis. Should
+    the values lie too far apart for images in single precision, the work starts over in double.
     """
     require_count("max_iterations", max_iterations, minimum=1)
-    width = count + _SPARE_COLUMNS
-    noise = ((hashed_uniform(n, "id") - 0.5) * F.sqrt("in_degree") for n in range(width))
-    fresh = matrix.degrees.where("in_degree > 0").select("id", F.array(*noise).alias("block"))
     if not matrix.cell_count:
-        return [], fresh
-    pieces, kept, places, previous = [], np.zeros((0, 0)), np.arange(width), None
-    for _ in range(max_iterations):
-        if len(pieces) == _MOST_PIECES:
-            pieces, kept = [_merged(matrix, pieces, kept)], np.eye(kept.shape[1])
-        pieces.append(_with_image(matrix, fresh, len(places)))
-        saved, basis = _joined(pieces), _diagonal(kept, np.eye(len(places)))
+        return [], matrix.degrees.select("id")
+    width, rounds = count + _SPARE_COLUMNS, may_round and matrix.blocks and tolerance >= _LOOSE_TOLERANCE
+    saved = BlockColumns(matrix.blocks, np.float32 if rounds else np.float64) if matrix.blocks else _RowColumns(matrix)
+    saved.start(width)
+    kept, places, previous, rounding = np.zeros((0, 0)), np.arange(width), None, np.zeros((0, 0))
+    for left in reversed(range(max_iterations)):
+        basis = _diagonal(kept, np.eye(len(places)))
         size, with_images = basis.shape[1], _diagonal(basis, basis)
-        products = dense.inner_products(saved, with_images)
+        products = saved.inner_products(with_images)
         # The columns added last are the residuals of the previous estimates.
-        residuals = np.sqrt(np.diag(products)[size - len(places) : size][places < count])
+        added, added_images = np.sqrt(np.diag(products)).reshape(2, size)[:, size - len(places) :]
+        residuals = added[places < count]
         values, mix = _projected_eigenpairs(products[:size], _KEPT_BLOCKS * width)
         kept, floor = basis @ mix, smallest_share**2 * values[0]
+        if rounds:
+            rounding = _diagonal(rounding, np.diag(added_images * np.finfo(np.float32).epsneg)) @ mix
+            if np.any((np.linalg.norm(rounding, axis=0) > _ROUNDING_SHARE * tolerance * values)[:count]):
+                return _solve(matrix, count, smallest_share, tolerance, max_iterations, settled, may_round=False)
         if previous is not None and np.all(
             (residuals <= tolerance * previous) | (previous + residuals < floor)
         ):
             break
         to_residuals = np.vstack([-mix * values, mix])[:, :width]
-        places = np.flatnonzero(_length_bounds(products, to_residuals) >= settled * values[:width])
+        bounds = _length_bounds(products, to_residuals)
+        places = np.flatnonzero(bounds >= settled * values[:width])
         previous = values[places[places < count]]
         if not len(previous):
             break
-        fresh = dense.times(saved, with_images @ to_residuals[:, places])
+        fresh = saved.times(with_images @ to_residuals[:, places], [f"residual{n}" for n in places])
+        if len(saved.pieces) == _MOST_PIECES:
+            saved.restart(_diagonal(kept, kept))
+            kept = np.eye(kept.shape[1])
+        if left:
+            saved.extend(fresh, bounds[places])
     else:
         message = f"singular values not within {tolerance} after {max_iterations} iterations"
         warnings.warn(message, AccuracyWarning, stacklevel=3)
     found = int(np.sum(values[:count] >= floor))
-    vectors = dense.times(saved, np.vstack([kept, np.zeros_like(kept)])[:, :found])
+    vectors = saved.times(np.vstack([kept, np.zeros_like(kept)])[:, :found], [f"authority{n}" for n in range(found)])
     return np.sqrt(values[:found]).tolist(), vectors
 
 
+def _with_hubs(matrix: SparseMatrix, authorities: DataFrame | Packed, sigmas: list[float]) -> DataFrame:
+    """Save the right singular vectors as rows, beside the left ones, which are named ``hub<n>``."""
+    if not sigmas:
+        return checkpoint(authorities)
+    if not matrix.blocks:
+        messages = {f"hub{n}": f"weight * authority{n} / {sql_double(s)}" for n, s in enumerate(sigmas)}
+        return checkpoint(side_by_side(["id"], authorities, matrix.to_src(authorities, **messages)))
+    sums = {f"hub{n}": ("weight", f"authority{n}") for n in range(len(sigmas))}
+    names, divisors = [name for _, name in sums.values()], dict(zip(sums, sigmas))
+    both = matrix.blocks.to_src(authorities, sums, keep=names)
+    both = both.map(lambda values, _: {name: array / divisors.get(name, 1.0) for name, array in values.items()})
+    return matrix.blocks.unpack(both, **dict.fromkeys([*names, *sums]))
+
+
 def _with_image(matrix: SparseMatrix, fresh: DataFrame, width: int) -> DataFrame:
     """Save the ``fresh`` columns beside their images, as a piece ``id, block, image``."""
     names = [f"x{n}" for n in range(width)]
@@ -141,9 +199,9 @@ def _joined(pieces: list[DataFrame]) -> DataFrame:
     return joined.select("id", F.concat(*arrays).alias("block"))
 
 
-def _merged(matrix: SparseMatrix, pieces: list[DataFrame], kept: np.ndarray) -> DataFrame:
-    """One piece of just the ``kept`` mixes. Storing it resets the size estimates, which every join multiplies."""
-    stored, width = matrix.workspace.store(dense.times(_joined(pieces), _diagonal(kept, kept))), kept.shape[1]
+def _merged(matrix: SparseMatrix, pieces: list[DataFrame], mix: np.ndarray) -> DataFrame:
+    """One piece of just what ``mix`` gives. Storing it resets the size estimates, which every join multiplies."""
+    stored, width = matrix.workspace.store(dense.times(_joined(pieces), mix)), mix.shape[1] // 2
     halves = F.slice("block", 1, width).alias("block"), F.slice("block", width + 1, width).alias("image")
     piece = checkpoint(stored.select("id", *halves).repartition("id").sortWithinPartitions("id"))
     matrix.workspace.release(stored)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import chain
 
 import numpy as np
@@ -33,7 +33,7 @@ from linkloom.plans.block_arrays import (
     cut_into_tiles,
     to_table,
 )
-from linkloom.plans.frames import summary_table
+from linkloom.plans.frames import stack, summary_table
 from linkloom.plans.ordering import top_per_group
 from linkloom.plans.workspace import Workspace, checkpoint
 
@@ -125,9 +125,14 @@ class BlockMatrix:
         schema = ", ".join(["id bigint", *(f"{name} double" for name in ends)])
         return checkpoint(self._apply(vector, rows, schema, reads_ids=True))
 
-    def to_dst(self, vector: Packed, sums: Sums, keep: Sequence[str] = ()) -> Packed:
-        """Send values along the edges and sum them; those in ``keep`` stay beside the sums."""
-        sent = self._send(replace(vector, reads_cells=True), Block.send_sums, sums, keep)
+    def to_dst(
+        self, vector: Packed, sums: Sums, keep: Sequence[str] = (), precision: type[np.floating] = np.float64
+    ) -> Packed:
+        """Send values along the edges and sum them; those in ``keep`` stay beside the sums.
+
+        Partial sums travel in the given ``precision``.
+        """
+        sent = self._send(replace(vector, reads_cells=True), partial(Block.send_sums, precision=precision), sums, keep)
         return Packed(sent, lambda block: block.kept() | block.receive_sums(sums))
 
     def to_src(self, vector: Packed, sums: Sums, keep: Sequence[str] = ()) -> Packed:
@@ -135,6 +140,23 @@ class BlockMatrix:
         sent = self._send(vector, Block.send_values, sums, keep)
         return Packed(sent, lambda block: block.kept() | block.receive_values(sums), reads_cells=True)
 
+    def save(self, vector: Packed) -> Packed:
+        """Checkpoint the vectors."""
+        read = vector.read
+        parcels = self._apply(vector, lambda block: to_table(block.keep(read(block))))
+        return Packed(checkpoint(_delivered(parcels)), Block.kept)
+
+    def total(self, vector: Packed, figures: Callable[[Values], np.ndarray]) -> np.ndarray:
+        """The sum over all blocks of a small array of ``figures``, flattened."""
+        read = vector.read
+
+        def rows(block: Block) -> pa.Table:
+            found = figures(read(block)).ravel()
+            return pa.table({"place": np.arange(len(found)), "figure": found})
+
+        sums = self._apply(vector, rows, "place bigint, figure double").groupBy("place").sum("figure")
+        return np.array([figure for _, figure in sorted(sums.collect())])
+
     def measure(self, vector: Packed, figure: Callable[[np.ndarray], float]) -> tuple[Packed, dict[str, float]]:
         """Checkpoint the vectors, and total the ``figure`` of each over all blocks."""
         read = vector.read
@@ -179,6 +201,11 @@ class BlockMatrix:
         return F.expr(f"array({labels})[int(pmod(xxhash64({vertex}), {len(self._labels)}))]")
 
 
+def together(saved: Iterable[Packed]) -> Packed:
+    """The differently named vectors of several checkpoints. These are partitioned alike, so none moves."""
+    return Packed(stack(vector.parcels for vector in saved), Block.kept)
+
+
 def distances(first: Packed, second: Packed) -> dict[str, float]:
     """The Euclidean distances between the like-named vectors of two checkpoints."""
     read_first, read_second = first.read, second.read

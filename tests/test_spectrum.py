@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from linkloom.operators import decomposition, sampling, spectrum
+from linkloom.plans.blocks import BlockMatrix
 from linkloom.queries import algebra
 from tests.graphs import KARATE, STAR, Dense, awkward_graph, crawl, edge_frame, table, unit
 
@@ -114,3 +115,21 @@ def test_settled_singular_values_take_no_more_products(spark, saved_widths, monk
 def test_an_iteration_of_the_embedding_saves_only_its_new_columns(spark, tmp_path, saved_widths):
     test_embedding_holds_orthonormal_singular_vectors(spark, tmp_path, KARATE, 4)
     assert len(saved_widths) > 1 and set(saved_widths) == {14}
+
+
+@pytest.mark.parametrize(
+    ("pairs", "rank", "image_type"),
+    [(awkward_graph(), 4, "<f4"), (awkward_graph() + [(2, 3)] * 3000, 4, "<f8"), (STAR + [(7, 8)], 2, "<f8")],
+)
+def test_a_large_graph_is_embedded_in_blocks_with_just_the_precision_it_needs(
+    spark, tmp_path, only_packed, monkeypatch, pairs, rank, image_type
+):
+    pieces, save = [], BlockMatrix.save
+    monkeypatch.setattr(BlockMatrix, "save", lambda *given: pieces.append(save(*given)) or pieces[-1])
+    test_embedding_holds_orthonormal_singular_vectors(spark, tmp_path, pairs, rank)
+    assert {row.dtype for row in pieces[-1].parcels.collect()} == {"<f2", image_type}
+
+
+def test_packed_singular_values_stay_exact_across_restarts(spark, tmp_path, only_packed, monkeypatch):
+    monkeypatch.setattr(decomposition, "_MOST_PIECES", 3)
+    test_small_singular_values_beside_a_huge_one(spark, tmp_path)
