@@ -10,6 +10,7 @@ from linkloom.functions.numeric import finite
 # In Java patterns \d and \s match ASCII only, and \z matches at the very end of the text.
 _EDGE_LINE = r"^([+-]?\d++)\s++([+-]?\d++)(?:\s|\z)"
 _SHORT_EDGE_LINE = r"^[+-]?\d{1,18}+\s++[+-]?\d{1,18}+(?:\s|\z)"
+_PLAIN_EDGE_LINE = r"^[+-]?\d++[ \t]++[+-]?\d++(?:[ \t]|\z)"
 _ID = r"(-?\d++)"
 _UNSIGNED_SCORE = r"(\d++\.\d++(?:E-?\d++)?)"
 _SIGNED_SCORE = r"(-?\d++\.\d++(?:E-?\d++)?)"
@@ -26,8 +27,19 @@ def is_surely_edge(line: str) -> Column:
 
 
 def parse_edge(line: str) -> Column:
-    """Struct ``src, dst`` of a line that starts with two 64-bit integers."""
-    return _fields(line, _EDGE_LINE, src="bigint", dst="bigint")
+    """Struct ``src, dst`` of a line that starts with two 64-bit integers.
+
+    The usual line, with spaces or tabs, takes one pattern match and is then cut at its blanks. A line
+    that does not match is never cast, because a failing cast costs an exception.
+    """
+    text = F.col(line)
+    spaced = F.replace(text, F.lit("\t"), F.lit(" "))
+    rest = F.ltrim(F.substr(spaced, F.instr(spaced, " ")))
+    return (
+        F.when(text.rlike(_PLAIN_EDGE_LINE), _ends(*(F.substring_index(part, " ", 1) for part in (spaced, rest))))
+        .when(text.rlike(_EDGE_LINE), _fields(line, _EDGE_LINE, src="bigint", dst="bigint"))
+        .otherwise(_ends(F.lit(None), F.lit(None)))
+    )
 
 
 def parse_score_pair(line: str, signed: bool = False) -> Column:
@@ -39,7 +51,12 @@ def parse_score_pair(line: str, signed: bool = False) -> Column:
 
 def parse_score(line: str) -> Column:
     """Struct ``id, score`` of a line ``(id,score)``."""
-    return _fields(line, rf"^\({_ID},{_SIGNED_SCORE}\)\z", id="bigint", score="double")
+    text = F.col(line)
+    vertex = F.substr(F.substring_index(text, ",", 1), F.lit(2)).try_cast("bigint")
+    score = F.substring_index(F.substring_index(text, ",", -1), ")", 1).try_cast("double")
+    fields = F.struct(vertex.alias("id"), finite(score).alias("score"))
+    missing = F.expr("struct(bigint(NULL) AS id, double(NULL) AS score)")
+    return F.when(text.rlike(rf"^\({_ID},{_SIGNED_SCORE}\)\z"), fields).otherwise(missing)
 
 
 def unpack(parsed: Column) -> Column:
@@ -56,6 +73,10 @@ def format_tuple(*parts: Column) -> Column:
     return F.concat(F.lit("("), inner, F.lit(")"))
 
 
+def _ends(src: Column, dst: Column) -> Column:
+    return F.struct(src.try_cast("bigint").alias("src"), dst.try_cast("bigint").alias("dst"))
+
+
 def _fields(line: str, pattern: str, **types: str) -> Column:
     fields = []
     for group, (name, sql_type) in enumerate(types.items(), start=1):

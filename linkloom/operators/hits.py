@@ -121,11 +121,11 @@ def hits_sqrt_n(edges: DataFrame, iterations: int = 30) -> DataFrame:
     """Start every score at 1, update authorities first and scale to unit length at the end.
 
     This is the ranking that divides each update by the root of the vertex count; the final scaling
-    cancels that constant.
+    cancels that constant. The edges are read more than once, so they should be stored or cheap.
     """
     _check(iterations)
-    with open_matrix(edge_counts(edges)) as matrix:
-        return power.zero_filled(_from_ones(matrix, iterations).scores)
+    with open_counts(edges, reread=True) as matrix:
+        return power.zero_filled(power.from_ones(matrix, iterations).scores)
 
 
 def hits_gramian(edges: DataFrame, threshold: int = 1, iterations: int = 50) -> DataFrame:
@@ -137,7 +137,7 @@ def hits_gramian(edges: DataFrame, threshold: int = 1, iterations: int = 50) ->
     """
     _check(iterations, threshold)
     with open_matrix(edge_counts(edges)) as matrix:
-        result = _from_ones(matrix, iterations)
+        result = power.from_ones(matrix, iterations)
         divisor = _sigma(matrix, threshold, result) ** 2 or 1.0
 
     def logarithm(kind: str) -> Column:
@@ -169,10 +169,6 @@ def _check(iterations: int, threshold: int = 0) -> None:
     require_count("threshold", threshold)
 
 
-def _from_ones(matrix: SparseMatrix, iterations: int) -> power.Directions:
-    return power.iterate(matrix, power.even_start(matrix), iterations, power.AUTHORITY_FIRST)
-
-
 def _sigma(matrix: SparseMatrix, threshold: int, ranked: power.Directions | None = None) -> float:
     """The divisor, 0 only for an empty graph. A finished ranking gives the solver a head start."""
     if not matrix.cell_count:

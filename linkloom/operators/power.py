@@ -12,6 +12,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -123,6 +124,14 @@ def from_degrees(matrix: SparseMatrix, iterations: int) -> Directions:
     return iterate(matrix, degree_start(matrix), iterations)
 
 
+def from_ones(matrix: SparseMatrix, iterations: int) -> Directions:
+    """Iterate from :func:`even_start`, authorities first."""
+    if iterations and matrix.blocks:
+        start = matrix.blocks.computed(lambda block: {"hub": np.ones_like(block.array("out_degree"))})
+        return _iterate_packed(matrix, start, AUTHORITY_FIRST * iterations, PRODUCTS_PER_CHECKPOINT)
+    return iterate(matrix, even_start(matrix), iterations, AUTHORITY_FIRST)
+
+
 def iterate_groups(matrix: SparseMatrix, start: DataFrame, iterations: int) -> DataFrame:
     """Rank all graphs of a grouped matrix in the same passes, each to unit length on its own."""
 

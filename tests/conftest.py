@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from linkloom.plans.buckets import BUCKET_BYTES_SETTING, BucketedTable
 from linkloom.plans.matrix import LARGE_CELLS_SETTING, Product
 from linkloom.plans.skew import BROADCAST_BYTES_SETTING, HOT_ROWS_SETTING
+from linkloom.plans.workspace import Workspace
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -95,6 +96,18 @@ def only_packed(as_if_many_cells, monkeypatch):
     monkeypatch.setattr(Product, "gather", lambda *_, **__: pytest.fail("a product was not packed"))
 
 
+@pytest.fixture
+def counted_in_blocks(only_packed, monkeypatch):
+    """Also fail if the edges are grouped into a table of cells before they are packed."""
+    store = Workspace.store
+
+    def checked(workspace, frame):
+        assert "weight" not in frame.columns, "the edges were counted outside their blocks"
+        return store(workspace, frame)
+
+    monkeypatch.setattr(Workspace, "store", checked)
+
+
 @pytest.fixture
 def bucket_reads(configure, monkeypatch):
     """Make buckets small, and list the columns and the share of its buckets that each lookup in a table reads."""

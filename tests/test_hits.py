@@ -170,3 +170,9 @@ def test_packed_updates_keep_the_true_lengths_and_leave_out_who_receives_nothing
     found = hits.hits_gramian(edge_frame(spark, STAR), iterations=2)
     expected = [(1, float(np.log10(1 / 16)), None), *((n, None, float(np.log10(1 / 16))) for n in range(2, 6))]
     assert_same_rows(found.collect(), expected)
+
+
+def test_blocks_count_the_repeats_that_arrive_apart(spark, counted_in_blocks, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    monkeypatch.setattr("linkloom.plans.block_arrays._ROWS_PER_DEAL", 5)
+    test_a_large_graph_is_ranked_from_ones_with_several_blocks_per_task(spark, None, monkeypatch)

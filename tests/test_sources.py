@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 
 from linkloom.plans.buckets import Keys
 from linkloom.plans.workspace import store
+from linkloom.functions.lines import parse_edge, parse_score, unpack
 from linkloom.sources import edge_files, score_files
 from linkloom.sources.line_files import read_numbered_lines, write_line_files
 from linkloom.sources.quarantine import BadInputError
@@ -165,3 +166,15 @@ def test_a_hashed_file_name_can_be_looked_up(spark, tmp_path):
     [name] = pq.read_table(tmp_path / "files" / "_names").to_pylist()
     assert name["file_name"] == "ü" * 300
     assert (tmp_path / "files" / f"file={name['file']}").is_dir()
+
+
+def test_lines_cut_at_their_separators_parse_like_all_others(spark):
+    # The odd and the corrupted lines are made up for this test.
+    bad = (None, None)
+    edges = {"1 2": (1, 2), "+01\t \t-02\tx 3": (1, -2), "3\v4\f": (3, 4), "5 6\rx": (5, 6), f"7 {2**63}": (7, None)}
+    edges |= dict.fromkeys([" 1 2", "1 2x", "1", "1 ", "1.0 2", "1\u00a02", "", None], bad)
+    scores = {"(-1,-2.5E-3)": (-1, -0.0025), "(1,1.0E999)": (1, None), f"({2**63},1.0)": (None, 1.0)}
+    scores |= dict.fromkeys(["(1,2)", "(1,2.0) ", "(1,NaN)", "", None], bad)
+    for parse, expected in ((parse_edge, edges), (parse_score, scores)):
+        lines = spark.createDataFrame([(line,) for line in expected], "line string")
+        assert {row[0]: row[1:] for row in lines.select("line", unpack(parse("line"))).collect()} == expected
