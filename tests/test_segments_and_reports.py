@@ -160,3 +160,7 @@ def test_the_main_months_of_a_large_crawl_are_ranked_one_at_a_time(spark, as_if_
         hub, authority, *_ = iterate(Dense(pairs).matrix, 1)[-1]
         Dense(pairs).assert_columns(found.where(f"seen_month = '2025-0{month}'"), hub=hub, authority=authority)
     assert shared == [2]
+
+
+def test_neither_correlated_ranking_of_a_large_graph_builds_a_table_of_cells(spark, counted_in_blocks):
+    test_a_large_graph_is_correlated_from_packed_rankings(spark, None)
