@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numeric import sql_double
-from linkloom.graph import ENDS, links
+from linkloom.graph import ENDS, endpoints, links
 from linkloom.plans.ordering import number_within
-from linkloom.plans.skew import find_hot_keys, salted_join, tiled_join
+from linkloom.plans.skew import HotKeys, find_hot_keys, salted_join, sieve, tiled_join, without_keys
 from linkloom.plans.workspace import Workspace, counted, store
 from linkloom.validation import require_share
 
 # Loosens the candidate filters just enough that floating-point error cannot lose a pair.
 _SLACK = 1 - 1e-9
+# Two classes meet at a source while this share of the overlap that they need remains on both lists.
+_REMAINING_SHARE = 0.8
 
 
 def similar_destinations(edges: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -57,35 +59,34 @@ def similar_classes(
     ``pairs`` are ``rows`` stored distinct links, and ``members`` their :func:`source_classes`. This is a
     prefix-filtered similarity join (Xiao et al., 2008). Each class lists its sources from narrow to wide,
     and two meet at a source only if enough sources remain on both lists. Wide sources come last, so they
-    pair up little beyond true results.
+    pair up little beyond true results. The prefixes are longer than one meeting needs (Wang et al., 2012),
+    so alike classes meet several times, and large ones that share a source by chance are never walked.
     """
     hot_src, hot_dst = find_hot_keys(pairs, ["src"], ["dst"], rows=rows)
-    pairs = workspace.store(salted_join(pairs, members.where("dst = class"), ["dst"], "left_semi", hot_dst))
-    widths = pairs.groupBy("src").agg(F.expr("count(*) AS width"))
-    # Every source flips one of 64 bits, so the bits that differ never outnumber unshared sources.
-    profiles = pairs.groupBy("dst").agg(
-        F.expr("count(*) AS size"), F.expr("bit_xor(shiftleft(1L, pmod(hash(src), 64))) AS bits")
-    )
-    widened = salted_join(pairs, widths, ["src"], hot=hot_src)
-    listed = number_within(widened, "dst", ["width", "src"], "position", hot_dst)
-    bound = sql_double(threshold * _SLACK)
+    pairs = workspace.store(without_keys(pairs, members.where("dst != class").select("dst"), hot_dst))
+    bound, reach = (sql_double(threshold * _SLACK * share) for share in (1, _REMAINING_SHARE))
     prefixes = workspace.store(
-        salted_join(listed, profiles, ["dst"], hot=hot_dst)
+        _listed_sources(pairs, hot_src, hot_dst, workspace)
         .selectExpr("src AS via", "dst", "size", "bits", "size - position AS rest")
-        .where(f"rest >= greatest({bound} * {bound} * size, {min_shared})")
+        .where(f"rest >= greatest({reach} * {bound} * size, {min_shared})")
     )
     smaller, larger = (prefixes.toDF("via", end, f"{end}_size", f"{end}_bits", f"{end}_rest") for end in ENDS)
     scale = "sqrt(double(src_size) * dst_size)"
+    needed, remaining = (f"greatest(ceil({share} * {scale}), {min_shared})" for share in (bound, reach))
     candidates = (
-        tiled_join(smaller.where(f"src_rest >= {bound} * src_size"), larger, ["via"])
+        tiled_join(smaller.where(f"src_rest >= {reach} * src_size"), larger, ["via"])
         .where("src_size < dst_size OR src_size = dst_size AND src < dst")
-        .where(f"least(src_rest, dst_rest) >= {bound} * {scale}")
+        .where(f"least(src_rest, dst_rest) >= {reach} * {scale}")
         .where(f"(src_size + dst_size - bit_count(src_bits ^ dst_bits)) / 2 >= {bound} * {scale}")
-        .select("src", "dst", "src_size", "dst_size")
-        .distinct()
+        .groupBy("src", "dst", "src_size", "dst_size")
+        .agg(F.expr("count(*) AS meetings"), F.expr("max(least(src_rest, dst_rest)) AS at_most"))
+        .where(f"at_most >= {needed} AND meetings > {needed} - {remaining}")
+        .drop("meetings", "at_most")
     )
+    candidates = workspace.replace(prefixes, candidates)
+    concerned, _ = sieve(pairs, workspace.store(endpoints(candidates).toDF("dst")))
     return (
-        count_shared_sources(workspace.replace(prefixes, candidates), pairs)
+        count_shared_sources(candidates, workspace.replace(pairs, concerned))
         .where(F.col("shared") >= min_shared)
         .selectExpr(*ENDS, f"shared / {scale} AS cosine")
         .where(F.col("cosine") >= threshold)
@@ -106,3 +107,21 @@ def count_shared_sources(candidates: DataFrame, pairs: DataFrame) -> DataFrame:
     # Both sides come straight from a shuffle, so adaptive execution splits a hot lookup.
     found = walked.join(pairs.selectExpr("src AS via", "dst AS large"), ["via", "large"], "left_semi")
     return found.groupBy(*candidates.columns).agg(F.expr("count(*) AS shared"))
+
+
+def _listed_sources(pairs: DataFrame, hot_src: HotKeys, hot_dst: HotKeys, workspace: Workspace) -> DataFrame:
+    """Each link with its ``position`` among its destination's sources, and that one's ``size`` and ``bits``."""
+    widths = pairs.groupBy("src").agg(F.expr("count(*) AS width"))
+    # Every source flips one of 64 bits, so the bits that differ never outnumber unshared sources.
+    profiles = pairs.groupBy("dst").agg(
+        F.expr("count(*) AS size"), F.expr("bit_xor(shiftleft(1L, pmod(hash(src), 64))) AS bits")
+    )
+    widened = salted_join(pairs, workspace.store(widths) if hot_dst else widths, ["src"], hot=hot_src)
+    is_hot, order = hot_dst.shard_count() > 1, ["width", "src"]
+    # Apart from the hot destinations, the others meet their profiles where they were numbered.
+    listed = number_within(widened.where(~is_hot), "dst", order, "position", HotKeys(("dst",), {}))
+    listed = listed.join(profiles, "dst")
+    if not hot_dst:
+        return listed
+    busy = number_within(workspace.store(widened.where(is_hot)), "dst", order, "position", hot_dst)
+    return listed.unionByName(busy.join(F.broadcast(profiles.where(is_hot)), "dst"))

@@ -121,3 +121,23 @@ def test_partners_that_lose_every_tie_are_not_sorted(spark, monkeypatch):
     expected = [(n, place, *partner) for n in partners for place, partner in enumerate(partners[n], start=1)]
     assert_same_rows(found.collect(), expected)
     assert max(sizes) < 400
+
+
+def test_large_destinations_that_share_sources_by_chance_are_not_walked(spark, monkeypatch):
+    walked, count = [], similarity.count_shared_sources
+
+    def watched(candidates, pairs):
+        walked.append(candidates.count())
+        return count(candidates, pairs)
+
+    monkeypatch.setattr(similarity, "count_shared_sources", watched)
+    draw = np.random.default_rng(0)
+    linked = draw.random((4000, 150)) < 0.025
+    parts = linked[:, :40] & (draw.random((4000, 40)) < np.linspace(0.15, 0.6, 40))
+    linked = np.hstack([linked, parts | (draw.random((4000, 40)) < np.linspace(0, 0.015, 40))])
+    shared = linked.T.astype(float) @ linked
+    cosines = np.triu(shared / np.sqrt(np.outer(np.diag(shared), np.diag(shared))), 1)
+    expected = [(a, b, float(cosines[a, b])) for a, b in np.argwhere(cosines >= 0.5).tolist()]
+    found = similarity.similar_destinations(edge_frame(spark, np.argwhere(linked).tolist()))
+    assert_same_rows(found.collect(), expected)
+    assert 10 < len(expected) <= sum(walked) < 300
